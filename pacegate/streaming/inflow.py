@@ -1,0 +1,185 @@
+"""Where a streaming job's input comes from: live topics, or an archive in order of arrival."""
+
+import math
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from datetime import timedelta
+from functools import reduce
+from itertools import pairwise
+from typing import NamedTuple, TypedDict
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
+
+from pacegate.detection.readings import Feeds
+from pacegate.functions.times import SECOND, shifted
+from pacegate.sources import camera_messages, feed_messages, schemas
+from pacegate.sources.dataset import Dataset
+from pacegate.sources.topics import FolderTopics, Topics, folder_stream, open_topics
+from pacegate.storage import files
+from pacegate.storage.tables import Output
+from pacegate.streaming.runner import run_streams
+from pacegate.streaming.sinks import Carryover
+
+# How long after a vehicle has passed its reading may arrive and still count.
+ALLOWANCE = timedelta(hours=24)
+
+# Spark drops a row that lies exactly on the watermark, whereas the allowance includes its end.
+WATERMARK_DELAY = ALLOWANCE + SECOND
+
+# An archive is handed over in parts, so that the watermark moves and state is cleared meanwhile.
+ROWS_PER_DELIVERY = 1_000_000_000
+MIN_DELIVERIES = 2
+
+
+def is_punctual(arrival: str) -> Column:
+    """Whether a passage arrived within the allowance, and not before it happened."""
+    return F.col(arrival).between(F.col("passed_at"), shifted("passed_at", ALLOWANCE))
+
+
+def punctual(passages: DataFrame, arrival: str) -> DataFrame:
+    """The punctual passages of a stream, under a watermark that never drops one of them.
+
+    Lateness is judged by each row's own arrival time, not by the watermark, so results do not
+    depend on how the stream is cut into batches. A clock that runs ahead cannot move it either.
+    """
+    delay = f"{WATERMARK_DELAY // SECOND} seconds"
+    return passages.where(is_punctual(arrival)).withWatermark("passed_at", delay)
+
+
+class PassageStreams(NamedTuple):
+    """Punctual passages, feed by feed and all together."""
+
+    feeds: Feeds
+    all: DataFrame
+
+
+@dataclass(frozen=True)
+class Archive:
+    """Archived rows, and the way to hand some of them over to the stream that a job reads."""
+
+    rows: DataFrame
+    arrival: str
+    deliver: Callable[[DataFrame], None]
+
+    def deliveries(self) -> Iterator[tuple[str, DataFrame]]:
+        """All rows that have an arrival time, in named consecutive spans of it."""
+        arrival = F.unix_micros(self.arrival)
+        n_rows, first, last = self.rows.agg(F.count(arrival), F.min(arrival), F.max(arrival)).first()
+        if not n_rows:
+            return
+        parts = max(MIN_DELIVERIES, math.ceil(n_rows / ROWS_PER_DELIVERY))
+        cuts = {first + (last + 1 - first) * part // parts for part in range(parts + 1)}
+        for start, end in pairwise(sorted(cuts)):
+            span = F.timestamp_micros(F.lit(start)), F.timestamp_micros(F.lit(end - 1))
+            yield f"{start}_{end}", self.rows.where(F.col(self.arrival).between(*span))
+
+
+class StreamOptions(TypedDict, total=False):
+    """What every streaming job can be told.
+
+    ``output`` is the folder for its tables, and ``progress`` the one for its saved progress,
+    which otherwise lies inside the output. With a ``broker`` (``kafka://host:port`` or a folder)
+    the job reads that broker's topics; without one it works through the archive tables of the
+    data folder. ``every`` keeps it running, with a batch at that many seconds' interval.
+    """
+
+    output: str | None
+    progress: str | None
+    broker: str | None
+    every: float | None
+
+
+class StreamJob:
+    """One named streaming job with its input, its output folder and its saved progress.
+
+    Running it again on the same output and progress resumes where it stopped.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        name: str,
+        output: str | None = None,
+        progress: str | None = None,
+        broker: str | None = None,
+        every: float | None = None,
+    ) -> None:
+        if every is not None and not broker:
+            raise ValueError("Only a job with a broker can keep running at an interval")
+        self.spark = spark
+        self.data = Dataset(spark, data_dir)
+        self.output = Output(spark, output)
+        self.progress = (progress or f"{self.output.path}/progress") + f"/{name}"
+        self.every = every
+        self.topics = open_topics(spark, broker) if broker else None
+        self.archive: Archive | None = None
+
+    def camera_feeds(self) -> Feeds:
+        """The punctual passages of the three camera topics, each under its own watermark."""
+        streams = map(self._camera_topics().stream, camera_messages.TOPICS.values())
+        return Feeds(*(punctual(camera_messages.decode(rows), "received_at") for rows in streams))
+
+    def camera_streams(self) -> list[DataFrame]:
+        """All camera messages: a stream per live topic, or one for all topics of the archive."""
+        if self.topics:
+            return [self.topics.stream(topic) for topic in camera_messages.TOPICS.values()]
+        return [self._camera_topics().stream()]
+
+    def passages(self, archived: DataFrame | None = None) -> PassageStreams:
+        """Punctual passages from the camera topics, or else from the passage table or ``archived``.
+
+        Topics are watermarked before they are united, so one that lags loses nothing.
+        """
+        if self.topics:
+            feeds = self.camera_feeds()
+            return PassageStreams(feeds, reduce(DataFrame.union, feeds))
+        table = self.data.passages if archived is None else archived
+        stream = self._replayed(table, schemas.PASSAGES, "sent_at")
+        feeds = Feeds(*(punctual(feed, "sent_at") for feed in Feeds.split(stream)))
+        return PassageStreams(feeds, punctual(stream, "sent_at"))
+
+    def feed_entries(self) -> DataFrame:
+        """The entries of the violation feed."""
+        if self.topics:
+            return feed_messages.decode(self.topics.stream(feed_messages.TOPIC))
+        archived = self.data.feed_messages
+        return feed_messages.decode(self._replayed(archived, schemas.FEED_MESSAGES, "received_at"))
+
+    def carryover(self, schema: str) -> Carryover:
+        """A place in the saved progress for rows that one batch leaves to the next."""
+        return Carryover(Output(self.spark, self.progress).table("carryover", schema))
+
+    def run(self, waits_for_watermark: bool = False, **sinks: DataStreamWriter) -> None:
+        """Run named sinks over the input that was taken from this job."""
+
+        def work() -> None:
+            run_streams(self.spark, sinks, self.progress, self.every, waits_for_watermark)
+
+        if self.archive is None:
+            work()
+            return
+        for name, rows in self.archive.deliveries():
+            self.once(f"{name}.delivered", self.archive.deliver, rows)
+            self.once(f"{name}.processed", work)
+
+    def once(self, step: str, action: Callable[..., None], *arguments: object) -> None:
+        """Take a named step, unless the saved progress shows that it has been completed."""
+        marker = f"{self.progress}/steps/{step}"
+        if not files.exists(self.spark, marker):
+            action(*arguments)
+            files.mark(self.spark, marker)
+
+    def _camera_topics(self) -> Topics:
+        if self.topics:
+            return self.topics
+        inbox = FolderTopics(self.spark, f"{self.progress}/inbox")
+        self.archive = Archive(self.data.camera_messages, "received_at", inbox.deliver)
+        return inbox
+
+    def _replayed(self, rows: DataFrame, schema: str, arrival: str) -> DataFrame:
+        inbox = f"{self.progress}/inbox"
+        self.archive = Archive(rows, arrival, lambda part: part.write.mode("append").parquet(inbox))
+        return folder_stream(self.spark, inbox, schema)
