@@ -49,6 +49,7 @@ def _sql_files() -> dict[str, str]:
     return {
         file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
         for folder in folders
+        if folder.is_dir()
         for file in folder.iterdir()
     }
 
