@@ -15,6 +15,9 @@ from pacegate.storage.files import checkpoint
 
 CAMERA_HOUR = ["camera_id", "hour_start"]
 
+# A camera is a hotspot in an hour that has more violations than this.
+HOTSPOT_THRESHOLD = 5
+
 # An hour is unusually busy when it has more than this multiple of its camera's mean count.
 BUSY_FACTOR = 2
 
@@ -48,14 +51,32 @@ def _with_run(hours: DataFrame) -> DataFrame:
     return hours.withColumn("run", F.struct("camera_id", offset.alias("offset")))
 
 
-def rising_runs(hours: DataFrame, min_hours: int = 2) -> DataFrame:
-    """The stretches of consecutive hours in which a camera's count keeps rising."""
+def _rising(hours: DataFrame) -> DataFrame:
+    """The camera-hours whose count is above ``before``, that of the clock hour before."""
     in_time = Window.partitionBy("camera_id").orderBy("hour_start")
     adjacent = F.lag("hour_start").over(in_time) == shifted("hour_start", -HOUR)
     before = F.when(adjacent, F.lag("n_violations").over(in_time)).otherwise(0)
-    rising = hours.withColumn("before", before).where(F.col("n_violations") > F.col("before"))
+    return hours.withColumn("before", before).where(F.col("n_violations") > F.col("before"))
+
+
+def behind_spikes(hours: DataFrame, road_hours: DataFrame) -> DataFrame:
+    """For each spike among the whole road's hours, the cameras that rose and their share in it."""
+    spike = ["hour_start", "n_violations", "previous_count"]
+    own = {"n_violations": "camera_count", "before": "camera_previous_count"}
+    rise = F.col("camera_count") - F.col("camera_previous_count")
+    share = rise / (F.col("n_violations") - F.col("previous_count"))
+    return (
+        _rising(hours)
+        .withColumnsRenamed(own)
+        .join(road_hours.where("is_spike"), "hour_start")
+        .select(*spike, "camera_id", *own.values(), share.alias("share_of_rise"))
+    )
+
+
+def rising_runs(hours: DataFrame, min_hours: int = 2) -> DataFrame:
+    """The stretches of consecutive hours in which a camera's count keeps rising."""
     return (
-        _with_run(rising)
+        _with_run(_rising(hours))
         .groupBy("camera_id", "run")
         .agg(
             F.min("hour_start").alias("first_hour"),

@@ -3,6 +3,8 @@
 Each panel is cut to its few newest rows by a distributed top-k before any window sees it.
 """
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,10 +13,10 @@ from pacegate.analytics.speeds import with_rolling_test
 from pacegate.functions.speeds import HIGH_SPEED, LOW_SPEED, speed_band
 from pacegate.functions.times import MINUTE
 
-PANEL_MINUTES = 10
+PANEL_BARS = 10
 PANEL_SPEEDS = 100
 
-# The faintest that a minute is drawn.
+# The faintest that a bar is drawn.
 MIN_WEIGHT = 0.2
 
 # A point of the speed panel. Points are ordered by these columns.
@@ -29,17 +31,21 @@ def _extremes(value: str, position: str) -> list[Column]:
     ]
 
 
-def latest_minutes(violations: DataFrame, size: int = PANEL_MINUTES) -> DataFrame:
-    """The counts of the ``size`` latest minutes in which violations start."""
-    minutes = per_period(violations, MINUTE, "minute_start")
-    return minutes.orderBy(F.desc("minute_start")).limit(size)
+def latest_bars(
+    violations: DataFrame, size: int = PANEL_BARS, bar: timedelta = MINUTE
+) -> DataFrame:
+    """The counts of the ``size`` latest periods of length ``bar`` in which violations start."""
+    bars = per_period(violations, bar, "minute_start")
+    return bars.orderBy(F.desc("minute_start")).limit(size)
 
 
-def count_panel(violations: DataFrame, size: int = PANEL_MINUTES) -> DataFrame:
-    """The latest minutes with their drawing weight, extremes, mean and spikes."""
+def count_panel(
+    violations: DataFrame, size: int = PANEL_BARS, bar: timedelta = MINUTE
+) -> DataFrame:
+    """The latest bars with their drawing weight, extremes, mean and spikes."""
     count, panel = F.col("n_violations"), Window.partitionBy()
     previous = F.lag(count).over(Window.orderBy("minute_start"))
-    return latest_minutes(violations, size).select(
+    return latest_bars(violations, size, bar).select(
         "minute_start",
         count,
         F.greatest(count / F.max(count).over(panel), F.lit(MIN_WEIGHT)).alias("weight"),

@@ -21,7 +21,9 @@ from pacegate.sources.dataset import Dataset
 from pacegate.storage.tables import Output
 
 
-def hourly_hotspots(spark: SparkSession, data_dir: str, *, threshold: int = 5) -> DataFrame:
+def hourly_hotspots(
+    spark: SparkSession, data_dir: str, *, threshold: int = hotspots.HOTSPOT_THRESHOLD
+) -> DataFrame:
     """Name the cameras and hours in which violations exceed a threshold."""
     data = Dataset(spark, data_dir)
     return hotspots.above_threshold(data.documents, data.cameras, threshold)
@@ -49,6 +51,13 @@ def hourly_count_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.hourly_spikes(Dataset(spark, data_dir).documents)
 
 
+def cameras_behind_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trace each hour in which the road's count more than doubles to the cameras that rose."""
+    data = Dataset(spark, data_dir)
+    hours = hotspots.camera_hours(data.documents, data.cameras)
+    return hotspots.behind_spikes(hours, counts.hourly_spikes(data.documents))
+
+
 def violation_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show daily, weekly and monthly trends in violations and offending vehicles."""
     return counts.trends(Dataset(spark, data_dir).documents)
@@ -61,11 +70,11 @@ def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stored_count_panel(
-    spark: SparkSession, data_dir: str, *, size: int = panels.PANEL_MINUTES
+    spark: SparkSession, data_dir: str, *, size: int = panels.PANEL_BARS, minutes: int = 1
 ) -> DataFrame:
     """Build the panel of violations per minute from the store, for use while the feed is down."""
     violations = entries_having(Dataset(spark, data_dir).documents, "timestamp_start")
-    return panels.count_panel(violations, size)
+    return panels.count_panel(violations, size, timedelta(minutes=minutes))
 
 
 def stored_speed_panel(

@@ -71,8 +71,9 @@ def crash_risk(documents: DataFrame, passages: DataFrame, cameras: DataFrame) ->
         F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("deviation")).alias(name)
         for name in RISK_INDICATORS
     ]
+    road = F.col("road")
     z_scores = [
-        F.zeroifnull(F.try_divide(F.col(name) - F.col(f"road.{name}.mean"), f"road.{name}.deviation"))
+        F.zeroifnull(F.try_divide(F.col(name) - road[name]["mean"], road[name]["deviation"]))
         for name in RISK_INDICATORS
     ]
     scored = (
@@ -95,7 +96,8 @@ def sign_effects(documents: DataFrame, passages: DataFrame, cameras: DataFrame)
     change = F.col("speed_end") - F.col("speed_start")
     segments = (
         _plausible_traversals(passages, cameras)
-        .groupBy(*SEGMENT, (F.col("speed_limit") - F.col("start_speed_limit")).alias("limit_change"))
+        .withColumn("limit_change", F.col("speed_limit") - F.col("start_speed_limit"))
+        .groupBy(*SEGMENT, "limit_change")
         .agg(
             F.count("*").alias("n"),
             F.sum(change).alias("change_sum"),
@@ -127,7 +129,8 @@ def sign_effects(documents: DataFrame, passages: DataFrame, cameras: DataFrame)
         F.struct("avg_speed_change", "squared_error", share_change.alias("share_change"))
     )
     effect = F.col("avg_speed_change") - F.col("control.avg_speed_change")
-    return groups.withColumn("control", F.when(F.col("limit_change") != 0, unsigned.scalar())).select(
+    control = F.when(F.col("limit_change") != 0, unsigned.scalar())
+    return groups.withColumn("control", control).select(
         *groups.drop("squared_error").columns,
         effect.alias("speed_effect"),
         F.sqrt(F.abs(F.col("squared_error") + F.col("control.squared_error"))).alias(

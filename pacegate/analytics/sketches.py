@@ -81,8 +81,9 @@ def frequent_offenders(documents: DataFrame, share: float) -> DataFrame:
         .select("car_plate", (F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
         .groupBy("merge_group")
         .agg(accumulate.alias("sketch"), F.count("*").alias("n_total"))
+        # Without a key, even an empty partition would have to give a summary, on which Spark fails.
+        .groupBy(F.lit("all").alias("everything"))
         .agg(combine.alias("sketch"), F.sum("n_total").alias("n_total"))
-        .where(F.col("n_total") > 0)
         .select(F.inline(frequent).alias("car_plate", "n_violations"), "n_total")
         .where(F.col("n_violations") >= 0.75 * share * F.col("n_total"))
     )

@@ -2,8 +2,9 @@
 WITH days AS (
     SELECT day, (SELECT count(*) FROM stored_entries WHERE violation_date = day) AS n
     FROM (
-        SELECT unnest(generate_series(min(violation_date), max(violation_date), INTERVAL 1 DAY))::DATE
-            AS day
+        SELECT unnest(
+            generate_series(min(violation_date), max(violation_date), INTERVAL 1 DAY)
+        )::DATE AS day
         FROM stored_entries
     )
 ),

@@ -8,7 +8,8 @@ sites AS (
     SELECT
         camera_id, speed_limit,
         (
-            SELECT station_km FROM readings ORDER BY abs(station_km - position_km), station_km LIMIT 1
+            SELECT station_km FROM readings
+            ORDER BY abs(station_km - position_km), station_km LIMIT 1
         ) AS station_km
     FROM cameras
 ),

@@ -6,7 +6,7 @@ import logging
 import signal
 from collections.abc import Callable, Sequence
 from types import NoneType
-from typing import get_args, get_type_hints
+from typing import Literal, get_args, get_origin, get_type_hints
 
 from pacegate.plans.catalog import Job, jobs
 from pacegate.session import start_session
@@ -40,6 +40,8 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
         flag = "--" + name.replace("_", "-")
         if annotation is bool:
             parser.add_argument(flag, action="store_true")
+        elif get_origin(annotation) is Literal:
+            parser.add_argument(flag, choices=get_args(annotation), default=default)
         else:
             kind = _converter(annotation)
             parser.add_argument(flag, type=kind, default=default, help=f"default: {default}")

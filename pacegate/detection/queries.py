@@ -1,10 +1,22 @@
-"""Batch jobs that find violations in archived passages."""
+"""Batch jobs that find violations in archived passages.
+
+``window_minutes`` is the longest time from one camera to the next that still gives a match.
+``method`` takes the average speed as the mean of two readings, or as distance over time.
+"""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacegate.detection import segments, traces
-from pacegate.detection.readings import SIGHTING, Feeds, with_speeding_flag
+from pacegate.detection.readings import (
+    MATCH_MINUTES,
+    SIGHTING,
+    AverageMethod,
+    Feeds,
+    with_speeding_flag,
+)
 from pacegate.records.entries import (
     RECORD_KEY,
     VIOLATION_COLUMNS,
@@ -25,31 +37,43 @@ def flag_instant_speeding(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select("event_id", *SIGHTING, "speed_reading", "speed_limit", "is_speeding")
 
 
-def pair_passages_ab(spark: SparkSession, data_dir: str) -> DataFrame:
+def pair_passages_ab(
+    spark: SparkSession, data_dir: str, *, window_minutes: float = MATCH_MINUTES
+) -> DataFrame:
     """Match passages on feed A with those on feed B, and judge the mean of their readings."""
-    data = Dataset(spark, data_dir)
-    return traces.pairs(data.passages, data.cameras)
+    data, window = Dataset(spark, data_dir), timedelta(minutes=window_minutes)
+    return traces.pairs(Feeds.split(data.passages), data.cameras, window)
 
 
-def trace_three_cameras(spark: SparkSession, data_dir: str) -> DataFrame:
+def trace_three_cameras(
+    spark: SparkSession, data_dir: str, *, window_minutes: float = MATCH_MINUTES
+) -> DataFrame:
     """Reconstruct every complete run past feeds A, B and C with its five violation flags."""
-    data = Dataset(spark, data_dir)
-    return traces.traces(data.passages, data.cameras)
+    data, window = Dataset(spark, data_dir), timedelta(minutes=window_minutes)
+    return traces.traces(Feeds.split(data.passages), data.cameras, window)
 
 
-def speeding_missed_by_traces(spark: SparkSession, data_dir: str) -> DataFrame:
+def speeding_missed_by_traces(
+    spark: SparkSession, data_dir: str, *, window_minutes: float = MATCH_MINUTES
+) -> DataFrame:
     """List the speeding that the three-camera rule misses for want of a complete run."""
     data = Dataset(spark, data_dir)
-    return traces.missed_speeding(data.passages, data.cameras)
+    return traces.missed_speeding(data.passages, data.cameras, timedelta(minutes=window_minutes))
 
 
 def backfill_daily_records(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    window_minutes: float = MATCH_MINUTES,
+    method: AverageMethod = "mean_speed",
 ) -> DataFrame:
     """Rebuild daily records from all archived passages, however late; other dates stay."""
-    data, store = Dataset(spark, data_dir), ViolationStore(Output(spark, output))
-    violations = traces.violations(Feeds.split(data.passages), data.cameras).distinct()
-    store.replace_dates(daily_records(with_violation_id(violations)))
+    data, window = Dataset(spark, data_dir), timedelta(minutes=window_minutes)
+    violations = traces.violations(Feeds.split(data.passages), data.cameras, window, method)
+    store = ViolationStore(Output(spark, output))
+    store.replace_dates(daily_records(with_violation_id(violations.distinct())))
     return store.documents().select(
         *RECORD_KEY,
         entry_count().alias("n_violations"),
@@ -57,10 +81,12 @@ def backfill_daily_records(
     )
 
 
-def segment_traversals(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_traversals(
+    spark: SparkSession, data_dir: str, *, window_minutes: float = MATCH_MINUTES
+) -> DataFrame:
     """Time every vehicle between neighbouring cameras and judge its distance over time."""
-    data = Dataset(spark, data_dir)
-    return segments.traversals(data.passages, data.cameras).select(
+    data, window = Dataset(spark, data_dir), timedelta(minutes=window_minutes)
+    return segments.traversals(data.passages, data.cameras, window).select(
         *segments.SPAN,
         "travel_seconds",
         "mean_speed",
@@ -71,11 +97,16 @@ def segment_traversals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def detect_violations_any_rule(
-    spark: SparkSession, data_dir: str, *, output: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    window_minutes: float = MATCH_MINUTES,
+    method: AverageMethod = "mean_speed",
 ) -> DataFrame:
     """Store every fast reading and every fast segment of a road with any number of cameras."""
-    data = Dataset(spark, data_dir)
-    found = segments.violations(segments.measured(data.passages), data.cameras, "mean_speed")
+    data, window = Dataset(spark, data_dir), timedelta(minutes=window_minutes)
+    found = segments.violations(segments.measured(data.passages), data.cameras, window, method)
     violations = with_violation_id(found).select(*VIOLATION_COLUMNS)
     order = ["car_plate", "timestamp_start"]
     return Output(spark, output).save("road_violations", violations, "violation_date", order)

@@ -1,7 +1,7 @@
 """Single readings, and the violation rows that all detection rules produce."""
 
 from datetime import timedelta
-from typing import NamedTuple
+from typing import Literal, NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +12,11 @@ from pacegate.records.entries import AVERAGE, FACTS, INSTANTANEOUS
 from pacegate.road.cameras import with_camera
 
 # The longest time that a vehicle may take from one camera to the next and still be matched.
-MATCH_WINDOW = timedelta(minutes=10)
+MATCH_MINUTES = 10
+MATCH_WINDOW = timedelta(minutes=MATCH_MINUTES)
+
+# An average speed is the mean of the readings at two cameras, or the distance over the time.
+AverageMethod = Literal["mean_speed", "distance_speed"]
 
 SIGHTING = ["car_plate", "camera_id", "passed_at"]
 
@@ -29,6 +33,10 @@ class Feeds(NamedTuple):
         """Divide passages by their ``producer_id``."""
         return cls(*(passages.where(F.col("producer_id") == feed) for feed in "ABC"))
 
+    def distinct(self) -> "Feeds":
+        """Each feed's identified readings, once however often they were sent."""
+        return Feeds(*(identified(feed).dropDuplicates() for feed in self))
+
 
 def readings(passages: DataFrame, *also: str) -> DataFrame:
     """Passages cut down to what was measured, so that repeats become equal rows."""

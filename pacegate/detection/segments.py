@@ -5,13 +5,13 @@ matching window, at its end camera. Every combination of readings counts.
 """
 
 from datetime import timedelta
-from typing import Literal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacegate.detection.readings import (
     MATCH_WINDOW,
+    AverageMethod,
     average,
     identified,
     instantaneous,
@@ -27,8 +27,6 @@ from pacegate.road.cameras import with_segment
 SEGMENT = ["camera_id_start", "camera_id_end"]
 SPAN = ["car_plate", *SEGMENT, "timestamp_start", "timestamp_end"]
 
-AverageMethod = Literal["mean_speed", "distance_speed"]
-
 
 def _across_segments(rows: DataFrame, cameras: DataFrame, reach: Reach) -> DataFrame:
     """Pair each row with its plate's rows at the next camera. One join serves all segments."""
@@ -65,8 +63,8 @@ def traversals(
 def violations(
     passages: DataFrame,
     cameras: DataFrame,
-    method: AverageMethod,
     window: timedelta = MATCH_WINDOW,
+    method: AverageMethod = "mean_speed",
 ) -> DataFrame:
     """The distinct readings and traversals above the limit, averaging speed by ``method``."""
     instant = violations_among(

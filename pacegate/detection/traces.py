@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from pacegate.detection.readings import (
     MATCH_WINDOW,
+    AverageMethod,
     Feeds,
     average,
     identified,
@@ -18,9 +19,17 @@ from pacegate.detection.readings import (
     violations_among,
     with_speeding_flag,
 )
-from pacegate.functions.speeds import exceeds, mean_speed
-from pacegate.operators.intervals import Reach, interval_join, with_partner, without_partner
+from pacegate.functions.speeds import distance_speed, exceeds, mean_speed
+from pacegate.functions.times import seconds_between, shifted
+from pacegate.operators.intervals import (
+    Reach,
+    bucketed,
+    interval_join,
+    with_partner,
+    without_partner,
+)
 from pacegate.road.cameras import with_both_cameras
+from pacegate.storage.files import checkpoint
 
 _PLATE = ["car_plate"]
 
@@ -35,12 +44,13 @@ _SIDE = {
 }
 
 
-def _sides(passages: DataFrame, cameras: DataFrame) -> Feeds:
+def _sides(feeds: Feeds, cameras: DataFrame) -> Feeds:
     def suffixed(feed: DataFrame, side: str) -> DataFrame:
-        columns = [F.col(old).alias(f"{new}_{side}") for old, new in _SIDE.items()]
-        return feed.select("car_plate", *columns)
+        flagged = with_speeding_flag(feed, cameras)
+        names = {old: f"{new}_{side}" for old, new in _SIDE.items() if old in flagged.columns}
+        return flagged.select("car_plate", *names).withColumnsRenamed(names)
 
-    return Feeds(*map(suffixed, Feeds.split(with_speeding_flag(passages, cameras)), "abc"))
+    return Feeds(*map(suffixed, feeds, "abc"))
 
 
 def _leg_columns(start: str, end: str) -> list[Column]:
@@ -52,29 +62,28 @@ def _leg_columns(start: str, end: str) -> list[Column]:
 
 
 def _joined_ab(sides: Feeds, window: timedelta) -> DataFrame:
-    reach = Reach(before=window)
-    return interval_join(sides.b, sides.a, _PLATE, "timestamp_b", "timestamp_a", reach)
+    on_b = bucketed(sides.b, "timestamp_b", window)
+    return interval_join(on_b, sides.a, _PLATE, "timestamp_b", "timestamp_a", Reach(before=window))
 
 
-def pairs(passages: DataFrame, cameras: DataFrame, window: timedelta = MATCH_WINDOW) -> DataFrame:
+def pairs(feeds: Feeds, cameras: DataFrame, window: timedelta = MATCH_WINDOW) -> DataFrame:
     """One row per matching passage on feed A and on feed B, with their mean speed judged."""
     shown = [f"{name}_{side}" for side in "ab" for name in ("event_id", "camera_id", "timestamp")]
-    joined = _joined_ab(_sides(passages, cameras), window)
+    joined = _joined_ab(_sides(feeds, cameras), window)
     return joined.select("car_plate", *shown, *_leg_columns("a", "b"))
 
 
-def traces(passages: DataFrame, cameras: DataFrame, window: timedelta = MATCH_WINDOW) -> DataFrame:
+def traces(feeds: Feeds, cameras: DataFrame, window: timedelta = MATCH_WINDOW) -> DataFrame:
     """One wide row per trace, with its readings, its mean speeds and five violation flags."""
 
     def shown(side: str) -> list[str]:
         names = ("camera_id", "timestamp", "speed_reading", "speed_flag_instant")
         return [f"{name}_{side}" for name in names]
 
-    sides = _sides(passages, cameras)
-    reach = Reach(after=window)
-    joined = interval_join(
-        _joined_ab(sides, window), sides.c, _PLATE, "timestamp_b", "timestamp_c", reach
-    )
+    sides = _sides(feeds, cameras)
+    # A stream may bring only one event time into a join; a computed copy is an ordinary column.
+    ab = _joined_ab(sides, window).withColumn("timestamp_a", shifted("timestamp_a", timedelta(0)))
+    joined = interval_join(ab, sides.c, _PLATE, "timestamp_b", "timestamp_c", Reach(after=window))
     return joined.select(
         "car_plate",
         *shown("a"),
@@ -87,6 +96,7 @@ def traces(passages: DataFrame, cameras: DataFrame, window: timedelta = MATCH_WI
 
 def _in_traces(middles: DataFrame, feeds: Feeds, window: timedelta) -> DataFrame:
     """A passage on B is in a trace if there is one on A before it and one on C after it."""
+    middles = bucketed(middles, "passed_at", window)
     entered = with_partner(middles, feeds.a, _PLATE, "passed_at", Reach(before=window))
     return with_partner(entered, feeds.c, _PLATE, "passed_at", Reach(after=window))
 
@@ -115,17 +125,30 @@ def _legs(feeds: Feeds, window: timedelta) -> DataFrame:
     return joined.where(in_order).select("car_plate", *ends)
 
 
-def violations(feeds: Feeds, cameras: DataFrame, window: timedelta = MATCH_WINDOW) -> DataFrame:
-    """The readings and mean speeds within traces that are above the limit.
+def violations(
+    feeds: Feeds,
+    cameras: DataFrame,
+    window: timedelta = MATCH_WINDOW,
+    method: AverageMethod = "mean_speed",
+) -> DataFrame:
+    """The readings and average speeds within traces that are above the limit.
 
     A reading is listed once for each leg that it belongs to.
     """
-    legs = with_both_cameras(_legs(feeds, window), cameras, "speed_limit", how="left")
+    legs = with_both_cameras(
+        _legs(feeds, window), cameras, "speed_limit", "position_km", how="left"
+    )
+    length = F.col("end_position_km") - F.col("start_position_km")
+    seconds = seconds_between("timestamp_start", "timestamp_end")
+    speeds = {
+        "mean_speed": mean_speed(F.col("speed_start"), F.col("speed_end")),
+        "distance_speed": distance_speed(length, seconds),
+    }
     return violations_among(
         legs,
         instantaneous("camera_id_start", "timestamp_start", "speed_start", "start_speed_limit"),
         instantaneous("camera_id_end", "timestamp_end", "speed_end", "end_speed_limit"),
-        average(mean_speed(F.col("speed_start"), F.col("speed_end")), "end_speed_limit"),
+        average(speeds[method], "end_speed_limit"),
     )
 
 
@@ -137,9 +160,10 @@ def missed_speeding(
     timed = passages.where(F.col("car_plate").isNotNull() & F.col("passed_at").isNotNull())
     feeds = Feeds.split(timed)
     moment = ["car_plate", "passed_at"]
-    traced = _in_traces(feeds.b.select(*moment).distinct(), feeds, window)
+    traced = checkpoint(_in_traces(feeds.b.select(*moment).distinct(), feeds, window))
 
-    fast = with_speeding_flag(timed, cameras, "inner").where("is_speeding").select(*shown).distinct()
+    flagged = with_speeding_flag(timed, cameras, "inner")
+    fast = checkpoint(flagged.where("is_speeding").select(*shown).distinct())
     fast_on = Feeds.split(fast)
     return (
         fast.where(~F.col("producer_id").isin(*"ABC"))

@@ -26,7 +26,8 @@ def with_score(
     if n_positive in (0, n_rows):
         return rows.withColumn("score", F.lit((n_positive + 1) / (n_rows + 2)))
     vector = array_to_vector(F.array(*[feature.cast("double") for feature in features]))
-    examples = training.select(vector.alias("features"), F.col(outcome).cast("double").alias("label"))
+    label = F.col(outcome).cast("double")
+    examples = training.select(vector.alias("features"), label.alias("label"))
     model = LogisticRegression(maxIter=MAX_ITERATIONS, regParam=penalty).fit(examples)
     scored = model.transform(rows.withColumn("features", vector))
     return scored.select(*rows.columns, vector_to_array(F.col("probability"))[1].alias("score"))

@@ -73,7 +73,8 @@ def road_calendar(counts: DataFrame, holidays: DataFrame, period: Period) -> Dat
     ordinary = (offset < 0) & ~is_holiday
     median = F.median(F.when(ordinary, n)).over(same_weekday)
     ratio = F.when(F.col("is_learnt"), F.try_divide(n, "level"))
-    slope, intercept = (fit(ratio, offset).over(all_days) for fit in (F.regr_slope, F.regr_intercept))
+    slope = F.regr_slope(ratio, offset).over(all_days)
+    intercept = F.regr_intercept(ratio, offset).over(all_days)
     trend = F.coalesce(intercept + slope * offset, F.lit(1.0))
     lift = F.median(F.when((offset < 0) & is_holiday, F.try_divide(n, "usual"))).over(all_days)
     return (

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 # Accepted forms of times and numbers in files and messages.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
-_FILE_TIME = rf"{_DATE}T\d\d:\d\d:\d\d(\.\d{{1,6}})?Z?"
-_LOCAL_TIME = rf"{_DATE}T\d\d:\d\d:\d\d(\.\d+)?"
+_MINUTE = rf"{_DATE}T\d\d:\d\d"
+_FILE_TIME = rf"{_MINUTE}:\d\d(\.\d{{1,6}})?Z?"
+_LOCAL_TIME = rf"{_MINUTE}:\d\d(\.\d+)?"
 _WHOLE_NUMBER = r"\d{1,18}"
 _DECIMAL_NUMBER = r"-?\d+(\.\d+)?"
 
@@ -19,6 +20,15 @@ def _is(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{pattern}\z")
 
 
+def parsed_once(**values: Column) -> Column:
+    """Generate one row of named values that are costly to parse.
+
+    The optimizer copies a plain column's expression into every filter that uses it, whereas a
+    generator is evaluated once.
+    """
+    return F.inline_outer(F.array(F.struct(*[value.alias(name) for name, value in values.items()])))
+
+
 def file_time(text: Column) -> Column:
     """A UTC time written as yyyy-MM-ddTHH:mm:ss, with optional fraction and Z; else null."""
     zoned = F.concat(F.rtrim(text, F.lit("Z")), F.lit("Z"))
@@ -27,8 +37,11 @@ def file_time(text: Column) -> Column:
 
 def message_time(text: Column) -> Column:
     """An ISO 8601 date-time, which is in UTC unless it carries an offset; else null."""
-    zoned = F.when(_is(text, _LOCAL_TIME), F.concat(text, F.lit("Z"))).when(
-        _is(text, _LOCAL_TIME + _ZONE), text
+    zoned = (
+        F.when(_is(text, _LOCAL_TIME), F.concat(text, F.lit("Z")))
+        .when(_is(text, _LOCAL_TIME + _ZONE), text)
+        .when(_is(text, _MINUTE), F.concat(text, F.lit(":00Z")))
+        .when(_is(text, _MINUTE + _ZONE), F.regexp_replace(text, _MINUTE, "$0:00"))
     )
     return zoned.try_cast("timestamp")
 

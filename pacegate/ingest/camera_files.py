@@ -7,14 +7,17 @@ header of their own file.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacegate.functions.parsing import decimal_number, file_time, whole_number
-from pacegate.operators.joins import is_small, salted_lookup
+from pacegate.functions.parsing import decimal_number, file_time, parsed_once, whole_number
+from pacegate.operators.joins import narrow_lookup
 from pacegate.storage.files import checkpoint
 from pacegate.storage.tables import Output
 
 # The columns of an export.
 COLUMNS = ["event_id", "batch_id", "car_plate", "camera_id", "timestamp", "speed_reading"]
 
+# An export is named after its feed, as in camera_event_A_00001.csv.
+_FEED_IN_NAME = r"camera_event_([ABC])[^/]*$"
+
 _QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
 _FIELD_AND_COMMA = rf"({_QUOTED}|[^,]*+),"
 
@@ -39,15 +42,11 @@ def _layouts(lines: DataFrame) -> DataFrame:
     )
     names = F.transform(split_fields(F.col("header")), lambda name: F.trim(name))
     places = [
-        F.nullifzero(F.array_position("names", column)).cast("int").alias(column)
+        F.nullifzero(F.array_position("names", column)).cast("int").alias(f"{column}_place")
         for column in COLUMNS
     ]
     return headers.withColumn("names", names).select(
-        "file_name",
-        "header_id",
-        "n_lines",
-        F.array_size("names").alias("width"),
-        F.struct(*places).alias("place"),
+        "file_name", "header_id", "n_lines", F.array_size("names").alias("width"), *places
     )
 
 
@@ -55,38 +54,38 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     """Every line but the headers, with its typed fields and, if it is invalid, the ``reason``."""
 
     def field(column: str) -> Column:
-        return F.nullif(F.try_element_at("fields", F.col(f"place.{column}")), F.lit(""))
-
-    layouts = checkpoint(_layouts(lines))
-    if is_small(layouts):
-        laid_out = lines.join(F.broadcast(layouts), "file_name")
-    else:
-        laid_out = salted_lookup(lines, layouts, ["file_name"], "inner", fact_count="n_lines")
-    typed = (
-        laid_out.where(F.col("line_id") != F.col("header_id"))
-        .withColumn("fields", split_fields(F.col("line_text")))
-        .select(
-            *lines.columns,
-            F.array_size("fields").eqNullSafe(F.col("width")).alias("fits"),
-            field("event_id").alias("event_id"),
-            whole_number(field("batch_id")).alias("batch_id"),
-            field("car_plate").alias("car_plate"),
-            whole_number(field("camera_id")).alias("camera_id"),
-            file_time(field("timestamp")).alias("passed_at"),
-            decimal_number(field("speed_reading")).alias("speed_reading"),
-        )
-    )
+        return F.nullif(F.try_element_at("fields", F.col(f"{column}_place")), F.lit(""))
+
+    passage = {
+        "event_id": field("event_id"),
+        "batch_id": whole_number(field("batch_id")),
+        "car_plate": field("car_plate"),
+        "camera_id": whole_number(field("camera_id")),
+        "passed_at": file_time(field("timestamp")),
+        "speed_reading": decimal_number(field("speed_reading")),
+    }
     reason = (
-        F.when(~F.col("fits"), "wrong number of fields")
+        F.when(~F.array_size("fields").eqNullSafe(F.col("width")), "wrong number of fields")
         .when(F.col("batch_id").isNull(), "invalid batch_id")
         .when(F.col("passed_at").isNull(), "invalid timestamp")
     )
-    return typed.withColumn("reason", reason).drop("fits")
+    return (
+        narrow_lookup(lines, checkpoint(_layouts(lines)), ["file_name"], "inner", "n_lines")
+        .where(F.col("line_id") != F.col("header_id"))
+        .withColumn("fields", split_fields(F.col("line_text")))
+        .select("*", parsed_once(**passage))
+        .select(*lines.columns, *passage, reason.alias("reason"))
+    )
 
 
 def store_passages(lines: DataFrame, output: Output) -> DataFrame:
-    """Write the valid lines as the passage table, keep the others aside, and return the table."""
+    """Make the valid lines the passage table, keep the others aside, and return the table.
+
+    A passage's ``producer_id`` is the feed that its file is named after, or empty without one.
+    """
     parsed = parse_lines(lines)
     is_valid = F.col("reason").isNull()
     output.save("rejected_lines", parsed.where(~is_valid).select(*lines.columns, "reason"))
-    return output.save("file_passages", parsed.where(is_valid).drop("line_id", "line_text", "reason"))
+    passages = parsed.where(is_valid).drop("line_id", "line_text", "reason")
+    feed = F.regexp_extract("file_name", _FEED_IN_NAME, 1)
+    return output.save("passages", passages.withColumn("producer_id", feed))

@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacegate.functions.parsing import decimal_number, file_time, whole_number
+from pacegate.functions.parsing import decimal_number, file_time, parsed_once, whole_number
 from pacegate.functions.times import utc_date
 from pacegate.records.entries import AVERAGE, VIOLATION_COLUMNS, daily_records, with_violation_id
 from pacegate.records.store import ViolationStore
@@ -23,29 +23,29 @@ _READERS = {
 
 
 def _typed(field: str) -> Column:
-    return _READERS[field](F.trim(field))
+    return F.col(f"typed_{field}")
 
 
-def _rejection_reason() -> Column:
+def _checked(rows: DataFrame) -> DataFrame:
+    """Add the typed value of each field and, to a row that cannot be used, the ``reason``."""
+    typed = {f"typed_{field}": read(F.trim(field)) for field, read in _READERS.items()}
     reason = F.when(F.col("car_plate").isNull(), "no plate")
     for field in _READERS:
         reason = reason.when((F.trim(field) != "") & _typed(field).isNull(), f"invalid {field}")
-    return reason.when(_typed("timestamp_start").isNull(), "no timestamp_start")
+    reason = reason.when(_typed("timestamp_start").isNull(), "no timestamp_start")
+    return rows.select("*", parsed_once(**typed)).withColumn("reason", reason)
 
 
 def rejected(rows: DataFrame) -> DataFrame:
     """The rows that lack a plate or a start, or have an unreadable field, with the ``reason``."""
-    return rows.withColumn("reason", _rejection_reason()).dropna(subset="reason")
+    return _checked(rows).where(F.col("reason").isNotNull()).select(*rows.columns, "reason")
 
 
 def violations(rows: DataFrame) -> DataFrame:
     """The distinct violations in all other rows, dated by their start and under new ids."""
-    distinct = (
-        rows.where(_rejection_reason().isNull())
-        .select("car_plate", *[_typed(field).alias(field) for field in _READERS])
-        .distinct()
-    )
-    described = distinct.withColumns(
+    fields = [_typed(field).alias(field) for field in _READERS]
+    usable = _checked(rows).where(F.col("reason").isNull()).select("car_plate", *fields)
+    described = usable.distinct().withColumns(
         {
             "violation_date": utc_date("timestamp_start"),
             "violation_type": F.lit(AVERAGE),
@@ -64,7 +64,7 @@ def import_history(rows: DataFrame, output: Output, keep_stored: bool = False) -
         n_loaded = store.merge(violations(rows))
     else:
         with cached(violations(rows)) as loaded:
-            store.replace(daily_records(loaded))
             n_loaded = loaded.count()
+            store.replace(daily_records(loaded))
     log.info("Loaded %d past violations", n_loaded)
     return store

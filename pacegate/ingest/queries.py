@@ -20,7 +20,7 @@ def load_camera_files(
 ) -> DataFrame:
     """Read the cameras' CSV exports, whatever their column order, into one passage table."""
     lines = Dataset(spark, data_dir).camera_file_lines
-    return camera_files.store_passages(lines, Output(spark, output))
+    return camera_files.store_passages(lines, Output(spark, output)).drop("producer_id")
 
 
 def load_historic_violations(

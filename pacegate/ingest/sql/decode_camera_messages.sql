@@ -1,11 +1,15 @@
 SELECT
     msg_id, topic,
     event ->> 'event_id' AS event_id,
-    if(json_type(event -> 'batch_id') LIKE '%BIGINT', try_cast(event -> 'batch_id' AS BIGINT), NULL)
-        AS batch_id,
+    CASE
+        WHEN json_type(event -> 'batch_id') LIKE '%BIGINT'
+        THEN try_cast(event -> 'batch_id' AS BIGINT)
+    END AS batch_id,
     event ->> 'car_plate' AS car_plate,
-    if(json_type(event -> 'camera_id') LIKE '%BIGINT', try_cast(event -> 'camera_id' AS BIGINT), NULL)
-        AS camera_id,
+    CASE
+        WHEN json_type(event -> 'camera_id') LIKE '%BIGINT'
+        THEN try_cast(event -> 'camera_id' AS BIGINT)
+    END AS camera_id,
     try_cast(regexp_extract(event ->> 'timestamp', '^[\d-]{10}T.+') AS TIMESTAMPTZ) AS passed_at,
     CASE
         WHEN json_type(event -> 'speed_reading') IN ('DOUBLE', 'BIGINT', 'UBIGINT')

@@ -11,8 +11,10 @@ SELECT
     try_cast(document ->> '$.date."$date"' AS TIMESTAMPTZ)::DATE AS violation_date,
     entry ->> 'violation_id' AS violation_id,
     entry ->> 'type' AS violation_type,
-    try_cast(regexp_extract(entry ->> 'camera_id_start', '^\d{1,18}$') AS BIGINT) AS camera_id_start,
-    try_cast(regexp_extract(entry ->> 'camera_id_end', '^\d{1,18}$') AS BIGINT) AS camera_id_end,
+    try_cast(regexp_extract(entry ->> 'camera_id_start', '^\d{1,18}$') AS BIGINT)
+        AS camera_id_start,
+    try_cast(regexp_extract(entry ->> 'camera_id_end', '^\d{1,18}$') AS BIGINT)
+        AS camera_id_end,
     try_cast(entry ->> '$.timestamp_start."$date"' AS TIMESTAMPTZ) AS timestamp_start,
     try_cast(entry ->> '$.timestamp_end."$date"' AS TIMESTAMPTZ) AS timestamp_end,
     CASE

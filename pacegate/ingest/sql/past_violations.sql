@@ -24,8 +24,8 @@ SELECT DISTINCT
     try_cast(speed AS DOUBLE) AS measured_speed
 FROM typed
 WHERE car_plate IS NOT NULL
-    AND start_time ~ time_form AND timestamp_start IS NOT NULL
-    AND (end_time IS NULL OR end_time ~ time_form AND timestamp_end IS NOT NULL)
-    AND (start_camera IS NULL OR start_camera ~ '\d{1,18}')
-    AND (end_camera IS NULL OR end_camera ~ '\d{1,18}')
-    AND (speed IS NULL OR speed ~ '-?\d+(\.\d+)?')
+    AND regexp_full_match(start_time, time_form) AND timestamp_start IS NOT NULL
+    AND (end_time IS NULL OR regexp_full_match(end_time, time_form) AND timestamp_end IS NOT NULL)
+    AND (start_camera IS NULL OR regexp_full_match(start_camera, '\d{1,18}'))
+    AND (end_camera IS NULL OR regexp_full_match(end_camera, '\d{1,18}'))
+    AND (speed IS NULL OR regexp_full_match(speed, '-?\d+(\.\d+)?'))

@@ -118,8 +118,8 @@ def centres(entries: DataFrame, cameras: DataFrame, *views: str) -> DataFrame:
     )
 
 
-def one_map(entries: DataFrame, cameras: DataFrame) -> dict[str, DataFrame]:
-    """The four layers of the map that shows all of ``entries``."""
+def all_layers(entries: DataFrame, cameras: DataFrame, *views: str) -> dict[str, DataFrame]:
+    """The four layers by name. Without ``views`` they make up one map of all ``entries``."""
     line_start = {
         "camera_id_start": "camera_id",
         "start_latitude": "latitude",
@@ -127,8 +127,8 @@ def one_map(entries: DataFrame, cameras: DataFrame) -> dict[str, DataFrame]:
         "camera_id_end": "end_camera_id",
     }
     return {
-        "centre": centres(entries, cameras).where(F.col("n_cameras") > 0),
+        "centre": centres(entries, cameras, *views).where(F.col("n_cameras") > 0),
         "marker": markers(entries, cameras),
-        "segment": segment_lines(entries, cameras).withColumnsRenamed(line_start),
-        "hotspot": camera_circles(entries, cameras),
+        "segment": segment_lines(entries, cameras, *views).withColumnsRenamed(line_start),
+        "hotspot": camera_circles(entries, cameras, *views),
     }

@@ -1,12 +1,13 @@
 """Jobs that prepare map layers."""
 
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacegate.functions.parsing import date_parameter
-from pacegate.maps import layers
+from pacegate.maps import geojson, layers
 from pacegate.records import lookups
 from pacegate.records.entries import CAMERA_FIELDS, entries, entry_fields
 from pacegate.sources.dataset import Dataset
@@ -37,7 +38,7 @@ def build_violation_map(
     with cached(lookups.on_day(data.documents, date_parameter(day), hour)) as shown:
         if shown.isEmpty():
             log.warning("No violations on %s%s", day, "" if hour is None else f" in hour {hour}")
-        for name, layer in layers.one_map(shown, data.cameras).items():
+        for name, layer in layers.all_layers(shown, data.cameras).items():
             stored = folder.save(f"day_map/{name}", layer).withColumn("layer", F.lit(name))
             features = features.unionByName(stored, allowMissingColumns=True)
     return features.select(*columns)
@@ -71,3 +72,10 @@ def map_centres_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where each day's map is centred."""
     data = Dataset(spark, data_dir)
     return layers.centres(entries(data.documents), data.cameras, "violation_date")
+
+
+def map_features_as_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give all layers of every day's map as coloured and labelled GeoJSON features."""
+    data, day = Dataset(spark, data_dir), "violation_date"
+    by_name = layers.all_layers(entries(data.documents), data.cameras, day)
+    return reduce(DataFrame.union, [geojson.features(*layer, day) for layer in by_name.items()])

@@ -1,9 +1,11 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacegate.operators.joins import salted_lookup
+from pacegate.operators.joins import narrow_lookup
 from pacegate.storage.files import checkpoint
 
 
@@ -21,9 +23,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         steps.append(_leaders(links, seed=len(steps)))
         links = _proper_links(_moved_and_turned(_moved_and_turned(links, steps[-1]), steps[-1]))
 
-    labels = steps.pop().select("node", F.col("leader").alias("component"))
-    for leaders in reversed(steps):
-        labelled = salted_lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
+    labels = steps[-1].select("node", F.col("leader").alias("component"))
+    for later, leaders in pairwise(reversed(steps)):
+        of_leaders = labels.withColumnRenamed("node", "leader")
+        labelled = narrow_lookup(leaders, of_leaders, ["leader"], sized_like=later)
         labels = labelled.select("node", F.coalesce("component", "leader").alias("component"))
     return labels
 
@@ -46,5 +49,5 @@ def _leaders(links: DataFrame, seed: int) -> DataFrame:
 
 def _moved_and_turned(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """Move each link's first end to its leader and swap the ends; twice moves both."""
-    led = salted_lookup(links, leaders, ["node"], "inner", fact_count="degree")
+    led = narrow_lookup(links, leaders, ["node"], "inner", fact_count="degree")
     return led.select(F.col("neighbour").alias("node"), F.col("leader").alias("neighbour"))

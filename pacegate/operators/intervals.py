@@ -11,10 +11,10 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pacegate.functions.times import period_number, shifted
+from pacegate.functions.times import micros, period_number, shifted
 
 # Wider buckets repeat fewer right rows; narrower ones compare fewer pairs.
-WINDOWS_PER_BUCKET = 3
+WINDOWS_PER_BUCKET = 4
 
 _NONE = timedelta(0)
 
@@ -40,12 +40,22 @@ class Reach:
         """The bucket in which a row looks for partners."""
         return period_number(time, self._bucket_length)
 
+    def bucket_name(self, time: str) -> str:
+        """A column name that is the same exactly when the buckets are."""
+        return f"_bucket_{time}_{micros(self._bucket_length)}"
+
     def partner_buckets(self, partner: str) -> Column:
         """Generate the one or two buckets from which a partner can be reached."""
         first, last = shifted(partner, -self.after), shifted(partner, self.before)
         return F.explode(F.sequence(self.bucket(first), self.bucket(last)))
 
 
+def bucketed(rows: DataFrame, time: str, window: timedelta) -> DataFrame:
+    """Give rows a bucket that they keep, so that a chain of joins shuffles them only once."""
+    reach = Reach(after=window)
+    return rows.withColumn(reach.bucket_name(time), reach.bucket(time))
+
+
 def interval_join(
     rows: DataFrame,
     partners: DataFrame,
@@ -60,14 +70,14 @@ def interval_join(
     The two sides may share no column name but the keys. On watermarked streams, Spark derives
     from the reach how long it has to hold each side.
     """
-    on = [*keys, "_bucket"]
-    renamed = {key: f"_partner_{key}" for key in on}
-    left = rows.withColumn("_bucket", reach.bucket(time))
-    right = partners.withColumn("_bucket", reach.partner_buckets(partner_time))
-    condition = [F.col(key) == F.col(renamed[key]) for key in on]
+    bucket = reach.bucket_name(time)
+    added = {} if bucket in rows.columns else {bucket: reach.bucket(time)}
+    renamed = {key: f"_partner_{key}" for key in [*keys, bucket]}
+    right = partners.withColumn(bucket, reach.partner_buckets(partner_time))
+    condition = [F.col(key) == F.col(partner_key) for key, partner_key in renamed.items()]
     condition.append(reach.holds(F.col(time), F.col(partner_time)))
-    joined = left.join(right.withColumnsRenamed(renamed), condition, how)
-    return joined.drop("_bucket", *renamed.values())
+    joined = rows.withColumns(added).join(right.withColumnsRenamed(renamed), condition, how)
+    return joined.drop(*added, *renamed.values())
 
 
 def _witnesses(partners: DataFrame, keys: list[str], time: str, reach: Reach) -> DataFrame:
@@ -116,7 +126,7 @@ def with_next_time(
     Both sides are sorted together within each bucket, so no pairs are formed.
     """
     reach = Reach(after=window)
-    offers = partners.select(
+    offers = partners.dropna(subset=keys).select(
         *keys, time, F.col(time).alias("_offer"), reach.partner_buckets(time).alias("_bucket")
     )
     mixed = rows.withColumn("_bucket", reach.bucket(time)).unionByName(offers, True)

@@ -10,6 +10,9 @@ MAX_SMALL_ROWS = 100_000
 ROWS_PER_SALT = 200_000
 MAX_HOT_KEYS = 10_000
 
+# No key is split into more parts than this, which is more than a cluster has cores.
+MAX_SALTS = 50_000
+
 
 def is_small(rows: DataFrame) -> bool:
     """Whether a table of narrow rows fits one task. Reading stops once the bound is passed."""
@@ -42,11 +45,12 @@ def salted_lookup(
         sizes = dimension.select(*keys, F.col(fact_count).alias("count"))
     else:
         sizes = facts.groupBy(*keys).count()
+    n_salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
     hot_keys = F.broadcast(
         sizes.where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
-        .select(*keys, F.ceil(F.col("count") / ROWS_PER_SALT).cast("int").alias("_salts"))
+        .select(*keys, n_salts.cast("int").alias("_salts"))
     )
     salts = F.coalesce("_salts", F.lit(1))
     spread = facts.withColumn("_source", F.spark_partition_id()).join(hot_keys, keys, "left")
@@ -55,3 +59,17 @@ def salted_lookup(
         *dimension.columns, F.explode(F.sequence(F.lit(0), salts - 1)).alias("_salt")
     )
     return spread.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def narrow_lookup(
+    facts: DataFrame,
+    dimension: DataFrame,
+    keys: list[str],
+    how: str = "left",
+    fact_count: str | None = None,
+    sized_like: DataFrame | None = None,
+) -> DataFrame:
+    """A ``salted_lookup`` of narrow rows, which are broadcast instead if they prove to be few."""
+    if is_small(dimension if sized_like is None else sized_like):
+        return facts.join(F.broadcast(dimension), keys, how)
+    return salted_lookup(facts, dimension, keys, how, fact_count)

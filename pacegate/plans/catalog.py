@@ -1,13 +1,11 @@
-"""All jobs by name, and the plain SQL that states what most of them return.
+"""All jobs by name.
 
-A job is a public function of ``(spark, data_dir)`` in the ``queries`` module of an area. The SQL
-lies in the area's ``sql`` folder and is written for DuckDB, over views named like the tables.
+A job is a public function of ``(spark, data_dir)`` in the ``queries`` module of an area.
 """
 
 import inspect
-import re
 from collections.abc import Callable
-from importlib import import_module, resources
+from importlib import import_module
 
 from pyspark.sql import DataFrame
 
@@ -42,28 +40,3 @@ def jobs_of(area: str) -> dict[str, Job]:
 def jobs() -> dict[str, Job]:
     """The jobs of all areas."""
     return {name: job for area in AREAS for name, job in jobs_of(area).items()}
-
-
-def _sql_files() -> dict[str, str]:
-    folders = [resources.files(f"pacegate.{area}") / "sql" for area in AREAS]
-    return {
-        file.name.removesuffix(".sql"): file.read_text(encoding="utf-8")
-        for folder in folders
-        if folder.is_dir()
-        for file in folder.iterdir()
-    }
-
-
-def _dependencies(name: str, texts: dict[str, str]) -> list[str]:
-    """The statements named in a ``-- uses:`` line, and those that they use, innermost first."""
-    uses = re.search(r"^-- uses: (.+)$", texts[name], re.MULTILINE)
-    direct = uses.group(1).split(", ") if uses else []
-    nested = [part for used in direct for part in [*_dependencies(used, texts), used]]
-    return list(dict.fromkeys(nested))
-
-
-def sql_statement(name: str) -> str:
-    """The statement in ``NAME.sql``, with those it uses put before it as table expressions."""
-    texts = _sql_files()
-    parts = [f"{part} AS (\n{texts[part]})" for part in [*_dependencies(name, texts), name]]
-    return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM {name}"

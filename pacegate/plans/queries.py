@@ -10,7 +10,7 @@ from pacegate.ingest.history import import_history
 from pacegate.records.entries import AVERAGE, INSTANTANEOUS, type_count
 from pacegate.registry.owners import store_registry
 from pacegate.road.cameras import store_cameras
-from pacegate.streaming.inflow import StreamJob, StreamOptions
+from pacegate.streaming.job import StreamJob, StreamOptions
 from pacegate.streaming.sinks import store_sink
 
 

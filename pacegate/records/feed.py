@@ -5,13 +5,14 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from pacegate.operators.ordered import with_row_numbers
 from pacegate.records.entries import RECORD_KEY, entry_count
 from pacegate.sources import feed_messages
 from pacegate.sources.topics import Topics, folder_stream
 from pacegate.storage.tables import Output
-from pacegate.streaming.runner import run_streams
+from pacegate.streaming.sinks import batch_sink
 
 log = logging.getLogger(__name__)
 
@@ -37,24 +38,26 @@ def messages_since(documents: DataFrame, cursor: datetime) -> DataFrame:
 
 
 class FeedOutbox:
-    """The table ``feed_messages`` of an output folder.
+    """The table ``feed_messages`` of an output folder, which holds all that has been published.
 
-    The published messages are also the record of progress, so the two cannot disagree after a
-    failure: whatever is missing from the table is published by the next poll.
+    A message is only added if it differs from its document's last one. A repeated batch, or a
+    file that was rewritten for the sake of other documents, therefore publishes nothing twice.
     """
 
     def __init__(self, output: Output) -> None:
-        self.output = output
         self.table = output.table("feed_messages", OUTBOX)
 
-    def poll(self, documents: DataFrame, cursor: datetime) -> int:
-        """Publish the documents that differ from their last message, and return their number."""
+    def add(self, messages: DataFrame) -> int:
+        """Number and append the messages that bring something new, and return how many did."""
         sent = self.table.read()
-        last_sent = sent.groupBy(*_DOCUMENT_KEY).agg(F.max_by("digest", "msg_id").alias("digest"))
-        changed = (
-            messages_since(documents, cursor)
-            .withColumn("digest", F.sha2("payload", 256))
-            .join(last_sent, [*_DOCUMENT_KEY, "digest"], "left_anti")
+        period = messages.agg(F.min("violation_date"), F.max("violation_date")).first()
+        last_sent = (
+            sent.where(F.col("violation_date").between(*period))
+            .groupBy(*_DOCUMENT_KEY)
+            .agg(F.max_by("digest", "msg_id").alias("digest"))
+        )
+        changed = messages.withColumn("digest", F.sha2("payload", 256)).join(
+            last_sent, [*_DOCUMENT_KEY, "digest"], "left_anti"
         )
         numbered = with_row_numbers(changed, ["first_start", "doc_id"], "place")
         if n_messages := numbered.count():
@@ -64,13 +67,16 @@ class FeedOutbox:
         log.info("Published %d documents", n_messages)
         return n_messages
 
-    def relay(self, topics: Topics) -> None:
-        """Send the messages that have not been relayed yet to the feed's topic."""
+    def sink(self, documents: DataFrame, cursor: datetime) -> DataStreamWriter:
+        """Publish from a stream of stored documents."""
+        return batch_sink(messages_since(documents, cursor), lambda batch, _: self.add(batch))
+
+    def relay(self, topics: Topics) -> DataStreamWriter:
+        """Send each published message on to the feed's topic, at least once."""
         messages = folder_stream(self.table.spark, self.table.path, OUTBOX).select(
             "msg_id",
             F.lit(feed_messages.TOPIC).alias("topic"),
             F.col("car_plate").alias("msg_key"),
             "payload",
         )
-        relay = messages.writeStream.foreachBatch(lambda batch, _: topics.publish(batch))
-        run_streams(self.table.spark, {"feed_relay": relay}, f"{self.output.path}/progress")
+        return batch_sink(messages, lambda batch, _: topics.publish(batch))

@@ -34,7 +34,8 @@ def at_camera(documents: DataFrame, camera_id: int) -> DataFrame:
 
 def by_id(documents: DataFrame, violation_id: str) -> DataFrame:
     """The entries with an id. Nothing enforces that there is only one."""
-    return entries(documents).where(F.col("violation_id") == violation_id).select(*ENTRY_COLUMNS)
+    holding = documents.where(F.array_contains("violations.violation_id", violation_id))
+    return entries(holding).where(F.col("violation_id") == violation_id).select(*ENTRY_COLUMNS)
 
 
 def of_plate(documents: DataFrame, plate: str) -> DataFrame:

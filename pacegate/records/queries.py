@@ -1,7 +1,5 @@
 """Jobs that read, check and maintain the violation store."""
 
-import time
-
 from pyspark.sql import DataFrame, SparkSession
 
 from pacegate.functions.parsing import date_parameter, time_parameter
@@ -13,6 +11,7 @@ from pacegate.sources.dataset import Dataset
 from pacegate.sources.topics import open_topics
 from pacegate.storage.files import checkpoint
 from pacegate.storage.tables import Output
+from pacegate.streaming.runner import run_streams
 
 
 def violations_for_hour(
@@ -126,15 +125,15 @@ def publish_violation_feed(
 ) -> DataFrame:
     """Publish each new or changed document that has a violation after the cursor.
 
-    Messages go to the output folder, and on to ``broker`` if there is one. With ``every``, the
-    store is polled at that many seconds' interval until the job is interrupted.
+    A poll reads only the files that the store has gained since the one before. Messages go to
+    the output folder, and on to ``broker`` if there is one. With ``every``, the store is polled
+    at that many seconds' interval until the job is interrupted.
     """
-    outbox = FeedOutbox(Output(spark, output))
-    while True:
-        outbox.poll(Dataset(spark, data_dir).documents, time_parameter(cursor))
-        if broker:
-            outbox.relay(open_topics(spark, broker))
-        if every is None:
-            published = outbox.table.read().drop("digest", "received_at")
-            return published.withColumnRenamed("msg_id", "send_order")
-        time.sleep(every)
+    folder = Output(spark, output)
+    outbox, documents = FeedOutbox(folder), Dataset(spark, data_dir).document_stream
+    sinks = {"outbox": outbox.sink(documents, time_parameter(cursor))}
+    if broker:
+        sinks["relay"] = outbox.relay(open_topics(spark, broker))
+    run_streams(spark, sinks, f"{folder.path}/progress/feed", every=every)
+    published = outbox.table.read().drop("digest", "received_at")
+    return published.withColumnRenamed("msg_id", "send_order")

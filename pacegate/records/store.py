@@ -42,9 +42,8 @@ class ViolationStore:
 
     def start_from(self, documents: DataFrame) -> None:
         """Fill a new store. One that has been written before is left as it is."""
-        self.table.recover()
-        if self.table.read().isEmpty():
-            self.table.revise(documents)
+        if not self.table.exists():
+            self.table.create(documents)
 
     def replace(self, records: DataFrame) -> None:
         """Make ``records`` the whole store. They may have been computed from it."""
@@ -68,17 +67,18 @@ class ViolationStore:
         """
         self.table.recover()
         with cached(violations.select(*VIOLATION_COLUMNS)) as incoming:
-            stored = self.documents(self.table.dates_in(incoming) if self.table.exists() else [])
-            if stored.isEmpty():
-                self.replace_dates(daily_records(incoming))
-                return incoming.count()
-            known = entries(stored).alias("known")
+            offered = self.table.rows_per_date(incoming)
+            stored_dates = self.table.stored_among(offered)
+            if not stored_dates:
+                if offered:
+                    self.replace_dates(daily_records(incoming))
+                return sum(offered.values())
+            known = entries(self.documents(stored_dates)).alias("known")
             same = _identity("incoming") == _identity("known")
             with cached(incoming.alias("incoming").join(known, same, "left_anti")) as new:
-                per_date = dict(new.groupBy("violation_date").count().collect())
-                if per_date:
-                    self._extend(self.documents(list(per_date)), new)
-                return sum(per_date.values())
+                if added := self.table.rows_per_date(new):
+                    self._extend(self.documents(list(added)), new)
+                return sum(added.values())
 
     def expire(self, run_date: date, retention_days: int = RETENTION_DAYS) -> int:
         """Remove the documents whose retention has ended, and return their number.

@@ -116,9 +116,8 @@ def unregistered(passages: DataFrame, registrations: DataFrame) -> DataFrame:
             F.max("passed_at").alias("last_seen"),
         )
     )
-    unknown = checkpoint(
-        seen.join(registered, "car_plate", "left_anti").withColumn("plain", _plain_form("car_plate"))
-    )
+    unknown = checkpoint(seen.join(registered, "car_plate", "left_anti"))
+    unknown = unknown.withColumn("plain", _plain_form("car_plate"))
     candidates = (
         registered.groupBy(_plain_form("car_plate").alias("plain"))
         .agg(F.count("*").alias("n_candidates"), F.min("car_plate").alias("candidate"))

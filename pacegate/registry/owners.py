@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacegate.functions.parsing import file_time
+from pacegate.functions.parsing import file_time, parsed_once
 from pacegate.operators.ordered import Running, with_running
 from pacegate.sources.dataset import Dataset
 from pacegate.storage.files import checkpoint
@@ -29,7 +29,8 @@ def _rejection_reason() -> Column:
 
 def accepted(registrations: DataFrame) -> DataFrame:
     """The rows that have a plate and a valid date, with the date parsed."""
-    parsed = registrations.withColumn("registration_date", file_time(F.col("registration_date")))
+    date = parsed_once(registration_date=file_time(F.col("registration_date")))
+    parsed = registrations.select("row_no", "car_plate", *OWNER, date)
     return parsed.dropna(subset=["car_plate", "registration_date"])
 
 

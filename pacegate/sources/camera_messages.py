@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacegate.functions.parsing import message_time
+from pacegate.functions.parsing import message_time, parsed_once
 from pacegate.functions.speeds import finite
 from pacegate.functions.times import iso_text
 from pacegate.sources.json_objects import object_fields, well_formed
@@ -20,13 +20,14 @@ EVENT = (
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add the typed fields of ``payload`` to each message, in a batch or a stream."""
-    parsed = messages.select("*", object_fields(well_formed(F.col("payload")), EVENT))
+    fields = messages.select("*", object_fields(well_formed(F.col("payload")), EVENT))
     typed = {
-        "timestamp": message_time(F.col("timestamp")),
+        "timestamp": F.col("time"),
         "speed_reading": finite("speed_reading"),
         "sent_at": message_time(F.col("sent_at")),
     }
-    return parsed.withColumns(typed).withColumnRenamed("timestamp", "passed_at")
+    timed = fields.select("*", parsed_once(time=message_time(F.col("timestamp"))))
+    return timed.withColumns(typed).drop("time").withColumnRenamed("timestamp", "passed_at")
 
 
 def is_sendable() -> Column:

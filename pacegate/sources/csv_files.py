@@ -8,6 +8,9 @@ from pacegate.operators.ordered import with_row_numbers
 
 ROW_NUMBER = "row_no"
 
+# Header names under which a column may also be delivered.
+HEADER_ALIASES = {"position": "position_km"}
+
 # RFC 4180 quoting. With a null marker that no text holds, a bare empty field is null and a
 # quoted one is the empty string.
 CSV_DIALECT = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\0"}
@@ -23,7 +26,8 @@ def read_csv(spark: SparkSession, path: str, schema: str, strict: bool = False)
     line breaks, so a file cannot be split: deliver large inputs as many files.
     """
     declared = StructType.fromDDL(schema)
-    header = [name.strip() for name in spark.read.options(**CSV_DIALECT).csv(path).columns]
+    names = map(str.strip, spark.read.options(**CSV_DIALECT).csv(path).columns)
+    header = [HEADER_ALIASES.get(name, name) for name in names]
     if missing := set(declared.names) - set(header) - {ROW_NUMBER}:
         raise ValueError(f"{path} lacks the columns {sorted(missing)}")
 

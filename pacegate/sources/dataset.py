@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from pacegate.sources import schemas
 from pacegate.sources.csv_files import read_csv, read_lines
@@ -70,6 +71,20 @@ class Dataset:
         """The violation store: documents that list a plate's violations of one day."""
         return self._parquet("violation_docs", schemas.VIOLATION_DOCS).where("doc_id IS NOT NULL")
 
+    @property
+    def document_stream(self) -> DataFrame:
+        """The documents of each file that the store has or gains, as a stream."""
+        # Spark puts a partition column last, also if the first partition only appears later.
+        fields = StructType.fromDDL(schemas.VIOLATION_DOCS)
+        schema = StructType(sorted(fields, key=lambda field: field.name == "violation_date"))
+        path = f"{self.folder}/violation_docs.parquet"
+        if files.is_file(self.spark, path):
+            # A stream can follow a folder or a pattern, but not a file.
+            path = f"{self.folder}/violation_docs[.]parquet"
+        # A file that is replaced before it is read comes again under the name of its successor.
+        reader = self.spark.readStream.schema(schema).option("ignoreMissingFiles", "true")
+        return reader.parquet(path).where("doc_id IS NOT NULL")
+
     @property
     def feed_messages(self) -> DataFrame:
         """The archived messages of the violation feed."""

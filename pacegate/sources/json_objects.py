@@ -7,10 +7,12 @@ from pyspark.sql import functions as F
 def well_formed(text: Column) -> Column:
     """The text if it is exactly one JSON value, else null.
 
-    ``from_json`` ignores whatever follows the first value. Inside an array nothing can follow.
+    ``from_json`` ignores whatever follows the first value. So the text is put in an array before
+    its own hash, which is the second element only if the text is the whole of the first.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(",0]"))
-    return F.when(F.json_array_length(wrapped) == 2, text)
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]"))
+    return F.when(F.get_json_object(sealed, "$[1]") == seal, text)
 
 
 def object_fields(text: Column, schema: str) -> Column:

@@ -8,6 +8,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from pacegate.sources import schemas
 from pacegate.storage import files
@@ -19,10 +20,16 @@ KAFKA_SCHEME = "kafka://"
 _PARTITION_BITS = 16
 
 
-def folder_stream(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Follow the Parquet files under a folder, starting with those already there."""
-    files.make_folder(spark, path)
-    return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(path)
+def folder_stream(
+    spark: SparkSession, folder: str, schema: StructType | str, pattern: str = ""
+) -> DataFrame:
+    """Follow the Parquet files under a folder, or under its subfolders that match a pattern.
+
+    The stream starts with the files that are already there.
+    """
+    files.make_folder(spark, folder)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    return reader.parquet(f"{folder}/{pattern}")
 
 
 @dataclass(frozen=True)
@@ -32,10 +39,9 @@ class FolderTopics:
     spark: SparkSession
     path: str
 
-    def stream(self, topic: str | None = None) -> DataFrame:
-        """Follow one topic, or all of them, from the start."""
-        folder = f"{self.path}/name={topic}" if topic else self.path
-        return folder_stream(self.spark, folder, schemas.MESSAGES)
+    def stream(self, topic: str) -> DataFrame:
+        """Follow one topic from the start."""
+        return folder_stream(self.spark, f"{self.path}/name={topic}", schemas.MESSAGES)
 
     def read(self) -> DataFrame:
         """All messages published so far."""
@@ -43,13 +49,9 @@ class FolderTopics:
 
     def publish(self, messages: DataFrame) -> None:
         """Append new messages. A busy key continues, in order, over consecutive files."""
-        ordered = messages.orderBy("topic", "msg_key", "msg_id", "payload")
-        self.deliver(ordered.withColumn("received_at", F.current_timestamp()))
-
-    def deliver(self, messages: DataFrame) -> None:
-        """Append messages that already carry their arrival time."""
-        named = messages.withColumn("name", F.col("topic"))
-        named.write.mode("append").partitionBy("name").parquet(self.path)
+        stamped = messages.withColumns({"received_at": F.now(), "name": F.col("topic")})
+        ordered = stamped.orderBy("name", "msg_key", "msg_id", "payload")
+        ordered.write.mode("append").partitionBy("name").parquet(self.path)
 
 
 @dataclass(frozen=True)

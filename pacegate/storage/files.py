@@ -20,12 +20,32 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path names a file rather than a folder or nothing."""
+    system, location = _locate(spark, path)
+    return system.isFile(location)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents unless they exist."""
     system, location = _locate(spark, path)
     system.mkdirs(location)
 
 
+def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The names in a folder that match a glob pattern; none if there is no such folder."""
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    return [status.getPath().getName() for status in system.globStatus(location) or []]
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use yet, where all of it appears at once."""
+    (system, old), (_, new) = _locate(spark, source), _locate(spark, target)
+    system.mkdirs(new.getParent())
+    if system.exists(new) or not system.rename(old, new):
+        raise OSError(f"Cannot move {source} to {target}")
+
+
 def mark(spark: SparkSession, path: str) -> None:
     """Create an empty file that records a finished step."""
     system, location = _locate(spark, path)

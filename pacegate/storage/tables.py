@@ -18,6 +18,9 @@ from pacegate.storage import files
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Every date is a file of its own, so merging small dates into few tasks would only idle cores.
+_ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8KB"}
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -45,8 +48,7 @@ class Table:
     """A Parquet folder with a declared schema.
 
     With a ``date_column`` it has a partition per date, so that a date can be read or replaced
-    alone. Within a date, rows are ordered by ``sort_by``, which also splits a busy date over
-    several tasks and files.
+    alone. A busy date is split over several tasks and files, each ordered by ``sort_by``.
     """
 
     spark: SparkSession
@@ -68,25 +70,37 @@ class Table:
         """Whether anything has been written yet."""
         return files.exists(self.spark, self.path)
 
+    def stored_among(self, dates: Iterable[date]) -> list[date]:
+        """Those of ``dates`` that have a partition."""
+        if not self.exists():
+            return []
+        return [day for day in dates if files.exists(self.spark, self._partition(day))]
+
+    def rows_per_date(self, rows: DataFrame) -> dict[date, int]:
+        """The partitions that ``rows`` fall into, and their sizes: one number per calendar day."""
+        return dict(rows.groupBy(self.date_column).count().collect())
+
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of some dates without listing the others. Unwritten means empty."""
-        wanted = [self.path]
-        if dates is not None:
-            wanted = [f"{self.path}/{self.date_column}={day}" for day in dates]
-        paths = [path for path in wanted if files.exists(self.spark, path)]
+        if dates is None:
+            paths = [self.path] if self.exists() else []
+        else:
+            paths = [self._partition(day) for day in self.stored_among(dates)]
         if not paths:
             return no_rows(self.spark, self.schema)
         rows = read_parquet(self.spark, self.schema, *paths, basePath=self.path)
         return rows.select(*self.columns)
 
-    def dates_in(self, rows: DataFrame) -> list[date]:
-        """The partitions that ``rows`` fall into: at most one value per calendar day."""
-        return [row[0] for row in rows.select(self.date_column).distinct().collect()]
+    def create(self, rows: DataFrame) -> None:
+        """Write a table that does not exist yet. It appears whole or not at all."""
+        unfinished = f"{self.path}.new"
+        self._save(self._balanced(rows), unfinished, "static")
+        files.move(self.spark, unfinished, self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         self.recover()
-        self._save(self._arranged(rows), "static")
+        self._save(self._balanced(rows), self.path, "static")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows to an undated table. The caller leaves out those that it holds already."""
@@ -95,7 +109,7 @@ class Table:
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace the dates that occur in ``rows`` and leave all others as they are."""
         self.recover()
-        self._save(self._arranged(rows), "dynamic")
+        self._save(self._balanced(rows), self.path, "dynamic")
 
     def revise(self, rows: DataFrame) -> None:
         """Replace dates, or an undated table, by rows that were computed from the table itself.
@@ -103,40 +117,46 @@ class Table:
         The rows are staged first, so a failure while the old files are being replaced loses
         nothing. Call ``recover`` before reading the rows to revise.
         """
-        self._arranged(rows).write.mode("overwrite").parquet(self._staged)
+        with overridden(rows.sparkSession, _ALL_CORES):
+            self._balanced(rows).write.mode("overwrite").parquet(self._staged)
+        files.mark(self.spark, f"{self._staged}/_READY")
         self._apply_staged()
 
     def recover(self) -> None:
         """Complete a revision that was staged in full but interrupted afterwards."""
-        staged = files.exists(self.spark, f"{self._staged}/_SUCCESS")
-        if staged and not files.exists(self.spark, f"{self._staged}/_APPLIED"):
+        if files.exists(self.spark, f"{self._staged}/_READY"):
             self._apply_staged()
 
     def upsert(self, rows: DataFrame, keys: list[str]) -> None:
         """Store rows in place of those with the same keys, rewriting only their dates."""
         self.recover()
-        if dates := self.dates_in(rows):
+        if dates := self.stored_among(self.rows_per_date(rows)):
             others = self.read(dates).join(rows, keys, "left_anti")
             self.revise(others.unionByName(rows.select(*self.columns)))
+        else:
+            self.replace_dates(rows)
+
+    def _partition(self, day: date) -> str:
+        return f"{self.path}/{self.date_column}={day}"
 
     def _apply_staged(self) -> None:
-        self._save(read_parquet(self.spark, self.schema, self._staged), "dynamic")
-        files.mark(self.spark, f"{self._staged}/_APPLIED")
+        self._save(read_parquet(self.spark, self.schema, self._staged), self.path, "dynamic")
+        files.move(self.spark, f"{self._staged}/_READY", f"{self._staged}/_APPLIED")
+        # No second copy of the rows may outlast their retention.
+        no_rows(self.spark, self.schema).write.mode("overwrite").parquet(self._staged)
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
+    def _balanced(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.columns)
-        if not self.date_column:
-            return rows
-        tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-        return rows.repartitionByRange(tasks, self.date_column, *self.sort_by)
+        return rows.hint("rebalance", self.date_column) if self.date_column else rows
 
-    def _save(self, rows: DataFrame, overwrite_mode: str) -> None:
+    def _save(self, rows: DataFrame, path: str, overwrite_mode: str) -> None:
         if not self.date_column:
-            rows.write.mode("overwrite").parquet(self.path)
+            rows.write.mode("overwrite").parquet(path)
             return
         writer = rows.sortWithinPartitions(self.date_column, *self.sort_by).write
         writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
-        writer.partitionBy(self.date_column).parquet(self.path)
+        with overridden(rows.sparkSession, _ALL_CORES):
+            writer.partitionBy(self.date_column).parquet(path)
 
 
 class Output:
@@ -152,6 +172,17 @@ class Output:
         """The table ``name``, laid out so that this folder can be another job's input."""
         return Table(self.spark, f"{self.path}/{name}.parquet", schema, date_column, tuple(sort_by))
 
+    def table_for(
+        self,
+        name: str,
+        rows: DataFrame,
+        date_column: str | None = None,
+        sort_by: Iterable[str] = (),
+    ) -> Table:
+        """The table ``name`` with the columns of ``rows``, which may be a stream."""
+        schema = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
+        return self.table(name, schema, date_column, sort_by)
+
     def save(
         self,
         name: str,
@@ -160,7 +191,6 @@ class Output:
         sort_by: Iterable[str] = (),
     ) -> DataFrame:
         """Make ``rows`` the table ``name`` and return what was stored."""
-        schema = ", ".join(f"{column} {kind}" for column, kind in rows.dtypes)
-        table = self.table(name, schema, date_column, sort_by)
+        table = self.table_for(name, rows, date_column, sort_by)
         table.replace(rows)
         return table.read()

@@ -5,6 +5,8 @@ jobs therefore uses a watermark: a repeat is recognised however long after the o
 """
 
 from collections.abc import Callable
+from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,7 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pacegate.analytics import panels
 from pacegate.analytics.hotspots import CAMERA_HOUR
-from pacegate.functions.times import HOUR, MINUTE, floor_time, utc_date
+from pacegate.functions.times import HOUR, floor_time, utc_date
 from pacegate.records.entries import responsible
 from pacegate.road.cameras import with_camera
 from pacegate.storage.tables import Table
@@ -32,10 +34,6 @@ DELIVERED = (
     "violation_id STRING, msg_id BIGINT, car_plate STRING, violation_type STRING, "
     "timestamp_start TIMESTAMP, measured_speed DOUBLE"
 )
-HOURLY_COUNTS = (
-    "camera_id BIGINT, hour_start TIMESTAMP, n_violations BIGINT, is_hotspot BOOLEAN, "
-    "hour_date DATE"
-)
 FLAGS = "car_plate STRING, flagged_msg_id BIGINT, flagged_at TIMESTAMP"
 TALLIES = "car_plate STRING, n_violations BIGINT, flagged_msg_id BIGINT, flagged_at TIMESTAMP"
 
@@ -44,9 +42,9 @@ _ARRIVAL = ["received_at", "msg_id", "entry_no"]
 Step = Callable[[DataFrame], DataFrame]
 
 
-def in_latest_minutes(points: DataFrame) -> DataFrame:
-    """The distinct points that the count panel covers. An older minute can never return to it."""
-    oldest = panels.latest_minutes(points).agg(F.min("minute_start")).scalar()
+def in_latest_bars(points: DataFrame, bar: timedelta) -> DataFrame:
+    """The distinct points that the count panel covers. An older bar can never return to it."""
+    oldest = panels.latest_bars(points, bar=bar).agg(F.min("minute_start")).scalar()
     return points.where(F.col("timestamp_start") >= oldest).distinct()
 
 
@@ -90,7 +88,7 @@ def dedupe_sink(entries: DataFrame, table: Table) -> DataStreamWriter:
     """Append each violation id as it first appeared."""
     details = ["car_plate", "violation_type", "timestamp_start", "measured_speed"]
     new = first_appearances(entries, ["violation_id"], *details)
-    return batch_sink(new, lambda batch, batch_id: write_batch_part(table, batch, batch_id), "update")
+    return batch_sink(new, partial(write_batch_part, table), "update")
 
 
 def hourly_counts(entries: DataFrame, cameras: DataFrame, threshold: int) -> DataFrame:

@@ -19,40 +19,28 @@ from pacegate.detection.readings import (
 from pacegate.detection.segments import measured
 from pacegate.functions.times import SECOND, shifted, utc_date
 from pacegate.operators.intervals import Reach, without_partner
-from pacegate.operators.joins import salted_lookup
+from pacegate.operators.joins import broadcast_if_small, salted_lookup
 from pacegate.storage.tables import Table
-from pacegate.streaming.inflow import WATERMARK_DELAY, is_punctual, punctual
+from pacegate.streaming.lateness import WATERMARK_DELAY, is_punctual, punctual
 from pacegate.streaming.sinks import batch_sink, write_batch_part
 
 TRAFFIC_WINDOW = timedelta(minutes=10)
 TRAFFIC_SLIDE = timedelta(minutes=5)
 
-ARCHIVE = (
-    "topic STRING, event_id STRING, car_plate STRING, camera_id BIGINT, passed_at TIMESTAMP, "
-    "passed_date DATE, speed_reading DOUBLE"
-)
-SET_ASIDE = "msg_id BIGINT, topic STRING, payload STRING, received_at TIMESTAMP, reason STRING"
+CAMERA_WINDOW = ["camera_id", "window_start"]
+
 ALERTS = (
     "car_plate STRING, camera_id BIGINT, passed_at TIMESTAMP, speed_reading DOUBLE, "
     "speed_limit INT, owner_name STRING, owner_addr STRING"
 )
-VIOLATIONS = (
-    "car_plate STRING, violation_date DATE, violation_type STRING, camera_id_start BIGINT, "
-    "camera_id_end BIGINT, timestamp_start TIMESTAMP, timestamp_end TIMESTAMP, "
-    "measured_speed DOUBLE, speed_limit INT"
-)
-UNMATCHED = "car_plate STRING, camera_id BIGINT, passed_at TIMESTAMP"
-TRAFFIC = (
-    "camera_id BIGINT, window_start TIMESTAMP, n_passages BIGINT, n_speeding BIGINT, "
-    "avg_speed DOUBLE, max_speed DOUBLE, window_date DATE"
-)
 
 
-def archived_readings(decoded: list[DataFrame]) -> DataFrame:
+def archived(decoded: list[DataFrame]) -> DataFrame:
     """Each punctual reading in streams of decoded messages once, however often it was sent."""
     on_time = reduce(DataFrame.union, [punctual(stream, "received_at") for stream in decoded])
-    distinct = readings(on_time, "topic", "event_id").dropDuplicates()
-    return distinct.withColumn("passed_date", utc_date("passed_at"))
+    origin, day = ["topic", "event_id"], utc_date("passed_at").alias("passed_date")
+    distinct = readings(on_time, *origin).dropDuplicates()
+    return distinct.select(*origin, *SIGHTING, day, "speed_reading")
 
 
 def set_aside(decoded: DataFrame) -> DataFrame:
@@ -62,16 +50,22 @@ def set_aside(decoded: DataFrame) -> DataFrame:
         .when(F.col("received_at") < F.col("passed_at"), "early")
         .when(~is_punctual("received_at"), "late")
     )
-    return decoded.withColumn("reason", reason).dropna(subset="reason")
+    judged = decoded.select("msg_id", "topic", "payload", "received_at", reason.alias("reason"))
+    return judged.dropna(subset="reason")
 
 
 def alert_sink(
     passages: DataFrame, cameras: DataFrame, registry: DataFrame, table: Table
 ) -> DataStreamWriter:
-    """Write each distinct speeding reading, with its owner, in the batch that brings it."""
+    """Write each distinct speeding reading, with its owner, in the batch that brings it.
+
+    The registry is first cut down to the batch's plates, so a small batch never shuffles it.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        write_batch_part(table, salted_lookup(batch, registry, ["car_plate"]), batch_id)
+        plates = broadcast_if_small(batch.select("car_plate").distinct(), sized_like=batch)
+        owners = registry.join(plates, "car_plate", "left_semi")
+        write_batch_part(table, salted_lookup(batch, owners, ["car_plate"]), batch_id)
 
     return batch_sink(speeding(passages, cameras), write)
 
@@ -102,14 +96,16 @@ def unmatched_at_end(passages: DataFrame, window: timedelta = MATCH_WINDOW) -> D
 def traffic_windows(passages: DataFrame, cameras: DataFrame) -> DataFrame:
     """Volume, speed and speeding of distinct readings per known camera and sliding window."""
     length, slide = (f"{span // SECOND} seconds" for span in (TRAFFIC_WINDOW, TRAFFIC_SLIDE))
+    measures = {
+        "n_passages": F.count("*"),
+        "n_speeding": F.count_if("is_speeding"),
+        "avg_speed": F.avg("speed_reading"),
+        "max_speed": F.max("speed_reading"),
+    }
     return (
         with_speeding_flag(readings(measured(passages)).dropDuplicates(), cameras, "inner")
         .groupBy("camera_id", F.window("passed_at", length, slide))
-        .agg(
-            F.count("*").alias("n_passages"),
-            F.count_if("is_speeding").alias("n_speeding"),
-            F.avg("speed_reading").alias("avg_speed"),
-            F.max("speed_reading").alias("max_speed"),
-        )
-        .withColumns({"window_start": F.col("window.start"), "window_date": utc_date("window.start")})
+        .agg(*[measure.alias(name) for name, measure in measures.items()])
+        .withColumn("window_start", F.col("window.start"))
+        .select(*CAMERA_WINDOW, *measures, utc_date("window_start").alias("window_date"))
     )

@@ -1,24 +1,27 @@
 """Streaming jobs. Each takes the options of ``StreamOptions`` and returns what it has stored."""
 
-from functools import reduce
+from datetime import timedelta
+from functools import partial, reduce
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pacegate.analytics import panels
-from pacegate.analytics.hotspots import CAMERA_HOUR
+from pacegate.analytics.hotspots import CAMERA_HOUR, HOTSPOT_THRESHOLD
 from pacegate.analytics.vehicles import REPEAT_THRESHOLD
 from pacegate.detection import segments, traces
-from pacegate.functions.parsing import time_parameter
+from pacegate.detection.readings import MATCH_MINUTES, AverageMethod
+from pacegate.functions.speeds import HIGH_SPEED, LOW_SPEED
 from pacegate.records.entries import RECORD_KEY, daily_records, entry_count
 from pacegate.records.store import ViolationStore
 from pacegate.records.upkeep import distinct_violations
 from pacegate.registry.owners import registry_of
 from pacegate.sources import camera_messages
 from pacegate.storage.files import checkpoint
+from pacegate.storage.tables import Output
 from pacegate.streaming import feed, passages
-from pacegate.streaming.inflow import StreamJob, StreamOptions
+from pacegate.streaming.job import StreamJob, StreamOptions
 from pacegate.streaming.sinks import append_sink, store_sink, upsert_sink
 
 
@@ -27,19 +30,42 @@ def _record_sizes(records: DataFrame, name: str) -> DataFrame:
 
 
 def stream_detect_violations(
-    spark: SparkSession, data_dir: str, *, echo: bool = False, **options: Unpack[StreamOptions]
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window_minutes: float = MATCH_MINUTES,
+    method: AverageMethod = "mean_speed",
+    echo: bool = False,
+    **options: Unpack[StreamOptions],
 ) -> DataFrame:
     """Follow the three camera topics and store each violation of a complete run exactly once.
 
-    ``echo`` prints the violations of each batch.
+    A violation is merged into its plate's daily record by the batch that completes its run.
+    ``echo`` also prints the violations of each batch.
     """
     job = StreamJob(spark, data_dir, "detection", **options)
-    store = ViolationStore(job.output)
-    violations = traces.violations(job.camera_feeds(), job.data.cameras)
+    store, window = ViolationStore(job.output), timedelta(minutes=window_minutes)
+    violations = traces.violations(job.camera_feeds(), job.cameras, window, method)
     job.run(store=store_sink(violations, store, echo))
     return store.violations()
 
 
+def stream_three_camera_traces(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window_minutes: float = MATCH_MINUTES,
+    **options: Unpack[StreamOptions],
+) -> DataFrame:
+    """Keep every complete run on the camera topics as one wide row: the evidence for a notice."""
+    job = StreamJob(spark, data_dir, "traces", **options)
+    feeds = job.camera_feeds().distinct()
+    runs = traces.traces(feeds, job.cameras, timedelta(minutes=window_minutes))
+    table = job.output.table_for("traces", runs)
+    job.run(traces=append_sink(runs, table))
+    return table.read()
+
+
 def stream_upsert_daily_records(
     spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]
 ) -> DataFrame:
@@ -51,7 +77,7 @@ def stream_upsert_daily_records(
     store = ViolationStore(job.output)
     initial = checkpoint(daily_records(distinct_violations(job.data.documents)))
     store.start_from(initial)
-    job.run(store=store_sink(traces.violations(job.passages().feeds, job.data.cameras), store))
+    job.run(store=store_sink(traces.violations(job.passage_feeds(), job.cameras), store))
     return (
         _record_sizes(store.documents(), "n_violations")
         .join(_record_sizes(initial, "n_initial"), RECORD_KEY, "left")
@@ -67,30 +93,38 @@ def stream_resume_after_stop(
     output: str | None = None,
     stop_at: str = "2024-02-24T08:00:00",
 ) -> DataFrame:
-    """Rehearse a restart: detect up to a sending time, stop, resume, and compare the stores."""
-    job = StreamJob(spark, data_dir, "restart", output)
-    store = ViolationStore(job.output)
+    """Rehearse a restart: detect up to a sending time, stop, resume, and compare the stores.
+
+    The second run starts from the saved progress of the first, so it reads only the later
+    passages and still completes the runs that span the stop.
+    """
+    folder = Output(spark, output)
+    store = ViolationStore(folder)
 
-    def detect(sent: DataFrame) -> DataFrame:
-        violations = traces.violations(job.passages(sent).feeds, job.data.cameras)
-        job.run(store=store_sink(violations, store))
+    def detect(until: str | None) -> DataFrame:
+        job = StreamJob(spark, data_dir, "restart", output=folder.path, until=until, batches=1)
+        job.run(store=store_sink(traces.violations(job.passage_feeds(), job.cameras), store))
         return store.documents()
 
-    before_stop = F.col("sent_at") < time_parameter(stop_at)
-    at_stop = job.output.table("at_stop", "car_plate STRING, violation_date DATE, n_at_stop BIGINT")
-    stored = detect(job.data.passages.where(before_stop))
-    job.once("counted_at_stop", at_stop.replace, _record_sizes(stored, "n_at_stop"))
-    final = _record_sizes(detect(job.data.passages.where(~before_stop)), "n_final")
+    at_stop = folder.table("at_stop", "car_plate STRING, violation_date DATE, n_at_stop BIGINT")
+    if not at_stop.exists():
+        at_stop.create(_record_sizes(detect(until=stop_at), "n_at_stop"))
+    final = _record_sizes(detect(until=None), "n_final")
     return final.join(at_stop.read(), RECORD_KEY, "left").fillna({"n_at_stop": 0})
 
 
 def stream_any_rule_violations(
-    spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    window_minutes: float = MATCH_MINUTES,
+    **options: Unpack[StreamOptions],
 ) -> DataFrame:
     """Enforce a whole road live: any fast reading, or any fast segment by distance over time."""
     job = StreamJob(spark, data_dir, "road_rule", **options)
-    table = job.output.table("live_road_violations", passages.VIOLATIONS, "violation_date")
-    violations = segments.violations(job.passages().all, job.data.cameras, "distance_speed")
+    window = timedelta(minutes=window_minutes)
+    violations = segments.violations(job.passages(), job.cameras, window, "distance_speed")
+    table = job.output.table_for("live_road_violations", violations, "violation_date")
     job.run(violations=append_sink(violations, table))
     return table.read()
 
@@ -100,13 +134,11 @@ def stream_archive_passages(
 ) -> DataFrame:
     """Archive every punctual camera reading once, and keep all other messages aside."""
     job = StreamJob(spark, data_dir, "archive", **options)
-    archive = job.output.table("passage_archive", passages.ARCHIVE, "passed_date")
-    aside = job.output.table("messages_set_aside", passages.SET_ASIDE)
     decoded = [camera_messages.decode(stream) for stream in job.camera_streams()]
-    job.run(
-        archive=append_sink(passages.archived_readings(decoded), archive),
-        aside=append_sink(passages.set_aside(reduce(DataFrame.union, decoded)), aside),
-    )
+    kept, others = passages.archived(decoded), passages.set_aside(reduce(DataFrame.union, decoded))
+    archive = job.output.table_for("passage_archive", kept, "passed_date")
+    aside = job.output.table_for("messages_set_aside", others)
+    job.run(archive=append_sink(kept, archive), aside=append_sink(others, aside))
     return archive.read()
 
 
@@ -117,7 +149,7 @@ def stream_instant_alerts(
     job = StreamJob(spark, data_dir, "alerts", **options)
     table = job.output.table("alerts", passages.ALERTS)
     registry = checkpoint(registry_of(job.data))
-    job.run(alerts=passages.alert_sink(job.passages().all, job.data.cameras, registry, table))
+    job.run(alerts=passages.alert_sink(job.passages(), job.cameras, registry, table))
     return table.read()
 
 
@@ -126,14 +158,14 @@ def stream_unmatched_passages(
 ) -> DataFrame:
     """Report vehicles that passed feed A and were not seen on feed B in time.
 
-    A live topic may still bring partners for its last day. An archive cannot, so its last day is
-    settled too.
+    A live topic may still bring partners for its last day. An archive that has been read to its
+    end cannot, so its last day is settled too.
     """
     job = StreamJob(spark, data_dir, "unmatched", **options)
-    table = job.output.table("unmatched_passages", passages.UNMATCHED)
-    sink = append_sink(passages.unmatched(job.passages().feeds), table)
-    job.run(unmatched=sink, waits_for_watermark=True)
-    if job.topics:
+    unmatched = passages.unmatched(job.passage_feeds())
+    table = job.output.table_for("unmatched_passages", unmatched)
+    job.run(unmatched=append_sink(unmatched, table), waits_for_watermark=True)
+    if not job.reads_to_the_end:
         return table.read()
     remaining = passages.unmatched_at_end(job.data.passages).subtract(table.read())
     return table.read().union(job.output.save("unmatched_at_end", remaining))
@@ -144,32 +176,39 @@ def stream_traffic_windows(
 ) -> DataFrame:
     """Keep live volume, speed and speeding per camera over overlapping ten-minute windows."""
     job = StreamJob(spark, data_dir, "traffic", **options)
-    key = ["camera_id", "window_start"]
-    table = job.output.table("traffic_windows", passages.TRAFFIC, "window_date", key)
-    windows = passages.traffic_windows(job.passages().all, job.data.cameras)
+    windows, key = passages.traffic_windows(job.passages(), job.cameras), passages.CAMERA_WINDOW
+    table = job.output.table_for("traffic_windows", windows, "window_date", key)
     job.run(windows=upsert_sink(windows, table, key))
     return table.read().drop("window_date")
 
 
 def stream_count_panel(
-    spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]
+    spark: SparkSession, data_dir: str, *, minutes: int = 1, **options: Unpack[StreamOptions]
 ) -> DataFrame:
-    """Keep the live panel of violations per minute, with its extremes, mean and spikes."""
-    job = StreamJob(spark, data_dir, "count_panel", **options)
+    """Keep the live panel of violations per minute, with its extremes, mean and spikes.
+
+    ``minutes`` widens each bar, so that 60 shows the last ten hours.
+    """
+    job, bar = StreamJob(spark, data_dir, "count_panel", **options), timedelta(minutes=minutes)
     panel, shown = job.output.table("count_panel", feed.COUNT_PANEL), job.carryover(feed.POINTS)
-    steps = feed.in_latest_minutes, panels.count_panel
-    job.run(panel=feed.panel_sink(job.feed_entries(), *steps, shown, panel))
+    keep, draw = partial(feed.in_latest_bars, bar=bar), partial(panels.count_panel, bar=bar)
+    job.run(panel=feed.panel_sink(job.feed_entries(), keep, draw, shown, panel))
     return panel.read()
 
 
 def stream_speed_panel(
-    spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    high: float = HIGH_SPEED,
+    low: float = LOW_SPEED,
+    **options: Unpack[StreamOptions],
 ) -> DataFrame:
     """Keep the live panel of the latest speeds, with percentiles, bands and sudden changes."""
     job = StreamJob(spark, data_dir, "speed_panel", **options)
     panel, shown = job.output.table("speed_panel", feed.SPEED_PANEL), job.carryover(feed.POINTS)
-    steps = feed.among_latest_speeds, panels.speed_panel
-    job.run(panel=feed.panel_sink(job.feed_entries(), *steps, shown, panel))
+    keep, draw = feed.among_latest_speeds, partial(panels.speed_panel, high=high, low=low)
+    job.run(panel=feed.panel_sink(job.feed_entries(), keep, draw, shown, panel))
     return panel.read()
 
 
@@ -184,12 +223,16 @@ def stream_dedupe_feed(
 
 
 def stream_hourly_hotspots(
-    spark: SparkSession, data_dir: str, *, threshold: int = 5, **options: Unpack[StreamOptions]
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: int = HOTSPOT_THRESHOLD,
+    **options: Unpack[StreamOptions],
 ) -> DataFrame:
     """Keep live violation counts per camera and hour, and flag the hotspots."""
     job = StreamJob(spark, data_dir, "hotspots", **options)
-    table = job.output.table("hourly_counts", feed.HOURLY_COUNTS, "hour_date", CAMERA_HOUR)
-    counts = feed.hourly_counts(job.feed_entries(), job.data.cameras, threshold)
+    counts = feed.hourly_counts(job.feed_entries(), job.cameras, threshold)
+    table = job.output.table_for("hourly_counts", counts, "hour_date", CAMERA_HOUR)
     job.run(counts=upsert_sink(counts, table, CAMERA_HOUR))
     return table.read().drop("hour_date")
 

@@ -1,19 +1,20 @@
 """Starting streaming queries on their saved progress, and stopping them cleanly."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pacegate.session import is_local, overridden
 
-# State lives in RocksDB, so that its size is bounded by disk rather than by the heap. A setting
-# that the session already has is respected.
+# State lives in RocksDB, so that its size is bounded by disk rather than by the heap. A session
+# that has any of these settings keeps its own choice.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
@@ -21,6 +22,8 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 _POLL_SECONDS = 1
 
+Delivery = Callable[[], None]
+
 
 def _settings(spark: SparkSession, waits_for_watermark: bool) -> dict[str, object]:
     chosen_by_user = any(spark.conf.get(key, None) for key in STATE_SETTINGS)
@@ -33,30 +36,47 @@ def _settings(spark: SparkSession, waits_for_watermark: bool) -> dict[str, objec
     return settings
 
 
+def _catch_up(queries: list[StreamingQuery]) -> None:
+    for query in queries:
+        query.processAllAvailable()
+
+
+def _follow(queries: list[StreamingQuery]) -> None:
+    while queries:
+        queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
+
+
 def run_streams(
     spark: SparkSession,
     sinks: Mapping[str, DataStreamWriter],
     progress: str,
+    *,
+    deliveries: Sequence[Delivery] = (),
     every: float | None = None,
     waits_for_watermark: bool = False,
 ) -> None:
     """Run named sinks side by side, each from its checkpoint under ``progress``.
 
-    They work through the input that is there and return or, with ``every``, take a batch at
-    that many seconds' interval for good. A failure or an interrupt stops them all and is raised.
+    They work through the input that is there, then through what each of ``deliveries`` adds to
+    it, and return. With ``every`` they go on instead, with a batch at that many seconds'
+    interval. A failure or an interrupt stops them all and is raised.
+
     ``waits_for_watermark`` adds a batch whenever the watermark has moved, for results that are
     due then; other jobs clear their state with the next batch that has data.
     """
-    trigger = {"availableNow": True} if every is None else {"processingTime": f"{every} seconds"}
-    started: list[StreamingQuery] = []
+    queries: list[StreamingQuery] = []
     try:
         with overridden(spark, _settings(spark, waits_for_watermark)):
             for name, sink in sinks.items():
                 resumable = sink.option("checkpointLocation", f"{progress}/{name}")
-                started.append(resumable.trigger(**trigger).start())
-        running = started
-        while running:
-            running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
+                queries.append(resumable.trigger(processingTime=f"{every or 0} seconds").start())
+        for deliver in deliveries:
+            deliver()
+            _catch_up(queries)
+        if every is None:
+            _catch_up(queries)
+        else:
+            _follow(queries)
     finally:
-        for query in started:
+        for query in queries:
             query.stop()

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from pacegate.records.entries import with_violation_id
 from pacegate.records.store import ViolationStore
+from pacegate.session import overridden
 from pacegate.storage.tables import Table, cached, no_rows
 
 log = logging.getLogger(__name__)
@@ -20,7 +21,11 @@ WRITE_ATTEMPTS = 3
 RETRY_PAUSE_SECONDS = 1.0
 ECHOED_ROWS = 1000
 
-BatchWriter = Callable[[DataFrame, int], None]
+# Spark turns adaptive execution off for a stateful query. Writing its batch is an ordinary job,
+# which needs it to split busy dates and skewed joins.
+_ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
+
+BatchWriter = Callable[[DataFrame, int], object]
 
 
 def batch_sink(rows: DataFrame, write: BatchWriter, mode: str = "append") -> DataStreamWriter:
@@ -31,7 +36,7 @@ def batch_sink(rows: DataFrame, write: BatchWriter, mode: str = "append") -> Dat
     """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        with overridden(batch.sparkSession, _ADAPTIVE), cached(batch):
             # Every partition must run to its end for Spark to commit the state behind it.
             log.info("Batch %d has %d rows", batch_id, batch.count())
             for attempt in range(1, WRITE_ATTEMPTS):
@@ -56,7 +61,9 @@ def upsert_sink(rows: DataFrame, table: Table, keys: list[str]) -> DataStreamWri
     return batch_sink(rows, lambda batch, _: table.upsert(batch, keys), "update")
 
 
-def store_sink(violations: DataFrame, store: ViolationStore, echo: bool = False) -> DataStreamWriter:
+def store_sink(
+    violations: DataFrame, store: ViolationStore, echo: bool = False
+) -> DataStreamWriter:
     """Merge each batch's violations into their daily records; ``echo`` also prints them."""
 
     def merge(batch: DataFrame, batch_id: int) -> None:

@@ -1,16 +1,4 @@
--- uses: stream_archive_passages
-WITH readings AS (
-    SELECT r.*, speed_limit FROM stream_archive_passages r LEFT JOIN cameras USING (camera_id)
-),
-spans AS (
-    SELECT unnest([a, b, c, a, b]) AS first, unnest([a, b, c, b, c]) AS last
-    FROM readings a
-    JOIN readings b ON b.car_plate = a.car_plate
-        AND b.passed_at > a.passed_at AND b.passed_at <= a.passed_at + INTERVAL 10 MINUTES
-    JOIN readings c ON c.car_plate = b.car_plate
-        AND c.passed_at > b.passed_at AND c.passed_at <= b.passed_at + INTERVAL 10 MINUTES
-    WHERE a.topic = 'camera_event_a' AND b.topic = 'camera_event_b' AND c.topic = 'camera_event_c'
-)
+-- uses: live_runs
 SELECT DISTINCT
     first.car_plate,
     last.passed_at::DATE AS violation_date,
@@ -21,5 +9,5 @@ SELECT DISTINCT
     if(first.passed_at < last.passed_at, last.passed_at, NULL) AS timestamp_end,
     (first.speed_reading + last.speed_reading) / 2 AS measured_speed,
     last.speed_limit
-FROM spans
+FROM (SELECT unnest([a, b, c, a, b]) AS first, unnest([a, b, c, b, c]) AS last FROM live_runs)
 WHERE measured_speed > last.speed_limit

@@ -5,7 +5,8 @@ FROM (
     FROM (
         SELECT * EXCLUDE (doc_id, entry_no, violation_id), false AS is_new FROM stored_entries
         UNION ALL BY NAME
-        SELECT * EXCLUDE (found_at), true AS is_new FROM traced_violations WHERE found_at IS NOT NULL
+        SELECT * EXCLUDE (found_at), true AS is_new FROM traced_violations
+        WHERE found_at IS NOT NULL
     )
     GROUP BY ALL
 )
