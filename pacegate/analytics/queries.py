@@ -16,7 +16,7 @@ from pacegate.analytics import (
     weather,
 )
 from pacegate.functions.speeds import HIGH_SPEED, LOW_SPEED
-from pacegate.records.entries import entries_having, entry_fields
+from pacegate.records.entries import FACTS, entries_having, entry_fields
 from pacegate.sources.dataset import Dataset
 from pacegate.storage.tables import Output
 
@@ -60,13 +60,13 @@ def cameras_behind_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def violation_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show daily, weekly and monthly trends in violations and offending vehicles."""
-    return counts.trends(Dataset(spark, data_dir).documents)
+    return counts.trends(Dataset(spark, data_dir).documents_with("violation_type"))
 
 
 def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the violations on each holiday with those on ordinary days of the same weekday."""
     data = Dataset(spark, data_dir)
-    return counts.holiday_effect(data.documents, data.holidays)
+    return counts.holiday_effect(data.documents_with(), data.holidays)
 
 
 def stored_count_panel(
@@ -121,7 +121,7 @@ def repeat_offenders(
     spark: SparkSession, data_dir: str, *, more_than: int = vehicles.REPEAT_THRESHOLD
 ) -> DataFrame:
     """Rank the vehicles with many violations as a priority list for enforcement."""
-    return vehicles.repeat_offenders(Dataset(spark, data_dir).documents, more_than)
+    return vehicles.repeat_offenders(Dataset(spark, data_dir).documents_with(*FACTS), more_than)
 
 
 def cloned_plate_suspects(
@@ -179,10 +179,15 @@ def signage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_vehicles(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Store a sketch per camera and day, and estimate vehicles by day, week and month from them."""
+    """Store a sketch per camera and day, and estimate vehicles by day, week and month from them.
+
+    Sketches of other days stay in ``output`` and count too, so each run needs only the new days.
+    """
     data = Dataset(spark, data_dir)
     daily = sketches.daily_plate_sketches(data.passages, data.cameras)
-    return sketches.distinct_vehicles(Output(spark, output).save("plate_sketches", daily))
+    table = Output(spark, output).table_for("plate_sketches", daily, "passed_date")
+    table.replace_dates(daily)
+    return sketches.distinct_vehicles(table.read())
 
 
 def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,4 +200,4 @@ def approx_frequent_offenders(
     spark: SparkSession, data_dir: str, *, share: float = 0.002
 ) -> DataFrame:
     """Find the few plates behind a large share of all violations, in fixed memory."""
-    return sketches.frequent_offenders(Dataset(spark, data_dir).documents, share)
+    return sketches.frequent_offenders(Dataset(spark, data_dir).documents_with(), share)

@@ -1,4 +1,9 @@
-"""Which cameras will be unusually busy in the coming hour."""
+"""Which cameras will be unusually busy in the coming hour.
+
+The count to expect at a camera is the road's recent level, times the weight of that hour and
+weekday, times the camera's share. Weights and shares come from a whole year, since a few weeks
+say little about a quiet camera. A logistic model then combines this with the hour before.
+"""
 
 from datetime import date
 
@@ -10,58 +15,69 @@ from pacegate.forecasting.scoring import with_score
 from pacegate.functions.times import HOUR, micros, midnight, period_number
 from pacegate.storage.files import checkpoint
 
-TRAINING_HOURS = 4 * 7 * 24
-SCORED_HOURS = 2 * 7 * 24
+WEEK = 7 * 24
+HISTORY_HOURS = 52 * WEEK
+RECENT_HOURS = 4 * WEEK
+SCORED_HOURS = 2 * WEEK
 PENALTY = 0.001
 
 
-def _hourly_grid(hours: DataFrame, cameras: DataFrame, cutoff: date) -> DataFrame:
-    """The count ``n`` of every camera and hour, with hours counted from the cutoff."""
-    origin = F.lit(midnight(cutoff))
-    counts = hours.select(
-        "camera_id",
-        (period_number("hour_start", HOUR) - period_number(origin, HOUR)).alias("offset"),
-        F.col("n_violations").alias("n"),
-    ).where(F.col("offset").between(-TRAINING_HOURS, SCORED_HOURS - 1))
-    offsets = F.sequence(F.lit(-TRAINING_HOURS).cast("bigint"), F.lit(SCORED_HOURS - 1))
-    start = F.timestamp_micros(F.unix_micros(origin) + F.col("offset") * micros(HOUR))
-    return (
-        cameras.select("camera_id", F.explode(offsets).alias("offset"))
-        .join(counts, ["camera_id", "offset"], "left")
-        .fillna({"n": 0})
-        .withColumn("hour_start", start)
-    )
+def _count_in_last(n_hours: int) -> Column:
+    """The sum of the counts in the hours just before the cutoff."""
+    return F.sum(F.when(F.col("offset").between(-n_hours, -1), F.col("n")).otherwise(0))
 
 
-def _with_expectations(grid: DataFrame) -> DataFrame:
-    """Add the outcome, the count to expect from the past, and the counts of the hour before."""
-    offset = F.col("offset")
-    past = F.when(offset < 0, F.col("n"))
+def _road(counts: DataFrame) -> DataFrame:
+    """For each hour, the count to expect per violation of the past year, and the last surprise.
+
+    The period is fixed, which bounds the windows here and the broadcast of the result.
+    """
 
-    def road_level(*keys: Column) -> Column:
-        slot = Window.partitionBy(*keys)
-        return (F.sum(past).over(slot) + 1) / F.count(past).over(slot)
+    def total(n_hours: int, *within: Column) -> Column:
+        return _count_in_last(n_hours).over(Window.partitionBy(*within)) + 1
 
+    offset = F.col("offset")
     hour_of_day, weekday = F.pmod(offset, F.lit(24)), F.pmod(F.floor(offset / 24), F.lit(7))
-    season = road_level(hour_of_day) * road_level(weekday) / road_level() ** 2
-    surprise = (F.col("n") + 1) / (season * road_level() + 1)
-    # One row per hour of the fixed period, which bounds both its windows and its broadcast.
-    road = (
-        grid.groupBy("offset")
-        .agg(F.sum("n").alias("n"))
-        .coalesce(1)
-        .select("offset", season.alias("season"), surprise.alias("surprise"))
-        .withColumn("road_surprise", F.lag("surprise", default=1.0).over(Window.orderBy("offset")))
+    year = total(HISTORY_HOURS)
+    weight = WEEK * total(HISTORY_HOURS, hour_of_day) / year * total(HISTORY_HOURS, weekday) / year
+    surprise = (F.col("n") + 1) / (F.col("expected") + 1)
+    return (
+        counts.sparkSession.range(-HISTORY_HOURS, SCORED_HOURS, numPartitions=1)
+        .toDF("offset")
+        .join(counts.groupBy("offset").agg(F.sum("n").alias("n")), "offset", "left")
+        .fillna({"n": 0})
+        .withColumns({"year": year, "expected": total(RECENT_HOURS) / RECENT_HOURS * weight})
+        .select(
+            "offset",
+            (F.col("expected") / F.col("year")).alias("rate"),
+            F.lag(surprise).over(Window.orderBy("offset")).alias("road_surprise"),
+        )
+    )
+
+
+def _camera_hours(counts: DataFrame, cameras: DataFrame) -> DataFrame:
+    """Every camera in every recent or scored hour, with its outcome and what was known before."""
+    totals = counts.groupBy("camera_id").agg(
+        _count_in_last(HISTORY_HOURS).alias("in_year"), _count_in_last(RECENT_HOURS).alias("recent")
     )
+    offsets = F.sequence(F.lit(-RECENT_HOURS).cast("bigint"), F.lit(SCORED_HOURS - 1))
+    bar = BUSY_FACTOR * F.col("recent") / RECENT_HOURS
     in_time = Window.partitionBy("camera_id").orderBy("offset")
-    total = F.sum(past).over(Window.partitionBy("camera_id"))
-    return grid.join(F.broadcast(road), "offset").withColumns(
-        {
-            "is_hot": F.col("n") * TRAINING_HOURS > BUSY_FACTOR * total,
-            "needed": F.floor(BUSY_FACTOR * total / TRAINING_HOURS) + 1,
-            "expected": (total + 0.5) / TRAINING_HOURS * F.col("season"),
-            "n_before": F.lag("n", default=0).over(in_time),
-        }
+    return (
+        cameras.select("camera_id")
+        .join(totals, "camera_id", "left")
+        .withColumn("offset", F.explode(offsets))
+        .join(counts, ["camera_id", "offset"], "left")
+        .fillna(0)
+        .join(F.broadcast(_road(counts)), "offset")
+        .withColumns(
+            {
+                "is_hot": F.col("n") > bar,
+                "needed": F.floor(bar) + 1,
+                "expected": (F.col("in_year") + 0.5) * F.col("rate"),
+                "n_before": F.lag("n", default=0).over(in_time),
+            }
+        )
     )
 
 
@@ -69,10 +85,17 @@ def hot_hour_scores(hours: DataFrame, cameras: DataFrame, cutoff: date) -> DataF
     """For every camera and hour after the cutoff, whether it was hot and how likely that was.
 
     ``hours`` holds violations per camera and hour. An hour is hot if it is unusually busy by its
-    camera's mean before the cutoff. A score sees only earlier hours.
+    camera's mean over the weeks before the cutoff. A score sees only earlier hours.
     """
-    rows = checkpoint(_with_expectations(_hourly_grid(hours, cameras, cutoff)))
+    origin = period_number(F.lit(midnight(cutoff)), HOUR)
+    counts = hours.select(
+        "camera_id",
+        (period_number("hour_start", HOUR) - origin).alias("offset"),
+        F.col("n_violations").alias("n"),
+    ).where(F.col("offset").between(-HISTORY_HOURS, SCORED_HOURS - 1))
+    rows = checkpoint(_camera_hours(checkpoint(counts), cameras))
     features = [
+        F.log("rate"),
         F.log("expected"),
         # On the square-root scale, a count varies by the same amount at every camera.
         F.sqrt("expected") - F.sqrt("needed"),
@@ -81,4 +104,5 @@ def hot_hour_scores(hours: DataFrame, cameras: DataFrame, cutoff: date) -> DataF
     ]
     is_past = F.col("offset") < 0
     scored = with_score(rows.where(~is_past), rows.where(is_past), features, "is_hot", PENALTY)
-    return scored.select("camera_id", "hour_start", "is_hot", "score")
+    start = F.timestamp_micros((origin + F.col("offset")) * micros(HOUR))
+    return scored.select("camera_id", start.alias("hour_start"), "is_hot", "score")

@@ -39,5 +39,6 @@ def predict_repeat_offenders(
     spark: SparkSession, data_dir: str, *, cutoff: str = "2023-12-12"
 ) -> DataFrame:
     """Score past offenders by how likely they are to violate again within 90 days."""
-    scored = offenders.reoffence_scores(Dataset(spark, data_dir).documents, date_parameter(cutoff))
+    documents = Dataset(spark, data_dir).documents_with()
+    scored = offenders.reoffence_scores(documents, date_parameter(cutoff))
     return scoring.reported(scored, "reoffended", "score", "n_prior")

@@ -37,14 +37,15 @@ def publish_passage_messages(
     """Publish passages as JSON messages keyed by plate, to one topic per feed.
 
     Without a ``broker`` the topics are folders under ``output``, where the passages that cannot
-    be sent are kept too. Returns the messages with their payload decoded again.
+    be sent are kept too. Returns what the topics then hold, with each payload decoded again.
     """
     passages, folder = Dataset(spark, data_dir).passages, Output(spark, output)
-    messages = camera_messages.encode(passages)
-    open_topics(spark, broker or f"{folder.path}/topics").publish(messages)
-    unsent = folder.save("unsent_passages", passages.where(~camera_messages.is_sendable()))
+    topics = open_topics(spark, broker or f"{folder.path}/topics")
+    topics.publish(camera_messages.encode(passages))
+    unsent = folder.save("unsent_passages", camera_messages.unsendable(passages))
     log.info("%d passages lack a plate, a time or a known feed and were not sent", unsent.count())
-    return camera_messages.decode(messages).drop("msg_id", "producer_id", "sent_at")
+    published = camera_messages.decode(topics.read(*camera_messages.TOPICS.values()))
+    return published.drop("msg_id", "received_at", "producer_id", "sent_at")
 
 
 def decode_camera_messages(spark: SparkSession, data_dir: str) -> DataFrame:

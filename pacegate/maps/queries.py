@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pacegate.functions.parsing import date_parameter
 from pacegate.maps import geojson, layers
 from pacegate.records import lookups
-from pacegate.records.entries import CAMERA_FIELDS, entries, entry_fields
+from pacegate.records.entries import CAMERA_FIELDS, FACTS, entries, entry_fields
 from pacegate.sources.dataset import Dataset
 from pacegate.storage.tables import Output, cached, no_rows
 
@@ -49,7 +49,7 @@ def map_markers_all_days(
 ) -> DataFrame:
     """Store a marker for every violation by date, so that any day's map can be served at once."""
     data = Dataset(spark, data_dir)
-    markers = layers.markers(entries(data.documents), data.cameras)
+    markers = layers.markers(entries(data.documents_with(*FACTS)), data.cameras)
     order = ["start_hour", "doc_id", "entry_no"]
     return Output(spark, output).save("map_markers", markers, "violation_date", order)
 
@@ -71,11 +71,12 @@ def map_camera_totals_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def map_centres_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find where each day's map is centred."""
     data = Dataset(spark, data_dir)
-    return layers.centres(entries(data.documents), data.cameras, "violation_date")
+    rows = entries(data.documents_with("camera_id_start"))
+    return layers.centres(rows, data.cameras, "violation_date")
 
 
 def map_features_as_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give all layers of every day's map as coloured and labelled GeoJSON features."""
     data, day = Dataset(spark, data_dir), "violation_date"
-    by_name = layers.all_layers(entries(data.documents), data.cameras, day)
+    by_name = layers.all_layers(entries(data.documents_with(*FACTS)), data.cameras, day)
     return reduce(DataFrame.union, [geojson.features(*layer, day) for layer in by_name.items()])

@@ -7,7 +7,7 @@ MAX_SMALL_ROWS = 100_000
 
 # A key is split once it has more rows than this. Only the largest keys are candidates, which
 # bounds the broadcast; any other key holds under a ten-thousandth of the rows and joins as it is.
-ROWS_PER_SALT = 200_000
+ROWS_PER_SALT = 10_000
 MAX_HOT_KEYS = 10_000
 
 # No key is split into more parts than this, which is more than a cluster has cores.

@@ -87,7 +87,9 @@ def with_running(
         rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id())
     )
     same_part = [F.col(key).eqNullSafe(F.col(f"_carried_{key}")) for key in ["_slice", *keys]]
-    joined = _within_slices(sliced, keys, order, columns).join(
+    # A window needs a partitioning that Spark knows of. By id, no two slices share a task.
+    kept_apart = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    joined = _within_slices(kept_apart, keys, order, columns).join(
         F.broadcast(_carried(sliced, keys, columns)), same_part, "left"
     )
 

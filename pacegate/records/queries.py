@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pacegate.functions.parsing import date_parameter, time_parameter
 from pacegate.records import lookups, upkeep
-from pacegate.records.entries import RECORD_KEY, entry_count, without_fields
+from pacegate.records.entries import CAMERA_FIELDS, RECORD_KEY, entry_count, without_fields
 from pacegate.records.feed import FeedOutbox
 from pacegate.records.store import RETENTION_DAYS, ViolationStore
 from pacegate.sources.dataset import Dataset
@@ -50,7 +50,8 @@ def violation_by_id(
 
 def latest_record_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every vehicle's most recent day with violations."""
-    return lookups.latest_records(Dataset(spark, data_dir).documents)
+    documents = Dataset(spark, data_dir).documents_with("timestamp_start", "measured_speed")
+    return lookups.latest_records(documents)
 
 
 def top_speeds_per_day(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
@@ -71,7 +72,8 @@ def top_speeds_per_day(spark: SparkSession, data_dir: str, *, top: int = 10) ->
 def violations_with_cameras(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach camera locations and the excess over the present limit to every violation."""
     data = Dataset(spark, data_dir)
-    return lookups.with_camera_details(data.documents, data.cameras)
+    documents = data.documents_with(*CAMERA_FIELDS, "measured_speed")
+    return lookups.with_camera_details(documents, data.cameras)
 
 
 def audit_violation_store(spark: SparkSession, data_dir: str) -> DataFrame:

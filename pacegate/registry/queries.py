@@ -40,19 +40,22 @@ def violations_for_plate(spark: SparkSession, data_dir: str, *, plate: str = "AO
 def violations_with_owner(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach the vehicle's current owner, address and type to every violation."""
     data = Dataset(spark, data_dir)
-    return offenders.with_current_owner(data.documents, owners.registry_of(data))
+    documents = data.documents_with("violation_id", "violation_type")
+    return offenders.with_current_owner(documents, owners.registry_of(data))
 
 
 def notices_to_owner_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Address each violation to whoever owned the vehicle then, not to a later buyer."""
     data = Dataset(spark, data_dir)
-    return offenders.with_owner_at_time(data.documents, data.registrations)
+    documents = data.documents_with("violation_id", "timestamp_start")
+    return offenders.with_owner_at_time(documents, data.registrations)
 
 
 def violations_by_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare vehicle types by violations per registered vehicle."""
     data = Dataset(spark, data_dir)
-    return offenders.by_vehicle_type(data.documents, owners.registry_of(data))
+    documents = data.documents_with("measured_speed")
+    return offenders.by_vehicle_type(documents, owners.registry_of(data))
 
 
 def unregistered_plates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,4 +67,4 @@ def unregistered_plates(spark: SparkSession, data_dir: str) -> DataFrame:
 def ownership_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link vehicles through shared owners to expose offending spread over several plates."""
     data = Dataset(spark, data_dir)
-    return offenders.ownership_groups(data.registrations, data.documents)
+    return offenders.ownership_groups(data.registrations, data.documents_with())

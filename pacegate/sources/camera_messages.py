@@ -30,10 +30,18 @@ def decode(messages: DataFrame) -> DataFrame:
     return timed.withColumns(typed).drop("time").withColumnRenamed("timestamp", "passed_at")
 
 
-def is_sendable() -> Column:
-    """Whether a passage has the plate, time and feed that a message needs."""
-    known_feed = F.coalesce(F.col("producer_id").isin(*TOPICS), F.lit(False))
-    return F.col("car_plate").isNotNull() & F.col("passed_at").isNotNull() & known_feed
+def _obstacle() -> Column:
+    """Why a passage cannot be sent, or null if it can."""
+    return (
+        F.when(F.col("car_plate").isNull(), "no plate")
+        .when(F.col("passed_at").isNull(), "no time")
+        .when(~F.coalesce(F.col("producer_id").isin(*TOPICS), F.lit(False)), "unknown feed")
+    )
+
+
+def unsendable(passages: DataFrame) -> DataFrame:
+    """The passages that lack something a message needs, with the ``reason``."""
+    return passages.withColumn("reason", _obstacle()).dropna(subset="reason")
 
 
 def encode(passages: DataFrame) -> DataFrame:
@@ -47,7 +55,7 @@ def encode(passages: DataFrame) -> DataFrame:
         iso_text("passed_at").alias("timestamp"),
         finite("speed_reading").alias("speed_reading"),
     )
-    return passages.where(is_sendable()).select(
+    return passages.where(_obstacle().isNull()).select(
         F.col("batch_id").alias("msg_id"),
         topic_of[F.col("producer_id")].alias("topic"),
         F.col("car_plate").alias("msg_key"),

@@ -13,33 +13,33 @@ HEADER_ALIASES = {"position": "position_km"}
 
 # RFC 4180 quoting. With a null marker that no text holds, a bare empty field is null and a
 # quoted one is the empty string.
-CSV_DIALECT = {"header": "true", "multiLine": "true", "escape": '"', "nullValue": "\0"}
+CSV_DIALECT = {"header": "true", "escape": '"', "nullValue": "\0"}
 
 _LEAST_ID = -(2**63)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, strict: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, path: str, schema: str, **options: str) -> DataFrame:
     """Read a file, or a folder of like files, matching trimmed header names to declared columns.
 
-    If ``row_no`` is declared but is not in the file, rows are numbered in file order. ``strict``
-    fails on a malformed line or an unreadable value, which otherwise give nulls. Fields may hold
-    line breaks, so a file cannot be split: deliver large inputs as many files.
+    If ``row_no`` is declared but is not in the file, rows are numbered in file order.
+    ``options`` go to Spark's CSV reader.
     """
-    declared = StructType.fromDDL(schema)
-    names = map(str.strip, spark.read.options(**CSV_DIALECT).csv(path).columns)
+    declared, options = StructType.fromDDL(schema), CSV_DIALECT | options
+    names = map(str.strip, spark.read.options(**options).csv(path).columns)
     header = [HEADER_ALIASES.get(name, name) for name in names]
     if missing := set(declared.names) - set(header) - {ROW_NUMBER}:
         raise ValueError(f"{path} lacks the columns {sorted(missing)}")
 
     types = {field.name: field.dataType for field in declared}
     layout = StructType([StructField(name, types.get(name, StringType())) for name in header])
-    mode = "FAILFAST" if strict else "PERMISSIVE"
-    rows = spark.read.schema(layout).options(**CSV_DIALECT, mode=mode).csv(path)
+    rows = spark.read.schema(layout).options(**options).csv(path)
     if ROW_NUMBER in declared.names and ROW_NUMBER not in header:
-        placed = rows.withColumns(
-            {"_file": F.col("_metadata.file_path"), "_place": F.monotonically_increasing_id()}
-        )
-        rows = with_row_numbers(placed, ["_file", "_place"], ROW_NUMBER)
+        place = {
+            "_file": F.col("_metadata.file_path"),
+            "_block": F.col("_metadata.file_block_start"),
+            "_line": F.monotonically_increasing_id(),
+        }
+        rows = with_row_numbers(rows.withColumns(place), list(place), ROW_NUMBER)
     return rows.select(*declared.names)
 
 

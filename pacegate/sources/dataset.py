@@ -29,20 +29,25 @@ class Dataset:
     def _parquet(self, name: str, schema: str) -> DataFrame:
         return read_parquet(self.spark, schema, f"{self.folder}/{name}.parquet")
 
-    def _delivery(self, name: str, schema: str, strict: bool = False) -> DataFrame:
+    def _delivery(self, name: str, schema: str, **csv_options: str) -> DataFrame:
         if self.has(f"{name}.csv"):
-            return read_csv(self.spark, f"{self.folder}/{name}.csv", schema, strict)
+            return read_csv(self.spark, f"{self.folder}/{name}.csv", schema, **csv_options)
         return self._parquet(name, schema)
 
     @property
     def cameras(self) -> DataFrame:
         """Each camera's location, kilometre point and speed limit."""
-        return self._delivery("cameras", schemas.CAMERAS, strict=True)
+        return self._delivery("cameras", schemas.CAMERAS, mode="FAILFAST")
 
     @property
     def registrations(self) -> DataFrame:
-        """The registration file. A plate comes again when the vehicle changes owner."""
-        return self._delivery("vehicle_registrations", schemas.VEHICLE_REGISTRATIONS)
+        """The registration file. A plate comes again when the vehicle changes owner.
+
+        Addresses hold line breaks, so Spark cannot split such a CSV file: deliver a large one
+        as a folder of files.
+        """
+        schema = schemas.VEHICLE_REGISTRATIONS
+        return self._delivery("vehicle_registrations", schema, multiLine="true")
 
     @property
     def historic_violations(self) -> DataFrame:
@@ -69,7 +74,15 @@ class Dataset:
     @property
     def documents(self) -> DataFrame:
         """The violation store: documents that list a plate's violations of one day."""
-        return self._parquet("violation_docs", schemas.VIOLATION_DOCS).where("doc_id IS NOT NULL")
+        return self.documents_with(*schemas.ENTRY_TYPES)
+
+    def documents_with(self, *fields: str) -> DataFrame:
+        """The store with only some fields of each entry; by default just enough to count them.
+
+        Left to itself, Spark reads every field of an element to see whether the element is null.
+        """
+        schema = schemas.documents_with(*fields or ["violation_type"])
+        return self._parquet("violation_docs", schema).where("doc_id IS NOT NULL")
 
     @property
     def document_stream(self) -> DataFrame:

@@ -26,14 +26,26 @@ HISTORIC_VIOLATIONS = (
 )
 
 # The limit is the one in force at detection. It reads as null where an entry was stored without.
-ENTRY = (
-    "violation_id STRING, violation_type STRING, camera_id_start BIGINT, camera_id_end BIGINT, "
-    "timestamp_start TIMESTAMP, timestamp_end TIMESTAMP, measured_speed DOUBLE, speed_limit INT"
-)
-
-VIOLATION_DOCS = (
-    f"doc_id BIGINT, car_plate STRING, violation_date DATE, violations ARRAY<STRUCT<{ENTRY}>>"
-)
+ENTRY_TYPES = {
+    "violation_id": "STRING",
+    "violation_type": "STRING",
+    "camera_id_start": "BIGINT",
+    "camera_id_end": "BIGINT",
+    "timestamp_start": "TIMESTAMP",
+    "timestamp_end": "TIMESTAMP",
+    "measured_speed": "DOUBLE",
+    "speed_limit": "INT",
+}
+
+
+def documents_with(*fields: str) -> str:
+    """The schema of stored documents whose entries have only some of their fields."""
+    entry = ", ".join(f"{field} {ENTRY_TYPES[field]}" for field in fields)
+    document = "doc_id BIGINT, car_plate STRING, violation_date DATE"
+    return f"{document}, violations ARRAY<STRUCT<{entry}>>"
+
+
+VIOLATION_DOCS = documents_with(*ENTRY_TYPES)
 
 HOLIDAYS = "holiday_date DATE, holiday_name STRING"
 

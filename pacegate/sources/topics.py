@@ -16,6 +16,8 @@ from pacegate.storage.tables import read_parquet
 
 KAFKA_SCHEME = "kafka://"
 
+_SERVERS = "kafka.bootstrap.servers"
+
 # A message id holds the Kafka offset above this many bits for the partition.
 _PARTITION_BITS = 16
 
@@ -43,9 +45,10 @@ class FolderTopics:
         """Follow one topic from the start."""
         return folder_stream(self.spark, f"{self.path}/name={topic}", schemas.MESSAGES)
 
-    def read(self) -> DataFrame:
-        """All messages published so far."""
-        return read_parquet(self.spark, schemas.MESSAGES, self.path, recursiveFileLookup="true")
+    def read(self, *topics: str) -> DataFrame:
+        """The messages that some topics hold so far."""
+        rows = read_parquet(self.spark, schemas.MESSAGES, self.path, recursiveFileLookup="true")
+        return rows.where(F.col("topic").isin(*topics))
 
     def publish(self, messages: DataFrame) -> None:
         """Append new messages. A busy key continues, in order, over consecutive files."""
@@ -63,14 +66,17 @@ class KafkaTopics:
 
     def stream(self, topic: str) -> DataFrame:
         """Follow one topic from the start."""
-        reader = self.spark.readStream.format("kafka")
-        reader = reader.option("kafka.bootstrap.servers", self.servers)
+        reader = self.spark.readStream.format("kafka").option(_SERVERS, self.servers)
         return from_kafka(reader.options(subscribe=topic, startingOffsets="earliest").load())
 
+    def read(self, *topics: str) -> DataFrame:
+        """The messages that some topics hold so far."""
+        reader = self.spark.read.format("kafka").option(_SERVERS, self.servers)
+        return from_kafka(reader.option("subscribe", ",".join(topics)).load())
+
     def publish(self, messages: DataFrame) -> None:
         """Send new messages, each at least once."""
-        writer = to_kafka(messages).write.format("kafka")
-        writer.option("kafka.bootstrap.servers", self.servers).save()
+        to_kafka(messages).write.format("kafka").option(_SERVERS, self.servers).save()
 
 
 Topics = FolderTopics | KafkaTopics

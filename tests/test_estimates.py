@@ -61,6 +61,14 @@ def test_distinct_vehicles_come_from_small_stored_sketches(spark, data_dir, outp
     assert max(map(len, values(stored, "plates"))) < 2**sketches.REGISTER_BITS + 100
 
 
+def test_a_week_is_answered_from_the_sketches_of_earlier_runs(spark, tmp_path, output):
+    for days, plates in enumerate(["PQ", "QR"]):
+        passages = [passage(plate, "A", at("08:00", days), 80.0) for plate in plates]
+        folder = write_tables(tmp_path / plates, cameras=CAMERAS, passages=passages)
+        estimated = queries.approx_distinct_vehicles(spark, folder, output=output)
+    assert rows(estimated.where("grain = 'week'"), "n_passages", "n_vehicles") == [(4, 3)]
+
+
 def test_percentiles_are_within_a_hundredth_of_their_rank(spark, data_dir):
     estimated = rows(queries.approx_speed_percentiles(spark, data_dir))
     exact = sql_rows(data_dir, SORTED_READINGS)

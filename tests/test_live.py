@@ -9,6 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from pacegate.detection.readings import MATCH_WINDOW
 from pacegate.records.store import ViolationStore
 from pacegate.sources import schemas
 from pacegate.sources.dataset import Dataset
@@ -80,26 +81,36 @@ def test_a_violation_is_stored_by_the_batch_that_completes_its_run(road, tmp_pat
     assert data_files(road.options["output"], "violation_docs") == files
 
 
-def test_a_passage_may_be_a_full_day_late_but_is_not_awaited_for_ever(road):
-    on_time, too_late = (run(plate, at("08:00"), *FAST_AT_A) for plate in ("IN TIME", "TOO LATE"))
+def test_any_passage_may_be_a_full_day_late_but_is_not_awaited_for_ever(road):
+    def slowest_run(plate, late_feed):
+        """A run that takes the whole window twice, and passes its late feed at eight."""
+        start = at("08:00") - "ABC".index(late_feed) * MATCH_WINDOW
+        return [
+            passage(plate, feed, start + place * MATCH_WINDOW, FAST_AT_A[place])
+            for place, feed in enumerate("ABC")
+        ]
+
+    passages = [row for feed in "ABC" for row in slowest_run(f"LATE {feed}", feed)]
+    late = [row for row in passages if row["passed_at"] == at("08:00")]
+    too_late, *others = slowest_run("TOO LATE", "A")
     newest = [passage("OTHER", feed, at("08:00", 1), 80.0) for feed in "ABC"]
-    road.send(*on_time[1:], *too_late[1:], *newest)
+    road.send(*[row for row in passages if row not in late], *others, *newest)
     road.run()
     road.send(*newest)
     road.run()
     assert "TOO LATE" in road.held("detection/store")
 
     road.send(
-        {**on_time[0], "sent_at": at("08:00", 1)},
-        {**too_late[0], "sent_at": at("08:00", 1) + TICK},
-        *run("RECENT", at("09:00", 1), *LEGAL),
+        *[{**row, "sent_at": at("08:00", 1)} for row in late],
+        {**too_late, "sent_at": at("08:00", 1) + TICK},
+        *run("RECENT", at("10:00", 1), *LEGAL),
     )
     road.run()
-    road.send(*run("RECENT", at("10:00", 1), *LEGAL))
-    assert values(road.run(), "car_plate") == ["IN TIME"]
+    road.send(*run("RECENT", at("11:00", 1), *LEGAL))
+    assert values(road.run(), "car_plate") == ["LATE A", "LATE B", "LATE C"]
 
     held = road.held("detection/store")
-    assert "RECENT" in held and "TOO LATE" not in held and "IN TIME" not in held
+    assert "RECENT" in held and "LATE" not in held
 
 
 def test_a_topic_that_lags_by_days_loses_nothing(road):

@@ -109,7 +109,7 @@ def test_running_values_continue_across_slices(spark):
         + (over(min, table[place + 1 :], key), over(sum, table, key))
         for place, key, value in table
     ]
-    assert largest_share(result.where("total IS NOT NULL")) < 0.5
+    assert largest_share(result.where("total IS NOT NULL")) < 0.25
 
 
 def test_row_numbers_run_through_all_slices(spark):

@@ -57,6 +57,8 @@ def test_filters_reach_the_scan(planned, name, condition):
     [
         ("hourly_count_spikes", "measured_speed"),
         ("map_camera_totals_by_hour", "violation_id"),
+        ("holiday_effect", "violation_id"),
+        ("latest_record_per_vehicle", "camera_id_start"),
         ("camera_silences", "car_plate"),
         ("trace_three_cameras", "event_id"),
     ],

@@ -30,7 +30,8 @@ def store(spark, output):
 def violations(spark, *found):
     """Instantaneous violations, each given as a plate and a time."""
     flat = [entry(None, time, car_plate=plate, violation_date=time.date()) for plate, time in found]
-    schema = f"car_plate STRING, violation_date DATE, {schemas.ENTRY}"
+    fields = ", ".join(f"{name} {kind}" for name, kind in schemas.ENTRY_TYPES.items())
+    schema = f"car_plate STRING, violation_date DATE, {fields}"
     return with_violation_id(frame(spark, schema, flat))
 
 
