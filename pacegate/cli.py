@@ -6,7 +6,7 @@ import logging
 import signal
 from collections.abc import Callable, Sequence
 from types import NoneType
-from typing import Literal, get_args, get_origin, get_type_hints
+from typing import Annotated, Literal, get_args, get_origin, get_type_hints
 
 from pacegate.plans.catalog import Job, jobs
 from pacegate.session import start_session
@@ -27,24 +27,28 @@ def _converter(annotation: object) -> Callable[[str], object]:
     return value
 
 
+def _add_option(
+    parser: argparse.ArgumentParser, name: str, annotation: object, default: object = None
+) -> None:
+    flag, about = "--" + name.replace("_", "-"), None if default is None else f"default: {default}"
+    if get_origin(annotation) is Annotated:
+        annotation, about = get_args(annotation)
+    if annotation is bool:
+        parser.add_argument(flag, action="store_true", help=about)
+    elif get_origin(annotation) is Literal:
+        parser.add_argument(flag, choices=get_args(annotation), default=default, help=about)
+    else:
+        parser.add_argument(flag, type=_converter(annotation), default=default, help=about)
+
+
 def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
-    options = {}
-    for name, parameter in inspect.signature(job).parameters.items():
+    for parameter in inspect.signature(job).parameters.values():
         if parameter.kind is parameter.KEYWORD_ONLY:
-            options[name] = parameter.annotation, parameter.default
+            _add_option(parser, parameter.name, parameter.annotation, parameter.default)
         elif parameter.kind is parameter.VAR_KEYWORD:
-            shared = get_type_hints(*get_args(parameter.annotation))
-            options.update({key: (annotation, None) for key, annotation in shared.items()})
-
-    for name, (annotation, default) in options.items():
-        flag = "--" + name.replace("_", "-")
-        if annotation is bool:
-            parser.add_argument(flag, action="store_true")
-        elif get_origin(annotation) is Literal:
-            parser.add_argument(flag, choices=get_args(annotation), default=default)
-        else:
-            kind = _converter(annotation)
-            parser.add_argument(flag, type=kind, default=default, help=f"default: {default}")
+            shared = get_type_hints(*get_args(parameter.annotation), include_extras=True)
+            for name, annotation in shared.items():
+                _add_option(parser, name, annotation)
 
 
 def build_parser() -> argparse.ArgumentParser:

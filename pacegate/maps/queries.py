@@ -35,7 +35,7 @@ def build_violation_map(
     data, folder = Dataset(spark, data_dir), Output(spark, output)
     features = no_rows(spark, MAP_FEATURES)
     columns = features.columns
-    with cached(lookups.on_day(data.documents, date_parameter(day), hour)) as shown:
+    with cached(lookups.in_hour(data.documents_of(date_parameter(day)), hour)) as shown:
         if shown.isEmpty():
             log.warning("No violations on %s%s", day, "" if hour is None else f" in hour {hour}")
         for name, layer in layers.all_layers(shown, data.cameras).items():

@@ -17,11 +17,11 @@ def in_date_range(documents: DataFrame, first_day: date, last_day: date) -> Data
     return entries(in_range).select(*ENTRY_COLUMNS)
 
 
-def on_day(documents: DataFrame, day: date, hour: int | None = None) -> DataFrame:
-    """The entries filed under one day, or those of them that start in one UTC hour of day."""
+def in_hour(documents: DataFrame, hour: int | None) -> DataFrame:
+    """The entries that start in one UTC hour of day, or all entries if there is no hour."""
     if hour is not None and hour not in range(24):
         raise ValueError(f"{hour!r} is not an hour from 0 to 23")
-    rows = in_date_range(documents, day, day)
+    rows = entries(documents).select(*ENTRY_COLUMNS)
     return rows if hour is None else rows.where(utc_hour("timestamp_start") == hour)
 
 

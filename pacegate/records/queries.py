@@ -18,7 +18,7 @@ def violations_for_hour(
     spark: SparkSession, data_dir: str, *, day: str = "2024-01-31", hour: int | None = 18
 ) -> DataFrame:
     """Fetch the violations of one day and hour, or of the whole day if there is no hour."""
-    return lookups.on_day(Dataset(spark, data_dir).documents, date_parameter(day), hour)
+    return lookups.in_hour(Dataset(spark, data_dir).documents_of(date_parameter(day)), hour)
 
 
 def violations_in_date_range(

@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacegate.records.entries import FACTS, RECORD_KEY, VIOLATION_COLUMNS, daily_records, entries
+from pacegate.sources.dataset import IS_DOCUMENT, stored_documents
 from pacegate.sources.schemas import VIOLATION_DOCS
 from pacegate.storage.files import checkpoint
 from pacegate.storage.tables import Output, cached, no_rows
@@ -29,12 +30,12 @@ class ViolationStore:
     """
 
     def __init__(self, output: Output) -> None:
-        self.table = output.table("violation_docs", VIOLATION_DOCS, "violation_date", ["car_plate"])
+        self.table = stored_documents(output.spark, output.path)
         self.table.recover()
 
     def documents(self, dates: list[date] | None = None) -> DataFrame:
         """The stored documents, or those of some dates."""
-        return self.table.read(dates).where(F.col("doc_id").isNotNull())
+        return self.table.read(dates).where(IS_DOCUMENT)
 
     def violations(self) -> DataFrame:
         """The stored violations as flat rows."""

@@ -1,14 +1,25 @@
 """The input tables of one folder."""
 
 from dataclasses import dataclass
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pacegate.sources import schemas
 from pacegate.sources.csv_files import read_csv, read_lines
 from pacegate.storage import files
-from pacegate.storage.tables import read_parquet
+from pacegate.storage.tables import Output, Table, read_parquet
+
+# A date that has lost all its documents is left with one blank row.
+IS_DOCUMENT = "doc_id IS NOT NULL"
+
+
+def stored_documents(spark: SparkSession, folder: str) -> Table:
+    """The table in which jobs write a folder's violation store."""
+    schema = schemas.VIOLATION_DOCS
+    return Output(spark, folder).table("violation_docs", schema, "violation_date", ["car_plate"])
 
 
 @dataclass(frozen=True)
@@ -82,7 +93,13 @@ class Dataset:
         Left to itself, Spark reads every field of an element to see whether the element is null.
         """
         schema = schemas.documents_with(*fields or ["violation_type"])
-        return self._parquet("violation_docs", schema).where("doc_id IS NOT NULL")
+        return self._parquet("violation_docs", schema).where(IS_DOCUMENT)
+
+    def documents_of(self, day: date) -> DataFrame:
+        """The documents of one day. Where it has a partition, no other is even listed."""
+        table = stored_documents(self.spark, self.folder)
+        rows = table.read([day]).where(IS_DOCUMENT) if table.stored_among([day]) else self.documents
+        return rows.where(F.col("violation_date") == day)
 
     @property
     def document_stream(self) -> DataFrame:
@@ -96,7 +113,7 @@ class Dataset:
             path = f"{self.folder}/violation_docs[.]parquet"
         # A file that is replaced before it is read comes again under the name of its successor.
         reader = self.spark.readStream.schema(schema).option("ignoreMissingFiles", "true")
-        return reader.parquet(path).where("doc_id IS NOT NULL")
+        return reader.parquet(path).where(IS_DOCUMENT)
 
     @property
     def feed_messages(self) -> DataFrame:

@@ -1,9 +1,10 @@
 """A streaming job's surroundings: its input, its output folder and its saved progress."""
 
 from functools import cached_property, reduce
-from typing import TypedDict
+from typing import Annotated, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pacegate.detection.readings import Feeds
@@ -24,21 +25,17 @@ REPLAY_BATCHES = 2
 class StreamOptions(TypedDict, total=False):
     """What every streaming job can be told.
 
-    ``output`` is the folder for its tables, and ``progress`` the one for its saved progress,
-    which otherwise lies inside the output.
-
-    With a ``broker`` (``kafka://host:port`` or a folder) the job reads that broker's topics, and
-    ``every`` keeps it running with a batch at that many seconds' interval. Without one it works
-    through the archive tables of the data folder, in ``batches`` or more steps and as far as the
-    arrival time ``until``.
+    With a ``broker`` the job reads that broker's topics. Without one it works through the
+    archive tables of the data folder.
     """
 
-    output: str | None
-    progress: str | None
-    broker: str | None
-    every: float | None
-    until: str | None
-    batches: int | None
+    output: Annotated[str | None, "folder for the job's tables"]
+    progress: Annotated[str | None, "folder for the saved progress, else inside the output"]
+    broker: Annotated[str | None, "kafka://host:port, or a folder that holds the topics"]
+    every: Annotated[float | None, "keep running, with a batch at this many seconds' interval"]
+    resent: Annotated[bool, "the topics hold old passages; let only the watermark judge lateness"]
+    until: Annotated[str | None, "leave archived rows that arrived from this time on for later"]
+    batches: Annotated[int | None, "least number of spans into which an archive is cut"]
 
 
 class StreamJob:
@@ -57,6 +54,7 @@ class StreamJob:
         progress: str | None = None,
         broker: str | None = None,
         every: float | None = None,
+        resent: bool = False,
         until: str | None = None,
         batches: int | None = None,
     ) -> None:
@@ -70,6 +68,7 @@ class StreamJob:
         self.progress = (progress or f"{self.output.path}/progress") + f"/{name}"
         self.topics = open_topics(spark, broker) if broker else None
         self.every = every
+        self.resent = resent
         self.until = time_parameter(until) if until else None
         self.batches = batches or REPLAY_BATCHES
         self._replay: Replay | None = None
@@ -88,13 +87,15 @@ class StreamJob:
         """The punctual passages of the three camera topics, each under its own watermark."""
         topics = self.topics or self._replayed(self.data.camera_messages, "received_at", "topic")
         streams = map(topics.stream, camera_messages.TOPICS.values())
-        return Feeds(*(punctual(camera_messages.decode(rows), "received_at") for rows in streams))
+        return Feeds(*(punctual(self._decoded(messages), "received_at") for messages in streams))
 
     def camera_streams(self) -> list[DataFrame]:
-        """All camera messages: a stream per live topic, or one for all topics of the archive."""
+        """All decoded camera messages: a stream per live topic, or one for the whole archive."""
         if self.topics:
-            return [self.topics.stream(topic) for topic in camera_messages.TOPICS.values()]
-        return [self._replayed(self.data.camera_messages, "received_at").stream()]
+            streams = map(self.topics.stream, camera_messages.TOPICS.values())
+        else:
+            streams = [self._replayed(self.data.camera_messages, "received_at").stream()]
+        return [self._decoded(messages) for messages in streams]
 
     def passage_feeds(self) -> Feeds:
         """Like ``camera_feeds``, but the archive is the passage table."""
@@ -129,6 +130,10 @@ class StreamJob:
             waits_for_watermark=waits_for_watermark,
         )
 
+    def _decoded(self, messages: DataFrame) -> DataFrame:
+        decoded = camera_messages.decode(messages)
+        return decoded.withColumn("received_at", F.col("passed_at")) if self.resent else decoded
+
     def _sent_passages(self) -> DataFrame:
         return self._replayed(self.data.passages.drop("event_id", "batch_id"), "sent_at").stream()
 

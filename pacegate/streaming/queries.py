@@ -17,7 +17,6 @@ from pacegate.records.entries import RECORD_KEY, daily_records, entry_count
 from pacegate.records.store import ViolationStore
 from pacegate.records.upkeep import distinct_violations
 from pacegate.registry.owners import registry_of
-from pacegate.sources import camera_messages
 from pacegate.storage.files import checkpoint
 from pacegate.storage.tables import Output
 from pacegate.streaming import feed, passages
@@ -134,7 +133,7 @@ def stream_archive_passages(
 ) -> DataFrame:
     """Archive every punctual camera reading once, and keep all other messages aside."""
     job = StreamJob(spark, data_dir, "archive", **options)
-    decoded = [camera_messages.decode(stream) for stream in job.camera_streams()]
+    decoded = job.camera_streams()
     kept, others = passages.archived(decoded), passages.set_aside(reduce(DataFrame.union, decoded))
     archive = job.output.table_for("passage_archive", kept, "passed_date")
     aside = job.output.table_for("messages_set_aside", others)

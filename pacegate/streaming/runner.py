@@ -1,5 +1,6 @@
 """Starting streaming queries on their saved progress, and stopping them cleanly."""
 
+import time
 from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import SparkSession
@@ -42,8 +43,11 @@ def _catch_up(queries: list[StreamingQuery]) -> None:
 
 
 def _follow(queries: list[StreamingQuery]) -> None:
-    while queries:
-        queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
+    while all(query.isActive for query in queries):
+        time.sleep(_POLL_SECONDS)
+    for query in queries:
+        if failure := query.exception():
+            raise failure
 
 
 def run_streams(

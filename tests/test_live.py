@@ -10,6 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pacegate.detection.readings import MATCH_WINDOW
+from pacegate.ingest.queries import publish_passage_messages
 from pacegate.records.store import ViolationStore
 from pacegate.sources import schemas
 from pacegate.sources.dataset import Dataset
@@ -140,6 +141,14 @@ def test_a_passage_is_reported_unmatched_only_when_no_partner_can_come(road):
     assert "ALONE" not in road.held("unmatched/unmatched")
 
 
+def test_old_passages_that_are_published_today_count_only_on_request(road, tmp_path):
+    write_tables(Path(road.data), passages=run("FAST", at("08:00"), *FAST_AT_A))
+    publish_passage_messages(road.spark, road.data, broker=road.options["broker"])
+
+    assert rows(road.run()) == []
+    assert values(road.run(resent=True, progress=str(tmp_path / "again")), "car_plate") == ["FAST"]
+
+
 def test_an_alert_needs_no_other_camera_and_is_raised_once(road):
     for _ in range(2):
         road.send(passage("FAST", "A", at("08:00"), 120.0))
@@ -182,7 +191,8 @@ def test_the_archive_keeps_other_messages_aside_with_the_reason(road):
     assert all("passed_date=2024-01-31/" in file for file in data_files(output, "passage_archive"))
 
 
-def test_a_failed_write_is_retried_and_a_lasting_failure_loses_nothing(road, monkeypatch):
+@pytest.mark.parametrize("every", [None, 1])
+def test_a_failed_write_is_retried_and_a_lasting_failure_loses_nothing(road, monkeypatch, every):
     merge, failures = ViolationStore.merge, [OSError("store is down")] * (sinks.WRITE_ATTEMPTS + 1)
 
     def unreliable(store, violations):
@@ -195,7 +205,7 @@ def test_a_failed_write_is_retried_and_a_lasting_failure_loses_nothing(road, mon
     road.send(*run("FAST", at("08:00"), *FAST_AT_A))
 
     with pytest.raises(StreamingQueryException, match="store is down"):
-        road.run()
+        road.run(every=every)
     assert len(failures) == 1 and not road.spark.streams.active
     assert values(road.run(), "car_plate") == ["FAST"]
 

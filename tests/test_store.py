@@ -150,7 +150,9 @@ def test_a_lookup_by_day_reads_only_that_partition(spark, store, output):
     store.merge(violations(spark, ("P", at("18:00")), ("P", at("19:00")), ("P", at("18:00", 1))))
     of_day = queries.violations_for_hour(spark, output, day=str(DAY), hour=None)
     assert values(of_day, "timestamp_start") == [at("18:00"), at("19:00")]
-    assert f"= {DAY})]" in plan(of_day).split("PartitionFilters:")[1].splitlines()[0]
+    assert [str(DAY) in file for file in of_day.inputFiles()] == [True]
+    in_range = queries.violations_in_date_range(spark, output, last_day=str(DAY))
+    assert f"<= {DAY})]" in plan(in_range).split("PartitionFilters:")[1].splitlines()[0]
 
 
 @pytest.mark.parametrize("options", [{"day": "31/01/2024"}, {"day": "2024-02-30"}, {"hour": 24}])
