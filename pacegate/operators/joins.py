@@ -15,8 +15,8 @@ MAX_SALTS = 50_000
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether a table of narrow rows fits one task. Reading stops once the bound is passed."""
-    return rows.select(F.lit(1)).offset(MAX_SMALL_ROWS).isEmpty()
+    """Whether a table of narrow rows has few enough of them to fit one task or a broadcast."""
+    return rows.count() <= MAX_SMALL_ROWS
 
 
 def broadcast_if_small(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:

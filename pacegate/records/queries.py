@@ -1,6 +1,7 @@
 """Jobs that read, check and maintain the violation store."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pacegate.functions.parsing import date_parameter, time_parameter
 from pacegate.records import lookups, upkeep
@@ -48,9 +49,13 @@ def violation_by_id(
     return lookups.by_id(Dataset(spark, data_dir).documents, violation_id)
 
 
-def latest_record_per_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarise every vehicle's most recent day with violations."""
+def latest_record_per_vehicle(
+    spark: SparkSession, data_dir: str, *, plate: str | None = None
+) -> DataFrame:
+    """Summarise the most recent day with violations of every vehicle, or of one."""
     documents = Dataset(spark, data_dir).documents_with("timestamp_start", "measured_speed")
+    if plate is not None:
+        documents = documents.where(F.col("car_plate") == plate)
     return lookups.latest_records(documents)
 
 

@@ -155,6 +155,11 @@ def test_a_lookup_by_day_reads_only_that_partition(spark, store, output):
     assert f"<= {DAY})]" in plan(in_range).split("PartitionFilters:")[1].splitlines()[0]
 
 
+def test_the_latest_record_can_be_fetched_for_one_plate(spark, odd):
+    of_all = rows(queries.latest_record_per_vehicle(spark, odd))
+    assert rows(queries.latest_record_per_vehicle(spark, odd, plate=of_all[0][0])) == of_all[:1]
+
+
 @pytest.mark.parametrize("options", [{"day": "31/01/2024"}, {"day": "2024-02-30"}, {"hour": 24}])
 def test_a_lookup_refuses_a_bad_day_or_hour(spark, odd, options):
     with pytest.raises(ValueError):
