@@ -14,7 +14,6 @@ from pacegate.detection.readings import (
     AverageMethod,
     Feeds,
     average,
-    identified,
     instantaneous,
     violations_among,
     with_speeding_flag,
@@ -103,13 +102,13 @@ def _in_traces(middles: DataFrame, feeds: Feeds, window: timedelta) -> DataFrame
 
 def _legs(feeds: Feeds, window: timedelta) -> DataFrame:
     """The A-B and B-C legs of all traces. The traces, a product of the two, are never formed."""
-    middles = _in_traces(identified(feeds.b).dropDuplicates(), feeds, window)
+    # Copies never reach a join, and both uses of an outer feed share its scan and its shuffle.
+    feeds = feeds.distinct()
+    middles = _in_traces(feeds.b, feeds, window)
     names = {"camera_id": "camera_id", "passed_at": "timestamp", "speed_reading": "speed"}
     outer = (
-        identified(feeds.a)
-        .withColumn("comes_first", F.lit(True))
-        .union(identified(feeds.c).withColumn("comes_first", F.lit(False)))
-        .dropDuplicates()
+        feeds.a.withColumn("comes_first", F.lit(True))
+        .union(feeds.c.withColumn("comes_first", F.lit(False)))
         .withColumnsRenamed({name: f"outer_{name}" for name in names})
     )
     joined = interval_join(

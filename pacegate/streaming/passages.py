@@ -73,7 +73,8 @@ def alert_sink(
 def unmatched(feeds: Feeds, window: timedelta = MATCH_WINDOW) -> DataFrame:
     """The distinct passages on feed A whose plate is not seen on feed B within the window."""
     entered = identified(feeds.a).select(*SIGHTING).dropDuplicates()
-    return without_partner(entered, feeds.b, ["car_plate"], "passed_at", Reach(after=window))
+    seen_on_b = identified(feeds.b).select("car_plate", "passed_at").dropDuplicates()
+    return without_partner(entered, seen_on_b, ["car_plate"], "passed_at", Reach(after=window))
 
 
 def unmatched_at_end(passages: DataFrame, window: timedelta = MATCH_WINDOW) -> DataFrame:
