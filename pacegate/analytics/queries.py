@@ -24,30 +24,46 @@ from pacegate.storage.tables import Output
 def hourly_hotspots(
     spark: SparkSession, data_dir: str, *, threshold: int = hotspots.HOTSPOT_THRESHOLD
 ) -> DataFrame:
-    """Name the cameras and hours in which violations exceed a threshold."""
+    """Name the cameras and hours in which violations exceed a threshold.
+
+    A violation counts in the hour in which it starts, at the camera that completes it.
+    """
     data = Dataset(spark, data_dir)
     return hotspots.above_threshold(data.documents, data.cameras, threshold)
 
 
 def emerging_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot cameras whose violations keep rising hour after hour."""
+    """Spot cameras whose violations keep rising hour after hour.
+
+    Each row is a stretch of two or more rising hours, in time to send a patrol.
+    """
     data = Dataset(spark, data_dir)
     return hotspots.rising_runs(hotspots.camera_hours(data.documents, data.cameras))
 
 
 def hotspot_corridors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group unusually busy camera-hours that touch along the road or in time."""
+    """Group unusually busy camera-hours that touch along the road or in time.
+
+    An hour is unusually busy with more than twice its camera's mean count. Each row is one
+    connected group, with its extent in hours and kilometres.
+    """
     data = Dataset(spark, data_dir)
     return hotspots.corridors(hotspots.camera_hours(data.documents, data.cameras), data.cameras)
 
 
 def minute_count_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count violations per minute, and mark the minutes in which the count more than doubles."""
+    """Count violations per minute, and mark the minutes in which the count more than doubles.
+
+    Empty minutes are skipped, as on the live panel, so the count before may be from long ago.
+    """
     return counts.minute_spikes(Dataset(spark, data_dir).documents)
 
 
 def hourly_count_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count violations per hour, against the hour before and the trailing ten hours."""
+    """Count violations per hour, against the hour before and the trailing ten hours.
+
+    Empty hours give no row but count as zero, and a rise from zero is no spike.
+    """
     return counts.hourly_spikes(Dataset(spark, data_dir).documents)
 
 
@@ -59,12 +75,18 @@ def cameras_behind_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def violation_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show daily, weekly and monthly trends in violations and offending vehicles."""
+    """Show daily, weekly and monthly trends in violations and offending vehicles.
+
+    Each period stands next to the count of the one before. Weeks begin on Monday.
+    """
     return counts.trends(Dataset(spark, data_dir).documents_with("violation_type"))
 
 
 def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the violations on each holiday with those on ordinary days of the same weekday."""
+    """Compare the violations on each holiday with those on ordinary days of the same weekday.
+
+    The ordinary days lie up to four weeks on either side. A ``lift`` above 1 means a busier day.
+    """
     data = Dataset(spark, data_dir)
     return counts.holiday_effect(data.documents_with(), data.holidays)
 
@@ -102,7 +124,10 @@ def speed_percentiles_by_camera(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def rolling_speed_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the speed panel's spike and drop test over the whole history of violations."""
+    """Run the speed panel's spike and drop test over the whole history of violations.
+
+    All violations form one series in time. A speed is compared with the mean of the ten before it.
+    """
     return speeds.rolling_anomalies(Dataset(spark, data_dir).documents)
 
 
@@ -112,7 +137,10 @@ def reckless_hours_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def count_speed_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test per camera whether hours with many violations also have the highest speeds."""
+    """Test per camera whether hours with many violations also have the highest speeds.
+
+    An hour's speed is its 90th percentile. Fewer than three hours give no coefficient.
+    """
     data = Dataset(spark, data_dir)
     return speeds.correlation_with_count(data.documents, data.cameras)
 
@@ -120,20 +148,30 @@ def count_speed_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeat_offenders(
     spark: SparkSession, data_dir: str, *, more_than: int = vehicles.REPEAT_THRESHOLD
 ) -> DataFrame:
-    """Rank the vehicles with many violations as a priority list for enforcement."""
+    """Rank the vehicles with many violations as a priority list for enforcement.
+
+    A violation that was stored again under a new id counts once.
+    """
     return vehicles.repeat_offenders(Dataset(spark, data_dir).documents_with(*FACTS), more_than)
 
 
 def cloned_plate_suspects(
     spark: SparkSession, data_dir: str, *, max_speed: float = vehicles.MAX_POSSIBLE_SPEED
 ) -> DataFrame:
-    """Find plates that move between cameras faster than any vehicle can."""
+    """Find plates that move between cameras faster than any vehicle can.
+
+    Each row is one impossible step between successive sightings. Such a plate is probably on two
+    vehicles, so its notices should be checked first.
+    """
     data = Dataset(spark, data_dir)
     return vehicles.impossible_steps(data.passages, data.cameras, max_speed)
 
 
 def vehicle_trips(spark: SparkSession, data_dir: str, *, gap_minutes: float = 30) -> DataFrame:
-    """Split each vehicle's passages into trips of any length and summarise each."""
+    """Split each vehicle's passages into trips of any length and summarise each.
+
+    A trip ends when the vehicle is not seen for longer than the gap.
+    """
     data = Dataset(spark, data_dir)
     return vehicles.trips(data.passages, data.cameras, timedelta(minutes=gap_minutes))
 
@@ -141,25 +179,37 @@ def vehicle_trips(spark: SparkSession, data_dir: str, *, gap_minutes: float = 30
 def segment_travel_times(
     spark: SparkSession, data_dir: str, *, window_minutes: float = 10
 ) -> DataFrame:
-    """Measure match rates and travel times per segment and day, to judge the matching window."""
+    """Measure match rates and travel times per segment and day, to judge the matching window.
+
+    A vehicle's time runs to its first sighting at the end camera within the window.
+    """
     data = Dataset(spark, data_dir)
     return traffic.travel_times(data.passages, data.cameras, timedelta(minutes=window_minutes))
 
 
 def camera_violation_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank camera sites by the share of their traffic that speeds."""
+    """Rank camera sites by the share of their traffic that speeds.
+
+    Unlike a count of violations, the share does not favour busy sites. Silent cameras come last.
+    """
     data = Dataset(spark, data_dir)
     return traffic.violation_rates(data.passages, data.cameras)
 
 
 def camera_silences(spark: SparkSession, data_dir: str, *, minutes: float = 60) -> DataFrame:
-    """Find the spells in which a camera recorded nothing."""
+    """Find the spells in which a camera recorded nothing.
+
+    No run past the camera can be completed meanwhile. A spell lies between two of its passages.
+    """
     data = Dataset(spark, data_dir)
     return traffic.silences(data.passages, data.cameras, timedelta(minutes=minutes))
 
 
 def weather_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare speeds and the share of speeding in dry and rainy weather at each camera."""
+    """Compare speeds and the share of speeding in dry and rainy weather at each camera.
+
+    A passage takes the last reading of the nearest station, unless that is three hours old.
+    """
     data = Dataset(spark, data_dir)
     return weather.weather_effect(data.passages, data.cameras, data.weather_readings)
 
@@ -199,5 +249,8 @@ def approx_speed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_frequent_offenders(
     spark: SparkSession, data_dir: str, *, share: float = 0.002
 ) -> DataFrame:
-    """Find the few plates behind a large share of all violations, in fixed memory."""
+    """Find the few plates behind a large share of all violations, in fixed memory.
+
+    Every plate with at least ``share`` of them is listed, and none with less than half of that.
+    """
     return sketches.frequent_offenders(Dataset(spark, data_dir).documents_with(), share)

@@ -31,7 +31,10 @@ from pacegate.storage.tables import Output
 
 
 def flag_instant_speeding(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mark every passage whose reading is above the limit of its camera."""
+    """Mark every passage whose reading is above the limit of its camera.
+
+    No row is dropped. An unknown camera or a missing reading is not speeding.
+    """
     data = Dataset(spark, data_dir)
     flagged = with_speeding_flag(data.passages, data.cameras)
     return flagged.select("event_id", *SIGHTING, "speed_reading", "speed_limit", "is_speeding")
@@ -40,7 +43,10 @@ def flag_instant_speeding(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_passages_ab(
     spark: SparkSession, data_dir: str, *, window_minutes: float = MATCH_MINUTES
 ) -> DataFrame:
-    """Match passages on feed A with those on feed B, and judge the mean of their readings."""
+    """Match passages on feed A with those on feed B, and judge the mean of their readings.
+
+    Passages are taken as they are, so one that was sent twice gives its pairs twice.
+    """
     data, window = Dataset(spark, data_dir), timedelta(minutes=window_minutes)
     return traces.pairs(Feeds.split(data.passages), data.cameras, window)
 
@@ -48,7 +54,10 @@ def pair_passages_ab(
 def trace_three_cameras(
     spark: SparkSession, data_dir: str, *, window_minutes: float = MATCH_MINUTES
 ) -> DataFrame:
-    """Reconstruct every complete run past feeds A, B and C with its five violation flags."""
+    """Reconstruct every complete run past feeds A, B and C with its five violation flags.
+
+    The flags judge the three readings and the two means between them. Legal runs are listed too.
+    """
     data, window = Dataset(spark, data_dir), timedelta(minutes=window_minutes)
     return traces.traces(Feeds.split(data.passages), data.cameras, window)
 
@@ -84,7 +93,10 @@ def backfill_daily_records(
 def segment_traversals(
     spark: SparkSession, data_dir: str, *, window_minutes: float = MATCH_MINUTES
 ) -> DataFrame:
-    """Time every vehicle between neighbouring cameras and judge its distance over time."""
+    """Time every vehicle between neighbouring cameras and judge its distance over time.
+
+    No complete run is needed, and a reading that was sent twice counts once.
+    """
     data, window = Dataset(spark, data_dir), timedelta(minutes=window_minutes)
     return segments.traversals(data.passages, data.cameras, window).select(
         *segments.SPAN,
@@ -104,7 +116,10 @@ def detect_violations_any_rule(
     window_minutes: float = MATCH_MINUTES,
     method: AverageMethod = "mean_speed",
 ) -> DataFrame:
-    """Store every fast reading and every fast segment of a road with any number of cameras."""
+    """Store every fast reading and every fast segment of a road with any number of cameras.
+
+    The violations take the place of the table ``road_violations``, which has a partition per date.
+    """
     data, window = Dataset(spark, data_dir), timedelta(minutes=window_minutes)
     found = segments.violations(segments.measured(data.passages), data.cameras, window, method)
     violations = with_violation_id(found).select(*VIOLATION_COLUMNS)
@@ -125,6 +140,9 @@ def wrong_order_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def camera_braking_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find vehicles that slow down at the cameras and speed between them."""
+    """Find vehicles that slow down at the cameras and speed between them.
+
+    A traversal is evasive if both its readings are legal but its distance over time is not.
+    """
     data = Dataset(spark, data_dir)
     return segments.braking_vehicles(data.passages, data.cameras)

@@ -28,7 +28,10 @@ def forecast_hourly_violations(
 def predict_hotspots(
     spark: SparkSession, data_dir: str, *, cutoff: str = "2024-02-26"
 ) -> DataFrame:
-    """Score, one hour ahead, how likely each camera is to become a trouble spot."""
+    """Score, one hour ahead, how likely each camera is to become a trouble spot.
+
+    The model learns from before the cutoff and scores the two weeks after it.
+    """
     data = Dataset(spark, data_dir)
     hours = camera_hours(data.documents, data.cameras)
     scored = hotspots.hot_hour_scores(hours, data.cameras, date_parameter(cutoff))
@@ -38,7 +41,10 @@ def predict_hotspots(
 def predict_repeat_offenders(
     spark: SparkSession, data_dir: str, *, cutoff: str = "2023-12-12"
 ) -> DataFrame:
-    """Score past offenders by how likely they are to violate again within 90 days."""
+    """Score past offenders by how likely they are to violate again within 90 days.
+
+    Scores use nothing from the cutoff on. ``reoffended`` tells what then happened.
+    """
     documents = Dataset(spark, data_dir).documents_with()
     scored = offenders.reoffence_scores(documents, date_parameter(cutoff))
     return scoring.reported(scored, "reoffended", "score", "n_prior")

@@ -18,7 +18,11 @@ log = logging.getLogger(__name__)
 def load_camera_files(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Read the cameras' CSV exports, whatever their column order, into one passage table."""
+    """Read the cameras' CSV exports, whatever their column order, into one passage table.
+
+    The table takes the place of ``passages`` in the output folder. Lines that do not fit their
+    header, or lack a valid batch or time, go to ``rejected_lines``.
+    """
     lines = Dataset(spark, data_dir).camera_file_lines
     return camera_files.store_passages(lines, Output(spark, output)).drop("producer_id")
 
@@ -26,7 +30,11 @@ def load_camera_files(
 def load_historic_violations(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Replace the violation store by the file of past violations, typed and free of repeats."""
+    """Replace the violation store by the file of past violations, typed and free of repeats.
+
+    Every row is an average-speed violation, filed under the day it began and given a new id. Rows
+    with an unreadable field, no plate or no start go to ``rejected_history``.
+    """
     rows = Dataset(spark, data_dir).historic_violations
     return history.import_history(rows, Output(spark, output)).violations().drop("speed_limit")
 
@@ -55,13 +63,19 @@ def decode_camera_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def decode_violation_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn the violation feed into one typed row per entry, in time order within each message."""
+    """Turn the violation feed into one typed row per entry, in time order within each message.
+
+    Entries that were sent again all stay. Those without a readable start time are skipped.
+    """
     decoded = feed_messages.decode(Dataset(spark, data_dir).feed_messages)
     return decoded.select("msg_id", "seq", *RECORD_KEY, "violation_id", *FACTS)
 
 
 def audit_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count per feed and camera the passages that are unusable or were delivered twice."""
+    """Count per feed and camera the passages that are unusable or were delivered twice.
+
+    A passage is clean if it has a plate, a time and a finite speed that is not negative.
+    """
     data = Dataset(spark, data_dir)
     return quality.audit(data.passages, data.cameras)
 
@@ -69,5 +83,9 @@ def audit_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_lateness_report(
     spark: SparkSession, data_dir: str, *, allowance_hours: float = 24
 ) -> DataFrame:
-    """Measure how late and how far out of order each feed delivers."""
+    """Measure how late and how far out of order each feed delivers.
+
+    Delays are in seconds from passing to sending. The counts beyond the allowance show what the
+    live jobs give up, and whether it should be longer.
+    """
     return quality.lateness(Dataset(spark, data_dir).passages, timedelta(hours=allowance_hours))

@@ -31,7 +31,11 @@ def build_violation_map(
     day: str = "2024-01-31",
     hour: int | None = None,
 ) -> DataFrame:
-    """Write the centre, markers, segment lines and camera circles of one day's or hour's map."""
+    """Write the centre, markers, segment lines and camera circles of one day's or hour's map.
+
+    Each layer becomes a table under ``day_map``. They are returned together, told apart by
+    ``layer``. Whatever needs an unknown camera is left off the map.
+    """
     data, folder = Dataset(spark, data_dir), Output(spark, output)
     features = no_rows(spark, MAP_FEATURES)
     columns = features.columns
@@ -69,7 +73,10 @@ def map_camera_totals_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_centres_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find where each day's map is centred."""
+    """Find where each day's map is centred.
+
+    It is the mean location of the known cameras at which the day's violations start.
+    """
     data = Dataset(spark, data_dir)
     rows = entries(data.documents_with("camera_id_start"))
     return layers.centres(rows, data.cameras, "violation_date")

@@ -18,7 +18,10 @@ from pacegate.streaming.runner import run_streams
 def violations_for_hour(
     spark: SparkSession, data_dir: str, *, day: str = "2024-01-31", hour: int | None = 18
 ) -> DataFrame:
-    """Fetch the violations of one day and hour, or of the whole day if there is no hour."""
+    """Fetch the violations of one day and hour, or of the whole day if there is no hour.
+
+    The day is the one that a violation is filed under, and the hour the one in which it starts.
+    """
     return lookups.in_hour(Dataset(spark, data_dir).documents_of(date_parameter(day)), hour)
 
 
@@ -60,7 +63,10 @@ def latest_record_per_vehicle(
 
 
 def top_speeds_per_day(spark: SparkSession, data_dir: str, *, top: int = 10) -> DataFrame:
-    """List the fastest violations of every day."""
+    """List the fastest violations of every day.
+
+    Equal speeds are ranked by their place in the store, so the list is the same on every run.
+    """
     return lookups.top_speeds(Dataset(spark, data_dir).documents, top).select(
         "violation_date",
         "speed_rank",
@@ -82,7 +88,11 @@ def violations_with_cameras(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def audit_violation_store(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the documents and entries that break each rule of the store's design."""
+    """Count the documents and entries that break each rule of the store's design.
+
+    The rules concern repeated and empty records, repeated ids and violations, unknown types and
+    cameras, entries under the wrong day, and speeds that are not above the limit.
+    """
     data = Dataset(spark, data_dir)
     return upkeep.audit(data.documents, data.cameras)
 

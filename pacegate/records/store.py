@@ -1,14 +1,22 @@
 """The writable violation store: one record per plate and day, in one partition per day."""
 
+import dataclasses
 import logging
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacegate.records.entries import FACTS, RECORD_KEY, VIOLATION_COLUMNS, daily_records, entries
+from pacegate.records.entries import (
+    FACTS,
+    RECORD_KEY,
+    VIOLATION_COLUMNS,
+    daily_records,
+    entries,
+    entry_count,
+)
 from pacegate.sources.dataset import IS_DOCUMENT, stored_documents
-from pacegate.sources.schemas import VIOLATION_DOCS
+from pacegate.sources.schemas import VIOLATION_DOCS, documents_with
 from pacegate.storage.files import checkpoint
 from pacegate.storage.tables import Output, cached, no_rows
 
@@ -41,6 +49,11 @@ class ViolationStore:
         """The stored violations as flat rows."""
         return entries(self.documents()).select(*VIOLATION_COLUMNS)
 
+    def record_sizes(self, name: str) -> DataFrame:
+        """The plate and date of each record, with its number of violations as ``name``."""
+        counted = dataclasses.replace(self.table, schema=documents_with("violation_type"))
+        return counted.read().where(IS_DOCUMENT).select(*RECORD_KEY, entry_count().alias(name))
+
     def start_from(self, documents: DataFrame) -> None:
         """Fill a new store. One that has been written before is left as it is."""
         if not self.table.exists():

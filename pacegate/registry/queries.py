@@ -10,24 +10,38 @@ from pacegate.storage.tables import Output
 def load_vehicle_registry(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Load the registration file as a registry with one current owner per plate."""
+    """Load the registration file as a registry with one current owner per plate.
+
+    The latest registration wins, and the earlier row where dates tie. Rows without a plate or a
+    valid date go to ``rejected_registrations``, and the counts of inserts and updates are logged.
+    """
     return owners.store_registry(Dataset(spark, data_dir).registrations, Output(spark, output))
 
 
 def merge_registry_update(
     spark: SparkSession, data_dir: str, *, output: str | None = None
 ) -> DataFrame:
-    """Merge a delivery into the stored registry; only a newer registration replaces an owner."""
+    """Merge a delivery into the stored registry; only a newer registration replaces an owner.
+
+    The data folder holds the delivery and ``output`` the registry. Every plate is returned with
+    what the merge did to it.
+    """
     return owners.update_registry(Dataset(spark, data_dir).registrations, Output(spark, output))
 
 
 def vehicle_load_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the registration rows that add a vehicle, change its owner, do nothing or fail."""
+    """Count the registration rows that add a vehicle, change its owner, do nothing or fail.
+
+    Rows are judged in file order: one changes the owner only if it is newer than all before it.
+    """
     return owners.load_report(Dataset(spark, data_dir).registrations)
 
 
 def ownership_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn repeated registrations into each plate's ownership history."""
+    """Turn repeated registrations into each plate's ownership history.
+
+    A period lasts from one registration up to the next. The last one is open and current.
+    """
     return owners.periods(Dataset(spark, data_dir).registrations)
 
 
@@ -38,33 +52,51 @@ def violations_for_plate(spark: SparkSession, data_dir: str, *, plate: str = "AO
 
 
 def violations_with_owner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attach the vehicle's current owner, address and type to every violation."""
+    """Attach the vehicle's current owner, address and type to every violation.
+
+    Violations of unregistered plates stay, marked as such.
+    """
     data = Dataset(spark, data_dir)
     documents = data.documents_with("violation_id", "violation_type")
     return offenders.with_current_owner(documents, owners.registry_of(data))
 
 
 def notices_to_owner_at_time(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Address each violation to whoever owned the vehicle then, not to a later buyer."""
+    """Address each violation to whoever owned the vehicle then, not to a later buyer.
+
+    ``sold_since`` warns that the plate has been registered again. Violations without a start time
+    cannot be placed and are left out.
+    """
     data = Dataset(spark, data_dir)
     documents = data.documents_with("violation_id", "timestamp_start")
     return offenders.with_owner_at_time(documents, data.registrations)
 
 
 def violations_by_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare vehicle types by violations per registered vehicle."""
+    """Compare vehicle types by violations per registered vehicle.
+
+    Vehicles without violations count too. Unexpected types form the class 'other', and offenders
+    that the registry lacks the class 'unregistered'.
+    """
     data = Dataset(spark, data_dir)
     documents = data.documents_with("measured_speed")
     return offenders.by_vehicle_type(documents, owners.registry_of(data))
 
 
 def unregistered_plates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find plates on the road that the registry lacks, and tell misreads from unknown ones."""
+    """Find plates on the road that the registry lacks, and tell misreads from unknown ones.
+
+    A plate is a likely misread if exactly one registered plate has the same letters and digits.
+    """
     data = Dataset(spark, data_dir)
     return offenders.unregistered(data.passages, data.registrations)
 
 
 def ownership_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Link vehicles through shared owners to expose offending spread over several plates."""
+    """Link vehicles through shared owners to expose offending spread over several plates.
+
+    An owner is a name with an address, past or present, and links may run through any number of
+    them. Each group is named after its least plate.
+    """
     data = Dataset(spark, data_dir)
     return offenders.ownership_groups(data.registrations, data.documents_with())

@@ -9,13 +9,20 @@ from pacegate.storage.tables import Output
 
 
 def load_cameras(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Load cameras.csv as the camera table, refusing unreadable numbers and repeated ids."""
+    """Load cameras.csv as the camera table, refusing unreadable numbers and repeated ids.
+
+    The delivery takes the place of the whole table, which is returned with short column names. A
+    faulty one changes nothing.
+    """
     stored = cameras.store_cameras(Dataset(spark, data_dir).cameras, Output(spark, output))
     return stored.withColumnsRenamed({"latitude": "lat", "longitude": "lon", "position_km": "pos"})
 
 
 def camera_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the road's segments with their length, limit and least legal travel time."""
+    """List the road's segments with their length, limit and least legal travel time.
+
+    Cameras follow each other by kilometre point, then by id. The limit is that of the end camera.
+    """
     limit = F.col("speed_limit")
     return (
         cameras.segments(Dataset(spark, data_dir).cameras)

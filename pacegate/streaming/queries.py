@@ -13,7 +13,7 @@ from pacegate.analytics.vehicles import REPEAT_THRESHOLD
 from pacegate.detection import segments, traces
 from pacegate.detection.readings import MATCH_MINUTES, AverageMethod
 from pacegate.functions.speeds import HIGH_SPEED, LOW_SPEED
-from pacegate.records.entries import RECORD_KEY, daily_records, entry_count
+from pacegate.records.entries import RECORD_KEY, daily_records
 from pacegate.records.store import ViolationStore
 from pacegate.records.upkeep import distinct_violations
 from pacegate.registry.owners import registry_of
@@ -24,10 +24,6 @@ from pacegate.streaming.job import StreamJob, StreamOptions
 from pacegate.streaming.sinks import append_sink, store_sink, upsert_sink
 
 
-def _record_sizes(records: DataFrame, name: str) -> DataFrame:
-    return records.select(*RECORD_KEY, entry_count().alias(name))
-
-
 def stream_detect_violations(
     spark: SparkSession,
     data_dir: str,
@@ -74,12 +70,12 @@ def stream_upsert_daily_records(
     """
     job = StreamJob(spark, data_dir, "daily_records", **options)
     store = ViolationStore(job.output)
-    initial = checkpoint(daily_records(distinct_violations(job.data.documents)))
-    store.start_from(initial)
+    initial = distinct_violations(job.data.documents)
+    store.start_from(daily_records(initial))
     job.run(store=store_sink(traces.violations(job.passage_feeds(), job.cameras), store))
     return (
-        _record_sizes(store.documents(), "n_violations")
-        .join(_record_sizes(initial, "n_initial"), RECORD_KEY, "left")
+        store.record_sizes("n_violations")
+        .join(initial.groupBy(*RECORD_KEY).agg(F.count("*").alias("n_initial")), RECORD_KEY, "left")
         .withColumn("n_added", F.col("n_violations") - F.zeroifnull("n_initial"))
         .drop("n_initial")
     )
@@ -100,15 +96,16 @@ def stream_resume_after_stop(
     folder = Output(spark, output)
     store = ViolationStore(folder)
 
-    def detect(until: str | None) -> DataFrame:
+    def detect(until: str | None) -> None:
         job = StreamJob(spark, data_dir, "restart", output=folder.path, until=until, batches=1)
         job.run(store=store_sink(traces.violations(job.passage_feeds(), job.cameras), store))
-        return store.documents()
 
     at_stop = folder.table("at_stop", "car_plate STRING, violation_date DATE, n_at_stop BIGINT")
     if not at_stop.exists():
-        at_stop.create(_record_sizes(detect(until=stop_at), "n_at_stop"))
-    final = _record_sizes(detect(until=None), "n_final")
+        detect(until=stop_at)
+        at_stop.create(store.record_sizes("n_at_stop"))
+    detect(until=None)
+    final = store.record_sizes("n_final")
     return final.join(at_stop.read(), RECORD_KEY, "left").fillna({"n_at_stop": 0})
 
 
@@ -119,7 +116,10 @@ def stream_any_rule_violations(
     window_minutes: float = MATCH_MINUTES,
     **options: Unpack[StreamOptions],
 ) -> DataFrame:
-    """Enforce a whole road live: any fast reading, or any fast segment by distance over time."""
+    """Enforce a whole road live: any fast reading, or any fast segment by distance over time.
+
+    Each violation is appended to ``live_road_violations`` by the batch that finds it.
+    """
     job = StreamJob(spark, data_dir, "road_rule", **options)
     window = timedelta(minutes=window_minutes)
     violations = segments.violations(job.passages(), job.cameras, window, "distance_speed")
@@ -131,7 +131,11 @@ def stream_any_rule_violations(
 def stream_archive_passages(
     spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]
 ) -> DataFrame:
-    """Archive every punctual camera reading once, and keep all other messages aside."""
+    """Archive every punctual camera reading once, and keep all other messages aside.
+
+    ``passage_archive`` has a partition per date. Undecodable, early and late messages go to
+    ``messages_set_aside``.
+    """
     job = StreamJob(spark, data_dir, "archive", **options)
     decoded = job.camera_streams()
     kept, others = passages.archived(decoded), passages.set_aside(reduce(DataFrame.union, decoded))
@@ -144,7 +148,10 @@ def stream_archive_passages(
 def stream_instant_alerts(
     spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]
 ) -> DataFrame:
-    """Raise an alert with the vehicle's owner as soon as one reading is over the limit."""
+    """Raise an alert with the vehicle's owner as soon as one reading is over the limit.
+
+    Owners are those of the registry at the start of the job. A reading sent twice alerts once.
+    """
     job = StreamJob(spark, data_dir, "alerts", **options)
     table = job.output.table("alerts", passages.ALERTS)
     registry = checkpoint(registry_of(job.data))
@@ -173,7 +180,11 @@ def stream_unmatched_passages(
 def stream_traffic_windows(
     spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]
 ) -> DataFrame:
-    """Keep live volume, speed and speeding per camera over overlapping ten-minute windows."""
+    """Keep live volume, speed and speeding per camera over overlapping ten-minute windows.
+
+    A window starts every five minutes. Its stored row changes with each batch that adds to it,
+    until the allowance for late passages has run out.
+    """
     job = StreamJob(spark, data_dir, "traffic", **options)
     windows, key = passages.traffic_windows(job.passages(), job.cameras), passages.CAMERA_WINDOW
     table = job.output.table_for("traffic_windows", windows, "window_date", key)
@@ -203,7 +214,10 @@ def stream_speed_panel(
     low: float = LOW_SPEED,
     **options: Unpack[StreamOptions],
 ) -> DataFrame:
-    """Keep the live panel of the latest speeds, with percentiles, bands and sudden changes."""
+    """Keep the live panel of the latest speeds, with percentiles, bands and sudden changes.
+
+    The table ``speed_panel`` holds the last hundred violations by start time.
+    """
     job = StreamJob(spark, data_dir, "speed_panel", **options)
     panel, shown = job.output.table("speed_panel", feed.SPEED_PANEL), job.carryover(feed.POINTS)
     keep, draw = feed.among_latest_speeds, partial(panels.speed_panel, high=high, low=low)
@@ -214,7 +228,10 @@ def stream_speed_panel(
 def stream_dedupe_feed(
     spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]
 ) -> DataFrame:
-    """Turn the feed, which sends whole documents again, into one row per violation."""
+    """Turn the feed, which sends whole documents again, into one row per violation.
+
+    An id is appended to ``feed_violations`` as it first appeared, whatever later copies say.
+    """
     job = StreamJob(spark, data_dir, "dedupe", **options)
     table = job.output.table("feed_violations", feed.DELIVERED)
     job.run(violations=feed.dedupe_sink(job.feed_entries(), table))
@@ -228,7 +245,10 @@ def stream_hourly_hotspots(
     threshold: int = HOTSPOT_THRESHOLD,
     **options: Unpack[StreamOptions],
 ) -> DataFrame:
-    """Keep live violation counts per camera and hour, and flag the hotspots."""
+    """Keep live violation counts per camera and hour, and flag the hotspots.
+
+    The table ``hourly_counts`` is updated by every batch, without waiting for the hour to end.
+    """
     job = StreamJob(spark, data_dir, "hotspots", **options)
     counts = feed.hourly_counts(job.feed_entries(), job.cameras, threshold)
     table = job.output.table_for("hourly_counts", counts, "hour_date", CAMERA_HOUR)
@@ -243,7 +263,10 @@ def stream_repeat_offenders(
     more_than: int = REPEAT_THRESHOLD,
     **options: Unpack[StreamOptions],
 ) -> DataFrame:
-    """Flag a vehicle as a priority with the message that takes it over the threshold."""
+    """Flag a vehicle as a priority with the message that takes it over the threshold.
+
+    The flag is appended to ``offender_flags`` once, while ``priority_vehicles`` goes on counting.
+    """
     job = StreamJob(spark, data_dir, "offenders", **options)
     flags = job.output.table("offender_flags", feed.FLAGS)
     priorities = job.output.table("priority_vehicles", feed.TALLIES)
