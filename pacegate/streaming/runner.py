@@ -6,10 +6,9 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from pacegate.session import is_local, overridden
+from pacegate.session import is_local, is_one_process, overridden
 
-# State lives in RocksDB, so that its size is bounded by disk rather than by the heap. A session
-# that has any of these settings keeps its own choice.
+# State lives in RocksDB, so that its size is bounded by disk rather than by the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -19,6 +18,16 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# Spark's usual way to write checkpoints guards against rival executors. A single process has
+# none, and on a local disk that way starts several child processes for every file.
+ONE_PROCESS_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+}
+
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _BATCHES_WITHOUT_DATA = "spark.sql.streaming.noDataMicroBatches.enabled"
 _POLL_SECONDS = 1
@@ -26,9 +35,15 @@ _POLL_SECONDS = 1
 Delivery = Callable[[], None]
 
 
+def _unless_set(spark: SparkSession, group: Mapping[str, str]) -> dict[str, object]:
+    """Settings that belong together, or none of them if the session has made its own choice."""
+    return {} if any(spark.conf.get(key, None) for key in group) else dict(group)
+
+
 def _settings(spark: SparkSession, waits_for_watermark: bool) -> dict[str, object]:
-    chosen_by_user = any(spark.conf.get(key, None) for key in STATE_SETTINGS)
-    settings: dict[str, object] = {} if chosen_by_user else dict(STATE_SETTINGS)
+    settings = _unless_set(spark, STATE_SETTINGS)
+    if is_one_process(spark):
+        settings |= _unless_set(spark, ONE_PROCESS_SETTINGS)
     settings[_BATCHES_WITHOUT_DATA] = waits_for_watermark
     if is_local(spark):
         # Each partition commits its own state; one machine gains nothing beyond one per core.
