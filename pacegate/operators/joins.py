@@ -1,5 +1,7 @@
 """Many-to-one joins: a broadcast behind a size check, and a join that salts hot keys."""
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,9 +16,15 @@ MAX_HOT_KEYS = 10_000
 MAX_SALTS = 50_000
 
 
+@lru_cache(maxsize=4)
+def _count(rows: DataFrame) -> int:
+    """A job often joins the same table several times in a row; it is counted once."""
+    return rows.count()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether a table of narrow rows has few enough of them to fit one task or a broadcast."""
-    return rows.count() <= MAX_SMALL_ROWS
+    return _count(rows) <= MAX_SMALL_ROWS
 
 
 def broadcast_if_small(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:

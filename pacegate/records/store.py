@@ -30,6 +30,13 @@ def _identity(row: str) -> Column:
     return F.struct(*[f"{row}.{name}" for name in RECORD_KEY + FACTS])
 
 
+def _not_stored(violations: DataFrame, documents: DataFrame) -> DataFrame:
+    """The violations that their records lack. No other record is flattened."""
+    concerned = documents.join(violations.select(*RECORD_KEY).distinct(), RECORD_KEY, "left_semi")
+    offered, known = violations.alias("offered"), entries(concerned).alias("known")
+    return offered.join(known, _identity("offered") == _identity("known"), "left_anti")
+
+
 class ViolationStore:
     """The table ``violation_docs`` of an output folder.
 
@@ -87,9 +94,7 @@ class ViolationStore:
                 if offered:
                     self.replace_dates(daily_records(incoming))
                 return sum(offered.values())
-            known = entries(self.documents(stored_dates)).alias("known")
-            same = _identity("incoming") == _identity("known")
-            with cached(incoming.alias("incoming").join(known, same, "left_anti")) as new:
+            with cached(_not_stored(incoming, self.documents(stored_dates))) as new:
                 if added := self.table.rows_per_date(new):
                     self._extend(self.documents(list(added)), new)
                 return sum(added.values())
