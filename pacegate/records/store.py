@@ -17,7 +17,7 @@ from pacegate.records.entries import (
 )
 from pacegate.sources.dataset import IS_DOCUMENT, stored_documents
 from pacegate.sources.schemas import VIOLATION_DOCS, documents_with
-from pacegate.storage.files import checkpoint
+from pacegate.storage.files import checkpoint, make_folder
 from pacegate.storage.tables import Output, cached, no_rows
 
 log = logging.getLogger(__name__)
@@ -66,6 +66,10 @@ class ViolationStore:
         if not self.table.exists():
             self.table.create(documents)
 
+    def start_empty(self) -> None:
+        """Make sure that there is a store, which readers can open before its first violation."""
+        make_folder(self.table.spark, self.table.path)
+
     def replace(self, records: DataFrame) -> None:
         """Make ``records`` the whole store. They may have been computed from it."""
         self.table.recover()

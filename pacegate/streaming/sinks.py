@@ -72,6 +72,7 @@ def store_sink(
             found.show(ECHOED_ROWS, truncate=False)
         log.info("Batch %d added %d violations", batch_id, store.merge(found))
 
+    store.start_empty()
     return batch_sink(violations, merge)
 
 

@@ -68,7 +68,7 @@ def road(spark, tmp_path):
 def test_a_violation_is_stored_by_the_batch_that_completes_its_run(road, tmp_path, capsys):
     a, b, c = run("FAST", at("08:00"), *FAST_AT_A)
     road.send(c, a)
-    assert rows(road.run()) == []
+    assert rows(road.run()) == rows(Dataset(road.spark, road.options["output"]).documents) == []
 
     road.send(b, a)
     stored = rows(road.run(echo=True))
