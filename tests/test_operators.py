@@ -1,5 +1,6 @@
 """The general operators against brute force, with one key that holds most of the rows."""
 
+import re
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise
@@ -155,12 +156,18 @@ def test_rows_are_broadcast_only_up_to_the_bound(spark, monkeypatch):
     assert is_broadcast(10) and not is_broadcast(11)
 
 
-def test_components_span_long_chains_stars_and_cycles(spark):
+@pytest.mark.parametrize("small_graph", [0, 50, 1000])
+def test_components_span_long_chains_stars_and_cycles(spark, monkeypatch, small_graph):
+    monkeypatch.setattr(joins, "MAX_SMALL_ROWS", small_graph)
     nodes = Random(6).sample(range(1000), 203)
     chain, star, cycle = nodes[:100], nodes[100:200], nodes[200:]
     edges = [*pairwise(chain), *[(leaf, star[0]) for leaf in star], *pairwise(cycle * 3)]
-    labels = rows(connected_components(frame(spark, "node INT, neighbour INT", edges)))
+    result = connected_components(frame(spark, "node INT, neighbour INT", edges))
 
+    labels = rows(result)
     groups = {frozenset(node for node, own in labels if own == label) for _, label in labels}
     assert groups == {frozenset(chain), frozenset(star), frozenset(cycle)}
     assert len(labels) == len(nodes)
+    # Size estimates that compound from step to step would soon stall the planning.
+    costs = spark.sql("EXPLAIN COST FROM {result}", result=result).first()[0]
+    assert "sizeInBytes" in costs and not re.search(r"E\+\d{3}", costs)
