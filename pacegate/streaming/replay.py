@@ -1,9 +1,9 @@
 """Handing an archived table to a streaming job in order of arrival.
 
 An archive's files may be in any order, and a stream that met them so would drop rows behind its
-watermark. The rows are therefore divided into consecutive spans of arrival time, in one pass and
-without a shuffle, and one span after the other is moved into the folder that the job follows.
-That folder is also the record of how far the archive has been read.
+watermark. The rows are therefore divided into consecutive spans of arrival time, in one pass, and
+one span after the other is moved into the folder that the job follows. That folder is also the
+record of how far the archive has been read.
 """
 
 import math
@@ -21,6 +21,9 @@ from pacegate.streaming.runner import Delivery
 # The watermark moves, and state is cleared, between one delivery and the next.
 ROWS_PER_DELIVERY = 1_000_000_000
 
+# Each task may meet every span. With more spans than this, rows are gathered by span first.
+MAX_FILES_PER_TASK = 8
+
 _SPAN = "arrived_by"
 _LANE = "lane"
 
@@ -75,10 +78,13 @@ class Replay:
         n_rows, first, last = rows.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
         if not n_rows:
             return []
-        length = (last - first) // max(at_least, math.ceil(n_rows / ROWS_PER_DELIVERY)) + 1
+        n_spans = max(at_least, math.ceil(n_rows / ROWS_PER_DELIVERY))
+        length = (last - first) // n_spans + 1
         folders = {_SPAN: arrival + (last - arrival) % length}
         if self.lanes:
             folders[_LANE] = F.col(self.lanes)
-        writer = rows.withColumns(folders).write.partitionBy(*folders)
-        writer.mode("overwrite").parquet(self._staged)
+        placed = rows.withColumns(folders)
+        if n_spans > MAX_FILES_PER_TASK:
+            placed = placed.hint("rebalance", _SPAN)
+        placed.write.partitionBy(*folders).mode("overwrite").parquet(self._staged)
         return self._spans(self._staged)

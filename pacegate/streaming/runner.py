@@ -52,9 +52,11 @@ def _settings(spark: SparkSession, waits_for_watermark: bool) -> dict[str, objec
     return settings
 
 
-def _catch_up(queries: list[StreamingQuery]) -> None:
-    for query in queries:
-        query.processAllAvailable()
+def _work_through(queries: list[StreamingQuery], deliveries: Sequence[Delivery]) -> None:
+    for deliver in deliveries:
+        deliver()
+        for query in queries:
+            query.processAllAvailable()
 
 
 def _follow(queries: list[StreamingQuery]) -> None:
@@ -74,28 +76,32 @@ def run_streams(
     every: float | None = None,
     waits_for_watermark: bool = False,
 ) -> None:
-    """Run named sinks side by side, each from its checkpoint under ``progress``.
+    """Run named sinks, each from its checkpoint under ``progress``.
 
-    They work through the input that is there, then through what each of ``deliveries`` adds to
-    it, and return. With ``every`` they go on instead, with a batch at that many seconds'
-    interval. A failure or an interrupt stops them all and is raised.
+    With ``every`` they run side by side for good, with a batch at that many seconds' interval.
+    With ``deliveries`` they work through what each one adds to their input. Otherwise one after
+    the other takes the input that is there when it starts. A failure or an interrupt stops them
+    all and is raised.
 
     ``waits_for_watermark`` adds a batch whenever the watermark has moved, for results that are
     due then; other jobs clear their state with the next batch that has data.
     """
-    queries: list[StreamingQuery] = []
-    try:
+    started: list[StreamingQuery] = []
+
+    def start(name: str, **trigger: str | bool) -> StreamingQuery:
+        resumable = sinks[name].option("checkpointLocation", f"{progress}/{name}")
         with overridden(spark, _settings(spark, waits_for_watermark)):
-            for name, sink in sinks.items():
-                resumable = sink.option("checkpointLocation", f"{progress}/{name}")
-                queries.append(resumable.trigger(processingTime=f"{every or 0} seconds").start())
-        for deliver in deliveries:
-            deliver()
-            _catch_up(queries)
-        if every is None:
-            _catch_up(queries)
+            started.append(resumable.trigger(**trigger).start())
+        return started[-1]
+
+    try:
+        if every is not None:
+            _follow([start(name, processingTime=f"{every} seconds") for name in sinks])
+        elif deliveries:
+            _work_through([start(name, processingTime="0 seconds") for name in sinks], deliveries)
         else:
-            _follow(queries)
+            for name in sinks:
+                start(name, availableNow=True).awaitTermination()
     finally:
-        for query in queries:
+        for query in started:
             query.stop()
