@@ -27,6 +27,10 @@ class Reach:
     after: timedelta = _NONE
     same_instant: bool = False
 
+    def __post_init__(self) -> None:
+        if min(self.before, self.after) < _NONE or self.before == self.after == _NONE:
+            raise ValueError("A matching window must be longer than zero")
+
     @property
     def _bucket_length(self) -> timedelta:
         return WINDOWS_PER_BUCKET * max(self.before, self.after)

@@ -1,6 +1,7 @@
 """From registration rows to owners. Plates are compared exactly, and file order breaks ties."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,10 +40,10 @@ def rejected(registrations: DataFrame) -> DataFrame:
     return registrations.withColumn("reason", _rejection_reason()).dropna(subset="reason")
 
 
-def current_owners(registrations: DataFrame) -> DataFrame:
-    """Each plate's latest registration."""
+def current_owners(registrations: DataFrame, details: Sequence[str] = OWNER) -> DataFrame:
+    """Each plate's latest registration, with its date and ``details``."""
     recency = F.struct("registration_date", F.bitwise_not("row_no"))
-    latest = F.max_by(F.struct(*OWNER, "registration_date"), recency).alias("latest")
+    latest = F.max_by(F.struct(*details, "registration_date"), recency).alias("latest")
     return accepted(registrations).groupBy("car_plate").agg(latest).select("car_plate", "latest.*")
 
 
@@ -96,10 +97,12 @@ def registry_table(output: Output) -> Table:
     return output.table("vehicle_registry", REGISTRY)
 
 
-def registry_of(data: Dataset) -> DataFrame:
+def registry_of(data: Dataset, details: Sequence[str] = OWNER) -> DataFrame:
     """A folder's loaded registry or, where it has none, the one its registrations give."""
     table = registry_table(Output(data.spark, data.folder))
-    return table.read() if table.exists() else current_owners(data.registrations)
+    if table.exists():
+        return table.read().select("car_plate", *details, "registration_date")
+    return current_owners(data.registrations, details)
 
 
 def store_registry(registrations: DataFrame, output: Output) -> DataFrame:

@@ -80,7 +80,7 @@ def violations_by_vehicle_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     data = Dataset(spark, data_dir)
     documents = data.documents_with("measured_speed")
-    return offenders.by_vehicle_type(documents, owners.registry_of(data))
+    return offenders.by_vehicle_type(documents, owners.registry_of(data, ["vehicle_type"]))
 
 
 def unregistered_plates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -80,6 +80,12 @@ def test_a_longer_window_completes_more_runs(spark, road):
     assert "too slow" in values(longer, "car_plate")
 
 
+@pytest.mark.parametrize("minutes", [0, -10])
+def test_a_window_without_length_is_refused(spark, road, minutes):
+    with pytest.raises(ValueError, match="longer than zero"):
+        queries.trace_three_cameras(spark, road, window_minutes=minutes)
+
+
 def test_distance_over_time_catches_braking_at_the_cameras(spark, road):
     data, caught = Dataset(spark, road), [("brakes", DAY, 1, 2, 180.0)]
     for found in (
