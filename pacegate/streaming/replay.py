@@ -22,7 +22,11 @@ from pacegate.streaming.runner import Delivery
 ROWS_PER_DELIVERY = 1_000_000_000
 
 # Each task may meet every span. With more spans than this, rows are gathered by span first.
-MAX_FILES_PER_TASK = 8
+MAX_SPANS_PER_TASK = 8
+
+# Messages compress well but are slow to decode, so even a modest span is shared among tasks.
+MIN_FILES_PER_SPAN = 8
+MIN_ROWS_PER_FILE = 4000
 
 _SPAN = "arrived_by"
 _LANE = "lane"
@@ -84,7 +88,9 @@ class Replay:
         if self.lanes:
             folders[_LANE] = F.col(self.lanes)
         placed = rows.withColumns(folders)
-        if n_spans > MAX_FILES_PER_TASK:
+        if n_spans > MAX_SPANS_PER_TASK:
             placed = placed.hint("rebalance", _SPAN)
-        placed.write.partitionBy(*folders).mode("overwrite").parquet(self._staged)
+        rows_per_file = max(n_rows // (n_spans * MIN_FILES_PER_SPAN), MIN_ROWS_PER_FILE)
+        writer = placed.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*folders)
+        writer.mode("overwrite").parquet(self._staged)
         return self._spans(self._staged)
