@@ -4,49 +4,46 @@ Each step merges every node into a leader drawn from its neighbourhood, so even
 takes a logarithmic number of steps. Links are kept in both directions throughout.
 """
 
-from itertools import count, islice
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacegate.operators.joins import is_small, narrow_lookup
-from pacegate.storage.files import checkpoint
-from pacegate.storage.tables import Output
+from pacegate.operators.joins import narrow_lookup
+from pacegate.storage.tables import stored
 
-# A small graph takes this many steps in one job before it is checked for open links.
-STEPS_PER_JOB = 4
+# The graph shrinks with every step, and the number of tasks with it, down to one per core.
+LINKS_PER_TASK = 1_000_000
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph, given as rows of (node, neighbour).
 
     Returns (node, component) for every node that is linked to another; the label is one of the
-    component's nodes. The graph is contracted by joins until a check finds the rest small.
+    component's nodes.
     """
-    reverse = edges.select(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
-    links = _proper_links(edges.select("node", "neighbour").union(reverse))
-    steps: list[DataFrame] = []
-    while not is_small(links):
-        steps.append(_leaders(links, seed=len(steps)))
-        links = _proper_links(_moved_and_turned(_moved_and_turned(links, steps[-1]), steps[-1]))
+    cores = edges.sparkSession.sparkContext.defaultParallelism
+    reverse = F.struct(F.col("neighbour").alias("node"), F.col("node").alias("neighbour"))
+    both_ways = edges.select(F.inline(F.array(F.struct("node", "neighbour"), reverse)))
+    links = stored(_proper(both_ways))
 
-    labels, labelled_rows = _small_components(links), links
+    steps: list[DataFrame] = []
+    while n_links := links.count():
+        tasks = max(cores, n_links // LINKS_PER_TASK)
+        leaders = stored(_leaders(links, seed=len(steps)).coalesce(tasks))
+        moved = _moved_and_turned(_moved_and_turned(links, leaders), leaders)
+        links = stored(_proper(moved).coalesce(tasks))
+        steps.append(leaders)
+
+    if not steps:
+        return links.toDF("node", "component")
+    labels = steps.pop().select("node", F.col("leader").alias("component"))
     for leaders in reversed(steps):
-        of_leaders = labels.withColumnRenamed("node", "leader")
-        led = narrow_lookup(leaders, of_leaders, ["leader"], sized_like=labelled_rows)
-        labels = led.select("node", F.coalesce("component", "leader").alias("component"))
-        labelled_rows = leaders
+        led = narrow_lookup(leaders, labels.withColumnRenamed("node", "leader"), ["leader"])
+        labels = stored(led.select("node", F.coalesce("component", "leader").alias("component")))
     return labels
 
 
-def _proper_links(links: DataFrame) -> DataFrame:
-    """The distinct links between different nodes, as a table in the shared folder.
-
-    A checkpoint would keep Spark's size estimate, which every step multiplies, until computing
-    with that number takes longer than the step itself.
-    """
-    proper = links.where(F.col("node") != F.col("neighbour")).distinct()
-    return Output(links.sparkSession).save("links", proper)
+def _proper(links: DataFrame) -> DataFrame:
+    return links.where(F.col("node") != F.col("neighbour")).distinct()
 
 
 def _ticket(node: str, seed: int) -> Column:
@@ -56,28 +53,10 @@ def _ticket(node: str, seed: int) -> Column:
 
 def _leaders(links: DataFrame, seed: int) -> DataFrame:
     leader = F.least(F.min(_ticket("neighbour", seed)), _ticket("node", seed))["holder"]
-    degree = F.count("*").alias("degree")
-    return checkpoint(links.groupBy("node").agg(leader.alias("leader"), degree))
+    return links.groupBy("node").agg(leader.alias("leader"), F.count("*").alias("degree"))
 
 
 def _moved_and_turned(links: DataFrame, leaders: DataFrame) -> DataFrame:
     """Move each link's first end to its leader and swap the ends; twice moves both."""
     led = narrow_lookup(links, leaders, ["node"], "inner", fact_count="degree")
     return led.select(F.col("neighbour").alias("node"), F.col("leader").alias("neighbour"))
-
-
-def _small_components(links: DataFrame) -> DataFrame:
-    """The same steps for links that fit one task, where windows need no shuffle."""
-
-    def leader(end: str, other_end: str, seed: int) -> Column:
-        best_neighbour = F.min(_ticket(other_end, seed)).over(Window.partitionBy(end))
-        return F.least(best_neighbour, _ticket(end, seed))["holder"].alias(end)
-
-    moved, seeds = links.withColumn("origin", F.col("node")), count(-1, -1)
-    while not moved.where(F.col("node") != F.col("neighbour")).isEmpty():
-        moved = moved.coalesce(1)
-        for seed in islice(seeds, STEPS_PER_JOB):
-            ends = leader("node", "neighbour", seed), leader("neighbour", "node", seed)
-            moved = moved.select("origin", *ends)
-        moved = checkpoint(moved)
-    return moved.select("origin", "node").distinct().toDF("node", "component")

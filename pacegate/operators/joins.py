@@ -2,10 +2,11 @@
 
 from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_SMALL_ROWS = 100_000
+MAX_SMALL_BYTES = 16 << 20
 
 # A key is split once it has more rows than this. Only the largest keys are candidates, which
 # bounds the broadcast; any other key holds under a ten-thousandth of the rows and joins as it is.
@@ -16,21 +17,33 @@ MAX_HOT_KEYS = 10_000
 MAX_SALTS = 50_000
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """About what a row takes in memory: a word for each field, and the content of long ones."""
+    contents = [
+        F.coalesce(F.octet_length(rows[name].cast("string")), F.lit(0))
+        for name, kind in rows.dtypes
+        if kind.startswith(("string", "binary", "array", "struct", "map"))
+    ]
+    return sum(contents, F.lit(8 * len(rows.columns)).cast("long"))
+
+
 @lru_cache(maxsize=4)
-def _count(rows: DataFrame) -> int:
-    """A job often joins the same table several times in a row; it is counted once."""
-    return rows.count()
+def _size(rows: DataFrame) -> tuple[int, int]:
+    """Rows and bytes. A job often joins one table several times in a row; it is measured once."""
+    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(_row_bytes(rows))).first()
+    return n_rows, n_bytes or 0
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether a table of narrow rows has few enough of them to fit one task or a broadcast."""
-    return _count(rows) <= MAX_SMALL_ROWS
+    """Whether a table has few enough rows and bytes to fit one task or a broadcast."""
+    n_rows, n_bytes = _size(rows)
+    return n_rows <= MAX_SMALL_ROWS and n_bytes <= MAX_SMALL_BYTES
 
 
 def broadcast_if_small(rows: DataFrame, sized_like: DataFrame | None = None) -> DataFrame:
     """Mark narrow rows for broadcast if they are few; otherwise leave the join to a shuffle.
 
-    ``sized_like`` is checked instead where it is cheaper to read and has at least as many rows.
+    ``sized_like`` is checked instead where it is cheaper to read and bounds their size.
     """
     return F.broadcast(rows) if is_small(rows if sized_like is None else sized_like) else rows
 
@@ -75,9 +88,8 @@ def narrow_lookup(
     keys: list[str],
     how: str = "left",
     fact_count: str | None = None,
-    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """A ``salted_lookup`` of narrow rows, which are broadcast instead if they prove to be few."""
-    if is_small(dimension if sized_like is None else sized_like):
+    if is_small(dimension):
         return facts.join(F.broadcast(dimension), keys, how)
     return salted_lookup(facts, dimension, keys, how, fact_count)

@@ -88,7 +88,8 @@ def with_running(
     )
     same_part = [F.col(key).eqNullSafe(F.col(f"_carried_{key}")) for key in ["_slice", *keys]]
     # A window needs a partitioning that Spark knows of. By id, no two slices share a task.
-    kept_apart = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    (last_slice,) = sliced.agg(F.max("_slice")).first()
+    kept_apart = sliced.repartitionById((last_slice or 0) + 1, "_slice")
     joined = _within_slices(kept_apart, keys, order, columns).join(
         F.broadcast(_carried(sliced, keys, columns)), same_part, "left"
     )

@@ -4,6 +4,7 @@ Every write can be repeated after a failure and gives the same table. A table ha
 a time.
 """
 
+import uuid
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -17,6 +18,7 @@ from pacegate.session import overridden
 from pacegate.storage import files
 
 _LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Every date is a file of its own, so merging small dates into few tasks would only idle cores.
 _ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8KB"}
@@ -43,6 +45,19 @@ def read_parquet(spark: SparkSession, schema: str, *paths: str, **options: str)
         return spark.read.schema(schema).options(**options).parquet(*paths)
 
 
+def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute rows once into a new table, under ``folder`` or in a scratch folder.
+
+    Like a checkpoint it outlives any executor. Unlike one, it is compressed and read by column,
+    tells the optimizer its true size, and frees the shuffle files that led to it at once.
+    """
+    spark = rows.sparkSession
+    path = f"{folder or files.scratch_folder(spark)}/{uuid.uuid4().hex}"
+    with overridden(spark, {_FREE_SHUFFLES: True}):
+        rows.write.parquet(path, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 @dataclass(frozen=True)
 class Table:
     """A Parquet folder with a declared schema.

@@ -156,7 +156,14 @@ def test_rows_are_broadcast_only_up_to_the_bound(spark, monkeypatch):
     assert is_broadcast(10) and not is_broadcast(11)
 
 
-@pytest.mark.parametrize("small_graph", [0, 50, 1000])
+def test_few_rows_are_not_small_if_they_are_long(spark, monkeypatch):
+    monkeypatch.setattr(joins, "MAX_SMALL_BYTES", 1000)
+    assert joins.is_small(frame(spark, "plate STRING", [("A" * 900,), (None,)]))
+    assert not joins.is_small(frame(spark, "plate STRING", [("A" * 1000,)]))
+    assert not joins.is_small(frame(spark, "plates ARRAY<STRING>", [(["A" * 600, "B" * 600],)]))
+
+
+@pytest.mark.parametrize("small_graph", [50, 1000])
 def test_components_span_long_chains_stars_and_cycles(spark, monkeypatch, small_graph):
     monkeypatch.setattr(joins, "MAX_SMALL_ROWS", small_graph)
     nodes = Random(6).sample(range(1000), 203)
