@@ -191,4 +191,5 @@ def judge_by_host(
     )
     verdict = F.col("host_verdict")
     passes = (verdict == "trusted") | ((verdict == "screened") & (F.size("failed_rules") == 0))
-    return judged.drop("n_docs").withColumn("kept", ~F.col("base_failed") & passes)
+    kept = (~F.col("base_failed") & passes).alias("kept")
+    return judged.select(*failures.columns, "host_failure_rate", "host_verdict", kept)
