@@ -1,8 +1,8 @@
 """Which cameras will be unusually busy in the coming hour.
 
 The count to expect at a camera is the road's recent level, times the weight of that hour and
-weekday, times the camera's share. Weights and shares come from a whole year, since a few weeks
-say little about a quiet camera. A logistic model then combines this with the hour before.
+weekday, times the camera's share. Weights and shares come from all earlier hours, since a few
+weeks say little about a quiet camera. A logistic model then combines this with the hour before.
 """
 
 from datetime import date
@@ -16,51 +16,57 @@ from pacegate.functions.times import HOUR, micros, midnight, period_number
 from pacegate.storage.files import checkpoint
 
 WEEK = 7 * 24
-HISTORY_HOURS = 52 * WEEK
 RECENT_HOURS = 4 * WEEK
 SCORED_HOURS = 2 * WEEK
+TRAINING_WEEKS = 4
 PENALTY = 0.001
 
 
-def _count_in_last(n_hours: int) -> Column:
-    """The sum of the counts in the hours just before the cutoff."""
-    return F.sum(F.when(F.col("offset").between(-n_hours, -1), F.col("n")).otherwise(0))
+def _past_count(n_hours: int | None = None) -> Column:
+    """The sum of the counts before the cutoff: all, or those of the last ``n_hours``."""
+    offset = F.col("offset")
+    counted = offset < 0 if n_hours is None else offset.between(-n_hours, -1)
+    return F.zeroifnull(F.sum(F.when(counted, F.col("n"))))
 
 
-def _road(counts: DataFrame) -> DataFrame:
-    """For each hour, the count to expect per violation of the past year, and the last surprise.
+def _road(counts: DataFrame, training_hours: int) -> DataFrame:
+    """For each hour, the count to expect per violation of the past, and the last surprise.
 
-    The period is fixed, which bounds the windows here and the broadcast of the result.
+    The hours are those of training and scoring, which bounds the window and the broadcast.
     """
+    offset = F.col("offset")
+    clock = {"hour": F.pmod(offset, F.lit(24)), "weekday": F.pmod(F.floor(offset / 24), F.lit(7))}
+    hours = checkpoint(counts.groupBy("offset").agg(F.sum("n").alias("n")).withColumns(clock))
+    past, recent = hours.agg(_past_count() + 1, _past_count(RECENT_HOURS) + 1).first()
 
-    def total(n_hours: int, *within: Column) -> Column:
-        return _count_in_last(n_hours).over(Window.partitionBy(*within)) + 1
+    def shares(part: str) -> DataFrame:
+        return hours.groupBy(part).agg(_past_count().alias(f"in_{part}"))
 
-    offset = F.col("offset")
-    hour_of_day, weekday = F.pmod(offset, F.lit(24)), F.pmod(F.floor(offset / 24), F.lit(7))
-    year = total(HISTORY_HOURS)
-    weight = WEEK * total(HISTORY_HOURS, hour_of_day) / year * total(HISTORY_HOURS, weekday) / year
+    weight = WEEK * (F.col("in_hour") + 1) / past * (F.col("in_weekday") + 1) / past
     surprise = (F.col("n") + 1) / (F.col("expected") + 1)
     return (
-        counts.sparkSession.range(-HISTORY_HOURS, SCORED_HOURS, numPartitions=1)
+        counts.sparkSession.range(-training_hours - 1, SCORED_HOURS, numPartitions=1)
         .toDF("offset")
-        .join(counts.groupBy("offset").agg(F.sum("n").alias("n")), "offset", "left")
-        .fillna({"n": 0})
-        .withColumns({"year": year, "expected": total(RECENT_HOURS) / RECENT_HOURS * weight})
+        .withColumns(clock)
+        .join(hours.select("offset", "n"), "offset", "left")
+        .join(shares("hour"), "hour", "left")
+        .join(shares("weekday"), "weekday", "left")
+        .fillna(0)
+        .withColumn("expected", recent / RECENT_HOURS * weight)
         .select(
             "offset",
-            (F.col("expected") / F.col("year")).alias("rate"),
+            (F.col("expected") / past).alias("rate"),
             F.lag(surprise).over(Window.orderBy("offset")).alias("road_surprise"),
         )
     )
 
 
-def _camera_hours(counts: DataFrame, cameras: DataFrame) -> DataFrame:
-    """Every camera in every recent or scored hour, with its outcome and what was known before."""
+def _camera_hours(counts: DataFrame, cameras: DataFrame, training_hours: int) -> DataFrame:
+    """Every camera in every training or scored hour, with its outcome and what was known before."""
     totals = counts.groupBy("camera_id").agg(
-        _count_in_last(HISTORY_HOURS).alias("in_year"), _count_in_last(RECENT_HOURS).alias("recent")
+        _past_count().alias("past"), _past_count(RECENT_HOURS).alias("recent")
     )
-    offsets = F.sequence(F.lit(-RECENT_HOURS).cast("bigint"), F.lit(SCORED_HOURS - 1))
+    offsets = F.sequence(F.lit(-training_hours).cast("bigint"), F.lit(SCORED_HOURS - 1))
     bar = BUSY_FACTOR * F.col("recent") / RECENT_HOURS
     in_time = Window.partitionBy("camera_id").orderBy("offset")
     return (
@@ -69,31 +75,34 @@ def _camera_hours(counts: DataFrame, cameras: DataFrame) -> DataFrame:
         .withColumn("offset", F.explode(offsets))
         .join(counts, ["camera_id", "offset"], "left")
         .fillna(0)
-        .join(F.broadcast(_road(counts)), "offset")
+        .join(F.broadcast(_road(counts, training_hours)), "offset")
         .withColumns(
             {
                 "is_hot": F.col("n") > bar,
                 "needed": F.floor(bar) + 1,
-                "expected": (F.col("in_year") + 0.5) * F.col("rate"),
+                "expected": (F.col("past") + 0.5) * F.col("rate"),
                 "n_before": F.lag("n", default=0).over(in_time),
             }
         )
     )
 
 
-def hot_hour_scores(hours: DataFrame, cameras: DataFrame, cutoff: date) -> DataFrame:
+def hot_hour_scores(
+    hours: DataFrame, cameras: DataFrame, cutoff: date, training_weeks: int = TRAINING_WEEKS
+) -> DataFrame:
     """For every camera and hour after the cutoff, whether it was hot and how likely that was.
 
     ``hours`` holds violations per camera and hour. An hour is hot if it is unusually busy by its
-    camera's mean over the weeks before the cutoff. A score sees only earlier hours.
+    camera's mean over the weeks before the cutoff. A score sees only earlier hours. Features come
+    from all of them, and the labelled rows for the fit from the last ``training_weeks``.
     """
     origin = period_number(F.lit(midnight(cutoff)), HOUR)
     counts = hours.select(
         "camera_id",
         (period_number("hour_start", HOUR) - origin).alias("offset"),
         F.col("n_violations").alias("n"),
-    ).where(F.col("offset").between(-HISTORY_HOURS, SCORED_HOURS - 1))
-    rows = checkpoint(_camera_hours(checkpoint(counts), cameras))
+    )
+    rows = checkpoint(_camera_hours(checkpoint(counts), cameras, training_weeks * WEEK))
     features = [
         F.log("rate"),
         F.log("expected"),

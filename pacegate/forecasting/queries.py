@@ -4,12 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pacegate.analytics.hotspots import camera_hours
 from pacegate.forecasting import hotspots, offenders, scoring, volumes
-from pacegate.functions.parsing import date_parameter
+from pacegate.functions.parsing import Example, date_parameter
 from pacegate.sources.dataset import Dataset
 
 
 def forecast_daily_violations(
-    spark: SparkSession, data_dir: str, *, cutoff: str = "2024-02-26", days: int = 14
+    spark: SparkSession, data_dir: str, *, cutoff: Example[str] = "2024-02-26", days: int = 14
 ) -> DataFrame:
     """Forecast each camera's daily violations, next to what happened and to last week's counts."""
     data, period = Dataset(spark, data_dir), volumes.Period(date_parameter(cutoff), days)
@@ -18,7 +18,7 @@ def forecast_daily_violations(
 
 
 def forecast_hourly_violations(
-    spark: SparkSession, data_dir: str, *, cutoff: str = "2024-02-26", days: int = 14
+    spark: SparkSession, data_dir: str, *, cutoff: Example[str] = "2024-02-26", days: int = 14
 ) -> DataFrame:
     """Forecast the whole road's violations hour by hour, for planning shifts."""
     data, period = Dataset(spark, data_dir), volumes.Period(date_parameter(cutoff), days)
@@ -26,20 +26,25 @@ def forecast_hourly_violations(
 
 
 def predict_hotspots(
-    spark: SparkSession, data_dir: str, *, cutoff: str = "2024-02-26"
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    cutoff: Example[str] = "2024-02-26",
+    training_weeks: int = hotspots.TRAINING_WEEKS,
 ) -> DataFrame:
     """Score, one hour ahead, how likely each camera is to become a trouble spot.
 
-    The model learns from before the cutoff and scores the two weeks after it.
+    The model learns from all hours before the cutoff and scores the two weeks after it. Its five
+    coefficients are fitted to the labelled hours of the last ``training_weeks``.
     """
     data = Dataset(spark, data_dir)
     hours = camera_hours(data.documents, data.cameras)
-    scored = hotspots.hot_hour_scores(hours, data.cameras, date_parameter(cutoff))
+    scored = hotspots.hot_hour_scores(hours, data.cameras, date_parameter(cutoff), training_weeks)
     return scoring.reported(scored, "is_hot", "score")
 
 
 def predict_repeat_offenders(
-    spark: SparkSession, data_dir: str, *, cutoff: str = "2023-12-12"
+    spark: SparkSession, data_dir: str, *, cutoff: Example[str] = "2023-12-12"
 ) -> DataFrame:
     """Score past offenders by how likely they are to violate again within 90 days.
 

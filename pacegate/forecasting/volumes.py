@@ -1,15 +1,18 @@
 """Forecasts of the number of violations.
 
-The whole road's daily total is modelled as a weekday level, times a linear trend, times a
+The whole road's daily total is modelled as a recent level, times a weekday's factor, times a
 holiday lift. It is then shared out over cameras or hours. Pooling like this keeps the forecast
 steady at quiet cameras, where a model of their own would mostly fit noise.
+
+Every day before the cutoff is learnt from. Factors and lifts are ratios to the level of their own
+weeks, so years with much less traffic still count, and levels and shares fade with age.
 """
 
 import logging
 from dataclasses import dataclass
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from pacegate.analytics.counts import per_period
@@ -23,22 +26,23 @@ log = logging.getLogger(__name__)
 OUTLIER_FACTOR = 3
 OUTLIER_SLACK = 10
 
+# That median is taken over so many weeks on either side, and a day's level over half as many.
+NEARBY_WEEKS = 4
+
+# The age in days at which a count has half its weight in the level, and in the shares.
+LEVEL_HALF_LIFE = 14
+SHARE_HALF_LIFE = 365
+
 # A weekday's own hourly profile weighs as much as the common one at this many violations.
 PROFILE_PRIOR = 1000
 
 
 @dataclass(frozen=True)
 class Period:
-    """The days to forecast, which begin at ``cutoff``, and the days before it to learn from."""
+    """The days to forecast, which begin at ``cutoff``."""
 
     cutoff: date
     horizon_days: int = 14
-    history_days: int = 140
-
-    @property
-    def first_day(self) -> date:
-        """The first day that is learnt from."""
-        return self.cutoff - timedelta(days=self.history_days)
 
     @property
     def last_day(self) -> date:
@@ -50,39 +54,59 @@ class Period:
         return F.date_add(F.lit(self.cutoff), F.date_diff(day, F.lit(self.cutoff)) % 7 - 7)
 
 
-def road_calendar(counts: DataFrame, holidays: DataFrame, period: Period) -> DataFrame:
-    """Each day of the period with its ``expected`` total, and whether it was learnt from.
+def _faded(value: Column, half_life: int) -> Column:
+    """A learnt day's value, weighted by its age."""
+    return F.when(F.col("is_learnt"), value * F.pow(2.0, F.col("offset") / half_life))
 
-    ``counts`` has any number of (day, n) rows per day. The windows see one row per day.
-    """
-    n, offset, is_holiday = F.col("n"), F.col("offset"), F.col("is_holiday")
-    totals = counts.where(F.col("day") < period.cutoff).groupBy("day").agg(F.sum(n).alias("n"))
+
+def _daily_totals(counts: DataFrame, holidays: DataFrame, period: Period) -> DataFrame:
+    """Every day from the first count to the end of the period, with its total if it is past."""
+    offset = F.date_diff("day", F.lit(period.cutoff)).alias("offset")
+    totals = counts.where(F.col("day") < period.cutoff).groupBy(offset).agg(F.sum("n").alias("n"))
+    first = totals.agg(F.min("offset")).first()[0] or 0
     days_off = holidays.select(F.col("holiday_date").alias("day"), F.lit(True).alias("is_holiday"))
-    days = (
-        counts.sparkSession.range(-period.history_days, period.horizon_days, numPartitions=1)
+    return (
+        counts.sparkSession.range(first, period.horizon_days, numPartitions=1)
         .select(F.col("id").cast("int").alias("offset"))
-        .withColumn("day", F.date_add(F.lit(period.cutoff), offset))
-        .join(totals, "day", "left")
+        .withColumn("day", F.date_add(F.lit(period.cutoff), F.col("offset")))
+        .join(totals, "offset", "left")
         .join(days_off.distinct(), "day", "left")
         .fillna({"n": 0, "is_holiday": False})
         .withColumn("weekday", F.weekday("day"))
-        .coalesce(1)
     )
 
+
+def road_calendar(counts: DataFrame, holidays: DataFrame, period: Period) -> DataFrame:
+    """Each day with its ``expected`` total at today's level, and the ``weight`` of its counts.
+
+    ``counts`` has any number of (day, n) rows per day. The windows see one row per day.
+    """
+    n, is_past, is_holiday = F.col("n"), F.col("offset") < 0, F.col("is_holiday")
+    is_learnt, factor = F.col("is_learnt"), F.col("factor")
     same_weekday, all_days = Window.partitionBy("weekday"), Window.partitionBy()
-    ordinary = (offset < 0) & ~is_holiday
-    median = F.median(F.when(ordinary, n)).over(same_weekday)
-    ratio = F.when(F.col("is_learnt"), F.try_divide(n, "level"))
-    slope = F.regr_slope(ratio, offset).over(all_days)
-    intercept = F.regr_intercept(ratio, offset).over(all_days)
-    trend = F.coalesce(intercept + slope * offset, F.lit(1.0))
-    lift = F.median(F.when((offset < 0) & is_holiday, F.try_divide(n, "usual"))).over(all_days)
+    nearby_weekdays = same_weekday.orderBy("offset").rowsBetween(-NEARBY_WEEKS, NEARBY_WEEKS)
+    reach = 7 * NEARBY_WEEKS // 2
+    nearby_days = Window.orderBy("offset").rowsBetween(-reach, reach)
+
+    def ratio(counted: Column, usual: Column, window: WindowSpec) -> Column:
+        return F.try_divide(F.sum(counted).over(window), F.sum(usual).over(window))
+
+    def relative(days: Column, usual: Column, window: WindowSpec) -> Column:
+        return F.coalesce(ratio(F.when(days, n), F.when(days, usual), window), F.lit(1.0))
+
+    ordinary = is_past & ~is_holiday
+    median = F.percentile(F.when(ordinary, n), 0.5).over(nearby_weekdays)
+    lift = relative(is_past & is_holiday, F.col("level") * factor, all_days)
+    level_now = ratio(_faded(n, LEVEL_HALF_LIFE), _faded(factor, LEVEL_HALF_LIFE), all_days)
     return (
-        days.withColumn("is_learnt", ordinary & (n <= OUTLIER_FACTOR * median + OUTLIER_SLACK))
-        .withColumn("level", F.avg(F.when(F.col("is_learnt"), n)).over(same_weekday))
-        .withColumn("usual", F.greatest(F.col("level") * trend, F.lit(0.0)))
-        .withColumn("expected", F.col("usual") * F.coalesce(F.when(is_holiday, lift), F.lit(1.0)))
-        .select("day", "weekday", "n", "is_learnt", "expected")
+        _daily_totals(counts, holidays, period)
+        .coalesce(1)
+        .withColumn("is_learnt", ordinary & (n <= OUTLIER_FACTOR * median + OUTLIER_SLACK))
+        .withColumn("level", F.avg(F.when(is_learnt, n)).over(nearby_days))
+        .withColumn("factor", relative(is_learnt, F.col("level"), same_weekday))
+        .withColumn("expected", level_now * factor * F.when(is_holiday, lift).otherwise(1.0))
+        .withColumn("weight", _faded(F.lit(1.0), SHARE_HALF_LIFE))
+        .select("day", "weekday", "n", "expected", "weight")
     )
 
 
@@ -101,18 +125,17 @@ def daily_by_camera(
     documents: DataFrame, cameras: DataFrame, holidays: DataFrame, period: Period
 ) -> DataFrame:
     """The forecast for every camera and day, by the camera's share of the road's violations."""
-    recent = documents.where(F.col("violation_date").between(period.first_day, period.last_day))
     counts = checkpoint(
-        camera_entries(recent, cameras)
+        camera_entries(documents, cameras)
         .groupBy("camera_id", F.col("violation_date").alias("day"))
         .agg(F.count("*").alias("n"))
     )
     calendar = checkpoint(road_calendar(counts, holidays, period))
-    learnt = calendar.where("is_learnt")
+    weighted = F.sum(F.col("n") * F.col("weight"))
     shares = (
-        counts.join(learnt, "day", "left_semi")
+        counts.join(calendar.select("day", "weight"), "day")
         .groupBy("camera_id")
-        .agg((F.sum("n") / learnt.agg(F.sum("n")).scalar()).alias("share"))
+        .agg(F.try_divide(weighted, calendar.agg(weighted).scalar()).alias("share"))
     )
     ahead = F.explode(F.sequence(F.lit(period.cutoff), F.lit(period.last_day)))
     forecast = (
@@ -134,25 +157,33 @@ def hourly_for_road(documents: DataFrame, holidays: DataFrame, period: Period) -
             utc_date("hour_start").alias("day"),
             utc_hour("hour_start").alias("hour"),
             F.col("n_violations").alias("n"),
-        ).where(F.col("day").between(period.first_day, period.last_day))
+        )
+    )
+    calendar = checkpoint(road_calendar(counts, holidays, period))
+    weighted = (
+        counts.join(calendar.select("day", "weekday", "weight"), "day")
+        .groupBy("weekday", "hour")
+        .agg(F.sum(F.col("n") * F.col("weight")).alias("n"))
     )
 
     def learnt(*keys: str) -> Column:
-        count = F.when(F.col("is_learnt"), F.col("n"))
-        return F.zeroifnull(F.sum(count).over(Window.partitionBy(*keys)))
+        return F.zeroifnull(F.sum("n").over(Window.partitionBy(*keys)))
 
     common_share = F.try_divide(learnt("hour"), learnt())
     share = (learnt("weekday", "hour") + PROFILE_PRIOR * common_share) / (
         learnt("weekday") + PROFILE_PRIOR
     )
-    forecast = (
-        road_calendar(counts, holidays, period)
-        .drop("n")
-        .withColumn("hour", F.explode(F.lit(list(range(24)))))
-        .join(counts, ["day", "hour"], "left")
+    profile = (
+        documents.sparkSession.range(7, numPartitions=1)
+        .select(F.col("id").alias("weekday"), F.explode(F.lit(list(range(24)))).alias("hour"))
+        .join(weighted, ["weekday", "hour"], "left")
         .coalesce(1)
-        .select("day", "hour", (F.col("expected") * share).alias("forecast"))
-        .where(F.col("day") >= period.cutoff)
+        .select("weekday", "hour", share.alias("share"))
+    )
+    forecast = (
+        calendar.where(F.col("day") >= period.cutoff)
+        .join(profile, "weekday")
+        .select("day", "hour", (F.col("expected") * F.col("share")).alias("forecast"))
     )
     start = F.timestamp_micros(F.unix_micros(date_start("day")) + F.col("hour") * micros(HOUR))
     return _with_outcomes(forecast, counts, "hour", period).select(

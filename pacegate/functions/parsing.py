@@ -2,10 +2,16 @@
 
 import re
 from datetime import UTC, date, datetime
+from typing import Annotated, TypeVar
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A parameter whose default only shows its form. The command line asks for a value.
+REQUIRED = "required"
+_Value = TypeVar("_Value")
+Example = Annotated[_Value, REQUIRED]
+
 # Accepted forms of times and numbers in files and messages.
 _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"

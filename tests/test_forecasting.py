@@ -1,6 +1,7 @@
 """Predictions are judged on held-out days, and must not change when those days are removed."""
 
 import math
+from datetime import date, timedelta
 from pathlib import Path
 
 import duckdb
@@ -8,7 +9,9 @@ import pandas as pd
 import pytest
 
 from pacegate.forecasting import queries
+from pacegate.functions.times import midnight
 from pacegate.plans.statements import sql_statement
+from tests.builders import CAMERAS, entry, write_tables
 from tests.results import assert_matches_sql, assert_same_rows, rows, values
 
 # For each job: the statement for its observed columns, and its predicted column.
@@ -76,6 +79,31 @@ def test_a_forecast_from_the_past_alone_beats_last_week(
     assert_same_rows(rows(blind.drop("actual")), rows(result.drop("actual")))
 
 
+def test_a_holiday_of_years_ago_lifts_the_forecast_at_the_present_level(spark, tmp_path):
+    cutoff, old_holiday = date(2024, 2, 26), date(2021, 5, 5)
+    days = [cutoff - timedelta(days=age) for age in range(1, 1200)]
+    counts = {day: 3 if day == old_holiday else 1 if day.year < 2023 else 10 for day in days}
+    stored = [
+        (i, "P", day, [entry("v", midnight(day))] * n) for i, (day, n) in enumerate(counts.items())
+    ]
+    holidays = [(old_holiday, "then"), (cutoff, "now")]
+    folder = write_tables(tmp_path, cameras=CAMERAS[:1], holidays=holidays, violation_docs=stored)
+
+    for job in (queries.forecast_daily_violations, queries.forecast_hourly_violations):
+        forecasts = [value for value in values(job(spark, folder, days=2), "forecast") if value]
+        assert forecasts == pytest.approx([10, 30], rel=0.01)
+
+
+def test_violations_of_years_ago_count_in_the_scores(spark, large_sample, tmp_path):
+    old = "violation_date < '2022-01-01' AND violations[1].camera_id_start = 156"
+    inflated = f"FROM stored UNION ALL SELECT stored.* FROM stored, range(50) WHERE {old}"
+    scores = [
+        values(queries.predict_hotspots(spark, folder, training_weeks=2), "score")
+        for folder in (large_sample, with_documents(large_sample, tmp_path, inflated))
+    ]
+    assert scores[0] != pytest.approx(scores[1], abs=1e-3)
+
+
 def test_hot_hours_are_told_apart_from_earlier_hours_alone(spark, large_sample, tmp_path, caplog):
     caplog.set_level("INFO", "pacegate")
     result = queries.predict_hotspots(spark, large_sample)
