@@ -39,6 +39,12 @@ def latest_bars(
     return bars.orderBy(F.desc("minute_start")).limit(size)
 
 
+def in_latest_bars(points: DataFrame, size: int = PANEL_BARS, bar: timedelta = MINUTE) -> DataFrame:
+    """The distinct points in the latest bars. Only those are compared to find the repeats."""
+    oldest = latest_bars(points, size, bar).agg(F.min("minute_start")).scalar()
+    return points.where(F.col("timestamp_start") >= oldest).select(*POINT).distinct()
+
+
 def count_panel(
     violations: DataFrame, size: int = PANEL_BARS, bar: timedelta = MINUTE
 ) -> DataFrame:

@@ -46,6 +46,7 @@ def publish_passage_messages(
 
     Without a ``broker`` the topics are folders under ``output``, where the passages that cannot
     be sent are kept too. Returns what the topics then hold, with each payload decoded again.
+    Every run sends all passages, so a retry repeats messages, which detection counts once.
     """
     passages, folder = Dataset(spark, data_dir).passages, Output(spark, output)
     topics = open_topics(spark, broker or f"{folder.path}/topics")

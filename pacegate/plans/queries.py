@@ -1,5 +1,6 @@
 """From raw inputs to a served violation store, in one job."""
 
+import logging
 from typing import Unpack
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,10 +9,16 @@ from pyspark.sql import functions as F
 from pacegate.detection import traces
 from pacegate.ingest.history import import_history
 from pacegate.records.entries import AVERAGE, INSTANTANEOUS, type_count
+from pacegate.records.store import ViolationStore
 from pacegate.registry.owners import store_registry
 from pacegate.road.cameras import store_cameras
+from pacegate.sources import camera_messages
+from pacegate.sources.dataset import Dataset
+from pacegate.storage import files
+from pacegate.storage.tables import Output
 from pacegate.streaming.job import StreamJob, StreamOptions
-from pacegate.streaming.sinks import store_sink
+
+log = logging.getLogger(__name__)
 
 
 def _daily_overview(records: DataFrame, registry: DataFrame) -> DataFrame:
@@ -46,5 +53,39 @@ def run_enforcement_end_to_end(
     cameras = store_cameras(job.data.cameras, job.output)
     registry = store_registry(job.data.registrations, job.output)
     store = import_history(job.data.historic_violations, job.output, keep_stored=True)
-    job.run(store=store_sink(traces.violations(job.camera_feeds(), cameras), store))
+    job.run_into(store, traces.violations(job.camera_feeds(), cameras))
     return _daily_overview(store.documents(), registry)
+
+
+def _fingerprint(rows: DataFrame) -> str:
+    """A name for exactly these rows, in whatever order and files they come."""
+    n_rows, total = rows.agg(F.count("*"), F.sum(F.xxhash64("*").cast("decimal(20)"))).first()
+    return f"{n_rows}-{int(total or 0) % 2**64:x}"
+
+
+def publish_then_detect(
+    spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]
+) -> DataFrame:
+    """Publish archived passages to the camera topics, and store the violations found on them.
+
+    Each message carries the time at which its passage was first sent, and lateness is judged by
+    that, so the day of the run does not matter. The log counts the passages that were unsent,
+    early, late or without that time. A rerun on the same passages publishes nothing and resumes;
+    other passages get their own progress and, unless there is a ``broker``, their own topics.
+    """
+    passages, folder = Dataset(spark, data_dir).passages, Output(spark, options.get("output"))
+    name = f"published-{_fingerprint(passages)}"
+    broker = options.get("broker") or f"{folder.path}/topics/{name}"
+    job = StreamJob(spark, data_dir, name, **options | {"output": folder.path, "broker": broker})
+    store = ViolationStore(folder)
+    store.start_empty()
+
+    published = f"{job.progress}/_PUBLISHED"
+    if not files.exists(spark, published):
+        job.topics.publish(camera_messages.encode(passages, as_first_sent=True))
+        files.mark(spark, published)
+    unsent = folder.save("unsent_passages", camera_messages.unsendable(passages))
+    log.info("%d passages lack a plate, a time or a known feed and were not sent", unsent.count())
+
+    job.run_into(store, traces.violations(job.camera_feeds(arrival="sent_at"), job.cameras))
+    return store.violations()

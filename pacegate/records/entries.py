@@ -3,6 +3,9 @@
 An *entry* is a non-null element of a document's ``violations``.
 """
 
+import re
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -101,7 +104,10 @@ def type_count(violation_type: str) -> Column:
 
 
 def with_violation_id(violations: DataFrame) -> DataFrame:
-    """Add an id derived from the violation itself, so that a replay gives the same one."""
+    """Add an id derived from the violation itself, so that a replay gives the same one.
+
+    It begins with the date that the violation is filed under, which tells a lookup where to read.
+    """
     identity = F.struct(
         *RECORD_KEY,
         *CAMERA_FIELDS,
@@ -109,7 +115,17 @@ def with_violation_id(violations: DataFrame) -> DataFrame:
         F.unix_micros("timestamp_end").alias("end"),
         "measured_speed",
     )
-    return violations.withColumn("violation_id", F.sha2(F.to_json(identity), 256).substr(1, 32))
+    digest = F.sha2(F.to_json(identity), 256).substr(1, 32)
+    return violations.withColumn("violation_id", F.concat_ws(".", "violation_date", digest))
+
+
+def date_in_id(violation_id: str) -> date | None:
+    """The date of a violation whose id was made here, or None for an id from elsewhere."""
+    made_here = re.fullmatch(r"(\d{4}-\d\d-\d\d)\.[0-9a-f]{32}", violation_id)
+    try:
+        return made_here and date.fromisoformat(made_here[1])
+    except ValueError:
+        return None
 
 
 def daily_records(violations: DataFrame, *aggregates: Column) -> DataFrame:

@@ -1,18 +1,21 @@
 """Publishing new and changed documents for the live panels."""
 
 import logging
-from datetime import datetime
+from collections.abc import Collection
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from pacegate.operators.joins import broadcast_if_small
 from pacegate.operators.ordered import with_row_numbers
+from pacegate.records.documents import StoredDocuments
 from pacegate.records.entries import RECORD_KEY, entry_count
 from pacegate.sources import feed_messages
 from pacegate.sources.topics import Topics, folder_stream
 from pacegate.storage.tables import Output
-from pacegate.streaming.sinks import batch_sink
+from pacegate.streaming.sinks import Carryover, batch_sink
 
 log = logging.getLogger(__name__)
 
@@ -37,6 +40,10 @@ def messages_since(documents: DataFrame, cursor: datetime) -> DataFrame:
     )
 
 
+def _last_id(messages: DataFrame) -> int:
+    return messages.agg(F.max("msg_id")).first()[0] or 0
+
+
 class FeedOutbox:
     """The table ``feed_messages`` of an output folder, which holds all that has been published.
 
@@ -45,31 +52,38 @@ class FeedOutbox:
     """
 
     def __init__(self, output: Output) -> None:
-        self.table = output.table("feed_messages", OUTBOX)
-
-    def add(self, messages: DataFrame) -> int:
-        """Number and append the messages that bring something new, and return how many did."""
-        sent = self.table.read()
-        period = messages.agg(F.min("violation_date"), F.max("violation_date")).first()
-        last_sent = (
-            sent.where(F.col("violation_date").between(*period))
-            .groupBy(*_DOCUMENT_KEY)
-            .agg(F.max_by("digest", "msg_id").alias("digest"))
-        )
+        self.table = output.table("feed_messages", OUTBOX, "violation_date")
+
+    def add(self, messages: DataFrame, dates: Collection[date], last_id: int) -> int:
+        """Append the messages of some dates that bring something new; return the last id used.
+
+        Only those dates of the outbox are read. They also show what ids a failed attempt used.
+        """
+        sent = self.table.read(dates)
+        last_id = max(last_id, _last_id(sent))
+        last_sent = sent.groupBy(*_DOCUMENT_KEY).agg(F.max_by("digest", "msg_id").alias("digest"))
         changed = messages.withColumn("digest", F.sha2("payload", 256)).join(
             last_sent, [*_DOCUMENT_KEY, "digest"], "left_anti"
         )
         numbered = with_row_numbers(changed, ["first_start", "doc_id"], "place")
         if n_messages := numbered.count():
-            last_id = sent.agg(F.max("msg_id")).first()[0] or 0
             stamps = {"msg_id": F.col("place") + last_id, "received_at": F.current_timestamp()}
             self.table.append(numbered.withColumns(stamps))
         log.info("Published %d documents", n_messages)
-        return n_messages
+        return last_id + n_messages
+
+    def sink(self, store: StoredDocuments, cursor: datetime, progress: Output) -> DataStreamWriter:
+        """Follow a store's changes and publish the records that they concern, as they are then."""
+        numbering = Carryover(progress.table("last_id", "msg_id BIGINT"))
+
+        def publish(changed: DataFrame, batch_id: int) -> None:
+            dates, keys = self.table.rows_per_date(changed), broadcast_if_small(changed.distinct())
+            records = store.documents(dates).join(keys, RECORD_KEY, "left_semi")
+            last_id = _last_id(numbering.before(batch_id) if batch_id else self.table.read())
+            last_id = self.add(messages_since(records, cursor), dates, last_id)
+            numbering.save(store.spark.range(last_id, last_id + 1, 1, 1).toDF("msg_id"), batch_id)
 
-    def sink(self, documents: DataFrame, cursor: datetime) -> DataStreamWriter:
-        """Publish from a stream of stored documents."""
-        return batch_sink(messages_since(documents, cursor), lambda batch, _: self.add(batch))
+        return batch_sink(store.changes(cursor), publish)
 
     def relay(self, topics: Topics) -> DataStreamWriter:
         """Send each published message on to the feed's topic, at least once."""

@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 
 from pacegate.functions.speeds import finite
 from pacegate.functions.times import utc_hour
-from pacegate.records.entries import ENTRY_COLUMNS, RECORD_KEY, by_type, entries, entry_count
+from pacegate.records.documents import StoredDocuments
+from pacegate.records.entries import (
+    ENTRY_COLUMNS,
+    RECORD_KEY,
+    by_type,
+    date_in_id,
+    entries,
+    entry_count,
+)
 from pacegate.road.cameras import with_both_cameras
+from pacegate.sources.schemas import documents_with
 
 
 def in_date_range(documents: DataFrame, first_day: date, last_day: date) -> DataFrame:
@@ -32,10 +41,25 @@ def at_camera(documents: DataFrame, camera_id: int) -> DataFrame:
     return entries(documents).where(starts | ends).select(*ENTRY_COLUMNS, role.alias("camera_role"))
 
 
-def by_id(documents: DataFrame, violation_id: str) -> DataFrame:
-    """The entries with an id. Nothing enforces that there is only one."""
-    holding = documents.where(F.array_contains("violations.violation_id", violation_id))
-    return entries(holding).where(F.col("violation_id") == violation_id).select(*ENTRY_COLUMNS)
+def holders_of(store: StoredDocuments, violation_id: str) -> DataFrame:
+    """The documents with an id among their entries, of which no other field is read.
+
+    An id that was made here names its date, and then no other date is searched.
+    """
+    day = date_in_id(violation_id)
+    ids = store.documents(day and [day], documents_with("violation_id"))
+    return ids.where(F.array_contains("violations.violation_id", violation_id))
+
+
+def by_id(store: StoredDocuments, violation_id: str) -> DataFrame:
+    """The entries with an id. Nothing enforces that there is only one.
+
+    Whole entries are read only for the dates and the range of plates in which the id was found.
+    """
+    found = F.collect_set("violation_date"), F.min("car_plate"), F.max("car_plate")
+    dates, *plates = holders_of(store, violation_id).agg(*found).first()
+    near = store.documents(dates).where(F.col("car_plate").between(*plates))
+    return entries(near).where(F.col("violation_id") == violation_id).select(*ENTRY_COLUMNS)
 
 
 def of_plate(documents: DataFrame, plate: str) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacegate.functions.parsing import date_parameter, time_parameter
+from pacegate.functions.parsing import Example, date_parameter, time_parameter
 from pacegate.records import lookups, upkeep
 from pacegate.records.entries import CAMERA_FIELDS, RECORD_KEY, entry_count, without_fields
 from pacegate.records.feed import FeedOutbox
@@ -16,7 +16,7 @@ from pacegate.streaming.runner import run_streams
 
 
 def violations_for_hour(
-    spark: SparkSession, data_dir: str, *, day: str = "2024-01-31", hour: int | None = 18
+    spark: SparkSession, data_dir: str, *, day: Example[str] = "2024-01-31", hour: int | None = 18
 ) -> DataFrame:
     """Fetch the violations of one day and hour, or of the whole day if there is no hour.
 
@@ -29,15 +29,17 @@ def violations_in_date_range(
     spark: SparkSession,
     data_dir: str,
     *,
-    first_day: str = "2023-12-01",
-    last_day: str = "2024-01-31",
+    first_day: Example[str] = "2023-12-01",
+    last_day: Example[str] = "2024-01-31",
 ) -> DataFrame:
     """Extract the violations of a period, both days included."""
     period = date_parameter(first_day), date_parameter(last_day)
     return lookups.in_date_range(Dataset(spark, data_dir).documents, *period)
 
 
-def violations_at_camera(spark: SparkSession, data_dir: str, *, camera_id: int = 156) -> DataFrame:
+def violations_at_camera(
+    spark: SparkSession, data_dir: str, *, camera_id: Example[int] = 156
+) -> DataFrame:
     """Find the violations that start or end at one camera."""
     return lookups.at_camera(Dataset(spark, data_dir).documents, camera_id)
 
@@ -46,10 +48,10 @@ def violation_by_id(
     spark: SparkSession,
     data_dir: str,
     *,
-    violation_id: str = "7c1d4e52-0b9a-4f36-8d21-6a5f3e90c4b7",
+    violation_id: Example[str] = "7c1d4e52-0b9a-4f36-8d21-6a5f3e90c4b7",
 ) -> DataFrame:
     """Fetch one violation by its id, as when a notice is disputed."""
-    return lookups.by_id(Dataset(spark, data_dir).documents, violation_id)
+    return lookups.by_id(Dataset(spark, data_dir).store, violation_id)
 
 
 def latest_record_per_vehicle(
@@ -102,7 +104,8 @@ def compact_daily_records(
 ) -> DataFrame:
     """Rewrite the store with one record per vehicle and day, and each violation once.
 
-    With the data folder as ``output``, the store is compacted in place.
+    With the data folder as ``output``, the store is compacted in place. That also gives a single
+    file or a flat folder the partitions that all other writing jobs need.
     """
     store = ViolationStore(Output(spark, output))
     compacted = checkpoint(upkeep.compact(Dataset(spark, data_dir).documents))
@@ -117,7 +120,7 @@ def expire_old_records(
     data_dir: str,
     *,
     output: str | None = None,
-    run_date: str = "2024-03-11",
+    run_date: Example[str] = "2024-03-11",
     retention_days: int = RETENTION_DAYS,
 ) -> DataFrame:
     """Remove the documents whose retention has ended, and list those that remain.
@@ -142,15 +145,16 @@ def publish_violation_feed(
 ) -> DataFrame:
     """Publish each new or changed document that has a violation after the cursor.
 
-    A poll reads only the files that the store has gained since the one before. Messages go to
+    A poll reads only the dates that have gained files since the one before. Messages go to
     the output folder, and on to ``broker`` if there is one. With ``every``, the store is polled
     at that many seconds' interval until the job is interrupted.
     """
     folder = Output(spark, output)
-    outbox, documents = FeedOutbox(folder), Dataset(spark, data_dir).document_stream
-    sinks = {"outbox": outbox.sink(documents, time_parameter(cursor))}
+    outbox, progress = FeedOutbox(folder), Output(spark, f"{folder.path}/progress/feed")
+    store = Dataset(spark, data_dir).store
+    sinks = {"outbox": outbox.sink(store, time_parameter(cursor), progress)}
     if broker:
         sinks["relay"] = outbox.relay(open_topics(spark, broker))
-    run_streams(spark, sinks, f"{folder.path}/progress/feed", every=every)
+    run_streams(spark, sinks, progress.path, every=every)
     published = outbox.table.read().drop("digest", "received_at")
     return published.withColumnRenamed("msg_id", "send_order")

@@ -1,65 +1,46 @@
 """The writable violation store: one record per plate and day, in one partition per day."""
 
-import dataclasses
 import logging
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from pacegate.records.documents import StoredDocuments, extended, not_stored
 from pacegate.records.entries import (
-    FACTS,
     RECORD_KEY,
     VIOLATION_COLUMNS,
     daily_records,
     entries,
     entry_count,
 )
-from pacegate.sources.dataset import IS_DOCUMENT, stored_documents
-from pacegate.sources.schemas import VIOLATION_DOCS, documents_with
-from pacegate.storage.files import checkpoint, make_folder
-from pacegate.storage.tables import Output, cached, no_rows
+from pacegate.sources.schemas import documents_with
+from pacegate.storage.files import make_folder
+from pacegate.storage.tables import Output, cached
 
 log = logging.getLogger(__name__)
 
 RETENTION_DAYS = 1825
 
 
-def _identity(row: str) -> Column:
-    """What makes a violation the same one. Null fields of a struct compare as equal."""
-    return F.struct(*[f"{row}.{name}" for name in RECORD_KEY + FACTS])
+class ViolationStore(StoredDocuments):
+    """The store of an output folder, which has one writer at a time.
 
-
-def _not_stored(violations: DataFrame, documents: DataFrame) -> DataFrame:
-    """The violations that their records lack. No other record is flattened."""
-    concerned = documents.join(violations.select(*RECORD_KEY).distinct(), RECORD_KEY, "left_semi")
-    offered, known = violations.alias("offered"), entries(concerned).alias("known")
-    return offered.join(known, _identity("offered") == _identity("known"), "left_anti")
-
-
-class ViolationStore:
-    """The table ``violation_docs`` of an output folder.
-
-    Every change is a Spark write that replaces whole dates. A date that loses all its documents
-    is left with one blank row, which has no ``doc_id`` and which readers skip.
+    A store without partitions, such as a single file, can be read and replaced as a whole. Any
+    other change to it is refused before anything is written.
     """
 
     def __init__(self, output: Output) -> None:
-        self.table = stored_documents(output.spark, output.path)
+        super().__init__(output)
         self.table.recover()
 
-    def documents(self, dates: list[date] | None = None) -> DataFrame:
-        """The stored documents, or those of some dates."""
-        return self.table.read(dates).where(IS_DOCUMENT)
-
     def violations(self) -> DataFrame:
         """The stored violations as flat rows."""
         return entries(self.documents()).select(*VIOLATION_COLUMNS)
 
     def record_sizes(self, name: str) -> DataFrame:
         """The plate and date of each record, with its number of violations as ``name``."""
-        counted = dataclasses.replace(self.table, schema=documents_with("violation_type"))
-        return counted.read().where(IS_DOCUMENT).select(*RECORD_KEY, entry_count().alias(name))
+        counted = self.documents(schema=documents_with("violation_type"))
+        return counted.select(*RECORD_KEY, entry_count().alias(name))
 
     def start_from(self, documents: DataFrame) -> None:
         """Fill a new store. One that has been written before is left as it is."""
@@ -68,24 +49,36 @@ class ViolationStore:
 
     def start_empty(self) -> None:
         """Make sure that there is a store, which readers can open before its first violation."""
-        make_folder(self.table.spark, self.table.path)
+        self.table.require_partitions()
+        make_folder(self.spark, self.table.path)
 
     def replace(self, records: DataFrame) -> None:
         """Make ``records`` the whole store. They may have been computed from it."""
-        self.table.recover()
-        if not self.table.exists():
-            self.table.replace(records)
-            return
-        dates = self.documents().select("violation_date")
-        emptied = dates.distinct().subtract(records.select("violation_date").distinct())
-        self.table.revise(self._blank_rows(emptied).union(records.select(*self.table.columns)))
+        self.table.replace(records)
+        if self.pending.dates():
+            self.pending.clear()
 
     def replace_dates(self, records: DataFrame) -> None:
         """Replace the dates that occur in ``records``."""
+        self.fold()
         self.table.replace_dates(records)
 
+    def add(self, violations: DataFrame) -> None:
+        """Show violations to readers at once, without reading or writing any record.
+
+        Adding a violation that the store holds already changes nothing that a reader sees.
+        """
+        self.pending.append(violations)
+
+    def fold(self) -> None:
+        """Move the added violations into their stored records."""
+        if self.pending.dates():
+            n_new = self.merge(self.pending_violations())
+            self.pending.clear()
+            log.info("Folded %d new violations into their records", n_new)
+
     def merge(self, violations: DataFrame) -> int:
-        """Add distinct violations to their daily records, and return how many were new.
+        """Write distinct violations into their daily records, and return how many were new.
 
         Only dates that gain a violation are written, so merging the same rows again changes
         nothing and a failed merge can simply be repeated.
@@ -96,34 +89,24 @@ class ViolationStore:
             stored_dates = self.table.stored_among(offered)
             if not stored_dates:
                 if offered:
-                    self.replace_dates(daily_records(incoming))
+                    self.table.replace_dates(daily_records(incoming))
                 return sum(offered.values())
-            with cached(_not_stored(incoming, self.documents(stored_dates))) as new:
+            with cached(not_stored(incoming, self.table.read(stored_dates))) as new:
                 if added := self.table.rows_per_date(new):
-                    self._extend(self.documents(list(added)), new)
+                    self.table.revise(extended(self.table.read(added), new))
                 return sum(added.values())
 
     def expire(self, run_date: date, retention_days: int = RETENTION_DAYS) -> int:
         """Remove the documents whose retention has ended, and return their number.
 
-        No other date is read or written.
+        No other date is read, except that added violations are folded in first.
         """
-        self.table.recover()
+        self.table.require_partitions()
+        self.fold()
         last_expired = run_date - timedelta(days=retention_days)
-        expired = self.documents().where(F.col("violation_date") <= last_expired)
-        per_date = checkpoint(expired.groupBy("violation_date").count())
-        n_removed = per_date.agg(F.sum("count")).first()[0] or 0
-        if n_removed:
-            self.replace_dates(self._blank_rows(per_date.select("violation_date")))
+        expired = self.table.read(day for day in self.table.dates() if day <= last_expired)
+        per_date = self.table.rows_per_date(expired)
+        self.table.clear_dates(per_date)
+        n_removed = sum(per_date.values())
         log.info("Removed %d documents dated %s or earlier", n_removed, last_expired)
         return n_removed
-
-    def _extend(self, stored: DataFrame, new: DataFrame) -> None:
-        touched = new.select(*RECORD_KEY).distinct()
-        earlier = entries(stored.join(touched, RECORD_KEY, "left_semi")).select(*VIOLATION_COLUMNS)
-        untouched = stored.join(touched, RECORD_KEY, "left_anti")
-        self.table.revise(untouched.unionByName(daily_records(earlier.union(new))))
-
-    def _blank_rows(self, dates: DataFrame) -> DataFrame:
-        blank = no_rows(self.table.spark, VIOLATION_DOCS)
-        return blank.unionByName(dates, allowMissingColumns=True)

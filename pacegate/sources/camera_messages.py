@@ -44,9 +44,18 @@ def unsendable(passages: DataFrame) -> DataFrame:
     return passages.withColumn("reason", _obstacle()).dropna(subset="reason")
 
 
-def encode(passages: DataFrame) -> DataFrame:
-    """Messages for the sendable passages, keyed by plate and numbered by the sender's batch."""
+def sendable(passages: DataFrame) -> DataFrame:
+    """The passages that have all that a message needs."""
+    return passages.where(_obstacle().isNull())
+
+
+def encode(passages: DataFrame, as_first_sent: bool = False) -> DataFrame:
+    """Messages for the sendable passages, keyed by plate and numbered by the sender's batch.
+
+    ``as_first_sent`` puts each passage's sending time into its message, and numbers by that.
+    """
     topic_of = F.create_map(*[F.lit(text) for pair in TOPICS.items() for text in pair])
+    number = F.col("batch_id")
     event = F.struct(
         "event_id",
         "batch_id",
@@ -55,8 +64,10 @@ def encode(passages: DataFrame) -> DataFrame:
         iso_text("passed_at").alias("timestamp"),
         finite("speed_reading").alias("speed_reading"),
     )
-    return passages.where(_obstacle().isNull()).select(
-        F.col("batch_id").alias("msg_id"),
+    if as_first_sent:
+        number, event = F.unix_micros("sent_at"), event.withField("sent_at", iso_text("sent_at"))
+    return sendable(passages).select(
+        number.alias("msg_id"),
         topic_of[F.col("producer_id")].alias("topic"),
         F.col("car_plate").alias("msg_key"),
         F.to_json(event).alias("payload"),

@@ -4,22 +4,13 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from pacegate.records.documents import StoredDocuments
 from pacegate.sources import schemas
 from pacegate.sources.csv_files import read_csv, read_lines
 from pacegate.storage import files
-from pacegate.storage.tables import Output, Table, read_parquet
-
-# A date that has lost all its documents is left with one blank row.
-IS_DOCUMENT = "doc_id IS NOT NULL"
-
-
-def stored_documents(spark: SparkSession, folder: str) -> Table:
-    """The table in which jobs write a folder's violation store."""
-    schema = schemas.VIOLATION_DOCS
-    return Output(spark, folder).table("violation_docs", schema, "violation_date", ["car_plate"])
+from pacegate.storage.tables import Output, no_rows, read_parquet
 
 
 @dataclass(frozen=True)
@@ -38,7 +29,13 @@ class Dataset:
         return files.exists(self.spark, f"{self.folder}/{name}")
 
     def _parquet(self, name: str, schema: str) -> DataFrame:
-        return read_parquet(self.spark, schema, f"{self.folder}/{name}.parquet")
+        rows = read_parquet(self.spark, schema, f"{self.folder}/{name}.parquet")
+        return rows.select(*StructType.fromDDL(schema).names)
+
+    def _optional(self, name: str, schema: str) -> DataFrame:
+        if self.has(f"{name}.parquet"):
+            return self._parquet(name, schema)
+        return no_rows(self.spark, schema)
 
     def _delivery(self, name: str, schema: str, **csv_options: str) -> DataFrame:
         if self.has(f"{name}.csv"):
@@ -82,6 +79,13 @@ class Dataset:
         """The archived messages of the camera topics."""
         return self._parquet("camera_messages", schemas.MESSAGES)
 
+    @property
+    def store(self) -> StoredDocuments:
+        """The violation store, which must be there."""
+        if not self.has("violation_docs.parquet"):
+            raise FileNotFoundError(f"{self.folder} holds no violation_docs.parquet")
+        return StoredDocuments(Output(self.spark, self.folder))
+
     @property
     def documents(self) -> DataFrame:
         """The violation store: documents that list a plate's violations of one day."""
@@ -92,28 +96,11 @@ class Dataset:
 
         Left to itself, Spark reads every field of an element to see whether the element is null.
         """
-        schema = schemas.documents_with(*fields or ["violation_type"])
-        return self._parquet("violation_docs", schema).where(IS_DOCUMENT)
+        return self.store.documents(schema=schemas.documents_with(*fields or ["violation_type"]))
 
     def documents_of(self, day: date) -> DataFrame:
         """The documents of one day. Where it has a partition, no other is even listed."""
-        table = stored_documents(self.spark, self.folder)
-        rows = table.read([day]).where(IS_DOCUMENT) if table.stored_among([day]) else self.documents
-        return rows.where(F.col("violation_date") == day)
-
-    @property
-    def document_stream(self) -> DataFrame:
-        """The documents of each file that the store has or gains, as a stream."""
-        # Spark puts a partition column last, also if the first partition only appears later.
-        fields = StructType.fromDDL(schemas.VIOLATION_DOCS)
-        schema = StructType(sorted(fields, key=lambda field: field.name == "violation_date"))
-        path = f"{self.folder}/violation_docs.parquet"
-        if files.is_file(self.spark, path):
-            # A stream can follow a folder or a pattern, but not a file.
-            path = f"{self.folder}/violation_docs[.]parquet"
-        # A file that is replaced before it is read comes again under the name of its successor.
-        reader = self.spark.readStream.schema(schema).option("ignoreMissingFiles", "true")
-        return reader.parquet(path).where(IS_DOCUMENT)
+        return self.store.documents([day])
 
     @property
     def feed_messages(self) -> DataFrame:
@@ -129,3 +116,13 @@ class Dataset:
     def weather_readings(self) -> DataFrame:
         """Rainfall at roadside stations."""
         return self._parquet("weather_readings", schemas.WEATHER_READINGS)
+
+    @property
+    def crashes(self) -> DataFrame:
+        """Crash reports; none if the folder has no such table."""
+        return self._optional("crashes", schemas.CRASHES)
+
+    @property
+    def road_signs(self) -> DataFrame:
+        """Signs and road markings with the days on which they stood; none without such a table."""
+        return self._optional("road_signs", schemas.ROAD_SIGNS)

@@ -6,22 +6,31 @@ from pyspark.sql import functions as F
 from pacegate.functions.parsing import message_time, whole_number
 from pacegate.functions.speeds import finite
 from pacegate.functions.times import date_start, iso_text, utc_date
-from pacegate.sources.json_objects import object_fields, well_formed
+from pacegate.sources.json_objects import STRICT, object_fields, well_formed
 
 TOPIC = "violation_feed"
 
-# The fields of a document and of its entries. Entries are parsed one by one, so that a bad one
-# leaves the others intact. Camera ids come as numbers or as text.
-_TIME = "STRUCT<`$date`: STRING>"
-_DOCUMENT = f"car_plate STRING, date {_TIME}, violations ARRAY<STRING>"
-_ENTRY = (
-    "violation_id STRING, type STRING, camera_id_start VARIANT, camera_id_end VARIANT, "
-    f"timestamp_start {_TIME}, timestamp_end {_TIME}, measured_speed DOUBLE"
-)
+# Fields are read as variants, which keep the kind of a JSON value. Read as text, an object
+# would pass for a string, and a string that holds an entry's text for an entry.
+_DOCUMENT = "car_plate VARIANT, date VARIANT, violations ARRAY<VARIANT>"
+
+
+def _member(value: Column, name: str) -> Column:
+    return F.try_variant_get(value, f"$['{name}']", "variant")
+
+
+def _read_text(field: Column) -> Column:
+    is_nested = F.schema_of_variant(field).rlike("^(OBJECT|ARRAY)")
+    return F.when(~is_nested, field.try_cast("string"))
+
+
+def _read_speed(field: Column) -> Column:
+    is_number = F.schema_of_variant(field).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    return F.when(is_number, finite(field.try_cast("double")))
 
 
 def _read_time(field: Column) -> Column:
-    return message_time(field["$date"])
+    return message_time(F.try_variant_get(field, "$['$date']", "string"))
 
 
 def _written_time(time: Column) -> Column:
@@ -38,14 +47,14 @@ def _read_camera(field: Column) -> Column:
 def _read_entry(entry: Column, index: Column) -> Column:
     """A typed entry that sorts by start time, then by place in the document."""
     return F.struct(
-        _read_time(entry["timestamp_start"]).alias("timestamp_start"),
+        _read_time(_member(entry, "timestamp_start")).alias("timestamp_start"),
         (index + 1).alias("entry_no"),
-        entry["violation_id"].alias("violation_id"),
-        entry["type"].alias("violation_type"),
-        _read_camera(entry["camera_id_start"]).alias("camera_id_start"),
-        _read_camera(entry["camera_id_end"]).alias("camera_id_end"),
-        _read_time(entry["timestamp_end"]).alias("timestamp_end"),
-        finite(entry["measured_speed"]).alias("measured_speed"),
+        _read_text(_member(entry, "violation_id")).alias("violation_id"),
+        _read_text(_member(entry, "type")).alias("violation_type"),
+        _read_camera(_member(entry, "camera_id_start")).alias("camera_id_start"),
+        _read_camera(_member(entry, "camera_id_end")).alias("camera_id_end"),
+        _read_time(_member(entry, "timestamp_end")).alias("timestamp_end"),
+        _read_speed(_member(entry, "measured_speed")).alias("measured_speed"),
     )
 
 
@@ -67,17 +76,18 @@ def decode(messages: DataFrame) -> DataFrame:
     ``entry_no`` is the entry's place in its document and ``seq`` its place in time order. Both
     are found within the message's own row, so nothing is shuffled.
     """
-    documents = messages.select(
-        "msg_id", "received_at", object_fields(well_formed(F.col("payload")), _DOCUMENT)
-    )
-    parsed = F.transform("violations", lambda text: F.from_json(text, _ENTRY))
+    text = well_formed(F.col("payload"))
+    documents = messages.select("msg_id", "received_at", "payload", object_fields(text, _DOCUMENT))
+    # An entry that repeats a key is no variant and spoils the list; then each is read by itself.
+    texts = F.from_json(text, "violations ARRAY<STRING>", STRICT)["violations"]
+    parsed = F.coalesce("violations", F.transform(texts, lambda entry: F.try_parse_json(entry)))
     timed = F.filter(
         F.transform(parsed, _read_entry), lambda entry: entry["timestamp_start"].isNotNull()
     )
     entries = documents.select(
         "msg_id",
         "received_at",
-        "car_plate",
+        _read_text(F.col("car_plate")).alias("car_plate"),
         utc_date(_read_time(F.col("date"))).alias("violation_date"),
         F.posexplode(F.sort_array(timed)).alias("index", "entry"),
     )

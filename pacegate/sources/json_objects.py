@@ -3,6 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+STRICT = {"allowSingleQuotes": "false"}
+
 
 def well_formed(text: Column) -> Column:
     """The text if it is exactly one JSON value, else null.
@@ -15,9 +17,15 @@ def well_formed(text: Column) -> Column:
     return F.when(F.get_json_object(sealed, "$[1]") == seal, text)
 
 
+def is_object(text: Column) -> Column:
+    """Whether the text is exactly one JSON object."""
+    fields = F.from_json(well_formed(text), "MAP<STRING, STRING>", STRICT)
+    return fields.isNotNull() & text.rlike(r"\A\s*\{")
+
+
 def object_fields(text: Column, schema: str) -> Column:
     """Generate one row with the declared fields of a JSON object; unreadable ones are null.
 
     As a generator it parses once, however many later filters and columns use the fields.
     """
-    return F.inline_outer(F.array(F.from_json(text, schema, {"allowSingleQuotes": "false"})))
+    return F.inline_outer(F.array(F.from_json(text, schema, STRICT)))

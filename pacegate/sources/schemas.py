@@ -47,6 +47,15 @@ def documents_with(*fields: str) -> str:
 
 VIOLATION_DOCS = documents_with(*ENTRY_TYPES)
 
+_ENTRY = ", ".join(f"{field} {kind}" for field, kind in ENTRY_TYPES.items())
+VIOLATIONS = f"car_plate STRING, violation_date DATE, {_ENTRY}"
+
 HOLIDAYS = "holiday_date DATE, holiday_name STRING"
 
 WEATHER_READINGS = "reading_id BIGINT, station_km DOUBLE, observed_at TIMESTAMP, rain_mm DOUBLE"
+
+CRASHES = "report_id BIGINT, crashed_at TIMESTAMP, position_km DOUBLE, severity STRING"
+
+ROAD_SIGNS = (
+    "sign_id BIGINT, position_km DOUBLE, sign_kind STRING, put_up_on DATE, taken_down_on DATE"
+)

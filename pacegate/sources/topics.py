@@ -4,6 +4,9 @@ Messages are published as (msg_id, topic, msg_key, payload), where ``msg_id`` gi
 among the messages of a key. They are read with the time of their arrival, ``received_at``.
 """
 
+import math
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +19,13 @@ from pacegate.storage.tables import read_parquet
 
 KAFKA_SCHEME = "kafka://"
 
+# A batch takes at most this much of a topic, so that the watermark moves, and state is cleared,
+# while a backlog is worked off. Kafka counts messages instead, which have about this size.
+BATCH_MB = 1024
+MESSAGE_BYTES = 200
+
+MESSAGES_PER_FILE = 1_000_000
+
 _SERVERS = "kafka.bootstrap.servers"
 
 # A message id holds the Kafka offset above this many bits for the partition.
@@ -23,27 +33,36 @@ _PARTITION_BITS = 16
 
 
 def folder_stream(
-    spark: SparkSession, folder: str, schema: StructType | str, pattern: str = ""
+    spark: SparkSession, folder: str, schema: StructType | str, pattern: str = "", **options: int
 ) -> DataFrame:
     """Follow the Parquet files under a folder, or under its subfolders that match a pattern.
 
     The stream starts with the files that are already there.
     """
     files.make_folder(spark, folder)
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(schema).options(recursiveFileLookup=True, **options)
     return reader.parquet(f"{folder}/{pattern}")
 
 
+def _written(name: str) -> tuple[int, int, str]:
+    """The place of a file within one write: by its task's number, then by its own."""
+    return int(name.split("-")[1]), len(name), name
+
+
 @dataclass(frozen=True)
 class FolderTopics:
     """Topics as one folder of Parquet files each."""
 
     spark: SparkSession
     path: str
+    batch_bytes: int = BATCH_MB << 20
 
     def stream(self, topic: str) -> DataFrame:
-        """Follow one topic from the start."""
-        return folder_stream(self.spark, f"{self.path}/name={topic}", schemas.MESSAGES)
+        """Follow one topic from the start, oldest file first."""
+        folder = f"{self.path}/name={topic}"
+        return folder_stream(
+            self.spark, folder, schemas.MESSAGES, maxBytesPerTrigger=self.batch_bytes
+        )
 
     def read(self, *topics: str) -> DataFrame:
         """The messages that some topics hold so far."""
@@ -51,10 +70,21 @@ class FolderTopics:
         return rows.where(F.col("topic").isin(*topics))
 
     def publish(self, messages: DataFrame) -> None:
-        """Append new messages. A busy key continues, in order, over consecutive files."""
+        """Append new messages in the order of their ids, within files and from file to file.
+
+        Tasks finish in any order, so the files are written out of sight and then let in one by
+        one. A reader that takes a few at a time thus never meets a later message first.
+        """
         stamped = messages.withColumns({"received_at": F.now(), "name": F.col("topic")})
-        ordered = stamped.orderBy("name", "msg_key", "msg_id", "payload")
-        ordered.write.mode("append").partitionBy("name").parquet(self.path)
+        unseen = f"{self.path}/_unseen/{uuid.uuid4().hex}"
+        writer = stamped.orderBy("name", "msg_id", "msg_key", "payload").write.partitionBy("name")
+        writer.option("maxRecordsPerFile", MESSAGES_PER_FILE).parquet(unseen)
+        for topic in files.names_in(self.spark, unseen, "name=*"):
+            names, stamp = files.names_in(self.spark, f"{unseen}/{topic}", "part-*"), 0
+            for name in sorted(names, key=_written):
+                stamp = max(stamp + 1, time.time_ns() // 1_000_000)
+                files.set_modified(self.spark, f"{unseen}/{topic}/{name}", stamp)
+                files.move(self.spark, f"{unseen}/{topic}/{name}", f"{self.path}/{topic}/{name}")
 
 
 @dataclass(frozen=True)
@@ -63,10 +93,12 @@ class KafkaTopics:
 
     spark: SparkSession
     servers: str
+    batch_bytes: int = BATCH_MB << 20
 
     def stream(self, topic: str) -> DataFrame:
         """Follow one topic from the start."""
         reader = self.spark.readStream.format("kafka").option(_SERVERS, self.servers)
+        reader = reader.option("maxOffsetsPerTrigger", self.batch_bytes // MESSAGE_BYTES + 1)
         return from_kafka(reader.options(subscribe=topic, startingOffsets="earliest").load())
 
     def read(self, *topics: str) -> DataFrame:
@@ -82,11 +114,12 @@ class KafkaTopics:
 Topics = FolderTopics | KafkaTopics
 
 
-def open_topics(spark: SparkSession, broker: str) -> Topics:
+def open_topics(spark: SparkSession, broker: str, batch_mb: float = BATCH_MB) -> Topics:
     """The topics at ``kafka://host:port``, or in the folder that any other text names."""
+    batch_bytes = math.ceil(batch_mb * 2**20)
     if broker.startswith(KAFKA_SCHEME):
-        return KafkaTopics(spark, broker.removeprefix(KAFKA_SCHEME))
-    return FolderTopics(spark, broker)
+        return KafkaTopics(spark, broker.removeprefix(KAFKA_SCHEME), batch_bytes)
+    return FolderTopics(spark, broker, batch_bytes)
 
 
 def from_kafka(records: DataFrame) -> DataFrame:

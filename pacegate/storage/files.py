@@ -40,6 +40,19 @@ def names_in(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().getName() for status in system.globStatus(location) or []]
 
 
+def holds_files(spark: SparkSession, folder: str) -> bool:
+    """Whether a folder has entries other than partitions and the hidden files of Spark."""
+    system, everything = _locate(spark, f"{folder}/[!_.]*")
+    _, partitions = _locate(spark, f"{folder}/[!_.]*=*")
+    return len(system.globStatus(everything) or []) > len(system.globStatus(partitions) or [])
+
+
+def set_modified(spark: SparkSession, path: str, milliseconds: int) -> None:
+    """Set the time of a file's last change, by which a stream orders the files of its folder."""
+    system, location = _locate(spark, path)
+    system.setTimes(location, milliseconds, -1)
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a path that is not in use yet, where all of it appears at once."""
     (system, old), (_, new) = _locate(spark, source), _locate(spark, target)

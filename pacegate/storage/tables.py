@@ -6,6 +6,7 @@ a time.
 
 import uuid
 from collections.abc import Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
@@ -23,6 +24,9 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 # Every date is a file of its own, so merging small dates into few tasks would only idle cores.
 _ALL_CORES = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "8KB"}
 
+_FEW_DATES = 100
+_PARALLEL_WRITES = 8
+
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
@@ -78,18 +82,28 @@ class Table:
         return StructType.fromDDL(self.schema).names
 
     @property
-    def _staged(self) -> str:
-        return f"{self.path}.staged"
+    def _staged(self) -> "Table":
+        return Table(self.spark, f"{self.path}.staged", self.schema)
 
     def exists(self) -> bool:
         """Whether anything has been written yet."""
         return files.exists(self.spark, self.path)
 
+    def dates(self) -> list[date]:
+        """The dates that have a partition."""
+        names = files.names_in(self.spark, self.path, f"{self.date_column}=????-??-??")
+        return sorted(date.fromisoformat(name.partition("=")[2]) for name in names)
+
     def stored_among(self, dates: Iterable[date]) -> list[date]:
-        """Those of ``dates`` that have a partition."""
-        if not self.exists():
-            return []
-        return [day for day in dates if files.exists(self.spark, self._partition(day))]
+        """Those of ``dates`` that have a partition. For more than a few, one listing is cheaper."""
+        wanted = set(dates)
+        if len(wanted) > _FEW_DATES:
+            return [day for day in self.dates() if day in wanted]
+        return [day for day in sorted(wanted) if files.exists(self.spark, self._partition(day))]
+
+    def has_loose_files(self) -> bool:
+        """Whether the table is one file, or has files outside any partition."""
+        return files.is_file(self.spark, self.path) or files.holds_files(self.spark, self.path)
 
     def rows_per_date(self, rows: DataFrame) -> dict[date, int]:
         """The partitions that ``rows`` fall into, and their sizes: one number per calendar day."""
@@ -98,13 +112,13 @@ class Table:
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """All rows, or those of some dates without listing the others. Unwritten means empty."""
         if dates is None:
-            paths = [self.path] if self.exists() else []
+            paths, options = [self.path] if self.exists() else [], {}
         else:
             paths = [self._partition(day) for day in self.stored_among(dates)]
+            options = {"basePath": self.path}
         if not paths:
             return no_rows(self.spark, self.schema)
-        rows = read_parquet(self.spark, self.schema, *paths, basePath=self.path)
-        return rows.select(*self.columns)
+        return read_parquet(self.spark, self.schema, *paths, **options).select(*self.columns)
 
     def create(self, rows: DataFrame) -> None:
         """Write a table that does not exist yet. It appears whole or not at all."""
@@ -112,35 +126,66 @@ class Table:
         self._save(self._balanced(rows), unfinished, "static")
         files.move(self.spark, unfinished, self.path)
 
+    def overwrite(self, rows: DataFrame) -> None:
+        """Write over a table that is of no use any more. A failure may leave it empty."""
+        self._save(self._balanced(rows), self.path, "static")
+
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        self.overwrite(no_rows(self.spark, self.schema))
+
     def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+        """Make ``rows`` the whole table. They may come from it; if they fail, it stays as it is."""
         self.recover()
-        self._save(self._balanced(rows), self.path, "static")
+        if self.exists():
+            self._stage_and_apply(rows, "static")
+        else:
+            self.create(rows)
 
     def append(self, rows: DataFrame) -> None:
-        """Add rows to an undated table. The caller leaves out those that it holds already."""
-        rows.select(*self.columns).write.mode("append").parquet(self.path)
+        """Add rows in new files. The caller deals with those that the table holds already."""
+        self.require_partitions()
+        writer = self._balanced(rows).write.mode("append")
+        (writer.partitionBy(self.date_column) if self.date_column else writer).parquet(self.path)
 
     def replace_dates(self, rows: DataFrame) -> None:
         """Replace the dates that occur in ``rows`` and leave all others as they are."""
         self.recover()
+        self.require_partitions()
         self._save(self._balanced(rows), self.path, "dynamic")
 
+    def clear_dates(self, dates: Iterable[date]) -> None:
+        """Leave some dates without rows. Spark writes an empty partition only on its own."""
+        self.require_partitions()
+        nothing = no_rows(self.spark, self.schema).drop(self.date_column)
+
+        def clear(day: date) -> None:
+            nothing.write.mode("overwrite").parquet(self._partition(day))
+
+        with ThreadPoolExecutor(_PARALLEL_WRITES) as pool:
+            list(pool.map(clear, dates))
+
     def revise(self, rows: DataFrame) -> None:
-        """Replace dates, or an undated table, by rows that were computed from the table itself.
+        """Replace dates by rows that were computed from the table itself.
 
         The rows are staged first, so a failure while the old files are being replaced loses
         nothing. Call ``recover`` before reading the rows to revise.
         """
-        with overridden(rows.sparkSession, _ALL_CORES):
-            self._balanced(rows).write.mode("overwrite").parquet(self._staged)
-        files.mark(self.spark, f"{self._staged}/_READY")
-        self._apply_staged()
+        self.require_partitions()
+        self._stage_and_apply(rows, "dynamic")
 
     def recover(self) -> None:
-        """Complete a revision that was staged in full but interrupted afterwards."""
-        if files.exists(self.spark, f"{self._staged}/_READY"):
-            self._apply_staged()
+        """Complete a write that was staged in full but interrupted afterwards."""
+        for marker in files.names_in(self.spark, self._staged.path, "_READY-*"):
+            self._apply_staged(marker.removeprefix("_READY-"))
+
+    def require_partitions(self) -> None:
+        """Refuse to put partitions beside loose files, which Spark would no longer read then."""
+        if self.date_column and self.has_loose_files():
+            raise ValueError(
+                f"{self.path} has no partitions by {self.date_column}, so it can only be replaced"
+                " as a whole. Do that first, or write to another folder."
+            )
 
     def upsert(self, rows: DataFrame, keys: list[str]) -> None:
         """Store rows in place of those with the same keys, rewriting only their dates."""
@@ -154,11 +199,18 @@ class Table:
     def _partition(self, day: date) -> str:
         return f"{self.path}/{self.date_column}={day}"
 
-    def _apply_staged(self) -> None:
-        self._save(read_parquet(self.spark, self.schema, self._staged), self.path, "dynamic")
-        files.move(self.spark, f"{self._staged}/_READY", f"{self._staged}/_APPLIED")
+    def _stage_and_apply(self, rows: DataFrame, overwrite_mode: str) -> None:
+        with overridden(rows.sparkSession, _ALL_CORES):
+            self._staged.overwrite(self._balanced(rows))
+        files.mark(self.spark, f"{self._staged.path}/_READY-{overwrite_mode}")
+        self._apply_staged(overwrite_mode)
+
+    def _apply_staged(self, overwrite_mode: str) -> None:
+        staged = self._staged
+        self._save(staged.read(), self.path, overwrite_mode)
+        files.move(self.spark, f"{staged.path}/_READY-{overwrite_mode}", f"{staged.path}/_APPLIED")
         # No second copy of the rows may outlast their retention.
-        no_rows(self.spark, self.schema).write.mode("overwrite").parquet(self._staged)
+        staged.clear()
 
     def _balanced(self, rows: DataFrame) -> DataFrame:
         rows = rows.select(*self.columns)

@@ -5,7 +5,6 @@ jobs therefore uses a watermark: a repeat is recognised however long after the o
 """
 
 from collections.abc import Callable
-from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, Window
@@ -35,19 +34,13 @@ DELIVERED = (
     "timestamp_start TIMESTAMP, measured_speed DOUBLE"
 )
 FLAGS = "car_plate STRING, flagged_msg_id BIGINT, flagged_at TIMESTAMP"
-TALLIES = "car_plate STRING, n_violations BIGINT, flagged_msg_id BIGINT, flagged_at TIMESTAMP"
+COUNTS = "car_plate STRING, n_violations BIGINT"
 
 _ARRIVAL = ["received_at", "msg_id", "entry_no"]
 
 Step = Callable[[DataFrame], DataFrame]
 
 
-def in_latest_bars(points: DataFrame, bar: timedelta) -> DataFrame:
-    """The distinct points that the count panel covers. An older bar can never return to it."""
-    oldest = panels.latest_bars(points, bar=bar).agg(F.min("minute_start")).scalar()
-    return points.where(F.col("timestamp_start") >= oldest).distinct()
-
-
 def among_latest_speeds(points: DataFrame) -> DataFrame:
     """The distinct points that the speed panel shows. An older one can never return to it."""
     return panels.latest_speeds(points.distinct())
@@ -64,30 +57,29 @@ def panel_sink(
     return batch_sink(entries.select(*panels.POINT), refresh)
 
 
-def first_appearances(entries: DataFrame, keys: list[str], *columns: str) -> DataFrame:
-    """Each key's earliest entry, once, in the batch that brings it. Run it in update mode.
+def _appearances(entries: DataFrame, keys: list[str], *columns: str) -> DataFrame:
+    """Per key its ``first`` entry, their number ``n``, and whether it ``is_new``, in update mode.
 
-    ``dropDuplicates`` would keep an arbitrary entry of that batch. An aggregation can choose, and
+    ``dropDuplicates`` would keep an arbitrary entry of a batch. An aggregation can choose, and
     collapses repeats before the shuffle. A key is new while it has been seen in one batch only,
     which the batch's timestamp tells.
     """
     return (
-        entries.dropna(subset=keys)
-        .withColumn("batch_time", F.current_timestamp())
+        entries.withColumn("batch_time", F.current_timestamp())
         .groupBy(*keys)
         .agg(
             F.min(F.struct(*_ARRIVAL, *columns)).alias("first"),
+            F.count("*").alias("n"),
             (F.min("batch_time") == F.max("batch_time")).alias("is_new"),
         )
-        .where("is_new")
-        .select(*keys, "first.*")
     )
 
 
 def dedupe_sink(entries: DataFrame, table: Table) -> DataStreamWriter:
     """Append each violation id as it first appeared."""
     details = ["car_plate", "violation_type", "timestamp_start", "measured_speed"]
-    new = first_appearances(entries, ["violation_id"], *details)
+    seen = _appearances(entries.dropna(subset="violation_id"), ["violation_id"], *details)
+    new = seen.where("is_new").select("violation_id", "first.*")
     return batch_sink(new, partial(write_batch_part, table), "update")
 
 
@@ -106,14 +98,15 @@ def hourly_counts(entries: DataFrame, cameras: DataFrame, threshold: int) -> Dat
     )
 
 
-def _crossings(new: DataFrame, tallies: DataFrame, more_than: int) -> DataFrame:
+def _crossings(new: DataFrame, totals: DataFrame, more_than: int) -> DataFrame:
     """The messages with which plates pass the threshold. Only a plate's first few can matter."""
     place = F.row_number().over(Window.partitionBy("car_plate").orderBy(*_ARRIVAL))
+    n_before = F.col("n_violations") - F.col("count")
     return (
         new.withColumn("place", place)
         .where(F.col("place") <= more_than + 1)
-        .join(tallies.select("car_plate", "n_violations"), "car_plate", "left")
-        .where(F.zeroifnull("n_violations") + F.col("place") == more_than + 1)
+        .join(totals.join(new.groupBy("car_plate").count(), "car_plate"), "car_plate")
+        .where(n_before + F.col("place") == more_than + 1)
         .select(
             "car_plate",
             F.col("msg_id").alias("flagged_msg_id"),
@@ -123,24 +116,23 @@ def _crossings(new: DataFrame, tallies: DataFrame, more_than: int) -> DataFrame:
 
 
 def offender_sink(
-    entries: DataFrame, more_than: int, tallies: Carryover, flags: Table, priorities: Table
+    entries: DataFrame, more_than: int, flags: Table, counts: Table
 ) -> DataStreamWriter:
-    """Count each plate's distinct violations, flag it once, and keep the list of flagged plates."""
-
-    def update(new: DataFrame, batch_id: int) -> None:
-        before = tallies.before(batch_id)
-        flagged = write_batch_part(flags, _crossings(new, before, more_than), batch_id)
-        added = new.select("car_plate", F.lit(1).cast("bigint").alias("n_violations"))
-        after = (
-            before.unionByName(added, allowMissingColumns=True)
-            .unionByName(flagged, allowMissingColumns=True)
-            .groupBy("car_plate")
-            .agg(
-                F.sum("n_violations").alias("n_violations"),
-                F.max("flagged_msg_id").alias("flagged_msg_id"),
-                F.max("flagged_at").alias("flagged_at"),
-            )
-        )
-        priorities.replace(tallies.save(after, batch_id).dropna(subset="flagged_msg_id"))
+    """Count each plate's distinct violations in state, and write only the plates that change.
 
-    return batch_sink(first_appearances(entries, ["car_plate", "violation_id"]), update, "update")
+    A stream may have one aggregation. It has a group per violation, which finds its first
+    message, and a group without an id per plate, which counts the distinct ones.
+    """
+    key = ["car_plate", "violation_id"]
+    named = entries.select(*key, *_ARRIVAL).dropna(subset=key)
+    per_plate = named.dropDuplicates(key).withColumn("violation_id", F.lit(None).cast("string"))
+    is_total = F.col("violation_id").isNull()
+
+    def update(changed: DataFrame, batch_id: int) -> None:
+        totals = changed.where(is_total).select("car_plate", F.col("n").alias("n_violations"))
+        new = changed.where(~is_total).select("car_plate", "first.*")
+        write_batch_part(counts, totals, batch_id)
+        write_batch_part(flags, _crossings(new, totals, more_than), batch_id)
+
+    matters = F.when(is_total, F.col("n") > more_than).otherwise(F.col("is_new"))
+    return batch_sink(_appearances(named.union(per_plate), key).where(matters), update, "update")

@@ -1,23 +1,24 @@
 """A streaming job's surroundings: its input, its output folder and its saved progress."""
 
+from datetime import timedelta
 from functools import cached_property, reduce
 from typing import Annotated, TypedDict
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from pacegate.detection.readings import Feeds
 from pacegate.functions.parsing import time_parameter
+from pacegate.records.store import ViolationStore
 from pacegate.sources import camera_messages, feed_messages
 from pacegate.sources.dataset import Dataset
-from pacegate.sources.topics import open_topics
+from pacegate.sources.topics import BATCH_MB, open_topics
 from pacegate.storage.files import checkpoint
 from pacegate.storage.tables import Output
-from pacegate.streaming.lateness import punctual
+from pacegate.streaming.lateness import ALLOWANCE, punctual
 from pacegate.streaming.replay import Replay
 from pacegate.streaming.runner import run_streams
-from pacegate.streaming.sinks import Carryover
+from pacegate.streaming.sinks import Carryover, store_sink
 
 REPLAY_BATCHES = 2
 
@@ -36,6 +37,8 @@ class StreamOptions(TypedDict, total=False):
     resent: Annotated[bool, "the topics hold old passages; let only the watermark judge lateness"]
     until: Annotated[str | None, "leave archived rows that arrived from this time on for later"]
     batches: Annotated[int | None, "least number of spans into which an archive is cut"]
+    batch_mb: Annotated[float | None, "megabytes of each topic in one batch; the rest waits"]
+    allowance_hours: Annotated[float | None, "how late a passage may arrive; by default 24"]
 
 
 class StreamJob:
@@ -57,7 +60,11 @@ class StreamJob:
         resent: bool = False,
         until: str | None = None,
         batches: int | None = None,
+        batch_mb: float | None = None,
+        allowance_hours: float | None = None,
     ) -> None:
+        if allowance_hours is not None and allowance_hours < 0:
+            raise ValueError("The allowance for late passages cannot be negative")
         if every is not None and not broker:
             raise ValueError("Only a job with a broker can keep running at an interval")
         if until and broker:
@@ -66,9 +73,10 @@ class StreamJob:
         self.data = Dataset(spark, data_dir)
         self.output = Output(spark, output)
         self.progress = (progress or f"{self.output.path}/progress") + f"/{name}"
-        self.topics = open_topics(spark, broker) if broker else None
+        self.topics = open_topics(spark, broker, batch_mb or BATCH_MB) if broker else None
         self.every = every
-        self.resent = resent
+        self.arrival = "passed_at" if resent else "received_at"
+        self.allowance = ALLOWANCE if allowance_hours is None else timedelta(hours=allowance_hours)
         self.until = time_parameter(until) if until else None
         self.batches = batches or REPLAY_BATCHES
         self._replay: Replay | None = None
@@ -83,31 +91,42 @@ class StreamJob:
         """The cameras as they are at the start, so that reloading them cannot break the job."""
         return checkpoint(self.data.cameras)
 
-    def camera_feeds(self) -> Feeds:
-        """The punctual passages of the three camera topics, each under its own watermark."""
+    def camera_feeds(self, arrival: str | None = None) -> Feeds:
+        """The punctual passages of the three camera topics, each under its own watermark.
+
+        ``arrival`` names a field of the messages that stands in for the time of their arrival.
+        """
         topics = self.topics or self._replayed(self.data.camera_messages, "received_at", "topic")
-        streams = map(topics.stream, camera_messages.TOPICS.values())
-        return Feeds(*(punctual(self._decoded(messages), "received_at") for messages in streams))
+        feeds = [
+            self.punctual(camera_messages.decode(topics.stream(topic)), topic, arrival)
+            for topic in camera_messages.TOPICS.values()
+        ]
+        return Feeds(*feeds)
 
-    def camera_streams(self) -> list[DataFrame]:
+    def camera_streams(self) -> dict[str, DataFrame]:
         """All decoded camera messages: a stream per live topic, or one for the whole archive."""
         if self.topics:
-            streams = map(self.topics.stream, camera_messages.TOPICS.values())
+            streams = {name: self.topics.stream(name) for name in camera_messages.TOPICS.values()}
         else:
-            streams = [self._replayed(self.data.camera_messages, "received_at").stream()]
-        return [self._decoded(messages) for messages in streams]
+            streams = {"archive": self._replayed(self.data.camera_messages, "received_at").stream()}
+        return {name: camera_messages.decode(messages) for name, messages in streams.items()}
 
     def passage_feeds(self) -> Feeds:
         """Like ``camera_feeds``, but the archive is the passage table."""
         if self.topics:
             return self.camera_feeds()
-        return Feeds(*(punctual(feed, "sent_at") for feed in Feeds.split(self._sent_passages())))
+        feeds = zip(Feeds.split(self._sent_passages()), camera_messages.TOPICS)
+        return Feeds(*(self.punctual(feed, f"feed {name}", "sent_at") for feed, name in feeds))
 
     def passages(self) -> DataFrame:
         """All punctual passages. Topics are watermarked first, so one that lags loses nothing."""
         if self.topics:
             return reduce(DataFrame.union, self.camera_feeds())
-        return punctual(self._sent_passages(), "sent_at")
+        return self.punctual(self._sent_passages(), "archive", "sent_at")
+
+    def punctual(self, passages: DataFrame, name: str, arrival: str | None = None) -> DataFrame:
+        """The passages that arrive within the job's allowance. The others are counted by name."""
+        return punctual(passages, arrival or self.arrival, self.allowance, name)
 
     def feed_entries(self) -> DataFrame:
         """The entries of the violation feed."""
@@ -130,9 +149,10 @@ class StreamJob:
             waits_for_watermark=waits_for_watermark,
         )
 
-    def _decoded(self, messages: DataFrame) -> DataFrame:
-        decoded = camera_messages.decode(messages)
-        return decoded.withColumn("received_at", F.col("passed_at")) if self.resent else decoded
+    def run_into(self, store: ViolationStore, violations: DataFrame, echo_rows: int = 0) -> None:
+        """Add a stream of violations to a store, and fold them into its records at the end."""
+        self.run(store=store_sink(violations, store, echo_rows))
+        store.fold()
 
     def _sent_passages(self) -> DataFrame:
         return self._replayed(self.data.passages.drop("event_id", "batch_id"), "sent_at").stream()

@@ -7,23 +7,42 @@ from pyspark.sql import functions as F
 
 from pacegate.functions.times import SECOND, shifted
 
-# How long after a vehicle has passed its reading may arrive and still count.
+# How long after a vehicle has passed its reading may arrive and still count, unless told otherwise.
 ALLOWANCE = timedelta(hours=24)
 
-# Spark drops a row that lies exactly on the watermark, whereas the allowance includes its end.
-WATERMARK_DELAY = ALLOWANCE + SECOND
 
+def watermark_delay(allowance: timedelta) -> timedelta:
+    """Spark drops a row that lies exactly on the watermark, but the allowance includes its end."""
+    return allowance + SECOND
 
-def is_punctual(arrival: str) -> Column:
+
+def is_punctual(arrival: str, allowance: timedelta) -> Column:
     """Whether a passage arrived within the allowance, and not before it happened."""
-    return F.col(arrival).between(F.col("passed_at"), shifted("passed_at", ALLOWANCE))
+    return F.col(arrival).between(F.col("passed_at"), shifted("passed_at", allowance))
+
+
+def punctuality_counts(arrival: str, allowance: timedelta) -> list[Column]:
+    """The number of passages that are kept, and of those that are left out for each reason."""
+    on_time = is_punctual(arrival, allowance)
+    # Spark's watermark begins at the epoch, so its stateful steps take anything older for late.
+    ancient = F.unix_micros("passed_at") <= 0
+    conditions = {
+        "kept": on_time & ~ancient,
+        "early": F.col(arrival) < F.col("passed_at"),
+        "late": F.col(arrival) > shifted("passed_at", allowance),
+        "without_time": on_time.isNull(),
+        "before_1970": on_time & ancient,
+    }
+    return [F.count_if(condition).alias(name) for name, condition in conditions.items()]
 
 
-def punctual(passages: DataFrame, arrival: str) -> DataFrame:
+def punctual(passages: DataFrame, arrival: str, allowance: timedelta, name: str) -> DataFrame:
     """The punctual passages of a stream, under a watermark that never drops one of them.
 
     Lateness is judged by each row's own arrival time, not by the watermark, so results do not
     depend on how the stream is cut into batches. A clock that runs ahead cannot move it either.
+    What is kept and left out is counted under ``name`` in the progress of each batch.
     """
-    delay = f"{WATERMARK_DELAY // SECOND} seconds"
-    return passages.where(is_punctual(arrival)).withWatermark("passed_at", delay)
+    delay = f"{watermark_delay(allowance) // SECOND} seconds"
+    counted = passages.observe(name, *punctuality_counts(arrival, allowance))
+    return counted.where(is_punctual(arrival, allowance)).withWatermark("passed_at", delay)

@@ -1,9 +1,8 @@
 """Live jobs on passages. The watermark bounds what each of them remembers."""
 
 from datetime import timedelta
-from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -17,11 +16,12 @@ from pacegate.detection.readings import (
     with_speeding_flag,
 )
 from pacegate.detection.segments import measured
-from pacegate.functions.times import SECOND, shifted, utc_date
+from pacegate.functions.times import SECOND, seconds_between, shifted, utc_date
 from pacegate.operators.intervals import Reach, without_partner
 from pacegate.operators.joins import broadcast_if_small, salted_lookup
+from pacegate.sources.json_objects import is_object
 from pacegate.storage.tables import Table
-from pacegate.streaming.lateness import WATERMARK_DELAY, is_punctual, punctual
+from pacegate.streaming.lateness import is_punctual, watermark_delay
 from pacegate.streaming.sinks import batch_sink, write_batch_part
 
 TRAFFIC_WINDOW = timedelta(minutes=10)
@@ -29,31 +29,57 @@ TRAFFIC_SLIDE = timedelta(minutes=5)
 
 CAMERA_WINDOW = ["camera_id", "window_start"]
 
+DROP_REASONS = ["malformed", "no_time", "early", "late", "no_plate"]
+
 ALERTS = (
     "car_plate STRING, camera_id BIGINT, passed_at TIMESTAMP, speed_reading DOUBLE, "
     "speed_limit INT, owner_name STRING, owner_addr STRING"
 )
 
 
-def archived(decoded: list[DataFrame]) -> DataFrame:
-    """Each punctual reading in streams of decoded messages once, however often it was sent."""
-    on_time = reduce(DataFrame.union, [punctual(stream, "received_at") for stream in decoded])
+def archived(on_time: DataFrame) -> DataFrame:
+    """Each reading in a stream of punctual, decoded messages once, however often it was sent."""
     origin, day = ["topic", "event_id"], utc_date("passed_at").alias("passed_date")
     distinct = readings(on_time, *origin).dropDuplicates()
     return distinct.select(*origin, *SIGHTING, day, "speed_reading")
 
 
-def set_aside(decoded: DataFrame) -> DataFrame:
+def _untimely(arrival: str, allowance: timedelta) -> Column:
+    """Whether a passage is "early" or "late"; null if it is punctual or has no time."""
+    early = F.col(arrival) < F.col("passed_at")
+    return F.when(early, "early").when(~is_punctual(arrival, allowance), "late")
+
+
+def set_aside(decoded: DataFrame, arrival: str, allowance: timedelta) -> DataFrame:
     """The decoded messages that are not archived, with the ``reason``."""
-    reason = (
-        F.when(F.col("passed_at").isNull(), "undecodable")
-        .when(F.col("received_at") < F.col("passed_at"), "early")
-        .when(~is_punctual("received_at"), "late")
-    )
+    untimely = _untimely(arrival, allowance)
+    reason = F.when(F.col("passed_at").isNull(), "undecodable").otherwise(untimely)
     judged = decoded.select("msg_id", "topic", "payload", "received_at", reason.alias("reason"))
     return judged.dropna(subset="reason")
 
 
+def dropped(decoded: DataFrame, arrival: str, allowance: timedelta) -> DataFrame:
+    """The decoded messages that detection cannot use, with the first ``reason`` that applies."""
+    timeless = F.when(is_object(F.col("payload")), "no_time").otherwise("malformed")
+    reason = F.coalesce(
+        F.when(F.col("passed_at").isNull(), timeless),
+        _untimely(arrival, allowance),
+        F.when(F.col("car_plate").isNull(), "no_plate"),
+    )
+    judged = decoded.select(
+        "msg_id",
+        "topic",
+        "received_at",
+        "payload",
+        "passed_at",
+        seconds_between("passed_at", "received_at").alias("delay_seconds"),
+        reason.alias("reason"),
+    )
+    counts = [F.count_if(F.col("reason") == name).alias(name) for name in DROP_REASONS]
+    kept = F.count_if(F.col("reason").isNull()).alias("kept")
+    return judged.observe("camera messages", kept, *counts).dropna(subset="reason")
+
+
 def alert_sink(
     passages: DataFrame, cameras: DataFrame, registry: DataFrame, table: Table
 ) -> DataStreamWriter:
@@ -77,17 +103,19 @@ def unmatched(feeds: Feeds, window: timedelta = MATCH_WINDOW) -> DataFrame:
     return without_partner(entered, seen_on_b, ["car_plate"], "passed_at", Reach(after=window))
 
 
-def unmatched_at_end(passages: DataFrame, window: timedelta = MATCH_WINDOW) -> DataFrame:
+def unmatched_at_end(
+    passages: DataFrame, allowance: timedelta, window: timedelta = MATCH_WINDOW
+) -> DataFrame:
     """The unmatched passages that the stream still holds when a finished archive has run out.
 
     No later row will move the watermark past them, so they are settled in one batch. It reaches
     back far enough to overlap what the stream has written.
     """
-    counted = passages.where(is_punctual("sent_at") & F.col("car_plate").isNotNull())
+    counted = passages.where(is_punctual("sent_at", allowance) & F.col("car_plate").isNotNull())
     newest = counted.where(F.col("producer_id").isin("A", "B")).groupBy("producer_id")
     newest = newest.agg(F.max("passed_at").alias("passed_at"))
     # The watermark follows the slower feed, and does not move until both have reported.
-    watermark = F.when(F.count("*") == 2, shifted(F.min("passed_at"), -WATERMARK_DELAY))
+    watermark = F.when(F.count("*") == 2, shifted(F.min("passed_at"), -watermark_delay(allowance)))
     settled_before = newest.agg(F.unix_micros(shifted(watermark, -2 * window))).first()[0]
     if settled_before is not None:
         counted = counted.where(F.col("passed_at") >= F.timestamp_micros(F.lit(settled_before)))

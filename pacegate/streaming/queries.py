@@ -21,7 +21,7 @@ from pacegate.storage.files import checkpoint
 from pacegate.storage.tables import Output
 from pacegate.streaming import feed, passages
 from pacegate.streaming.job import StreamJob, StreamOptions
-from pacegate.streaming.sinks import append_sink, store_sink, upsert_sink
+from pacegate.streaming.sinks import ECHOED_ROWS, append_sink, upsert_sink
 
 
 def stream_detect_violations(
@@ -31,17 +31,18 @@ def stream_detect_violations(
     window_minutes: float = MATCH_MINUTES,
     method: AverageMethod = "mean_speed",
     echo: bool = False,
+    echo_rows: int = ECHOED_ROWS,
     **options: Unpack[StreamOptions],
 ) -> DataFrame:
     """Follow the three camera topics and store each violation of a complete run exactly once.
 
-    A violation is merged into its plate's daily record by the batch that completes its run.
-    ``echo`` also prints the violations of each batch.
+    Readers see a violation in its plate's daily record from the batch that completes its run.
+    ``echo`` also prints up to ``echo_rows`` violations of each batch.
     """
     job = StreamJob(spark, data_dir, "detection", **options)
     store, window = ViolationStore(job.output), timedelta(minutes=window_minutes)
     violations = traces.violations(job.camera_feeds(), job.cameras, window, method)
-    job.run(store=store_sink(violations, store, echo))
+    job.run_into(store, violations, echo_rows if echo else 0)
     return store.violations()
 
 
@@ -72,10 +73,12 @@ def stream_upsert_daily_records(
     store = ViolationStore(job.output)
     initial = distinct_violations(job.data.documents)
     store.start_from(daily_records(initial))
-    job.run(store=store_sink(traces.violations(job.passage_feeds(), job.cameras), store))
+    # They are counted now, since the data folder's store may be the one that is about to change.
+    sizes = checkpoint(initial.groupBy(*RECORD_KEY).agg(F.count("*").alias("n_initial")))
+    job.run_into(store, traces.violations(job.passage_feeds(), job.cameras))
     return (
         store.record_sizes("n_violations")
-        .join(initial.groupBy(*RECORD_KEY).agg(F.count("*").alias("n_initial")), RECORD_KEY, "left")
+        .join(sizes, RECORD_KEY, "left")
         .withColumn("n_added", F.col("n_violations") - F.zeroifnull("n_initial"))
         .drop("n_initial")
     )
@@ -98,7 +101,7 @@ def stream_resume_after_stop(
 
     def detect(until: str | None) -> None:
         job = StreamJob(spark, data_dir, "restart", output=folder.path, until=until, batches=1)
-        job.run(store=store_sink(traces.violations(job.passage_feeds(), job.cameras), store))
+        job.run_into(store, traces.violations(job.passage_feeds(), job.cameras))
 
     at_stop = folder.table("at_stop", "car_plate STRING, violation_date DATE, n_at_stop BIGINT")
     if not at_stop.exists():
@@ -138,13 +141,33 @@ def stream_archive_passages(
     """
     job = StreamJob(spark, data_dir, "archive", **options)
     decoded = job.camera_streams()
-    kept, others = passages.archived(decoded), passages.set_aside(reduce(DataFrame.union, decoded))
+    on_time = [job.punctual(stream, name) for name, stream in decoded.items()]
+    kept = passages.archived(reduce(DataFrame.union, on_time))
+    every_message = reduce(DataFrame.union, decoded.values())
+    others = passages.set_aside(every_message, job.arrival, job.allowance)
     archive = job.output.table_for("passage_archive", kept, "passed_date")
     aside = job.output.table_for("messages_set_aside", others)
     job.run(archive=append_sink(kept, archive), aside=append_sink(others, aside))
     return archive.read()
 
 
+def stream_dropped_messages(
+    spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]
+) -> DataFrame:
+    """Set aside every camera message that live detection cannot use, with the reason.
+
+    A message is malformed, has no time, came early or late, or has no plate. The delays in
+    ``dropped_messages`` show what another ``allowance_hours`` would save, and the log has the
+    number of messages kept and dropped for each reason.
+    """
+    job = StreamJob(spark, data_dir, "dropped", **options)
+    every_message = reduce(DataFrame.union, job.camera_streams().values())
+    dropped = passages.dropped(every_message, job.arrival, job.allowance)
+    table = job.output.table_for("dropped_messages", dropped)
+    job.run(dropped=append_sink(dropped, table))
+    return table.read()
+
+
 def stream_instant_alerts(
     spark: SparkSession, data_dir: str, **options: Unpack[StreamOptions]
 ) -> DataFrame:
@@ -173,7 +196,7 @@ def stream_unmatched_passages(
     job.run(unmatched=append_sink(unmatched, table), waits_for_watermark=True)
     if not job.reads_to_the_end:
         return table.read()
-    remaining = passages.unmatched_at_end(job.data.passages).subtract(table.read())
+    remaining = passages.unmatched_at_end(job.data.passages, job.allowance).subtract(table.read())
     return table.read().union(job.output.save("unmatched_at_end", remaining))
 
 
@@ -201,7 +224,7 @@ def stream_count_panel(
     """
     job, bar = StreamJob(spark, data_dir, "count_panel", **options), timedelta(minutes=minutes)
     panel, shown = job.output.table("count_panel", feed.COUNT_PANEL), job.carryover(feed.POINTS)
-    keep, draw = partial(feed.in_latest_bars, bar=bar), partial(panels.count_panel, bar=bar)
+    keep, draw = partial(panels.in_latest_bars, bar=bar), partial(panels.count_panel, bar=bar)
     job.run(panel=feed.panel_sink(job.feed_entries(), keep, draw, shown, panel))
     return panel.read()
 
@@ -265,11 +288,12 @@ def stream_repeat_offenders(
 ) -> DataFrame:
     """Flag a vehicle as a priority with the message that takes it over the threshold.
 
-    The flag is appended to ``offender_flags`` once, while ``priority_vehicles`` goes on counting.
+    The flag is appended to ``offender_flags`` once. Each batch appends the new counts of the
+    flagged plates that it touches to ``offender_counts``, where a plate's greatest is its latest.
     """
     job = StreamJob(spark, data_dir, "offenders", **options)
     flags = job.output.table("offender_flags", feed.FLAGS)
-    priorities = job.output.table("priority_vehicles", feed.TALLIES)
-    tallies = job.carryover(feed.TALLIES)
-    job.run(flags=feed.offender_sink(job.feed_entries(), more_than, tallies, flags, priorities))
-    return priorities.read()
+    counts = job.output.table("offender_counts", feed.COUNTS)
+    job.run(flags=feed.offender_sink(job.feed_entries(), more_than, flags, counts))
+    latest = counts.read().groupBy("car_plate").agg(F.max("n_violations").alias("n_violations"))
+    return latest.join(flags.read(), "car_plate")

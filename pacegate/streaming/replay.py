@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacegate.sources.topics import folder_stream
@@ -19,7 +19,7 @@ from pacegate.storage import files
 from pacegate.streaming.runner import Delivery
 
 # The watermark moves, and state is cleared, between one delivery and the next.
-ROWS_PER_DELIVERY = 1_000_000_000
+ROWS_PER_DELIVERY = 200_000_000
 
 # Each task may meet every span. With more spans than this, rows are gathered by span first.
 MAX_SPANS_PER_TASK = 8
@@ -30,6 +30,17 @@ MIN_ROWS_PER_FILE = 4000
 
 _SPAN = "arrived_by"
 _LANE = "lane"
+_SAMPLES_PER_SPAN = 100
+
+
+def _end_of_span(arrival: Column, ends: list[int]) -> Column:
+    """The first of the rising ends that the arrival is not after, by binary search."""
+    if len(ends) == 1:
+        return F.lit(ends[0]).cast("long")
+    earlier, later = ends[: len(ends) // 2], ends[len(ends) // 2 :]
+    return F.when(arrival <= earlier[-1], _end_of_span(arrival, earlier)).otherwise(
+        _end_of_span(arrival, later)
+    )
 
 
 @dataclass(frozen=True)
@@ -60,7 +71,7 @@ class Replay:
     def deliveries(self, at_least: int, until: datetime | None = None) -> list[Delivery]:
         """Stage what arrived after the last delivery, and before ``until`` if there is one.
 
-        It is cut into ``at_least`` spans of equal length, and into more if it is large.
+        It is cut into ``at_least`` spans of about equally many rows, and into more if it is large.
         """
         spark, arrival = self.rows.sparkSession, F.col(self.arrival)
         pending = self.rows.where(arrival.isNotNull() if until is None else arrival < until)
@@ -79,12 +90,14 @@ class Replay:
 
     def _stage(self, rows: DataFrame, at_least: int) -> list[int]:
         arrival = F.unix_micros(self.arrival)
-        n_rows, first, last = rows.agg(F.count("*"), F.min(arrival), F.max(arrival)).first()
+        n_rows = rows.count()
         if not n_rows:
             return []
         n_spans = max(at_least, math.ceil(n_rows / ROWS_PER_DELIVERY))
-        length = (last - first) // n_spans + 1
-        folders = {_SPAN: arrival + (last - arrival) % length}
+        shares = [span / n_spans for span in range(1, n_spans + 1)]
+        quantiles = F.percentile_approx(arrival, shares, _SAMPLES_PER_SPAN * n_spans)
+        ends, last = rows.agg(quantiles, F.max(arrival)).first()
+        folders = {_SPAN: _end_of_span(arrival, sorted({*ends[:-1], last}))}
         if self.lanes:
             folders[_LANE] = F.col(self.lanes)
         placed = rows.withColumns(folders)

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from pacegate.session import is_local, is_one_process, overridden
+from pacegate.streaming.progress import reported
 
 # State lives in RocksDB, so that its size is bounded by disk rather than by the heap.
 STATE_SETTINGS = {
@@ -86,15 +87,14 @@ def run_streams(
     ``waits_for_watermark`` adds a batch whenever the watermark has moved, for results that are
     due then; other jobs clear their state with the next batch that has data.
     """
-    started: list[StreamingQuery] = []
+    with reported(spark) as started:
 
-    def start(name: str, **trigger: str | bool) -> StreamingQuery:
-        resumable = sinks[name].option("checkpointLocation", f"{progress}/{name}")
-        with overridden(spark, _settings(spark, waits_for_watermark)):
-            started.append(resumable.trigger(**trigger).start())
-        return started[-1]
+        def start(name: str, **trigger: str | bool) -> StreamingQuery:
+            resumable = sinks[name].option("checkpointLocation", f"{progress}/{name}")
+            with overridden(spark, _settings(spark, waits_for_watermark)):
+                started.append(resumable.trigger(**trigger).start())
+            return started[-1]
 
-    try:
         if every is not None:
             _follow([start(name, processingTime=f"{every} seconds") for name in sinks])
         elif deliveries:
@@ -102,6 +102,3 @@ def run_streams(
         else:
             for name in sinks:
                 start(name, availableNow=True).awaitTermination()
-    finally:
-        for query in started:
-            query.stop()

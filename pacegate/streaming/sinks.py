@@ -21,6 +21,10 @@ WRITE_ATTEMPTS = 3
 RETRY_PAUSE_SECONDS = 1.0
 ECHOED_ROWS = 1000
 
+# A running job folds its violations into their records after this many batches, so that readers
+# never have more than that many small files to merge.
+BATCHES_PER_FOLD = 500
+
 # Spark turns adaptive execution off for a stateful query. Writing its batch is an ordinary job,
 # which needs it to split busy dates and skewed joins.
 _ADAPTIVE = {"spark.sql.adaptive.enabled": "true"}
@@ -62,24 +66,26 @@ def upsert_sink(rows: DataFrame, table: Table, keys: list[str]) -> DataStreamWri
 
 
 def store_sink(
-    violations: DataFrame, store: ViolationStore, echo: bool = False
+    violations: DataFrame, store: ViolationStore, echo_rows: int = 0
 ) -> DataStreamWriter:
-    """Merge each batch's violations into their daily records; ``echo`` also prints them."""
+    """Add each batch's violations to the store, and print up to ``echo_rows`` of them."""
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
+    def add(batch: DataFrame, batch_id: int) -> None:
         found = with_violation_id(batch.distinct())
-        if echo:
-            found.show(ECHOED_ROWS, truncate=False)
-        log.info("Batch %d added %d violations", batch_id, store.merge(found))
+        if echo_rows:
+            found.show(echo_rows, truncate=False)
+        store.add(found)
+        if (batch_id + 1) % BATCHES_PER_FOLD == 0:
+            store.fold()
 
     store.start_empty()
-    return batch_sink(violations, merge)
+    return batch_sink(violations, add)
 
 
 def write_batch_part(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
     """Add one batch's rows to a table, in place of an earlier attempt's, and return them."""
     part = replace(table, path=f"{table.path}/batch={batch_id}")
-    part.replace(rows)
+    part.overwrite(rows)
     return part.read()
 
 
@@ -103,5 +109,5 @@ class Carryover:
 
     def save(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Leave ``rows`` for the next batch, and return them as stored."""
-        self._copy(batch_id).replace(rows)
+        self._copy(batch_id).overwrite(rows)
         return self._copy(batch_id).read()

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from pacegate.records.entries import with_violation_id
 from pacegate.sources import schemas
 from pacegate.sources.camera_messages import TOPICS
 
@@ -24,6 +25,8 @@ SCHEMAS = {
     "feed_messages": schemas.FEED_MESSAGES,
     "holidays": schemas.HOLIDAYS,
     "weather_readings": schemas.WEATHER_READINGS,
+    "crashes": schemas.CRASHES,
+    "road_signs": schemas.ROAD_SIGNS,
 }
 
 FILES_PER_TABLE = 3
@@ -130,3 +133,9 @@ def feed_payload(plate: str | None, entries: list[dict | None]) -> str:
 
     violations = [fields and written(fields) for fields in entries]
     return json.dumps(written({"car_plate": plate, "date": at("00:00"), "violations": violations}))
+
+
+def violations(spark: SparkSession, *found: tuple[str, datetime]) -> DataFrame:
+    """Instantaneous violations, each given as a plate and a time."""
+    flat = [entry(None, time, car_plate=plate, violation_date=time.date()) for plate, time in found]
+    return with_violation_id(frame(spark, schemas.VIOLATIONS, flat))

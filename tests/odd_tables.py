@@ -213,6 +213,29 @@ def _weather(dice: _Dice) -> list[tuple]:
     ]
 
 
+def _position(dice: _Dice) -> float | None:
+    near_a_camera = dice.choice(CAMERAS)[3] + dice.choice([-0.5, 0.0, 0.5])
+    return dice.mostly(near_a_camera, [None, math.nan, math.inf, -1.0])
+
+
+def _crashes(dice: _Dice) -> list[tuple]:
+    return [
+        (
+            report_id,
+            dice.mostly(RESTART + dice.randint(0, 2) * HOUR, [None]),
+            _position(dice),
+            dice.choice(["damage", " FATAL ", "serious", "", None]),
+        )
+        for report_id in range(80)
+    ]
+
+
+def _road_signs(dice: _Dice) -> list[tuple]:
+    days = [None, *(RESTART.date() + timedelta(days=days) for days in range(-3, 3))]
+    kinds = ["limit_sign", " LIMIT_SIGN", "rumble_strips", "", None]
+    return [(i, _position(dice), dice.choice(kinds), *dice.choices(days, k=2)) for i in range(30)]
+
+
 def odd_tables(seed: int = 1) -> dict[str, list]:
     """The rows of every input table."""
     dice = _Dice(seed)
@@ -228,4 +251,6 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
         "feed_messages": _feed_messages(dice),
         "holidays": [(day, None) for day in holidays],
         "weather_readings": _weather(dice),
+        "crashes": _crashes(dice),
+        "road_signs": _road_signs(dice),
     }

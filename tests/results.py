@@ -15,6 +15,7 @@ from pacegate.plans.statements import sql_statement
 PARTLY_STATED = {
     "load_historic_violations": ("past_violations", "violation_id"),
     "stream_detect_violations": ("detected_violations", "violation_id"),
+    "publish_then_detect": ("punctual_violations", "violation_id"),
     "detect_violations_any_rule": ("road_violations", "violation_id"),
     "publish_passage_messages": ("sent_passages", "payload"),
     "publish_violation_feed": ("published_documents", "payload"),

@@ -18,9 +18,9 @@ def lose_executors(spark, monkeypatch):
         for cached in context.getPersistentRDDs():
             environment.blockManager().master().removeRdd(cached, True)
 
-    def lose_and_write(*arguments):
+    def lose_and_write(*arguments, **options):
         lose()
-        write(*arguments)
+        write(*arguments, **options)
 
     monkeypatch.setattr(DataFrameWriter, "parquet", lose_and_write)
     return lose

@@ -2,15 +2,20 @@
 
 import json
 
+from pacegate.analytics.queries import stored_count_panel, stored_speed_panel
 from pacegate.ingest.queries import decode_violation_feed
 from pacegate.plans.statements import sql_statement
 from pacegate.records.queries import publish_violation_feed
 from pacegate.records.store import ViolationStore
 from pacegate.sources import schemas
 from pacegate.storage.tables import Output
-from pacegate.streaming.queries import stream_count_panel, stream_repeat_offenders
-from tests.builders import DAY, at, entry, feed_payload, frame, write_tables
-from tests.results import assert_matches_sql, rows, values
+from pacegate.streaming.queries import (
+    stream_count_panel,
+    stream_repeat_offenders,
+    stream_speed_panel,
+)
+from tests.builders import DAY, at, entry, feed_payload, frame, violations, write_tables
+from tests.results import assert_matches_sql, data_files, rows, values
 
 
 def test_the_feed_carries_every_entry_unchanged(spark, odd, output):
@@ -66,6 +71,64 @@ def test_a_poll_publishes_and_relays_only_what_has_changed(spark, tmp_path, outp
     assert rows(hourly, "minute_start", "n_violations") == [(at("07:00"), 1), (at("08:00"), 2)]
 
 
+def test_a_live_change_is_published_without_reading_other_dates(spark, tmp_path, output):
+    folder = str(tmp_path / "store")
+    store = ViolationStore(Output(spark, folder))
+    store.merge(violations(spark, ("OLD", at("08:00", -1)), ("P", at("08:00")), ("Q", at("09:00"))))
+    publish_violation_feed(spark, folder, output=output)
+    # The earlier day is corrupted on purpose, in the store and in the outbox.
+    for file in tmp_path.glob("*/*.parquet/violation_date=2024-01-30/*.parquet"):
+        file.write_bytes(b"not Parquet")
+
+    def poll():
+        published = publish_violation_feed(spark, folder, output=output)
+        return rows(
+            published.where(f"violation_date = '{DAY}'"), "send_order", "car_plate", "n_violations"
+        )
+
+    store.add(violations(spark, ("P", at("10:00"))))
+    assert poll() == [(2, "P", 1), (3, "Q", 1), (4, "P", 2)]
+    store.fold()
+    assert poll() == [(2, "P", 1), (3, "Q", 1), (4, "P", 2)]
+
+
+def test_a_batch_writes_the_counts_of_its_own_plates_only(spark, tmp_path, output):
+    listed = [entry(f"v{number}", at("08:00")) for number in range(7)]
+    sent = [("P", 6), ("Q", 6), ("R", 1), ("P", 7), ("Q", 6)]
+    messages = [
+        (i, feed_payload(plate, listed[:n]), at("09:00", i)) for i, (plate, n) in enumerate(sent)
+    ]
+    folder = write_tables(tmp_path, feed_messages=messages)
+
+    stream_repeat_offenders(spark, folder, output=output, until="2024-02-03", batches=1)
+    before = data_files(output, "offender_counts")
+    priorities = stream_repeat_offenders(spark, folder, output=output, batches=1)
+
+    assert rows(
+        priorities, "car_plate", "n_violations", "flagged_msg_id"
+    ) == [("P", 7, 0), ("Q", 6, 1)]
+    assert before < data_files(output, "offender_counts")
+    assert rows(spark.read.parquet(f"{output}/offender_counts.parquet/batch=1")) == [("P", 7)]
+
+
+def test_stored_panels_count_repeats_once_like_the_live_ones(spark, tmp_path):
+    listed = [
+        entry("a", at("08:00"), 120.0),
+        entry("replayed", at("08:00"), 120.0),
+        entry(None, at("08:01")),
+    ]
+    folder = write_tables(
+        tmp_path,
+        violation_docs=[(i, "P", DAY, listed * 2) for i in range(2)],
+        feed_messages=[(i, feed_payload("P", listed * 2), at("09:00", i)) for i in range(2)],
+    )
+    counts, speeds = stored_count_panel(spark, folder), stored_speed_panel(spark, folder)
+    assert rows(counts, "minute_start", "n_violations") == [(at("08:00"), 2), (at("08:01"), 1)]
+    assert values(speeds, "measured_speed") == [120.0, 120.0, 130.0]
+    assert rows(counts) == rows(stream_count_panel(spark, folder))
+    assert rows(speeds) == rows(stream_speed_panel(spark, folder))
+
+
 def test_a_plate_is_flagged_once_although_its_count_goes_on(spark, tmp_path, output):
     listed = [entry(f"v{number}", at("08:00")) for number in range(8)]
     messages = [(size, feed_payload("P", listed[:size]), at("09:00", size)) for size in (5, 7, 8)]

@@ -4,6 +4,7 @@ import os
 import signal
 from datetime import timedelta
 from pathlib import Path
+from unittest.mock import MagicMock
 
 import pyarrow.parquet as pq
 import pytest
@@ -11,8 +12,9 @@ from pyspark.errors import StreamingQueryException
 
 from pacegate.detection.readings import MATCH_WINDOW
 from pacegate.ingest.queries import publish_passage_messages
+from pacegate.plans.queries import publish_then_detect
 from pacegate.records.store import ViolationStore
-from pacegate.sources import schemas
+from pacegate.sources import schemas, topics
 from pacegate.sources.dataset import Dataset
 from pacegate.streaming import queries, sinks
 from tests.builders import (
@@ -149,6 +151,89 @@ def test_old_passages_that_are_published_today_count_only_on_request(road, tmp_p
     assert values(road.run(resent=True, progress=str(tmp_path / "again")), "car_plate") == ["FAST"]
 
 
+def test_the_allowance_can_be_set_and_what_it_leaves_out_is_logged(road, caplog):
+    caplog.set_level("INFO", "pacegate")
+    late, *others = run("KEPT", at("08:00"), *FAST_AT_A)
+    long_ago = at("08:00").replace(year=1969)
+    road.send(*others, *run("OTHER", at("14:00", 1), *LEGAL))
+    road.run(allowance_hours=48)
+    road.send(
+        {**late, "sent_at": at("14:00", 1)},
+        passage("LATE", "A", at("08:00"), 80.0, sent_at=at("08:00", 2) + TICK),
+        *[passage("EARLY", "A", at("08:00"), 80.0, sent_at=at("07:00"))] * 2,
+        *[passage("ANCIENT", "A", long_ago, 80.0)] * 3,
+        *[passage("TIMELESS", "A", None, 80.0, sent_at=at("08:00"))] * 4,
+    )
+    assert values(road.run(allowance_hours=48), "car_plate") == ["KEPT"]
+    counts = "1 kept, 2 early, 1 late, 4 without time, 3 before 1970"
+    assert f"In all, camera_event_a: {counts}" in caplog.messages
+
+
+def test_a_published_backlog_is_detected_in_bounded_batches_and_only_once(
+    road, monkeypatch, caplog
+):
+    caplog.set_level("INFO", "pacegate")
+    monkeypatch.setattr(topics, "MESSAGES_PER_FILE", 2)
+    plates = [f"PLATE {9 - day}" for day in range(8)]
+    passages = [
+        {**row, "sent_at": row["passed_at"] + (day % 2) * ONE_DAY, "batch_id": -day}
+        for day, plate in enumerate(plates)
+        for row in run(plate, at("08:00", day), *FAST_AT_A)
+    ]
+    untimed = [{**row, "sent_at": None} for row in run("UNTIMED", at("09:00"), *FAST_AT_A)]
+    write_tables(
+        Path(road.data), passages=[*passages, *untimed, passage(None, "A", at("08:00"), 80.0)]
+    )
+
+    stored = rows(road.run(publish_then_detect, batch_mb=0.001))
+    assert sorted(row[1] for row in stored) == sorted(plates)
+    assert "Batch 4," in caplog.text and "behind the watermark" not in caplog.text
+    assert "1 passages lack" in caplog.text
+    assert "8 kept, 0 early, 0 late, 1 without time" in caplog.text
+    (progress,) = Path(road.options["output"], "progress").iterdir()
+    held = road.held(f"{progress.name}/store")
+    assert plates[-1] in held and not any(plate in held for plate in plates[:4])
+
+    assert rows(road.run(publish_then_detect)) == stored
+    assert road.spark.read.parquet(road.options["broker"]).count() == 27
+
+
+def test_a_running_job_folds_its_violations_from_time_to_time(road, monkeypatch):
+    monkeypatch.setattr(sinks, "BATCHES_PER_FOLD", 2)
+    monkeypatch.setattr(ViolationStore, "fold", folds := MagicMock())
+    for day in range(3):
+        road.send(*run("FAST", at("08:00", day), *FAST_AT_A))
+    assert road.run(batch_mb=0.001).count() == 3
+    assert folds.call_count == 2 and not data_files(road.options["output"], "violation_docs")
+
+
+def test_each_unusable_message_is_kept_with_its_first_reason(road, tmp_path, caplog):
+    caplog.set_level("INFO", "pacegate")
+    # These payloads are corrupted on purpose.
+    payloads = [None, "{", "[{}]", "{} {}", "{'car_plate': 'P'}", " {}", '{"timestamp": 5}']
+    road.send(
+        passage("", "A", at("08:00"), None, sent_at=at("08:00", 1)),
+        passage(None, "A", at("08:00"), 80.0),
+        passage(None, "B", at("08:00"), 80.0, sent_at=at("07:59:59.5")),
+        passage("P", "B", at("08:00"), 80.0, sent_at=at("08:00:01", 1)),
+        messages=[
+            (10 + i, "camera_event_c", "P", text, at("08:00")) for i, text in enumerate(payloads)
+        ],
+    )
+    assert rows(road.run(queries.stream_dropped_messages), "msg_id", "reason", "delay_seconds") == [
+        (1, "no_plate", 0.0),
+        (2, "early", -0.5),
+        (3, "late", 86401.0),
+        *[(msg_id, "malformed", None) for msg_id in range(10, 15)],
+        *[(msg_id, "no_time", None) for msg_id in (15, 16)],
+    ]
+    assert "1 kept, 5 malformed, 2 no time, 1 early, 1 late, 1 no plate" in caplog.messages[-1]
+    road.options["output"] = str(tmp_path / "patient")
+    assert "late" not in values(
+        road.run(queries.stream_dropped_messages, allowance_hours=25), "reason"
+    )
+
+
 def test_an_alert_needs_no_other_camera_and_is_raised_once(road):
     for _ in range(2):
         road.send(passage("FAST", "A", at("08:00"), 120.0))
@@ -193,14 +278,14 @@ def test_the_archive_keeps_other_messages_aside_with_the_reason(road):
 
 @pytest.mark.parametrize("every", [None, 1])
 def test_a_failed_write_is_retried_and_a_lasting_failure_loses_nothing(road, monkeypatch, every):
-    merge, failures = ViolationStore.merge, [OSError("store is down")] * (sinks.WRITE_ATTEMPTS + 1)
+    add, failures = ViolationStore.add, [OSError("store is down")] * (sinks.WRITE_ATTEMPTS + 1)
 
     def unreliable(store, violations):
         if failures:
             raise failures.pop()
-        return merge(store, violations)
+        add(store, violations)
 
-    monkeypatch.setattr(ViolationStore, "merge", unreliable)
+    monkeypatch.setattr(ViolationStore, "add", unreliable)
     monkeypatch.setattr(sinks, "RETRY_PAUSE_SECONDS", 0)
     road.send(*run("FAST", at("08:00"), *FAST_AT_A))
 
@@ -211,17 +296,16 @@ def test_a_failed_write_is_retried_and_a_lasting_failure_loses_nothing(road, mon
 
 
 def test_a_job_at_an_interval_takes_new_messages_until_it_is_interrupted(road, monkeypatch):
-    merge, waiting = ViolationStore.merge, [run("SECOND", at("09:00"), *FAST_AT_A)]
+    add, waiting = ViolationStore.add, [run("SECOND", at("09:00"), *FAST_AT_A)]
 
-    def merge_and_go_on(store, violations):
-        n_added = merge(store, violations)
+    def add_and_go_on(store, violations):
+        add(store, violations)
         if waiting:
             road.send(*waiting.pop())
         else:
             os.kill(os.getpid(), signal.SIGUSR1)
-        return n_added
 
-    monkeypatch.setattr(ViolationStore, "merge", merge_and_go_on)
+    monkeypatch.setattr(ViolationStore, "add", add_and_go_on)
     road.send(*run("FIRST", at("08:00"), *FAST_AT_A))
     handler = signal.signal(signal.SIGUSR1, signal.default_int_handler)
     try:

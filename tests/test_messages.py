@@ -79,6 +79,24 @@ def test_a_bad_feed_entry_or_field_leaves_the_others_intact(spark):
     ]
 
 
+def test_a_value_of_another_kind_is_no_entry_and_no_text(spark):
+    document = json.loads(
+        feed_payload({"a": 1}, [entry([1], at("08:00"), violation_type={"b": 2})])
+    )
+    (written,) = document["violations"]
+    document["violations"] += [json.dumps(written), written | {"violation_id": '{"a":1}'}]
+    # The first entry repeats a key on purpose.
+    ambiguous = feed_payload("P", [{"x": 1}, entry("v", at("08:00"))]).replace(
+        '"x": 1', '"x": 1, "x": 2'
+    )
+    found = feed_entries(spark, json.dumps(document), ambiguous)
+    assert rows(found, "msg_id", "car_plate", "violation_id", "violation_type") == [
+        (0, None, None, None),
+        (0, None, '{"a":1}', None),
+        (1, "P", "v", "instantaneous"),
+    ]
+
+
 def test_published_passages_lie_in_batch_order_and_the_unsent_are_kept(
     spark, odd, output, as_if_large, caplog
 ):

@@ -36,6 +36,14 @@ def test_a_large_archive_is_cut_into_more_batches_than_asked_for(archive, monkey
     assert len(batches) == 10 and sum(batches, []) == MINUTES
 
 
+def test_an_arrival_far_in_the_future_does_not_crowd_the_others_into_one_batch(spark, tmp_path):
+    arrivals = [(minute, at("08:00", 27_000 if minute == 59 else minute)) for minute in MINUTES]
+    archive = Replay(
+        frame(spark, "minute INT, arrival TIMESTAMP", arrivals), "arrival", str(tmp_path)
+    )
+    assert [len(batch) for batch in batches_of(archive, archive.deliveries(4))] == [15] * 4
+
+
 def test_a_run_goes_on_after_the_last_delivery_of_the_one_before(archive):
     until_a_stop = batches_of(archive, archive.deliveries(2, until=at("08:20")))
     until_a_crash = batches_of(archive, archive.deliveries(4)[:1])

@@ -5,18 +5,30 @@ from datetime import date, timedelta
 from pathlib import Path
 from unittest.mock import MagicMock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from pacegate.detection.queries import backfill_daily_records
-from pacegate.records import queries
-from pacegate.records.entries import entry_count, with_violation_id
+from pacegate.records import lookups, queries
+from pacegate.records.entries import entry_count
 from pacegate.records.store import ViolationStore
 from pacegate.sources import schemas
 from pacegate.sources.dataset import Dataset
 from pacegate.storage import files
 from pacegate.storage.tables import Output, Table
-from tests.builders import CAMERAS, DAY, at, entry, frame, run, write_tables
+from pacegate.streaming.queries import stream_upsert_daily_records
+from tests.builders import (
+    CAMERAS,
+    DAY,
+    arrow_table,
+    at,
+    entry,
+    frame,
+    run,
+    violations,
+    write_tables,
+)
 from tests.results import data_files, plan, rows, values
 
 NEXT_DAY = DAY + timedelta(days=1)
@@ -27,14 +39,6 @@ def store(spark, output):
     return ViolationStore(Output(spark, output))
 
 
-def violations(spark, *found):
-    """Instantaneous violations, each given as a plate and a time."""
-    flat = [entry(None, time, car_plate=plate, violation_date=time.date()) for plate, time in found]
-    fields = ", ".join(f"{name} {kind}" for name, kind in schemas.ENTRY_TYPES.items())
-    schema = f"car_plate STRING, violation_date DATE, {fields}"
-    return with_violation_id(frame(spark, schema, flat))
-
-
 def sizes(store):
     return rows(store.documents().select("car_plate", "violation_date", entry_count().alias("n")))
 
@@ -57,6 +61,94 @@ def test_a_merge_extends_records_in_time_order_and_writes_only_their_dates(spark
     assert untouched and files_of(output, NEXT_DAY) == untouched
 
 
+def test_added_violations_show_in_their_records_before_any_record_is_written(spark, store, output):
+    store.merge(violations(spark, ("P", at("09:00")), ("Q", at("09:00")), ("S", at("09:00", 2))))
+    before = data_files(output, "violation_docs")
+    expected = [("P", DAY, 2), ("P", NEXT_DAY, 1), ("Q", DAY, 1), ("S", at("09:00", 2).date(), 1)]
+
+    for _ in range(2):
+        store.add(violations(spark, ("P", at("08:00")), ("Q", at("09:00")), ("P", at("08:00", 1))))
+    assert data_files(output, "violation_docs") == before
+    assert sizes(store) == rows(store.record_sizes("n")) == expected
+    seen = rows(Dataset(spark, output).documents)
+    of_day = queries.violations_for_hour(spark, output, day=str(DAY), hour=8)
+    assert rows(of_day, "car_plate", "entry_no") == [("P", 1)]
+
+    store.fold()
+    assert rows(store.table.read()) == seen and store.pending.read().isEmpty()
+
+
+def test_a_fold_that_is_interrupted_adds_nothing_twice(spark, store, output, monkeypatch):
+    store.add(violations(spark, ("P", at("08:00"))))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="crash"):
+        patch.setattr(Table, "clear", MagicMock(side_effect=OSError("crash")))
+        store.fold()
+    assert sizes(store) == [("P", DAY, 1)]
+    store.fold()
+    assert sizes(store) == [("P", DAY, 1)]
+
+
+WRITERS = [stream_upsert_daily_records, backfill_daily_records, queries.expire_old_records]
+
+
+@pytest.mark.parametrize("layout", ["file", "flat folder"])
+def test_a_store_without_partitions_is_left_alone_until_it_is_compacted(spark, tmp_path, layout):
+    old_day, expired_day = date(2023, 1, 1), date(2015, 1, 1)
+    stored = [
+        (i, "OLD", day, [entry("v", at("08:00"))]) for i, day in enumerate([old_day, expired_day])
+    ]
+    folder = write_tables(
+        tmp_path, cameras=CAMERAS, passages=run("NEW", at("08:00"), 111.0, 80.0, 80.0)
+    )
+    if layout == "file":
+        pq.write_table(
+            arrow_table(schemas.VIOLATION_DOCS, stored), tmp_path / "violation_docs.parquet"
+        )
+    else:
+        write_tables(tmp_path, violation_docs=stored)
+
+    def on_disk():
+        return rows(
+            spark.read.parquet(f"{folder}/violation_docs.parquet"), "car_plate", "violation_date"
+        )
+
+    for job in WRITERS:
+        with pytest.raises(ValueError, match="has no partitions"):
+            job(spark, folder, output=folder)
+    assert on_disk() == [("OLD", expired_day), ("OLD", old_day)]
+
+    queries.compact_daily_records(spark, folder, output=folder)
+    assert values(stream_upsert_daily_records(spark, folder, output=folder), "n_added") == [0, 0, 1]
+    backfill_daily_records(spark, folder, output=folder)
+    assert on_disk() == [("NEW", DAY), ("OLD", expired_day), ("OLD", old_day)]
+    queries.expire_old_records(spark, folder, output=folder)
+    assert on_disk() == [("NEW", DAY), ("OLD", old_day)]
+
+
+def test_a_replacement_that_fails_keeps_the_old_table(spark, output):
+    table = Output(spark, output).table("numbers", "id BIGINT")
+    table.replace(spark.range(3))
+    with pytest.raises(Exception, match="disk full"):
+        table.replace(spark.range(20).where(F.assert_true(F.col("id") != 19, "disk full").isNull()))
+    assert values(table.read(), "id") == [0, 1, 2]
+    table.replace(table.read().where("id > 0"))
+    assert values(table.read(), "id") == [1, 2]
+
+
+def test_a_lookup_by_id_searches_the_ids_of_one_date(spark, store, output):
+    store.merge(violations(spark, *[(plate, at("08:00", day)) for plate in "PQ" for day in (0, 1)]))
+    wanted = values(store.violations().where("car_plate = 'Q'"), "violation_id")[1]
+
+    search = lookups.holders_of(store, wanted)
+    assert "violations:array<struct<violation_id:string>>" in plan(search)
+    found = queries.violation_by_id(spark, output, violation_id=wanted)
+    assert rows(found, "car_plate", "violation_date") == [("Q", NEXT_DAY)]
+    assert all(str(NEXT_DAY) in file for file in search.inputFiles() + found.inputFiles())
+    assert "GreaterThanOrEqual(car_plate,Q)" in plan(found)
+    for unknown in ("other", wanted.replace("-02-", "-13-"), wanted.replace("2024", "2020", 1)):
+        assert rows(queries.violation_by_id(spark, output, violation_id=unknown)) == []
+
+
 def test_a_violation_that_is_stored_under_another_id_is_not_added(spark, store, output):
     stored = [(1, "P", DAY, [entry("older id", at("08:00"))])]
     store.start_from(frame(spark, schemas.VIOLATION_DOCS, stored))
@@ -86,6 +178,8 @@ def test_a_crash_while_a_date_is_replaced_loses_nothing(spark, store, output, mo
     save = Table._save
 
     def save_half_and_crash(table, records, *arguments):
+        if table != store.table:
+            return save(table, records, *arguments)
         save(table, records.where("car_plate = 'P'"), *arguments)
         raise OSError("crash")
 
@@ -113,7 +207,7 @@ def test_expiry_takes_expired_documents_off_the_disk_and_no_others(spark, tmp_pa
     assert "Removed 1 documents" in caplog.messages[-1]
     assert files_of(output, first_kept) == kept
     on_disk = spark.read.option("recursiveFileLookup", "true").parquet(output)
-    assert "EXPIRED" not in values(on_disk, "car_plate")
+    assert values(on_disk, "car_plate") == ["KEPT"]
     assert remaining("2024-03-11") == [2]
     assert "Removed 0 documents" in caplog.messages[-1]
 
@@ -121,6 +215,7 @@ def test_expiry_takes_expired_documents_off_the_disk_and_no_others(spark, tmp_pa
 def test_expiry_leaves_no_copy_from_an_earlier_merge(spark, store, output):
     store.merge(violations(spark, ("EXPIRED", at("08:00"))))
     store.merge(violations(spark, ("EXPIRED", at("09:00"))))
+    store.add(violations(spark, ("EXPIRED", at("10:00"))))
     assert store.expire(NEXT_DAY, retention_days=1) == 1
     on_disk = spark.read.option("recursiveFileLookup", "true").parquet(output)
     assert "EXPIRED" not in values(on_disk, "car_plate")
