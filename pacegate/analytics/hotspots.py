@@ -64,7 +64,7 @@ def behind_spikes(hours: DataFrame, road_hours: DataFrame) -> DataFrame:
     spike = ["hour_start", "n_violations", "previous_count"]
     own = {"n_violations": "camera_count", "before": "camera_previous_count"}
     rise = F.col("camera_count") - F.col("camera_previous_count")
-    share = rise / (F.col("n_violations") - F.col("previous_count"))
+    share = rise / F.sum(rise).over(Window.partitionBy("hour_start"))
     return (
         _rising(hours)
         .withColumnsRenamed(own)

@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pacegate.analytics import (
     counts,
+    drives,
     hotspots,
     panels,
     safety,
+    signs,
     sketches,
     speeds,
     traffic,
@@ -16,7 +18,7 @@ from pacegate.analytics import (
     weather,
 )
 from pacegate.functions.speeds import HIGH_SPEED, LOW_SPEED
-from pacegate.records.entries import FACTS, entries_having, entry_fields
+from pacegate.records.entries import FACTS, entry_fields
 from pacegate.sources.dataset import Dataset
 from pacegate.storage.tables import Output
 
@@ -68,7 +70,10 @@ def hourly_count_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cameras_behind_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each hour in which the road's count more than doubles to the cameras that rose."""
+    """Trace each hour in which the road's count more than doubles to the cameras that rose.
+
+    A camera's share is its part in the sum of those rises, so an hour's shares add up to 1.
+    """
     data = Dataset(spark, data_dir)
     hours = hotspots.camera_hours(data.documents, data.cameras)
     return hotspots.behind_spikes(hours, counts.hourly_spikes(data.documents))
@@ -94,9 +99,14 @@ def holiday_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 def stored_count_panel(
     spark: SparkSession, data_dir: str, *, size: int = panels.PANEL_BARS, minutes: int = 1
 ) -> DataFrame:
-    """Build the panel of violations per minute from the store, for use while the feed is down."""
-    violations = entries_having(Dataset(spark, data_dir).documents, "timestamp_start")
-    return panels.count_panel(violations, size, timedelta(minutes=minutes))
+    """Build the panel of violations per minute from the store, for use while the feed is down.
+
+    As on the live panel, entries equal in id, time and speed count once, and a replay under a new
+    id counts again.
+    """
+    points = entry_fields(Dataset(spark, data_dir).documents, *panels.POINT)
+    timed, bar = points.dropna(subset="timestamp_start"), timedelta(minutes=minutes)
+    return panels.count_panel(panels.in_latest_bars(timed, size, bar), size, bar)
 
 
 def stored_speed_panel(
@@ -107,9 +117,13 @@ def stored_speed_panel(
     high: float = HIGH_SPEED,
     low: float = LOW_SPEED,
 ) -> DataFrame:
-    """Build the panel of the latest speeds from the store, for use while the feed is down."""
+    """Build the panel of the latest speeds from the store, for use while the feed is down.
+
+    Repeats are treated as in ``stored_count_panel``.
+    """
     points = entry_fields(Dataset(spark, data_dir).documents, *panels.POINT)
-    return panels.speed_panel(points.dropna(subset="timestamp_start"), size, high, low)
+    measured = points.dropna(subset=["timestamp_start", "measured_speed"])
+    return panels.speed_panel(panels.in_latest_bars(measured, size), size, high, low)
 
 
 def daily_speed_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,16 +228,39 @@ def weather_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return weather.weather_effect(data.passages, data.cameras, data.weather_readings)
 
 
-def route_crash_risk(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank segments by speed-based indicators of crash risk and by their violations."""
-    data = Dataset(spark, data_dir)
-    return safety.crash_risk(data.documents, data.passages, data.cameras)
+def route_crash_risk(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_speed: float = drives.MIN_DRIVING_SPEED,
+    max_speed: float = vehicles.MAX_POSSIBLE_SPEED,
+) -> DataFrame:
+    """Rank all segments by their crashes, their violations and how riskily they are driven.
 
+    Drives below ``min_speed`` had a break, and drives or readings above ``max_speed`` cannot be
+    true. Both are counted beside the others. Without a table of crashes, driving alone decides.
+    """
+    data, plausible = Dataset(spark, data_dir), drives.PlausibleSpeeds(min_speed, max_speed)
+    return safety.crash_risk(data.documents, data.passages, data.cameras, data.crashes, plausible)
 
-def signage_impact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate how much a change of the posted limit between two cameras changes speeding."""
-    data = Dataset(spark, data_dir)
-    return safety.sign_effects(data.documents, data.passages, data.cameras)
+
+def signage_impact(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_speed: float = drives.MIN_DRIVING_SPEED,
+    max_speed: float = vehicles.MAX_POSSIBLE_SPEED,
+) -> DataFrame:
+    """Estimate how much each change of the limit, and each kind of recorded sign, changes speeding.
+
+    Effects are in km/h and in shares of the traffic, beyond the change where nothing was signed.
+    Observations outside the two speeds are counted in ``n_set_aside``.
+    """
+    data, plausible = Dataset(spark, data_dir), drives.PlausibleSpeeds(min_speed, max_speed)
+    tables = data.documents, data.passages, data.cameras
+    return signs.limit_change_effects(*tables, plausible).unionByName(
+        signs.recorded_sign_effects(*tables, data.road_signs, plausible), allowMissingColumns=True
+    )
 
 
 def approx_distinct_vehicles(

@@ -1,141 +1,127 @@
-"""Which stretches are dangerous, and what speed-limit signs achieve.
+"""Which stretches are dangerous, by their crash reports and by how they are driven."""
 
-There are no records of crashes or signs. Risk is judged by measures of speed that are known to
-go with crashes, and a sign is assumed wherever the limit changes from one camera to the next.
-"""
+import logging
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacegate.analytics.vehicles import MAX_POSSIBLE_SPEED
-from pacegate.detection.segments import SEGMENT, traversals
+from pacegate.analytics.drives import PlausibleSpeeds, per_segment, with_count_at
+from pacegate.detection.segments import SEGMENT
 from pacegate.operators.ordered import with_row_numbers
-from pacegate.records.entries import INSTANTANEOUS, camera_entries
+from pacegate.records.entries import camera_entries
+from pacegate.road.cameras import with_camera, with_next_camera
 from pacegate.storage.files import checkpoint
 
+log = logging.getLogger(__name__)
+
 # In Nilsson's power model (2004), fatal crashes grow with this power of speed.
 FATAL_CRASH_POWER = 4
 
 # Reaching a camera this many km/h below one's speed over the segment counts as hard braking.
 HARD_BRAKING = 20
 
-RISK_INDICATORS = ["fatal_risk_ratio", "speed_spread", "hard_braking_share", "violations_per_km"]
-
-
-def _plausible_traversals(passages: DataFrame, cameras: DataFrame) -> DataFrame:
-    """Traversals without faulty readings or the impossible speeds of cloned plates."""
+# A segment's own figures weigh as much as the whole road's at this many drives, or crashes.
+PRIOR_DRIVES = 50
+PRIOR_CRASHES = 5
 
-    def plausible(speed: str) -> Column:
-        return (F.col(speed) > 0) & (F.col(speed) <= MAX_POSSIBLE_SPEED)
+SEVERE = ["serious", "fatal"]
 
-    driven = traversals(passages.where(plausible("speed_reading")), cameras)
-    return driven.where(plausible("distance_speed"))
 
+def _crashes_by_camera(crashes: DataFrame, cameras: DataFrame) -> DataFrame:
+    """The crashes before each camera. Reports of one time and place are one, at their worst."""
+    is_severe = F.coalesce(F.lower(F.trim("severity")).isin(SEVERE), F.lit(False))
+    untimed = F.when(F.col("crashed_at").isNull(), F.col("report_id"))
+    spots = checkpoint(
+        crashes.groupBy("position_km", "crashed_at", untimed)
+        .agg(F.max(is_severe).alias("severe"))
+        .groupBy("position_km")
+        .agg(F.count("*").alias("n"), F.count_if("severe").alias("severe"))
+    )
+    log.info("The reports tell of %d crashes", spots.agg(F.sum("n")).first()[0] or 0)
+    return (
+        with_next_camera(spots, cameras)
+        .groupBy(F.col("camera.camera_id").alias("camera_id_end"))
+        .agg(F.sum("n").alias("n_crashes"), F.sum("severe").alias("n_severe_crashes"))
+    )
 
-def _with_violations(segments: DataFrame, violations: DataFrame, end: str, name: str) -> DataFrame:
-    """Add as ``name`` the number of violations recorded at one end of each segment."""
-    camera = f"camera_id_{end}"
-    counts = violations.groupBy(F.col("camera_id").alias(camera)).agg(F.count("*").alias(name))
-    return segments.join(counts, camera, "left").fillna({name: 0})
 
+def _driving(total: Callable[[str], Column]) -> dict[str, Column]:
+    """The indicators of risky driving, from the named totals of some drives."""
+    n = total("n_traversals")
+    variance = F.try_divide(total("squares"), n) - F.try_divide(total("speed_sum"), n) ** 2
+    return {
+        "fatal_risk_ratio": F.try_divide(total("risk"), total("legal_risk")),
+        "speed_spread": F.sqrt(F.abs(variance)),
+        "hard_braking_share": F.try_divide(total("brakings"), n),
+    }
 
-def crash_risk(documents: DataFrame, passages: DataFrame, cameras: DataFrame) -> DataFrame:
-    """Each travelled segment with four indicators of risk, and its rank by their mean z-score.
 
-    ``fatal_risk_ratio`` is the risk of the traffic as it is, over its risk if nobody exceeded
-    the limit. ``speed_spread`` is the standard deviation of the speeds over the segment.
+def _z_score_mean(rows: DataFrame, names: list[str]) -> Column:
+    """The mean of a row's standard scores in some columns. A constant or null value scores 0."""
+    moments = rows.agg(*[F.array(F.avg(name), F.stddev_pop(name)) for name in names]).first()
+    scores = [
+        F.zeroifnull((F.col(name) - mean) / deviation) if deviation else F.lit(0.0)
+        for name, (mean, deviation) in zip(names, moments)
+    ]
+    return sum(scores) / len(scores)
+
+
+def crash_risk(
+    documents: DataFrame,
+    passages: DataFrame,
+    cameras: DataFrame,
+    crashes: DataFrame,
+    speeds: PlausibleSpeeds,
+) -> DataFrame:
+    """Every segment with its crashes and four indicators of risky driving, ranked by both.
+
+    ``fatal_risk_ratio`` is the risk of the traffic as it is, over its risk if nobody exceeded the
+    limit, and ``speed_spread`` the standard deviation of its speeds. ``crash_ratio`` sets the
+    crashes against those that the segment's length leads one to expect. Crashes and driving each
+    make half the score, in which a figure that rests on little is shrunk towards the road's.
     """
-    speed = F.col("distance_speed")
+    speed, length = F.col("distance_speed"), F.col("length_km")
     legal_speed = F.least(speed, F.greatest("speed_limit", F.lit(1)))
-    segments = (
-        _plausible_traversals(passages, cameras)
-        .groupBy(*SEGMENT, "length_km", "speed_limit")
-        .agg(
-            F.count("*").alias("n_traversals"),
-            F.avg(speed).alias("avg_speed"),
-            (F.sum(speed**FATAL_CRASH_POWER) / F.sum(legal_speed**FATAL_CRASH_POWER)).alias(
-                "fatal_risk_ratio"
-            ),
-            F.stddev_pop(speed).alias("speed_spread"),
-            F.avg((speed - F.col("speed_end") > HARD_BRAKING).cast("int")).alias(
-                "hard_braking_share"
-            ),
-        )
-    )
-    indicators = checkpoint(
-        _with_violations(segments, camera_entries(documents, cameras), "end", "n_violations")
-        .select(*segments.columns, "n_violations")
-        .withColumn("violations_per_km", F.col("n_violations") / F.col("length_km"))
+    sums = {
+        "speed_sum": speed,
+        "squares": speed**2,
+        "risk": speed**FATAL_CRASH_POWER,
+        "legal_risk": legal_speed**FATAL_CRASH_POWER,
+        "brakings": speed - F.col("speed_end") > HARD_BRAKING,
+    }
+    violations = with_camera(camera_entries(documents, cameras), cameras, "position_km")
+    driven = per_segment(passages, cameras, speeds, **sums)
+    segments = checkpoint(
+        with_count_at(driven, violations, "end", "n_violations")
+        .join(_crashes_by_camera(crashes, cameras), "camera_id_end", "left")
+        .fillna(0, ["n_crashes", "n_severe_crashes"])
     )
-    moments = [
-        F.struct(F.avg(name).alias("mean"), F.stddev_pop(name).alias("deviation")).alias(name)
-        for name in RISK_INDICATORS
-    ]
-    road = F.col("road")
-    z_scores = [
-        F.zeroifnull(F.try_divide(F.col(name) - road[name]["mean"], road[name]["deviation"]))
-        for name in RISK_INDICATORS
-    ]
-    scored = (
-        indicators.withColumn("road", indicators.agg(F.struct(*moments)).scalar())
-        .select(*indicators.columns, (sum(z_scores) / len(z_scores)).alias("risk_score"))
-        .withColumn("highest_first", -F.col("risk_score"))
+    summed = [*sums, "n_traversals", "n_crashes", "length_km"]
+    road = segments.agg(*[F.zeroifnull(F.sum(name)).alias(name) for name in summed]).first()
+    log.info("%d of them lie on a segment", road["n_crashes"])
+
+    prior_share = PRIOR_DRIVES / max(road["n_traversals"], 1)
+    shrunken = _driving(lambda name: F.col(name) + prior_share * road[name])
+    expected = F.zeroifnull(F.try_divide(length * road["n_crashes"], F.lit(road["length_km"])))
+    described = segments.select(
+        *SEGMENT,
+        "length_km",
+        "speed_limit",
+        "n_traversals",
+        "n_interrupted",
+        "n_implausible",
+        F.try_divide("speed_sum", "n_traversals").alias("avg_speed"),
+        *[value.alias(name) for name, value in _driving(F.col).items()],
+        "n_violations",
+        F.try_divide("n_violations", length).alias("violations_per_km"),
+        "n_crashes",
+        "n_severe_crashes",
+        ((F.col("n_crashes") + PRIOR_CRASHES) / (expected + PRIOR_CRASHES)).alias("crash_ratio"),
+        F.struct(*[value.alias(name) for name, value in shrunken.items()]).alias("shrunken"),
     )
+    driving = [*(f"shrunken.{name}" for name in shrunken), "violations_per_km"]
+    score = (_z_score_mean(described, driving) + _z_score_mean(described, ["crash_ratio"])) / 2
+    scored = described.withColumns({"risk_score": score, "highest_first": -score}).drop("shrunken")
     ranked = with_row_numbers(scored, ["highest_first", "camera_id_start"], "risk_rank")
     return ranked.drop("highest_first")
-
-
-def sign_effects(documents: DataFrame, passages: DataFrame, cameras: DataFrame) -> DataFrame:
-    """For each size of limit change, how the same vehicles' readings change across the sign.
-
-    Effects are differences in differences: the change across such segments less the change
-    across segments that keep their limit. ``compliance`` is the share of the posted change that
-    traffic follows, and ``violation_ratio`` compares the stored instantaneous violations at the
-    camera after the sign with those at the camera before it.
-    """
-    change = F.col("speed_end") - F.col("speed_start")
-    segments = (
-        _plausible_traversals(passages, cameras)
-        .withColumn("limit_change", F.col("speed_limit") - F.col("start_speed_limit"))
-        .groupBy(*SEGMENT, "limit_change")
-        .agg(
-            F.count("*").alias("n"),
-            F.sum(change).alias("change_sum"),
-            F.sum(change * change).alias("square_sum"),
-            F.count_if(F.col("speed_start") > F.col("start_speed_limit")).alias("fast_before"),
-            F.count_if(F.col("speed_end") > F.col("speed_limit")).alias("fast_after"),
-        )
-    )
-    instant = camera_entries(documents, cameras).where(F.col("violation_type") == INSTANTANEOUS)
-    segments = _with_violations(segments, instant, "start", "stored_before")
-    segments = _with_violations(segments, instant, "end", "stored_after")
-
-    n = F.sum("n")
-    mean_change = F.sum("change_sum") / n
-    squared_error = F.try_divide(F.sum("square_sum") / n - mean_change**2, n - 1)
-    groups = checkpoint(
-        segments.groupBy("limit_change").agg(
-            F.count("*").alias("n_segments"),
-            n.alias("n_traversals"),
-            mean_change.alias("avg_speed_change"),
-            (F.sum("fast_before") / n).alias("speeding_share_before"),
-            (F.sum("fast_after") / n).alias("speeding_share_after"),
-            F.try_divide(F.sum("stored_after"), F.sum("stored_before")).alias("violation_ratio"),
-            squared_error.alias("squared_error"),
-        )
-    )
-    share_change = F.col("speeding_share_after") - F.col("speeding_share_before")
-    unsigned = groups.where(F.col("limit_change") == 0).select(
-        F.struct("avg_speed_change", "squared_error", share_change.alias("share_change"))
-    )
-    effect = F.col("avg_speed_change") - F.col("control.avg_speed_change")
-    control = F.when(F.col("limit_change") != 0, unsigned.scalar())
-    return groups.withColumn("control", control).select(
-        *groups.drop("squared_error").columns,
-        effect.alias("speed_effect"),
-        F.sqrt(F.abs(F.col("squared_error") + F.col("control.squared_error"))).alias(
-            "standard_error"
-        ),
-        F.try_divide(effect, "limit_change").alias("compliance"),
-        (share_change - F.col("control.share_change")).alias("speeding_share_effect"),
-    )

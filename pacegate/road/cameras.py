@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pacegate.functions.speeds import finite
 from pacegate.operators.joins import broadcast_if_small
-from pacegate.operators.ordered import Running, dimension_with_running
+from pacegate.operators.ordered import Running, dimension_with_running, with_running
 from pacegate.storage.files import checkpoint
 from pacegate.storage.tables import Output
 
@@ -45,7 +45,7 @@ def with_camera(
     attributes = cameras.select(
         F.col("camera_id").alias(on), *[F.col(name).alias(prefix + name) for name in columns]
     )
-    return rows.join(broadcast_if_small(attributes), on, how)
+    return rows.join(broadcast_if_small(attributes, sized_like=cameras), on, how)
 
 
 def with_both_cameras(
@@ -77,3 +77,21 @@ def segments(cameras: DataFrame) -> DataFrame:
 def with_segment(rows: DataFrame, cameras: DataFrame) -> DataFrame:
     """Add the segment that begins at ``camera_id_start``, dropping rows that have none."""
     return rows.join(broadcast_if_small(segments(cameras), sized_like=cameras), "camera_id_start")
+
+
+def with_next_camera(places: DataFrame, cameras: DataFrame) -> DataFrame:
+    """Add ``camera``: the position_km and camera_id of the first camera at or after each place.
+
+    Places beyond the last camera, or without a finite ``position_km``, are left out.
+    """
+    camera = F.struct("position_km", "camera_id").alias("own")
+    posts = cameras.select("position_km", "camera_id", camera)
+    located = places.where(finite("position_km").isNotNull())
+    road = located.unionByName(posts, allowMissingColumns=True)
+    # At one position, a place comes before the cameras, since it has no camera id.
+    order = ["position_km", "camera_id"]
+    return (
+        with_running(road, [], order, camera=Running(F.min, "own", "later"))
+        .where(F.col("own").isNull() & F.col("camera").isNotNull())
+        .select(*places.columns, "camera")
+    )

@@ -6,6 +6,7 @@ from statistics import pstdev
 import pytest
 
 from pacegate.analytics.queries import route_crash_risk, signage_impact
+from tests import odd_tables
 from tests.builders import CAMERAS, DAY, at, entry, passage, write_tables
 from tests.results import assert_same_rows, rows, values
 
@@ -46,8 +47,103 @@ def test_a_sign_is_credited_only_with_the_change_beyond_that_without_one(spark,
     )
 
 
-def test_both_reports_cover_the_same_traversals_of_odd_rows(spark, odd, as_if_large):
-    risk, signs = route_crash_risk(spark, odd), signage_impact(spark, odd)
-    assert sum(values(risk, "n_traversals")) == sum(values(signs, "n_traversals")) > 0
-    assert values(risk, "risk_rank") == list(range(1, sum(values(signs, "n_segments")) + 1))
+def test_faulty_and_cloned_drives_are_counted_and_their_bound_can_be_moved(spark, road):
+    shown = ["camera_id_start", "n_traversals", "n_interrupted", "n_implausible"]
+    assert rows(route_crash_risk(spark, road), *shown) == [(1, 2, 0, 2), (2, 2, 0, 2)]
+    generous = route_crash_risk(spark, road, min_speed=95, max_speed=4000)
+    assert rows(generous, *shown) == [(1, 3, 0, 1), (2, 2, 1, 1)]
+
+
+def drive(plate, start, end, seconds, speeds=(100.0, 100.0)):
+    times = at("08:00"), at("08:00") + timedelta(seconds=seconds)
+    return [
+        passage(plate, "A", *read, camera_id=camera)
+        for camera, *read in zip((start, end), times, speeds)
+    ]
+
+
+# One kilometre, then forty with a lower limit at their end, then one that nobody drives.
+LONG_ROAD = [
+    (1, 0.0, 0.0, 0.0, 110),
+    (2, 0.0, 0.0, 1.0, 110),
+    (3, 0.0, 0.0, 41.0, 100),
+    (4, 0.0, 0.0, 42.0, 70),
+]
+
+
+def test_a_clone_does_not_make_a_long_legal_segment_the_riskiest(spark, tmp_path):
+    passages = drive("CLONE", 2, 3, 576)
+    for n in range(30):
+        passages += drive(f"SHORT {n}", 1, 2, 24 + n % 2 * 12) + drive(
+            f"LONG {n}", 2, 3, 1500, (100.0, 95.0)
+        )
+    folder = write_tables(tmp_path, cameras=LONG_ROAD, passages=passages, violation_docs=[])
+
+    ranked = rows(route_crash_risk(spark, folder), "camera_id_start", "n_traversals", "risk_rank")
+    assert [row[:2] for row in ranked] == [(1, 30), (2, 31), (3, 0)] and ranked[0][2] == 1
+    assert_same_rows(
+        rows(
+            signage_impact(spark, folder), "limit_change", "n_sites", "n_observations", "compliance"
+        ),
+        [(-30, 1, 0, None), (-10, 1, 31, 15 / 31), (0, 1, 30, None)],
+    )
+
+
+def test_a_crash_counts_once_on_the_segment_that_leads_to_the_next_camera(spark, tmp_path):
+    noon = at("12:00")
+    reports = [
+        *[(noon, 41.5, severity) for severity in ("slight", " FATAL ")],
+        *[(None, 42.0, "damage")] * 2,
+        (at("13:00"), 41.5, None),
+        (noon, 41.0, "serious"),
+        *[(noon, position, "fatal") for position in (None, float("nan"), 0.0, 42.1)],
+    ]
+    crashes = [(i, *report) for i, report in enumerate(reports)]
+    folder = write_tables(
+        tmp_path, cameras=LONG_ROAD, passages=[], violation_docs=[], crashes=crashes
+    )
+    shown = ["risk_rank", "camera_id_end", "n_crashes", "n_severe_crashes", "crash_ratio"]
+    assert_same_rows(
+        rows(route_crash_risk(spark, folder), *shown),
+        [
+            (1, 4, 4, 1, 9 / (5 + 5 / 42)),
+            (2, 2, 0, 0, 5 / (5 + 5 / 42)),
+            (3, 3, 1, 1, 6 / (5 + 200 / 42)),
+        ],
+    )
+
+
+def test_a_recorded_sign_is_not_credited_with_a_slow_day_on_the_whole_road(spark, tmp_path):
+    daily_speeds = {"A": [(100.0, 104.0), (97.0, 101.0)], "B": [(108.0, 112.0), (100.0, 104.0)]}
+    passages = [
+        passage(f"{feed} {speed}", feed, at("08:00", day), speed)
+        for feed, days in daily_speeds.items()
+        for day, speeds in enumerate(days)
+        for speed in (*speeds, 999.9)
+    ]
+    next_day = DAY + timedelta(days=1)
+    signs = [
+        (1, 50.5, " Speed_Display", next_day, None),
+        (2, 51.0, "speed_display", next_day, None),
+        (3, 49.0, "always_there", None, None),
+        (4, 49.0, "never_there", next_day, next_day),
+    ]
+    folder = write_tables(
+        tmp_path, cameras=CAMERAS, passages=passages, violation_docs=[], road_signs=signs
+    )
+    recorded = signage_impact(spark, folder).where("sign_kind != 'limit_change'")
+    counts = ["sign_kind", "n_sites", "n_observations", "n_set_aside"]
+    effects = ["avg_speed_change", "speed_effect", "standard_error", "speeding_share_effect"]
+    assert_same_rows(
+        rows(recorded, *counts, *effects), [("speed_display", 1, 4, 2, -8.0, -5.0, 8**0.5, -0.5)]
+    )
+
+
+def test_both_reports_cover_every_segment_and_the_same_drives_of_odd_rows(spark, odd, as_if_large):
+    risk, signs = route_crash_risk(spark, odd), signage_impact(spark, odd).cache()
+    limits = signs.where("sign_kind = 'limit_change'")
+    assert sum(values(risk, "n_traversals")) == sum(values(limits, "n_observations")) > 0
+    assert values(risk, "risk_rank") == list(range(1, len(odd_tables.CAMERAS)))
+    assert sum(values(limits, "n_sites")) == len(odd_tables.CAMERAS) - 1
     assert sum(values(risk, "risk_score")) == pytest.approx(0, abs=1e-9)
+    assert sum(values(risk, "n_crashes")) > 0 and signs.count() > limits.count()
