@@ -4,10 +4,11 @@ import argparse
 import inspect
 import logging
 import signal
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from types import NoneType
 from typing import Annotated, Literal, get_args, get_origin, get_type_hints
 
+from pacegate.functions.parsing import REQUIRED
 from pacegate.plans.catalog import Job, jobs
 from pacegate.session import start_session
 
@@ -33,7 +34,9 @@ def _add_option(
     flag, about = "--" + name.replace("_", "-"), None if default is None else f"default: {default}"
     if get_origin(annotation) is Annotated:
         annotation, about = get_args(annotation)
-    if annotation is bool:
+    if about == REQUIRED:
+        parser.add_argument(flag, type=annotation, required=True, help=f"such as {default}")
+    elif annotation is bool:
         parser.add_argument(flag, action="store_true", help=about)
     elif get_origin(annotation) is Literal:
         parser.add_argument(flag, choices=get_args(annotation), default=default, help=about)
@@ -51,11 +54,11 @@ def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
                 _add_option(parser, name, annotation)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
-    parser = argparse.ArgumentParser(prog="pacegate", description="Speed enforcement on Spark.")
+def build_parser(catalog: Mapping[str, Job] | None = None) -> argparse.ArgumentParser:
+    """The parser for some jobs, by default those of speed enforcement."""
+    parser = argparse.ArgumentParser(prog="pacegate", description="Run one job on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in (catalog or jobs()).items():
         about = inspect.getdoc(job)
         command = commands.add_parser(name, help=about.splitlines()[0], description=about)
         command.add_argument("data_dir", help="folder that holds the input tables")
@@ -65,9 +68,10 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, catalog: Mapping[str, Job] | None = None) -> int:
     """Run one job and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    catalog = catalog or jobs()
+    options = vars(build_parser(catalog).parse_args(arguments))
     name, target, shown = options.pop("job"), options.pop("save"), options.pop("show")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
@@ -76,7 +80,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         # A scheduler's request to terminate stops running streams as cleanly as Ctrl-C does.
         for stop_signal in (signal.SIGINT, signal.SIGTERM):
             signal.signal(stop_signal, signal.default_int_handler)
-        result = jobs()[name](spark, **options)
+        result = catalog[name](spark, **options)
         if target:
             result.write.parquet(target)
         else:

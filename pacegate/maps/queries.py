@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacegate.functions.parsing import date_parameter
+from pacegate.functions.parsing import Example, date_parameter
 from pacegate.maps import geojson, layers
 from pacegate.records import lookups
 from pacegate.records.entries import CAMERA_FIELDS, FACTS, entries, entry_fields
@@ -28,7 +28,7 @@ def build_violation_map(
     data_dir: str,
     *,
     output: str | None = None,
-    day: str = "2024-01-31",
+    day: Example[str] = "2024-01-31",
     hour: int | None = None,
 ) -> DataFrame:
     """Write the centre, markers, segment lines and camera circles of one day's or hour's map.

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pacegate.functions.parsing import Example
 from pacegate.registry import offenders, owners
 from pacegate.sources.dataset import Dataset
 from pacegate.storage.tables import Output
@@ -45,7 +46,9 @@ def ownership_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     return owners.periods(Dataset(spark, data_dir).registrations)
 
 
-def violations_for_plate(spark: SparkSession, data_dir: str, *, plate: str = "AOA 1") -> DataFrame:
+def violations_for_plate(
+    spark: SparkSession, data_dir: str, *, plate: Example[str] = "AOA 1"
+) -> DataFrame:
     """Fetch one vehicle's whole violation history with its current owner."""
     data = Dataset(spark, data_dir)
     return offenders.plate_history(data.documents, owners.registry_of(data), plate)

@@ -23,11 +23,19 @@ def parsed(*arguments):
 def test_options_are_read_by_their_types():
     options = parsed("stream_detect_violations", "in", "--every", "2.5", "--batches", "3", "--echo")
     assert options.items() >= {"every": 2.5, "batches": 3, "echo": True, "broker": None}.items()
-    assert parsed("violations_for_hour", "in", "--hour", "none")["hour"] is None
+    assert parsed("violations_for_hour", "in", "--day", "d", "--hour", "none")["hour"] is None
+    assert parsed("violations_at_camera", "in", "--camera-id", "7")["camera_id"] == 7
     with pytest.raises(SystemExit):
         parsed("backfill_daily_records", "in", "--method", "guess")
 
 
+@pytest.mark.parametrize("job", ["expire_old_records", "violation_by_id", "predict_hotspots"])
+def test_no_job_falls_back_on_an_example_value(job, capsys):
+    with pytest.raises(SystemExit):
+        parsed(job, "in")
+    assert "arguments are required" in capsys.readouterr().err
+
+
 def test_the_help_and_the_readme_name_every_job():
     readme = (Path(__file__).parents[1] / "README.md").read_text(encoding="utf-8")
     usage = cli.build_parser().format_help()
