@@ -6,9 +6,12 @@ given, extra ones included. In every stage, a row without a doc_id is left out,
 count once, a null text is treated as empty, and no documents give no rows.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pacegate.cli import main
 from pacegate.llm import decontamination, lines, packing, quality, simhash, tokens
 from pacegate.llm.rows import read_table, without_ids
 from pacegate.storage.tables import stored
@@ -60,3 +63,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    sys.exit(main(catalog={"run": run}))
