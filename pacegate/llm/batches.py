@@ -13,7 +13,9 @@ _BASE = 0x9E3779B97F4A7C15
 _MIXER = np.uint64(0xBF58476D1CE4E5B9)
 
 
-def sliced(batches: Iterable[pa.RecordBatch], column: str, n_bytes: int) -> Iterator[pa.RecordBatch]:
+def sliced(
+    batches: Iterable[pa.RecordBatch], column: str, n_bytes: int
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches that hold about ``n_bytes`` of a column, or one longer value."""
     for batch in batches:
         if batch.num_rows:

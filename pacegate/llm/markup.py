@@ -4,6 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
+from itertools import compress
 from typing import NamedTuple
 
 import xxhash
@@ -112,7 +113,8 @@ class _Reader(HTMLParser):
         )
         # An inline element matters only if it hides text, or could be taken for one that does.
         if tag not in VOID and (tag in BLOCKS or silent or self._n_open[tag]):
-            self._open.append(_Element(tag, len(self.blocks), silent or self._open[-1].silent, names))
+            silent |= self._open[-1].silent
+            self._open.append(_Element(tag, len(self.blocks), silent, names))
             self._n_open[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -189,6 +191,17 @@ def _is(element: _Element, kind: str) -> bool:
     return element.tag == kind or kind in element.names
 
 
+def _article_blocks(reader: _Reader) -> tuple[list[bool], bool]:
+    """Whether each block lies in the article, and whether the page's markup says so itself."""
+    usable = [e for e in reader.closed if not all(reader.is_furniture[e.first : e.end])]
+    marked = [e for e in usable if _is(e, "article")] or [e for e in usable if _is(e, "main")]
+    densest = sorted(usable, key=lambda element: -element.own_prose - element.child_prose)[:1]
+    inside = [False] * len(reader.blocks)
+    for element in marked or densest:
+        inside[element.first : element.end] = [True] * (element.end - element.first)
+    return inside, bool(marked)
+
+
 def read_page(html: str, min_subtree_chars: int) -> Page:
     """Parse a page, however broken, and find its article.
 
@@ -199,25 +212,18 @@ def read_page(html: str, min_subtree_chars: int) -> Page:
     """
     reader = _Reader()
     reader.read(html)
-    usable = [element for element in reader.closed if not all(reader.is_furniture[element.first : element.end])]
-    marked = [e for e in usable if _is(e, "article")] or [e for e in usable if _is(e, "main")]
-    densest = sorted(usable, key=lambda element: -element.own_prose - element.child_prose)[:1]
-
-    inside = [False] * len(reader.blocks)
-    for element in marked or densest:
-        inside[element.first : element.end] = [True] * (element.end - element.first)
+    inside, is_marked = _article_blocks(reader)
+    stray = [is_marked or links for links in reader.mostly_links]
     ruled_out = [
-        i
-        for i, (is_furniture, mostly_links) in enumerate(zip(reader.is_furniture, reader.mostly_links))
-        if is_furniture or (not inside[i] and (marked or mostly_links))
+        i for i, own in enumerate(inside) if reader.is_furniture[i] or (stray[i] and not own)
     ]
-    innermost = {(e.first, e.end): e for e in reversed(reader.closed) if e.n_chars >= min_subtree_chars}
+    # Of elements that hold the same blocks, the innermost recurs whenever another does.
+    large = [element for element in reader.closed if element.n_chars >= min_subtree_chars]
+    innermost = {(element.first, element.end): element for element in reversed(large)}
     subtrees = [
         Subtree(_signed(element.digest.digest()), any(inside[first:end]), first, end)
         for (first, end), element in innermost.items()
     ]
-    article = "\n".join(
-        text for text, own, other in zip(reader.blocks, inside, reader.is_furniture) if own and not other
-    )
-    article_hash = _signed(xxhash.xxh64_digest(article.encode(errors="replace")))
-    return Page(reader.blocks, ruled_out, subtrees, article_hash)
+    is_prose = [own and not other for own, other in zip(inside, reader.is_furniture)]
+    article = "\n".join(compress(reader.blocks, is_prose)).encode(errors="replace")
+    return Page(reader.blocks, ruled_out, subtrees, _signed(xxhash.xxh64_digest(article)))

@@ -237,7 +237,8 @@ def hamming_links(prints: DataFrame, distance: int, n_parts: int | None = None)
     if not n_prints:
         return prints.select("fingerprint", "fingerprint").toDF("node", "neighbour")
     correlations = bit_correlations(prints, n_prints)
-    parts = describe_parts(prints, group_bits(correlations, n_parts or part_count(n_prints, distance)))
+    bits = group_bits(correlations, n_parts or part_count(n_prints, distance))
+    parts = describe_parts(prints, bits)
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -247,7 +248,8 @@ def hamming_links(prints: DataFrame, distance: int, n_parts: int | None = None)
         for batch in batches:
             yield from _probes(batch["fingerprint"].to_numpy(), parts, distance)
 
-    values, schema = prints.select("fingerprint"), "part INT, key BIGINT, salt INT, fingerprint BIGINT"
+    values = prints.select("fingerprint")
+    schema = "part INT, key BIGINT, salt INT, fingerprint BIGINT"
     index = values.mapInArrow(entries, schema).withColumnRenamed("fingerprint", "neighbour")
     asked = values.mapInArrow(probes, schema).withColumnRenamed("fingerprint", "node")
     node, neighbour = F.col("node"), F.col("neighbour")

@@ -7,13 +7,21 @@ are used.
 """
 
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pacegate.llm.expressions import WORD, ascii_lower, indexes, let, map_windows, url_host, words_of
+from pacegate.llm.expressions import (
+    WORD,
+    ascii_lower,
+    indexes,
+    let,
+    map_windows,
+    url_host,
+    words_of,
+)
 from pacegate.llm.rows import one_per_id
 from pacegate.operators.joins import narrow_lookup
 from pacegate.storage.tables import stored
@@ -51,8 +59,8 @@ def _repeated_words(words: Column, size: int) -> Column:
         return F.sort_array(F.flatten(pairs))
 
     def covered(starts: Column) -> Column:
-        own = F.transform(starts, lambda start, i: F.least(F.get(starts, i + 1) - start, F.lit(size)))
-        return F.aggregate(own, F.lit(0), lambda total, n: total + n)
+        gaps = F.transform(starts, lambda start, i: F.get(starts, i + 1) - start)
+        return F.aggregate(gaps, F.lit(0), lambda total, gap: total + F.least(gap, F.lit(size)))
 
     # Most texts repeat no window, which hashes can prove. Only the others are sorted.
     hashes = map_windows(words, size, lambda window, _: F.xxhash64(window))
@@ -60,7 +68,8 @@ def _repeated_words(words: Column, size: int) -> Column:
     windows = map_windows(
         words, size, lambda window, start: F.struct(window.alias("text"), start.alias("start"))
     )
-    return F.when(may_repeat, let(let(F.sort_array(windows), repeated_starts), covered)).otherwise(0)
+    starts = let(F.sort_array(windows), repeated_starts)
+    return F.when(may_repeat, let(starts, covered)).otherwise(0)
 
 
 def text_measures(text: Column, repeat_window: int) -> Column:
@@ -78,7 +87,7 @@ def text_measures(text: Column, repeat_window: int) -> Column:
         return F.struct(*[count.cast("long").alias(name) for name, count in counts.items()])
 
     worded_lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
-    return let(words_of(text), lambda words: let(worded_lines, lambda lines: measures(words, lines)))
+    return let(words_of(text), lambda words: let(worded_lines, partial(measures, words)))
 
 
 def _base_rules(rules: QualityRules) -> dict[str, Column]:

@@ -119,7 +119,8 @@ def main_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format every conversation in the order of its replies, without quotations."""
-    return threads.transcripts(threads.thread_messages(read_table(spark, data_dir, "conversations")))
+    turns = read_table(spark, data_dir, "conversations")
+    return threads.transcripts(threads.thread_messages(turns))
 
 
 def common_line_report(
@@ -153,8 +154,9 @@ def contamination_report(spark: SparkSession, data_dir: str, *, window: int = 10
 def _labelled_urls(pages: DataFrame, labels: DataFrame) -> DataFrame:
     """(url, unwanted), from the review of the document whose id ends the path, or from the host."""
     number = F.regexp_extract(url_path(F.col("url")), r"(\d+)\D*$", 1)
-    reviews = labels.select("doc_id", ((F.col("quality") == 0) | (F.col("toxic") == 1)).alias("bad"))
-    reviewed = narrow_lookup(pages.select("url", number.try_cast("long").alias("doc_id")), reviews, ["doc_id"])
+    linked = pages.select("url", number.try_cast("long").alias("doc_id"))
+    is_bad = (F.col("quality") == 0) | (F.col("toxic") == 1)
+    reviewed = narrow_lookup(linked, labels.select("doc_id", is_bad.alias("bad")), ["doc_id"])
     flagged = F.arrays_overlap(
         urls.url_tokens(F.col("url")), F.lit([f"host:{word}" for word in UNWANTED_HOST_WORDS])
     )

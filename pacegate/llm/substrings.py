@@ -42,11 +42,13 @@ SHARDS_PER_BIN = 4
 _RUN = ["doc_id", "start", "n_windows"]
 _RUN_SCHEMA = "doc_id BIGINT, start INT, n_windows INT"
 _SEGMENT_SCHEMA = f"{_RUN_SCHEMA}, block INT, key BIGINT, periodic BOOLEAN"
-_SHARD_SCHEMA = f"bin BIGINT, preceding BINARY, heads ARRAY<BIGINT>, runs ARRAY<STRUCT<{_RUN_SCHEMA}>>"
+_SHARD_SCHEMA = (
+    f"bin BIGINT, preceding BINARY, heads ARRAY<BIGINT>, runs ARRAY<STRUCT<{_RUN_SCHEMA}>>"
+)
 
 
 def _blocks(corpus: DataFrame, length: int) -> DataFrame:
-    """(doc_id, block, text), where ``block`` is the byte at which the text starts in its document."""
+    """(doc_id, block, text), where ``block`` is the place of the text in its document."""
 
     def cut(text: Column) -> Column:
         def one(start: Column) -> Column:
@@ -97,9 +99,13 @@ def _suspects(blocks: DataFrame, length: int, share: float, folder: str) -> Data
     segments = blocks.mapInArrow(cutter, _SEGMENT_SCHEMA)
     counts = segments.groupBy("key").agg(F.sum(F.col("periodic").cast("int") + 1).alias("count"))
     repeated = stored(counts.where(F.col("count") > 1), folder)
-    suspects = narrow_lookup(segments, repeated, ["key"], "inner", "count").groupBy("doc_id", "block")
     segment = F.struct("start", "n_windows", "key", "periodic")
-    return stored(suspects.agg(F.sort_array(F.collect_list(segment)).alias("segments")), folder)
+    suspects = (
+        narrow_lookup(segments, repeated, ["key"], "inner", fact_count="count")
+        .groupBy("doc_id", "block")
+        .agg(F.sort_array(F.collect_list(segment)).alias("segments"))
+    )
+    return stored(suspects, folder)
 
 
 def _first_occurrences(blocks: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
@@ -187,7 +193,8 @@ def _flipped_runs(blocks: DataFrame, length: int, folder: str) -> Iterator[DataF
         keys = stored(per_key.where(F.col("count") > 1), folder)
         contested = narrow_lookup(firsts, keys, ["key"], "inner", "count")
         fits = (F.col("key_bytes") <= MAX_KEY_BYTES) | F.lit(share == MINIMIZER_SHARES[-1])
-        n_bytes, n_too_large = keys.agg(F.sum(F.when(fits, F.col("key_bytes"))), F.count_if(~fits)).first()
+        fitting_bytes = F.sum(F.when(fits, F.col("key_bytes")))
+        n_bytes, n_too_large = keys.agg(fitting_bytes, F.count_if(~fits)).first()
         if n_bytes:
             yield stored(_merged_repeats(contested.where(fits), n_bytes, length), folder)
         if not n_too_large:
@@ -212,8 +219,8 @@ def _repeated_spans(corpus: DataFrame, length: int) -> DataFrame:
 
     starts = F.filter(edges, lambda edge, i: (i % 2 == 0) & apart(F.get(edges, i - 1), edge))
     ends = F.filter(edges, lambda edge, i: (i % 2 == 1) & apart(edge, F.get(edges, i + 1)))
-    spans = F.zip_with(
-        starts, ends, lambda start, end: F.struct(start.alias("start"), (end + overhang).alias("end"))
+    spans = F.arrays_zip(
+        starts.alias("start"), F.transform(ends, lambda end: end + overhang).alias("end")
     )
     return per_doc.select("doc_id", spans.alias("spans"))
 

@@ -24,7 +24,12 @@ from pacegate.storage.tables import stored
 
 BATCH_BYTES = 4 << 20
 
-_SUBTREE = [("hash", pa.int64()), ("in_article", pa.bool_()), ("first", pa.int32()), ("end", pa.int32())]
+_SUBTREE = [
+    ("hash", pa.int64()),
+    ("in_article", pa.bool_()),
+    ("first", pa.int32()),
+    ("end", pa.int32()),
+]
 _PARSED = pa.schema(
     [
         ("page_id", pa.int64()),
@@ -100,7 +105,8 @@ def _deleted_blocks(subtrees: Column, template: Column) -> Column:
         recurring = F.filter(subtrees, lambda subtree: F.array_contains(found, _key(subtree)))
         return F.flatten(F.transform(recurring, lambda s: F.sequence(s["first"], s["end"] - 1)))
 
-    return F.array_distinct(let(F.array_intersect(F.transform(subtrees, _key), template), positions))
+    on_this_page = F.array_intersect(F.transform(subtrees, _key), template)
+    return F.array_distinct(let(on_this_page, positions))
 
 
 def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -135,12 +141,15 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
         kept = F.array_except(indexes(F.size("blocks")), F.concat("ruled_out", deleted))
         return F.concat_ws("\n", F.transform(kept, lambda i: F.col("blocks")[i]))
 
-    both = marked.withColumns({"cut": text_without("deleted"), "whole": text_without("deleted_around")})
+    both = marked.withColumns(
+        {"cut": text_without("deleted"), "whole": text_without("deleted_around")}
+    )
     survives = F.length("cut") >= rules.min_article_share * F.length("whole")
+    deleted = F.when(survives, F.col("deleted")).otherwise(F.col("deleted_around"))
     return both.select(
         "page_id",
         "url",
         F.when(survives, F.col("cut")).otherwise(F.col("whole")).alias("text"),
         F.size("blocks").alias("n_blocks"),
-        F.size(F.when(survives, F.col("deleted")).otherwise(F.col("deleted_around"))).alias("n_template_blocks"),
+        F.size(deleted).alias("n_template_blocks"),
     )

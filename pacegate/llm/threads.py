@@ -20,6 +20,9 @@ _FENCE = r"^[ \t]*```"
 _ATTRIBUTION = r"(?iu)(?:wrote|writes|schrieb[^:]{0,80}|a écrit|escribió)\s?:\s*$"
 _SENTENCE_END = r"(?<=[.!?])\s+|\n[ \t\r]*\n"
 
+# What a walk around a tree adds up.
+_SUMS = ("position", "depth")
+
 
 def _parsed_lines(text: Column) -> Column:
     """Each line as (level, text). Marks inside a fenced block of code are no quotation."""
@@ -27,14 +30,11 @@ def _parsed_lines(text: Column) -> Column:
     def parse(lines: Column, fences: Column) -> Column:
         def one(line: Column, i: Column) -> Column:
             in_code = F.size(F.filter(fences, lambda fence: fence < i)) % 2 == 1
-            marks = F.when(line.rlike(_QUOTE_MARKS) & ~in_code, F.regexp_extract(line, _QUOTE_MARKS, 0))
-            return let(
-                marks.otherwise(""),
-                lambda found: F.struct(
-                    F.length(F.translate(found, " \t", "")).alias("level"),
-                    F.substr(line, F.length(found) + 1).alias("text"),
-                ),
-            )
+            marks = F.regexp_extract(line, _QUOTE_MARKS, 0)
+            level, rest = F.regexp_count(marks, F.lit(">")), F.substr(line, F.length(marks) + 1)
+            quoted = F.struct(level.alias("level"), rest.alias("text"))
+            own = F.struct(F.lit(0).alias("level"), line.alias("text"))
+            return F.when(line.rlike(_QUOTE_MARKS) & ~in_code, quoted).otherwise(own)
 
         return F.transform(lines, one)
 
@@ -85,8 +85,8 @@ def quotation_links(messages: DataFrame) -> DataFrame:
         "quoted", lambda line: F.when(line["level"] == F.col("level"), line["text"]).otherwise("")
     )
     quoted = messages.withColumn("level", F.explode(levels))
-    quotes = _passages(quoted.select("id", "root", "level", F.concat_ws("\n", at_level).alias("text")))
-    quotes = stored(quotes)
+    text = F.concat_ws("\n", at_level).alias("text")
+    quotes = stored(_passages(quoted.select("id", "root", "level", text)))
 
     quoting = stored(quotes.select("root").distinct())
     written = narrow_lookup(messages.select("id", "root", "text"), quoting, ["root"], "inner")
@@ -110,9 +110,8 @@ def preorder(tree: DataFrame) -> DataFrame:
     last_children = tree.groupBy(F.col("parent").alias("id")).agg(F.max("id").alias("last_child"))
 
     def step(own: Column, before: Column, entered: int, descent: int) -> Column:
-        return F.struct(
-            own.alias("step"), before.alias("before"), F.lit(entered).cast("long").alias("position"), F.lit(descent).cast("long").alias("depth")
-        )
+        counts = [F.lit(n).cast("long").alias(name) for name, n in zip(_SUMS, (entered, descent))]
+        return F.struct(own.alias("step"), before.alias("before"), *counts)
 
     def enter(node: str) -> Column:
         return 2 * F.col(node)
@@ -132,26 +131,29 @@ def preorder(tree: DataFrame) -> DataFrame:
             jumped = steps.where(is_open).join(earlier, "before").select(
                 "step",
                 "earlier.before",
-                *[(F.col(name) + F.col("earlier")[name]).alias(name) for name in ("position", "depth")],
+                *[(F.col(name) + F.col("earlier")[name]).alias(name) for name in _SUMS],
             )
             steps = stored(jumped.union(steps.where(~is_open)), folder)
         entries = steps.where(F.col("step") % 2 == 0)
-        counted = [(F.col(name) - 1).alias(name) for name in ("position", "depth")]
+        counted = [(F.col(name) - 1).alias(name) for name in _SUMS]
         return stored(entries.select(F.shiftright("step", 1).alias("id"), *counted))
 
 
 def _parsed_messages(turns: DataFrame) -> DataFrame:
-    """Distinct messages with an ``id`` that rises in the order of writing, and their ``root``."""
+    """Distinct messages with an ``id`` that rises in the order of writing, and their ``root``.
+
+    ``text`` is the author's own, and ``quoted`` all parsed lines of a message that quotes.
+    """
     distinct = turns.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
     distinct = distinct.distinct().withColumn("unplaced", F.col("turn").isNull())
     numbered = with_row_numbers(distinct, ["conv_id", "unplaced", "turn", "role", "text"], "id")
     # A struct equals itself even if its field is null.
     keyed = numbered.withColumn("conversation", F.struct("conv_id"))
-    roots = stored(keyed.groupBy("conversation").agg(F.min("id").alias("root"), F.count("*").alias("n")))
-    rooted = narrow_lookup(keyed, roots, ["conversation"], "inner", fact_count="n")
+    roots = keyed.groupBy("conversation").agg(F.min("id").alias("root"), F.count("*").alias("n"))
+    rooted = narrow_lookup(keyed, stored(roots), ["conversation"], "inner", fact_count="n")
 
     def split(lines: Column) -> Column:
-        quoted = F.transform(lines, lambda line: F.when(line["level"] > 0, line).otherwise(line.withField("text", F.lit(""))))
+        quoted = F.when(F.array_max(lines["level"]) > 0, lines)
         return F.array(F.struct(_own_text(lines).alias("text"), quoted.alias("quoted")))
 
     parts = F.inline(let(_parsed_lines(F.col("text")), split))
@@ -178,7 +180,9 @@ def thread_messages(turns: DataFrame) -> DataFrame:
     previous = F.when(F.col("id") > F.col("root"), F.col("id") - 1)
     tree = stored(
         narrow_lookup(messages.select("id", "root"), stored(answers), ["id"]).select(
-            "id", "root", F.coalesce("answered", previous).alias("parent"), F.col("answered").isNotNull().alias("linked")
+            "id", "root", F.coalesce("answered", previous).alias("parent"), F.col(
+                "answered"
+            ).isNotNull().alias("linked")
         )
     )
 
@@ -198,7 +202,7 @@ def thread_messages(turns: DataFrame) -> DataFrame:
             written.alias("written"),
             (F.col("parent") - F.col("root")).alias("reply_to"),
             F.coalesce("depth", written).alias("depth"),
-            F.array_max("quoted.level").alias("quote_level"),
+            F.zeroifnull(F.array_max("quoted.level")).alias("quote_level"),
             "linked",
         )
     )
@@ -219,4 +223,6 @@ def transcripts(
         F.filter("messages", lambda message: message["text"] != ""),
         lambda m: F.format_string(template, F.coalesce(m["role"], F.lit("unknown")), m["text"]),
     )
-    return threaded.groupBy("conv_id", part).agg(messages).withColumn("text", F.concat_ws("", printed))
+    return threaded.groupBy("conv_id", part).agg(messages).withColumn(
+        "text", F.concat_ws("", printed)
+    )

@@ -147,8 +147,8 @@ def token_pieces(
     """Encode each document, followed by ``end_id``, as pieces of at most ``max_length`` tokens.
 
     Only longer documents are cut; their first piece takes the remainder. Returns doc_id, the
-    number of the ``piece``, its ``start`` and ``length`` in tokens, and its ``ids`` as little-endian
-    unsigned 32-bit numbers. The tokenizer is a ``tokenizers`` file that only the submitting
+    number of the ``piece``, its ``start`` and ``length`` in tokens, and its ``ids`` as unsigned
+    little-endian 32-bit numbers. The tokenizer is a ``tokenizers`` file that only the submitting
     machine needs, by default ``byte_bpe_50k.json`` in the folder ``TOKENIZER_DIR``.
 
     A null or empty text is the end id alone, and bytes that are not UTF-8 become U+FFFD. Ids

@@ -65,7 +65,7 @@ def _fitting_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     rule = F.struct(*[name for name in rules.columns if name != "token"])
     index = stored(rules.groupBy("token").agg(F.collect_list(rule).alias("rules")))
     postings = rows.withColumn("token", F.explode("tokens"))
-    fitting = F.filter("rules", lambda one: F.forall(one["tokens"], lambda t: F.array_contains("tokens", t)))
+    fitting = F.filter("rules", lambda one: F.size(F.array_except(one["tokens"], "tokens")) == 0)
     return narrow_lookup(postings, index, ["token"], "inner").select(
         *rows.columns, "token", F.explode(fitting).alias("rule")
     )
@@ -76,7 +76,9 @@ def _frequent_combinations(
 ) -> DataFrame:
     """Candidate rules: their sorted ``tokens``, and as ``token`` the rarest of them."""
     postings = examples.select("example", "unwanted", F.explode("tokens").alias("token"))
-    counts = postings.groupBy("token").agg(F.count("*").alias("n"), F.count_if("unwanted").alias("hits"))
+    counts = postings.groupBy("token").agg(
+        F.count("*").alias("n"), F.count_if("unwanted").alias("hits")
+    )
     frequent = stored(counts.where(F.col("hits") >= min_count), folder)
 
     item = F.struct((-F.col("hits") / F.col("n")).alias("order"), "n", "token")
@@ -88,9 +90,9 @@ def _frequent_combinations(
 
     itemsets = FPGrowth(minSupport=(min_count - 0.5) / n_baskets).fit(baskets).freqItemsets
     short = itemsets.where(F.size("items") <= mining.max_rule_tokens)
-    members = stored(short.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token")), folder)
-    rarest = F.min(F.struct("n", "token"))["token"].alias("token")
-    return narrow_lookup(members, frequent, ["token"], "inner").groupBy("tokens").agg(rarest)
+    members = short.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
+    counted = narrow_lookup(stored(members, folder), frequent, ["token"], "inner")
+    return counted.groupBy("tokens").agg(F.min(F.struct("n", "token"))["token"].alias("token"))
 
 
 def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
@@ -104,7 +106,8 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
     with temporary_folder(spark) as folder:
         known = labelled.where(F.col("unwanted").isNotNull())
         example = F.monotonically_increasing_id().alias("example")
-        examples = stored(known.select(example, url_tokens(F.col("url")).alias("tokens"), "unwanted"), folder)
+        tokens = url_tokens(F.col("url")).alias("tokens")
+        examples = stored(known.select(example, tokens, "unwanted"), folder)
         n_unwanted = examples.where("unwanted").count()
         min_count = max(mining.min_count, ceil(mining.min_support * n_unwanted))
         candidates = _frequent_combinations(examples, min_count, mining, folder)
@@ -114,9 +117,9 @@ def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFram
             support.alias("support"), ((support + 1) / (F.count("*") + 2)).alias("confidence")
         )
         rules = stored(counted.where(F.col("confidence") >= mining.min_confidence), folder)
-        redundant = _fitting_rules(rules.drop("token"), rules).where(
-            (F.size("rule.tokens") < F.size("tokens")) & (F.col("rule.confidence") >= F.col("confidence"))
-        )
+        is_part = F.size("rule.tokens") < F.size("tokens")
+        is_as_sure = F.col("rule.confidence") >= F.col("confidence")
+        redundant = _fitting_rules(rules.drop("token"), rules).where(is_part & is_as_sure)
         return stored(rules.join(redundant.select("tokens"), "tokens", "left_anti"))
 
 

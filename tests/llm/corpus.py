@@ -58,7 +58,9 @@ def table(spark: SparkSession, schema: str, rows: list[tuple]) -> DataFrame:
     return spark.createDataFrame(rows, schema).coalesce(3)
 
 
-def stored_texts(folder: str, name: str = "documents", key: str = "doc_id") -> dict[int, str | None]:
+def stored_texts(
+    folder: str, name: str = "documents", key: str = "doc_id"
+) -> dict[int, str | None]:
     rows = pq.read_table(f"{folder}/{name}.parquet").to_pylist()
     return {row[key]: row["text"] for row in rows}
 

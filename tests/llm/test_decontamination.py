@@ -7,7 +7,17 @@ import pytest
 
 from pacegate.llm.decontamination import contamination, phrase_matches, postings
 from pacegate.llm.queries import contamination_report
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower, numbered, prose, stored_texts, table, text_of
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    lower,
+    numbered,
+    prose,
+    stored_texts,
+    table,
+    text_of,
+)
 
 ITEMS = "item_id BIGINT, text STRING"
 
@@ -54,7 +64,10 @@ def test_hits_match_a_scan_of_every_document(spark, request, shuffled):
     texts = numbered(
         [
             *ODD_TEXTS,
-            *(f"{text_of(random, k)} {'_'.join(question[k % 20 : k % 20 + 10])}" for k in range(70)),
+            *(
+                f"{text_of(random, k)} {'_'.join(question[k % 20 : k % 20 + 10])}"
+                for k in range(70)
+            ),
             " ".join(question[:9]),
             " ".join(question[1:] + other).replace("ka", "KA"),
             " ".join(random.choices("ab", k=300)),

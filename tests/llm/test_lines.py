@@ -30,7 +30,13 @@ def found(spark, texts):
 
 
 def test_the_last_of_five_holders_keeps_a_line(spark):
-    texts = [f"a\n{NOTICE}\nb", f"\t{NOTICE.upper()} \r", f"{NOTICE}\n{NOTICE}\n", NOTICE, f"{NOTICE}\n{NOTICE}"]
+    texts = [
+        f"a\n{NOTICE}\nb",
+        f"\t{NOTICE.upper()} \r",
+        f"{NOTICE}\n{NOTICE}\n",
+        NOTICE,
+        f"{NOTICE}\n{NOTICE}",
+    ]
     assert found(spark, dict(enumerate(texts))) == {
         0: (3, 1, "a\nb"),
         1: (1, 1, ""),

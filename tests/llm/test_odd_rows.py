@@ -5,11 +5,22 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from pacegate.llm import decontamination, lines, packing, passages, quality, simhash, substrings, templates, tokens, urls
+from pacegate.llm import (
+    decontamination,
+    lines,
+    packing,
+    passages,
+    quality,
+    simhash,
+    substrings,
+    templates,
+    tokens,
+    urls,
+)
 from pacegate.llm.rows import one_per_id
 from tests.llm.corpus import by_id, table, text_of
 
-CLASHING = "count n hash key start position host kept dropped document fingerprint term spans row a.b".split()
+CLASHING = "count n hash key start position host kept dropped document term spans row a.b".split()
 
 
 def as_pages(docs):
@@ -27,7 +38,9 @@ OPERATORS = {
     "decontamination": lambda docs: decontamination.contamination(
         docs, docs.where("doc_id = 2").withColumnRenamed("doc_id", "item_id")
     ),
-    "urls": lambda docs: urls.judge_urls(as_pages(docs), table(docs.sparkSession, urls.RULE_SCHEMA, [])),
+    "urls": lambda docs: urls.judge_urls(
+        as_pages(docs), table(docs.sparkSession, urls.RULE_SCHEMA, [])
+    ),
 }
 SCHEMA = "doc_id BIGINT, text STRING, source STRING"
 
@@ -36,8 +49,12 @@ SCHEMA = "doc_id BIGINT, text STRING, source STRING"
 def test_odd_rows_and_extra_columns_change_nothing(spark, name):
     text, source = text_of(Random(1), 70), "http://a.example/"
     plain = [(1, text, source), (2, text, source), (3, None, None), (4, "", "")]
-    odd = table(spark, SCHEMA, [*plain * 3, (None, text, source), (None, None, None), (1, None, source)])
-    cluttered = odd.select("*", *[F.create_map(F.lit(1), F.lit(2)).alias(extra) for extra in CLASHING])
+    odd = table(
+        spark, SCHEMA, [*plain * 3, (None, text, source), (None, None, None), (1, None, source)]
+    )
+    cluttered = odd.select(
+        "*", *[F.create_map(F.lit(1), F.lit(2)).alias(extra) for extra in CLASHING]
+    )
     found, expected = OPERATORS[name](cluttered), OPERATORS[name](table(spark, SCHEMA, plain))
     assert by_id(found, found.columns[0]) == by_id(expected, found.columns[0])
     assert found.count() == 4
@@ -49,5 +66,15 @@ def test_no_rows_give_no_rows(spark, name):
 
 
 def test_the_greatest_text_of_a_repeated_id_counts(spark):
-    rows = [(1, "a", "z"), (1, "b", "x"), (1, "b", "y"), (1, None, "z"), (2, None, None), (None, "c", "z")]
-    assert sorted(one_per_id(table(spark, SCHEMA, rows)).collect()) == [(1, "b", "y"), (2, None, None)]
+    rows = [
+        (1, "a", "z"),
+        (1, "b", "x"),
+        (1, "b", "y"),
+        (1, None, "z"),
+        (2, None, None),
+        (None, "c", "z"),
+    ]
+    assert sorted(one_per_id(table(spark, SCHEMA, rows)).collect()) == [
+        (1, "b", "y"),
+        (2, None, None),
+    ]

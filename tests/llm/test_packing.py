@@ -70,7 +70,9 @@ def gapless_fills(rows):
 @given(texts=st.lists(TEXTS, min_size=1, max_size=5))
 def test_remembered_words_give_the_ids_of_the_tokenizer(name, texts):
     ids, bounds = encoder(name).encode(pa.array(["skipped", *texts])[1:])
-    assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == [ids_of(text, name) for text in texts]
+    assert [ids[a:b].tolist() for a, b in pairwise(bounds)] == [
+        ids_of(text, name) for text in texts
+    ]
 
 
 def test_a_full_memory_of_words_starts_anew(monkeypatch):
@@ -97,7 +99,9 @@ def test_sequences_hold_every_token_once_however_the_input_is_split(spark, monke
     monkeypatch.setattr(packing, "PIECES_PER_SALT", 7)
     random = Random(1)
     edges = [" a" * n for n in (62, 63, 64, 127)]
-    texts = numbered([*ODD_TEXTS, *edges, *["same"] * 80, *(text_of(random, n) for n in (*range(60), 9000))])
+    texts = numbered(
+        [*ODD_TEXTS, *edges, *["same"] * 80, *(text_of(random, n) for n in (*range(60), 9000))]
+    )
     pieces = tokens.token_pieces(documents(spark, texts), max_length=64)
     packed = packing.pack(pieces, 64)
     rows, expected = sorted(packed.collect()), list(pieces_of(texts, 64))
@@ -112,18 +116,23 @@ def test_sequences_hold_every_token_once_however_the_input_is_split(spark, monke
 @pytest.mark.parametrize("length", [None, 0, 11])
 def test_a_piece_that_fits_no_sequence_is_refused(spark, length):
     with pytest.raises(ValueError, match="1 pieces have no length between 1 and 10"):
-        packing.pack(table(spark, "doc_id INT, piece INT, length INT", [(1, 0, 5), (2, 0, length)]), 10)
+        packing.pack(
+            table(spark, "doc_id INT, piece INT, length INT", [(1, 0, 5), (2, 0, length)]), 10
+        )
 
 
 def test_repeated_keys_and_clashing_columns_are_packed(spark):
     schema = "doc_id INT, piece INT, length INT, rank STRING, salt STRING, offset STRING"
     rows = packing.pack(table(spark, schema, [(None, 0, 4, "r", "s", "o")] * 5), 10).collect()
-    assert gapless_fills(rows) == [4, 8, 8] and {(row.rank, row.salt) for row in rows} == {("r", "s")}
+    assert gapless_fills(rows) == [4, 8, 8]
+    assert {(row.rank, row.salt) for row in rows} == {("r", "s")}
 
 
 def test_the_report_packs_the_sample_tightly(spark, sample):
     rows = sorted(packing_report(spark, sample).collect())
-    expected = sorted((*piece[:4], crc32(piece[4])) for piece in pieces_of(stored_texts(sample), 2048))
+    expected = sorted(
+        (*piece[:4], crc32(piece[4])) for piece in pieces_of(stored_texts(sample), 2048)
+    )
     assert [row[:5] for row in rows] == expected
     fills = gapless_fills(rows)
     assert max(fills) == 2048 and len(fills) <= 1.01 * ceil(sum(fills) / 2048)

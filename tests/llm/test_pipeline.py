@@ -29,9 +29,14 @@ def folder(spark, tmp_path_factory):
     }
     rows = [(i, text, None, "site" if i else None, len(text or "")) for i, text in texts.items()]
     docs = table(spark, DOCUMENTS, rows + rows[:2])
-    extra = {name: F.lit("extra") for name in ("kept", "dropped", "document", "component_id", "hits", "length")}
+    extra = {
+        name: F.lit("extra")
+        for name in ("kept", "dropped", "document", "component_id", "hits", "length")
+    }
     docs.withColumns(extra).write.parquet(f"{path}/documents.parquet")
-    table(spark, "item_id BIGINT, text STRING", [(1, question)]).write.parquet(f"{path}/benchmark.parquet")
+    table(spark, "item_id BIGINT, text STRING", [(1, question)]).write.parquet(
+        f"{path}/benchmark.parquet"
+    )
     return str(path)
 
 
@@ -47,7 +52,9 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
     assert [sorted(rows.keys() - clean) for rows in kept] == [[21, 30], [21, 30], [30], []]
     assert sorted(kept[-1]) == clean
     assert [i for i, row in kept[-1].items() if NOTICE in row.text] == [40]
-    assert all(row.n_chars == len(row.text) and set(row[5:]) == {"extra"} for row in kept[-1].values())
+    assert all(
+        row.n_chars == len(row.text) and set(row[5:]) == {"extra"} for row in kept[-1].values()
+    )
 
 
 def test_a_run_packs_the_clean_documents(spark, folder):

@@ -8,7 +8,16 @@ from pyspark.sql import functions as F
 from pacegate.llm import quality
 from pacegate.llm.queries import host_quality_report
 from pacegate.llm.rows import read_table
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, stored_texts, table, text_of, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    numbered,
+    stored_texts,
+    table,
+    text_of,
+    words,
+)
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 
@@ -51,7 +60,9 @@ def test_measures_match_a_plain_count(spark):
         ]
     )
     assert measures(at_the_limit)[-2:] == (18, False)
-    assert_measured(quality.judge_by_host(documents(spark, texts).withColumn("source", F.lit("a"))), texts)
+    assert_measured(
+        quality.judge_by_host(documents(spark, texts).withColumn("source", F.lit("a"))), texts
+    )
 
 
 def test_the_report_measures_the_sample_and_agrees_with_its_labels(spark, sample):
@@ -67,7 +78,11 @@ def test_a_host_is_judged_by_its_shrunken_rate(spark):
 
     def pages(source, n_clean, n_symbols=0, n_short=0):
         kinds = ["clean"] * n_clean + ["symbols"] * n_symbols + ["short"] * n_short
-        ending = {"clean": text_of(random, 30), "symbols": " | ".join(words(text_of(random, 30))), "short": ""}
+        ending = {
+            "clean": text_of(random, 30),
+            "symbols": " | ".join(words(text_of(random, 30))),
+            "short": "",
+        }
         return [(source, kind, f"Page {ending[kind]}") for kind in kinds]
 
     rows = [
@@ -78,7 +93,11 @@ def test_a_host_is_judged_by_its_shrunken_rate(spark):
         *pages("new.example", 0, 1),
         *pages(None, 1, 30),
     ]
-    docs = table(spark, "doc_id INT, source STRING, kind STRING, text STRING", [(i, *row) for i, row in enumerate(rows)])
+    docs = table(
+        spark,
+        "doc_id INT, source STRING, kind STRING, text STRING",
+        [(i, *row) for i, row in enumerate(rows)],
+    )
     judged = quality.judge_by_host(docs).join(docs.select("doc_id", "kind"), "doc_id")
     assert set(map(tuple, judged.select("host", "host_verdict", "kind", "kept").collect())) == {
         ("farm.example", "blocked", "clean", False),
@@ -108,4 +127,6 @@ def test_the_prior_recovers_the_distribution_that_made_the_hosts(spark):
     [([], (1, 1)), ([(10, 1)], (0.2, 1.8)), ([(10, 0)] * 3, (0, 2)), ([(100, 10)] * 5, (100, 900))],
 )
 def test_the_prior_is_defined_without_any_spread(spark, hosts, prior):
-    assert quality.beta_prior(table(spark, "n_docs INT, n_failed INT", hosts), 1000) == pytest.approx(prior)
+    assert quality.beta_prior(
+        table(spark, "n_docs INT, n_failed INT", hosts), 1000
+    ) == pytest.approx(prior)

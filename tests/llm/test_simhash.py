@@ -8,13 +8,25 @@ import xxhash
 from pacegate.llm import pigeonhole
 from pacegate.llm.queries import near_copy_report
 from pacegate.llm.simhash import near_copy_groups
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower, numbered, prose, stored_texts, table, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    lower,
+    numbered,
+    prose,
+    stored_texts,
+    table,
+    words,
+)
 
 
 def simhash(text):
     own = words(lower(text))
     shingles = [" ".join(own[i : i + 3]) for i in range(max(len(own) - 2, bool(own)))]
-    hashes = np.array([xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64)
+    hashes = np.array(
+        [xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64
+    )
     return sum(1 << bit for bit in range(64) if 2 * ((hashes >> bit) & 1).sum() > len(hashes))
 
 
@@ -38,7 +50,9 @@ def test_groups_follow_chains_of_near_copies(spark, as_if_large):
         drifting[random.randrange(400)] = "changed"
         versions.append(" ".join(drifting))
     random.shuffle(versions)
-    texts = numbered([*versions, *ODD_TEXTS, *[versions[0].upper()] * 30, " ".join(prose(random, 50_000))])
+    texts = numbered(
+        [*versions, *ODD_TEXTS, *[versions[0].upper()] * 30, " ".join(prose(random, 50_000))]
+    )
     expected = groups(texts)
     found = by_id(near_copy_groups(documents(spark, texts)))
     assert {i: (row.fingerprint % 2**64, row.component_id) for i, row in found.items()} == expected
@@ -46,7 +60,9 @@ def test_groups_follow_chains_of_near_copies(spark, as_if_large):
 
 
 def test_the_report_matches_all_pairs_on_the_sample(spark, sample):
-    expected = {i: (i, f"{own:016x}", first) for i, (own, first) in groups(stored_texts(sample)).items()}
+    expected = {
+        i: (i, f"{own:016x}", first) for i, (own, first) in groups(stored_texts(sample)).items()
+    }
     assert by_id(near_copy_report(spark, sample)) == expected
 
 
@@ -63,14 +79,20 @@ def test_links_are_exact_among_crowded_and_scattered_prints(spark, monkeypatch,
     values = {near(centre, range(44, 64)) for _ in range(1500)} | {0, 2**64 - 1, 2**63}
     values |= {near(value, range(64)) for value in scattered * 3}
     prints = sorted(map(signed, values))
-    links = pigeonhole.hamming_links(table(spark, "fingerprint BIGINT", [*zip(prints)]), distance, n_parts)
-    expected = [(a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= distance]
+    links = pigeonhole.hamming_links(
+        table(spark, "fingerprint BIGINT", [*zip(prints)]), distance, n_parts
+    )
+    expected = [
+        (a, b) for a, b in combinations(prints, 2) if ((a ^ b) % 2**64).bit_count() <= distance
+    ]
     assert sorted(map(tuple, links.collect())) == expected
 
 
 def test_thresholds_are_the_cheapest_that_miss_nothing():
     generator = np.random.default_rng(1)
-    costs = [np.pad(generator.exponential(size=(50, 4)).cumsum(1), ((0, 0), (1, 0))) for _ in range(3)]
+    costs = [
+        np.pad(generator.exponential(size=(50, 4)).cumsum(1), ((0, 0), (1, 0))) for _ in range(3)
+    ]
     thresholds = pigeonhole.allocate(costs)
     assert (thresholds.sum(axis=0) == 3 - 3 + 1).all()
     for row, own in enumerate(thresholds.T):
@@ -82,7 +104,9 @@ def test_thresholds_are_the_cheapest_that_miss_nothing():
 def test_correlated_bits_share_a_part_that_crowded_prints_skip(spark):
     random, tied = Random(2), list(range(1, 64, 3))
     mask = sum(1 << bit for bit in tied)
-    values = [signed(random.getrandbits(64) & ~mask | random.choice([0, mask])) for _ in range(4000)]
+    values = [
+        signed(random.getrandbits(64) & ~mask | random.choice([0, mask])) for _ in range(4000)
+    ]
     prints = table(spark, "fingerprint BIGINT", [*zip(values)])
     bits = pigeonhole.group_bits(pigeonhole.bit_correlations(prints, len(values)), 3)
     assert sorted(bits[0]) == tied and sorted(sum(bits, [])) == list(range(64))

@@ -16,7 +16,9 @@ from pacegate.llm.bwt import Transform, repeated_intervals
 from pacegate.llm.queries import repeated_substring_report
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, numbered, stored_texts, text_of
 
-STRINGS = st.lists(st.lists(st.sampled_from(b"\0a\xff"), max_size=40).map(bytes), min_size=1, max_size=5)
+STRINGS = st.lists(
+    st.lists(st.sampled_from(b"\0a\xff"), max_size=40).map(bytes), min_size=1, max_size=5
+)
 
 
 def transform(strings):
@@ -49,10 +51,15 @@ def test_a_transform_lists_the_byte_before_each_sorted_suffix(strings):
 @settings(deadline=None, database=None)
 @given(st.lists(STRINGS, min_size=1, max_size=4), st.integers(1, 6))
 def test_merging_gives_the_repeated_windows_in_sorted_intervals(shards, length):
-    windows = [s[k : k + length] for shard in shards for s in shard for k in range(len(s) - length + 1)]
+    windows = [
+        s[k : k + length] for shard in shards for s in shard for k in range(len(s) - length + 1)
+    ]
     counts = [np.array([max(len(s) - length + 1, 0) for s in shard]) for shard in shards]
     found, intervals = repeated_intervals([*map(transform, shards)], counts, length)
-    merged = [[windows[w] for w, _ in rows] for _, rows in groupby(zip(found, intervals), lambda row: row[1])]
+    merged = [
+        [windows[w] for w, _ in rows]
+        for _, rows in groupby(zip(found, intervals), lambda row: row[1])
+    ]
     assert merged == [[window] * n for window, n in sorted(Counter(windows).items()) if n > 1]
     assert len(set(found)) == len(found)
 
@@ -67,7 +74,10 @@ def test_repeats_match_a_scan_of_all_windows(spark, monkeypatch, max_key_bytes):
         [
             *ODD_TEXTS,
             *(f"a{digits}b", f"c{digits[:99]}d", f"e{digits}", digits, digits[:50], digits[50:]),
-            *(base[random.randrange(500) : random.randrange(500, 1000)] + text_of(random, 5) for _ in range(20)),
+            *(
+                base[random.randrange(500) : random.randrange(500, 1000)] + text_of(random, 5)
+                for _ in range(20)
+            ),
             *(f"{text_of(random, 15)} {hot} {text_of(random, 15)}" for _ in range(40)),
             *(digits[:period] * (900 // period) for period in (7, 68, 69, 70, 100)),
             *[base] * 20,

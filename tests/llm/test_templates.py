@@ -15,7 +15,7 @@ from tests.llm.corpus import by_id, table, text_of
 PAGES = "page_id BIGINT, url STRING, html STRING"
 
 # Broken markup, made up for the test.
-SCRAPS = ["<p>", "</p>", "<div", ">", "<![if", "<!--", "<script>", "<article>", "</b>", "&#x0;", "&#xD800;", "x", "<a href='", "<nav/>", "</"]
+SCRAPS = "<p>|</p>|<div|>|<![if|<!--|<script>|<article>|</b>|&#x0;|&#xD800;|x|<a href='|<nav/>|</"
 
 
 def article(markup):
@@ -36,7 +36,10 @@ def article(markup):
         ("<article>a</article><section id=userComments><article>x</article></section>", ["a"]),
         ("<form><div class=sidebar-left><main><p>a<p hidden>x<p>b</main></div></form>", ["a", "b"]),
         ("<div class='has-sidebar reading'><p>a <span class=ad>x<span>y</span>z</span>b", ["a b"]),
-        ("<ul><li><a href=/>Home<li><a href=/b>Shop</a></ul><div><p>Some prose.</div>", ["Some prose."]),
+        (
+            "<ul><li><a href=/>Home<li><a href=/b>Shop</a></ul><div><p>Some prose.</div>",
+            ["Some prose."],
+        ),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", list("abcde")),
         ("<article><p>a</p><p>a</p><p><a href=/x>link</a></p></article>", ["a", "a", "link"]),
     ],
@@ -46,7 +49,7 @@ def test_markup_gives_these_blocks(markup, blocks):
 
 
 @settings(deadline=None, database=None, max_examples=300)
-@given(st.lists(st.sampled_from(SCRAPS), max_size=15))
+@given(st.lists(st.sampled_from(SCRAPS.split("|")), max_size=15))
 def test_any_markup_can_be_read(scraps):
     page = read_page("".join(scraps), 1)
     assert all(0 <= subtree.first < subtree.end <= len(page.blocks) for subtree in page.subtrees)
@@ -66,21 +69,31 @@ def test_unmarked_templates_go_by_their_count_on_each_host(spark, as_if_large):
         menu = "<div><div>Start</div><div>About us</div><div>Archive</div></div>"
         return f"{menu}<div id=n{i}>{adverts[i % 3]}</div><div>{body}<div>{plea}</div></div>"
 
-    articles = [["Notes", text_of(random, 40), *[saying][: i % 3 == 0], text_of(random, 40)] for i in range(30)]
+    articles = [
+        ["Notes", text_of(random, 40), *[saying][: i % 3 == 0], text_of(random, 40)]
+        for i in range(30)
+    ]
     articles += [articles[0]] * 150
     rows = [(i, f"https://BIG.example/{i}", page(i, blocks)) for i, blocks in enumerate(articles)]
-    rows += [(-1, "https://small.example/", page(0, ["Own"])), (-2, None, page(0, ["Own"])), (-3, "x", None)]
+    rows += [
+        (-1, "https://small.example/", page(0, ["Own"])),
+        (-2, None, page(0, ["Own"])),
+        (-3, "x", None),
+    ]
     found = by_id(extract_main_text(table(spark, PAGES, rows)), "page_id")
 
     assert [found[i].text for i in range(180)] == ["\n".join(blocks) for blocks in articles]
     assert {found[i].n_template_blocks for i in range(180)} == {5}
-    assert found[-1].text == found[-2].text == f"Start\nAbout us\nArchive\n{adverts[0]}\nOwn\n{plea}"
+    everything = f"Start\nAbout us\nArchive\n{adverts[0]}\nOwn\n{plea}"
+    assert found[-1].text == found[-2].text == everything
     assert found[-3].text == ""
 
 
 def test_versions_of_one_article_are_not_a_template(spark):
     shared = text_of(Random(2), 200)
-    rows = [(i, "http://a.example/", f"<article><p>{shared}<p>Edit {i}</article>") for i in range(20)]
+    rows = [
+        (i, "http://a.example/", f"<article><p>{shared}<p>Edit {i}</article>") for i in range(20)
+    ]
     found = by_id(extract_main_text(table(spark, PAGES, rows)), "page_id")
     assert all(row.text == f"{shared}\nEdit {i}" for i, row in found.items())
 

@@ -56,10 +56,14 @@ def test_random_reply_trees_are_recovered_from_their_quotations(spark, as_if_lar
         while pending:
             i, depth = pending.pop()
             expected.append((conv_id, position, i, parents[i], depth, own[i]))
-            pending += [(child, depth + 1) for child in reversed(range(size)) if parents[child] == i]
+            pending += [
+                (child, depth + 1) for child in reversed(range(size)) if parents[child] == i
+            ]
             position += 1
     random.shuffle(rows)
-    assert threaded(spark, rows, "conv_id", "position", "written", "reply_to", "depth", "text") == expected
+    assert threaded(
+        spark, rows, "conv_id", "position", "written", "reply_to", "depth", "text"
+    ) == expected
 
 
 def test_nulls_ties_and_repeated_rows_have_a_place(spark):
@@ -89,4 +93,6 @@ def test_the_report_keeps_unquoted_conversations_as_written(spark, sample):
     expected = defaultdict(str)
     for turn in pq.read_table(f"{sample}/conversations.parquet").sort_by("turn").to_pylist():
         expected[turn["conv_id"]] += f"<|{turn['role']}|>\n{turn['text'].strip()}\n"
-    assert {row.conv_id: row.text for row in conversation_report(spark, sample).collect()} == expected
+    assert {
+        row.conv_id: row.text for row in conversation_report(spark, sample).collect()
+    } == expected

@@ -19,12 +19,16 @@ def addresses(random, count):
         path = random.sample(["win", "read", "now", "help", "list"], 2)
         unwanted = "dice" in host or ("free" in host and "win" in path)
         tokens = [f"host:{word}" for word in (*host, "example")] + [f"path:{word}" for word in path]
-        yield f"http://{'-'.join(host)}.example/{'/'.join(path)}/{random.randrange(99)}", unwanted, tokens
+        url = f"http://{'-'.join(host)}.example/{'/'.join(path)}/{random.randrange(99)}"
+        yield url, unwanted, tokens
 
 
 def test_rules_match_a_count_of_all_combinations_and_judge_unseen_addresses(spark):
     random = Random(1)
-    training = [(url, bad != (random.random() < 0.03), tokens) for url, bad, tokens in addresses(random, 3000)]
+    training = [
+        (url, bad != (random.random() < 0.03), tokens)
+        for url, bad, tokens in addresses(random, 3000)
+    ]
     seen, hits = Counter(), Counter()
     for _, unwanted, tokens in training:
         parts = [part for size in (1, 2, 3) for part in combinations(sorted(tokens), size)]
@@ -72,7 +76,10 @@ def test_the_longest_listed_rule_wins_over_mined_ones(spark):
 
 def test_long_repeated_addresses_do_not_explode_into_combinations(spark, as_if_large):
     long_url = "http://a.example/" + "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
-    rows = [(long_url, True)] * 30 + [("http://b.example/", False)] * 30 + [(None, True), ("x", None)]
+    rows = [(long_url, True)] * 30 + [("http://b.example/", False)] * 30 + [
+        (None, True),
+        ("x", None),
+    ]
     rules = mine_block_rules(table(spark, LABELLED, rows)).collect()
     assert len(rules) == 10 and all(len(rule.tokens) == 1 and rule.support == 30 for rule in rules)
 
@@ -83,5 +90,7 @@ def test_no_labels_give_no_rules(spark):
 
 def test_the_report_blocks_unwanted_hosts_and_no_others(spark, large_sample):
     unlisted = url_verdict_report(spark, large_sample).where("rule IS NULL").collect()
-    flagged = [bool(set(re.findall("[a-z]+", row.host)) & set(UNWANTED_HOST_WORDS)) for row in unlisted]
+    flagged = [
+        bool(set(re.findall("[a-z]+", row.host)) & set(UNWANTED_HOST_WORDS)) for row in unlisted
+    ]
     assert any(flagged) and [row.verdict == "block" for row in unlisted] == flagged
