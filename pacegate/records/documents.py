@@ -61,12 +61,13 @@ class StoredDocuments:
         self, dates: Collection[date] | None = None, schema: str = schemas.VIOLATION_DOCS
     ) -> DataFrame:
         """All documents, or those of some dates, with the entry fields that ``schema`` names."""
-        settled = self._settled(dates, schema)
+        # Waiting rows are listed first. A fold meanwhile can then fail the read, but hide nothing.
         open_dates = [day for day in self.pending.dates() if dates is None or day in dates]
         if not open_dates:
-            return settled
+            return self._settled(dates, schema)
+        waiting, settled = self.pending_violations(open_dates), self._settled(dates, schema)
         records = self._settled(open_dates, schemas.VIOLATION_DOCS)
-        current = extended(records, not_stored(self.pending_violations(open_dates), records))
+        current = extended(records, not_stored(waiting, records))
         return settled.where(~F.col("violation_date").isin(open_dates)).union(
             current.to(settled.schema)
         )

@@ -6,7 +6,6 @@ among the messages of a key. They are read with the time of their arrival, ``rec
 
 import math
 import time
-import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,15 +75,18 @@ class FolderTopics:
         one. A reader that takes a few at a time thus never meets a later message first.
         """
         stamped = messages.withColumns({"received_at": F.now(), "name": F.col("topic")})
-        unseen = f"{self.path}/_unseen/{uuid.uuid4().hex}"
         writer = stamped.orderBy("name", "msg_id", "msg_key", "payload").write.partitionBy("name")
-        writer.option("maxRecordsPerFile", MESSAGES_PER_FILE).parquet(unseen)
-        for topic in files.names_in(self.spark, unseen, "name=*"):
-            names, stamp = files.names_in(self.spark, f"{unseen}/{topic}", "part-*"), 0
-            for name in sorted(names, key=_written):
-                stamp = max(stamp + 1, time.time_ns() // 1_000_000)
-                files.set_modified(self.spark, f"{unseen}/{topic}/{name}", stamp)
-                files.move(self.spark, f"{unseen}/{topic}/{name}", f"{self.path}/{topic}/{name}")
+        with files.temporary_folder(self.spark, f"{self.path}/_unseen") as unseen:
+            writer.option("maxRecordsPerFile", MESSAGES_PER_FILE).mode("append").parquet(unseen)
+            for topic in files.names_in(self.spark, unseen, "name=*"):
+                self._let_in(f"{unseen}/{topic}", f"{self.path}/{topic}")
+
+    def _let_in(self, source: str, target: str) -> None:
+        stamp = 0
+        for name in sorted(files.names_in(self.spark, source, "part-*"), key=_written):
+            stamp = max(stamp + 1, time.time_ns() // 1_000_000)
+            files.set_modified(self.spark, f"{source}/{name}", stamp)
+            files.move(self.spark, f"{source}/{name}", f"{target}/{name}")
 
 
 @dataclass(frozen=True)

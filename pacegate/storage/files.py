@@ -3,7 +3,7 @@
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
@@ -67,6 +67,13 @@ def mark(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a new file with some content."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def _shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``."""
     context = spark.sparkContext
@@ -84,9 +91,9 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Create a new shared folder, which lasts until the application ends."""
-    path = f"{_shared_folder(spark)}/job-{uuid.uuid4().hex}"
+def scratch_folder(spark: SparkSession, inside: str | None = None) -> str:
+    """Create a new folder, by default in the shared one. It lasts until the application ends."""
+    path = f"{inside or _shared_folder(spark)}/job-{uuid.uuid4().hex}"
     system, location = _locate(spark, path)
     system.mkdirs(location)
     system.deleteOnExit(location)
@@ -94,9 +101,9 @@ def scratch_folder(spark: SparkSession) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession) -> Iterator[str]:
-    """Create a new shared folder and remove it when the block ends."""
-    path = scratch_folder(spark)
+def temporary_folder(spark: SparkSession, inside: str | None = None) -> Iterator[str]:
+    """Create a new scratch folder and remove it when the block ends."""
+    path = scratch_folder(spark, inside)
     try:
         yield path
     finally:

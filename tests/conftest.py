@@ -1,9 +1,9 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from pacegate.analytics import speeds
 from pacegate.operators import joins
@@ -73,3 +73,22 @@ def as_if_large(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Iterato
     }
     with overridden(spark, settings):
         yield
+
+
+@pytest.fixture
+def lose_executors(spark: SparkSession, monkeypatch: pytest.MonkeyPatch) -> Callable[[], None]:
+    """Have Spark forget what its executors hold, when called and before every write."""
+    context, write = spark.sparkContext._jsc, DataFrameWriter.parquet
+
+    def lose():
+        environment = context.sc().env()
+        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+        for cached in context.getPersistentRDDs():
+            environment.blockManager().master().removeRdd(cached, True)
+
+    def lose_and_write(*arguments, **options):
+        lose()
+        write(*arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", lose_and_write)
+    return lose

@@ -1,31 +1,11 @@
 """Jobs must survive losing all that executors hold: cached blocks and shuffle output."""
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from pacegate.plans.catalog import jobs
 from tests.results import assert_as_stated
 
 
-@pytest.fixture
-def lose_executors(spark, monkeypatch):
-    """Have Spark forget what its executors hold, when called and before every write."""
-    context, write = spark.sparkContext._jsc, DataFrameWriter.parquet
-
-    def lose():
-        environment = context.sc().env()
-        environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-        for cached in context.getPersistentRDDs():
-            environment.blockManager().master().removeRdd(cached, True)
-
-    def lose_and_write(*arguments, **options):
-        lose()
-        write(*arguments, **options)
-
-    monkeypatch.setattr(DataFrameWriter, "parquet", lose_and_write)
-    return lose
-
-
 @pytest.mark.parametrize(
     "name",
     [
