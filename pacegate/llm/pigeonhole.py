@@ -7,7 +7,6 @@ far where its neighbourhood is empty and not at all where it is crowded. Estimat
 that choice: the links are exact whatever they say.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
 from math import ceil, comb
@@ -18,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pacegate.llm.batches import ranges
+from pacegate.llm.tasks import Batches, map_batches
 
 BITS = 64
 
@@ -72,14 +72,14 @@ def part_count(n_prints: int, distance: int) -> int:
 def bit_correlations(prints: DataFrame, n_prints: int) -> np.ndarray:
     """The absolute correlation of every two bits over all fingerprints; 0 for a constant bit."""
 
-    def together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def together(batches: Batches) -> Batches:
         counts = np.zeros((BITS, BITS))
         for batch in batches:
             bits = ((batch["fingerprint"].to_numpy()[:, None] >> np.arange(BITS)) & 1).astype(float)
             counts += bits.T @ bits
         yield pa.record_batch({"cell": np.arange(BITS * BITS), "count": counts.ravel()})
 
-    cells = prints.select("fingerprint").mapInArrow(together, "cell BIGINT, count DOUBLE")
+    cells = map_batches(prints.select("fingerprint"), together, "cell BIGINT, count DOUBLE")
     shares = np.zeros((BITS, BITS))
     for cell, count in cells.groupBy("cell").sum("count").collect():
         shares.flat[cell] = count / n_prints
@@ -207,14 +207,14 @@ def _keyed(part: int, keys: np.ndarray, salts: np.ndarray, prints: np.ndarray) -
     return pa.record_batch(columns, names=["part", "key", "salt", "fingerprint"])
 
 
-def _index_entries(prints: np.ndarray, parts: list[Part]) -> Iterator[pa.RecordBatch]:
+def _index_entries(prints: np.ndarray, parts: list[Part]) -> Batches:
     for number, part in enumerate(parts):
         keys = prints & _mask(part.bits)
         scattered = prints % 1_000_000_007
         yield _keyed(number, keys, scattered % part.salts(keys), prints)
 
 
-def _probes(prints: np.ndarray, parts: list[Part], distance: int) -> Iterator[pa.RecordBatch]:
+def _probes(prints: np.ndarray, parts: list[Part], distance: int) -> Batches:
     thresholds = allocate([part.costs(prints, distance) for part in parts])
     for number, (part, threshold) in enumerate(zip(parts, thresholds)):
         for away in range(threshold.max(initial=-1) + 1):
@@ -240,18 +240,18 @@ def hamming_links(prints: DataFrame, distance: int, n_parts: int | None = None)
     bits = group_bits(correlations, n_parts or part_count(n_prints, distance))
     parts = describe_parts(prints, bits)
 
-    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries(batches: Batches) -> Batches:
         for batch in batches:
             yield from _index_entries(batch["fingerprint"].to_numpy(), parts)
 
-    def probes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def probes(batches: Batches) -> Batches:
         for batch in batches:
             yield from _probes(batch["fingerprint"].to_numpy(), parts, distance)
 
     values = prints.select("fingerprint")
     schema = "part INT, key BIGINT, salt INT, fingerprint BIGINT"
-    index = values.mapInArrow(entries, schema).withColumnRenamed("fingerprint", "neighbour")
-    asked = values.mapInArrow(probes, schema).withColumnRenamed("fingerprint", "node")
+    index = map_batches(values, entries, schema).withColumnRenamed("fingerprint", "neighbour")
+    asked = map_batches(values, probes, schema).withColumnRenamed("fingerprint", "node")
     node, neighbour = F.col("node"), F.col("neighbour")
     verified = (node < neighbour) & (F.bit_count(node.bitwiseXOR(neighbour)) <= distance)
     candidates = asked.join(index, ["part", "key", "salt"])

@@ -21,6 +21,7 @@ from pacegate.llm.batches import RollingHash, changes, flat_bytes, minimizers, s
 from pacegate.llm.bwt import Transform, repeated_intervals
 from pacegate.llm.expressions import let
 from pacegate.llm.rows import texts
+from pacegate.llm.tasks import Batches, map_batches
 from pacegate.operators.joins import narrow_lookup
 from pacegate.storage.files import temporary_folder
 from pacegate.storage.tables import stored
@@ -61,9 +62,7 @@ def _blocks(corpus: DataFrame, length: int) -> DataFrame:
     return long_enough.select("doc_id", F.inline(let(F.col("text"), cut)))
 
 
-def _segments(
-    length: int, key_length: int, batches: Iterator[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
+def _segments(length: int, key_length: int, batches: Batches) -> Batches:
     """Cut blocks into segments. One is ``periodic`` if its minimizer occurs in it repeatedly."""
     for batch in sliced(batches, "text", BLOCK_WINDOWS):
         data, bounds = flat_bytes(batch["text"])
@@ -96,7 +95,7 @@ def _segments(
 def _suspects(blocks: DataFrame, length: int, share: float, folder: str) -> DataFrame:
     """Per block, the ``segments`` whose key occurs more than once."""
     cutter = partial(_segments, length, max(round(length * share), 1))
-    segments = blocks.mapInArrow(cutter, _SEGMENT_SCHEMA)
+    segments = map_batches(blocks, cutter, _SEGMENT_SCHEMA)
     counts = segments.groupBy("key").agg(F.sum(F.col("periodic").cast("int") + 1).alias("count"))
     repeated = stored(counts.where(F.col("count") > 1), folder)
     segment = F.struct("start", "n_windows", "key", "periodic")

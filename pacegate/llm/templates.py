@@ -6,19 +6,18 @@ ones are deleted with all that they hold. Markup covers what counting cannot: re
 which never recur, and hosts with a handful of pages.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from pacegate.llm.batches import sliced
 from pacegate.llm.expressions import indexes, let, url_host
 from pacegate.llm.markup import read_page
 from pacegate.llm.rows import one_per_id
+from pacegate.llm.tasks import Batches, map_batches
 from pacegate.operators.joins import narrow_lookup
 from pacegate.storage.tables import stored
 
@@ -61,7 +60,7 @@ class TemplateRules:
     min_article_share: float = 0.25
 
 
-def _parse(min_chars: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _parse(min_chars: int, batches: Batches) -> Batches:
     for batch in sliced(batches, "html", BATCH_BYTES):
         rows = [
             (row["page_id"], row["url"], *read_page(row["html"], min_chars))
@@ -124,7 +123,7 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
         F.make_valid_utf8("url").alias("url"),
         F.make_valid_utf8(F.coalesce("html", F.lit(""))).alias("html"),
     )
-    parsed = unique.mapInArrow(partial(_parse, rules.min_chars), from_arrow_schema(_PARSED))
+    parsed = map_batches(unique, partial(_parse, rules.min_chars), _PARSED)
     parsed = stored(parsed.withColumn("host", url_host(F.col("url"))))
     templates = stored(site_templates(parsed, rules))
 

@@ -1,7 +1,6 @@
 """Turning texts into token ids, and cutting long ones into pieces that fit a sequence."""
 
 import os
-from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
 from pathlib import Path
@@ -15,6 +14,7 @@ from tokenizers import Tokenizer, models, pre_tokenizers
 
 from pacegate.llm.batches import flat_bytes, ranges, sliced
 from pacegate.llm.rows import texts
+from pacegate.llm.tasks import Batches, map_batches
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 PIECE_SCHEMA = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
@@ -157,10 +157,10 @@ def token_pieces(
     path = tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     definition = docs.sparkSession.sparkContext.broadcast(Path(path).read_text(encoding="utf-8"))
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def encode(batches: Batches) -> Batches:
         for batch in sliced(batches, "text", BATCH_BYTES):
             ids, bounds = _encoder(definition.value).encode(batch["text"])
             yield _pieces(batch["doc_id"].to_numpy(), ids, bounds, max_length, end_id)
 
     valid = texts(docs).withColumn("text", F.make_valid_utf8("text"))
-    return valid.mapInArrow(encode, PIECE_SCHEMA)
+    return map_batches(valid, encode, PIECE_SCHEMA)

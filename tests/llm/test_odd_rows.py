@@ -46,7 +46,7 @@ SCHEMA = "doc_id BIGINT, text STRING, source STRING"
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_odd_rows_and_extra_columns_change_nothing(spark, name):
+def test_odd_rows_extra_columns_and_lost_executors_change_nothing(spark, lose_executors, name):
     text, source = text_of(Random(1), 70), "http://a.example/"
     plain = [(1, text, source), (2, text, source), (3, None, None), (4, "", "")]
     odd = table(

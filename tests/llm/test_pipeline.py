@@ -57,8 +57,10 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, folder):
     )
 
 
-def test_a_run_packs_the_clean_documents(spark, folder):
-    pieces = corpus_pipeline.run(spark, folder).collect()
+def test_a_run_packs_the_clean_documents_although_executors_are_lost(spark, folder, lose_executors):
+    packed = corpus_pipeline.run(spark, folder)
+    lose_executors()
+    pieces = packed.collect()
     assert {piece.doc_id for piece in pieces} == {0, 1, 2, 3, 4, 20, 40}
     assert all(len(p.ids) == 4 * p.length and p.offset + p.length <= 2048 for p in pieces)
     assert max(piece.piece for piece in pieces) > 0
