@@ -244,6 +244,16 @@ def route_crash_risk(
     return safety.crash_risk(data.documents, data.passages, data.cameras, data.crashes, plausible)
 
 
+def crash_black_spots(spark: SparkSession, data_dir: str, *, metres: int = 500) -> DataFrame:
+    """Find the stretch of each segment where its crashes gather, as a place for a camera or sign.
+
+    ``share`` is the stretch's part of the segment's crashes, and ``lift`` how many times more that
+    is than an even spread would give.
+    """
+    data = Dataset(spark, data_dir)
+    return safety.black_spots(data.crashes, data.cameras, metres)
+
+
 def signage_impact(
     spark: SparkSession,
     data_dir: str,

@@ -3,13 +3,14 @@
 import logging
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacegate.analytics.drives import PlausibleSpeeds, per_segment, with_count_at
 from pacegate.detection.segments import SEGMENT
 from pacegate.operators.ordered import with_row_numbers
 from pacegate.records.entries import camera_entries
+from pacegate.road.cameras import segments as road_segments
 from pacegate.road.cameras import with_camera, with_next_camera
 from pacegate.storage.files import checkpoint
 
@@ -27,22 +28,50 @@ PRIOR_CRASHES = 5
 
 SEVERE = ["serious", "fatal"]
 
+_CRASH_COUNTS = ["n_crashes", "n_severe_crashes"]
 
-def _crashes_by_camera(crashes: DataFrame, cameras: DataFrame) -> DataFrame:
-    """The crashes before each camera. Reports of one time and place are one, at their worst."""
+
+def _located(crashes: DataFrame, cameras: DataFrame) -> DataFrame:
+    """The crashes per position, with the next camera. Reports of one time and place are one."""
     is_severe = F.coalesce(F.lower(F.trim("severity")).isin(SEVERE), F.lit(False))
     untimed = F.when(F.col("crashed_at").isNull(), F.col("report_id"))
     spots = checkpoint(
         crashes.groupBy("position_km", "crashed_at", untimed)
         .agg(F.max(is_severe).alias("severe"))
         .groupBy("position_km")
-        .agg(F.count("*").alias("n"), F.count_if("severe").alias("severe"))
+        .agg(F.count("*").alias("n_crashes"), F.count_if("severe").alias("n_severe_crashes"))
+    )
+    log.info("The reports tell of %d crashes", spots.agg(F.sum("n_crashes")).first()[0] or 0)
+    return with_next_camera(spots, cameras).withColumn("camera_id_end", F.col("camera.camera_id"))
+
+
+def _crashes_per(located: DataFrame, *keys: Column | str) -> DataFrame:
+    return located.groupBy(*keys).agg(*[F.sum(name).alias(name) for name in _CRASH_COUNTS])
+
+
+def black_spots(crashes: DataFrame, cameras: DataFrame, metres: int) -> DataFrame:
+    """On each segment with crashes, the first stretch of some metres that has the most of them.
+
+    Crashes are counted per metre first, so the windows see no more rows than a segment is long.
+    """
+    on_segment = Window.partitionBy("camera_id_end")
+    stretch = on_segment.orderBy("metre").rangeBetween(0, metres - 1)
+    metre = F.round(F.col("position_km") * 1000).alias("metre")
+    stretches = _crashes_per(_located(crashes, cameras), "camera_id_end", metre).select(
+        "camera_id_end",
+        (F.col("metre") / 1000).alias("from_km"),
+        (F.max("metre").over(stretch) / 1000).alias("to_km"),
+        *[F.sum(name).over(stretch).alias(name) for name in _CRASH_COUNTS],
+        (F.sum("n_crashes").over(stretch) / F.sum("n_crashes").over(on_segment)).alias("share"),
     )
-    log.info("The reports tell of %d crashes", spots.agg(F.sum("n")).first()[0] or 0)
+    worst = F.min_by(F.struct("*"), F.struct(-F.col("n_crashes"), "from_km")).alias("spot")
+    lift = F.col("share") * F.greatest(F.col("length_km") * 1000 / metres, F.lit(1.0))
     return (
-        with_next_camera(spots, cameras)
-        .groupBy(F.col("camera.camera_id").alias("camera_id_end"))
-        .agg(F.sum("n").alias("n_crashes"), F.sum("severe").alias("n_severe_crashes"))
+        stretches.groupBy("camera_id_end")
+        .agg(worst)
+        .select("spot.*")
+        .join(road_segments(cameras), "camera_id_end")
+        .select("camera_id_start", *stretches.columns, lift.alias("lift"))
     )
 
 
@@ -94,7 +123,7 @@ def crash_risk(
     driven = per_segment(passages, cameras, speeds, **sums)
     segments = checkpoint(
         with_count_at(driven, violations, "end", "n_violations")
-        .join(_crashes_by_camera(crashes, cameras), "camera_id_end", "left")
+        .join(_crashes_per(_located(crashes, cameras), "camera_id_end"), "camera_id_end", "left")
         .fillna(0, ["n_crashes", "n_severe_crashes"])
     )
     summed = [*sums, "n_traversals", "n_crashes", "length_km"]

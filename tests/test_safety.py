@@ -5,7 +5,7 @@ from statistics import pstdev
 
 import pytest
 
-from pacegate.analytics.queries import route_crash_risk, signage_impact
+from pacegate.analytics.queries import crash_black_spots, route_crash_risk, signage_impact
 from tests import odd_tables
 from tests.builders import CAMERAS, DAY, at, entry, passage, write_tables
 from tests.results import assert_same_rows, rows, values
@@ -113,6 +113,18 @@ def test_a_crash_counts_once_on_the_segment_that_leads_to_the_next_camera(spark,
     )
 
 
+def test_a_black_spot_is_the_half_kilometre_with_the_most_crashes(spark, tmp_path):
+    positions = [5.0, 5.5, 5.5, 20.0, 20.2, 20.499, 30.0, 40.9, 41.1]
+    crashes = [
+        (i, at("08:00", i), km, "fatal" if i == 4 else None) for i, km in enumerate(positions)
+    ]
+    folder = write_tables(tmp_path, cameras=LONG_ROAD, crashes=crashes)
+    assert rows(crash_black_spots(spark, folder)) == [
+        (2, 3, 20.0, 20.499, 3, 1, 3 / 8, 30.0),
+        (3, 4, 41.1, 41.1, 1, 0, 1.0, 2.0),
+    ]
+
+
 def test_a_recorded_sign_is_not_credited_with_a_slow_day_on_the_whole_road(spark, tmp_path):
     daily_speeds = {"A": [(100.0, 104.0), (97.0, 101.0)], "B": [(108.0, 112.0), (100.0, 104.0)]}
     passages = [
