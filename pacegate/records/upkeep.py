@@ -44,32 +44,37 @@ def _failures(rows: DataFrame, **checks: Column) -> DataFrame:
     return counts.unpivot([], list(checks), "check_name", "n_failed")
 
 
-def _repeats(rows: DataFrame, key: list[str], check_name: str) -> DataFrame:
-    return _failures(rows.groupBy(*key).count(), **{check_name: F.sum(F.col("count") - 1)})
-
-
 def audit(documents: DataFrame, cameras: DataFrame) -> DataFrame:
     """For each rule of the store's design, the number of documents or entries that break it."""
+    copies = F.col("count")
 
     def on_filed_date(time: str) -> Column:
         return utc_date(time).eqNullSafe(F.col("violation_date"))
 
-    rows = entries(documents).drop("speed_limit")
+    def entries_with(fault: Column) -> Column:
+        return F.sum(F.when(fault, copies))
+
+    records = documents.groupBy(*RECORD_KEY).agg(
+        F.count("*").alias("count"), F.count_if(entry_count() == 0).alias("n_empty")
+    )
+    ids = entries_having(documents, "violation_id").groupBy("violation_id").count()
+    facts = entries(documents).groupBy(*RECORD_KEY, *FACTS).count()
     judged = with_camera(
-        rows.withColumn("camera_id", responsible("camera_id")), cameras, "speed_limit", how="left"
+        facts.withColumn("camera_id", responsible("camera_id")), cameras, "speed_limit", how="left"
     )
-    known_type = F.col("violation_type").isin(INSTANTANEOUS, AVERAGE)
+    known_type = F.coalesce(F.col("violation_type").isin(INSTANTANEOUS, AVERAGE), F.lit(False))
     faulty_entries = _failures(
         judged,
-        bad_type=F.count("*") - F.count_if(known_type),
-        wrong_date=F.count_if(~on_filed_date("timestamp_start") & ~on_filed_date("timestamp_end")),
-        unknown_camera=F.count_if(F.col("speed_limit").isNull()),
-        not_above_limit=F.count_if(F.col("measured_speed") <= F.col("speed_limit")),
+        repeated_violation=F.sum(copies - 1),
+        bad_type=entries_with(~known_type),
+        wrong_date=entries_with(
+            ~(on_filed_date("timestamp_start") | on_filed_date("timestamp_end"))
+        ),
+        unknown_camera=entries_with(F.col("speed_limit").isNull()),
+        not_above_limit=entries_with(F.col("measured_speed") <= F.col("speed_limit")),
     )
     return (
-        _repeats(documents, RECORD_KEY, "repeated_record")
-        .union(_failures(documents, empty_record=F.count_if(entry_count() == 0)))
-        .union(_repeats(entries_having(documents, "violation_id"), ["violation_id"], "repeated_id"))
-        .union(_repeats(rows, RECORD_KEY + FACTS, "repeated_violation"))
+        _failures(records, repeated_record=F.sum(copies - 1), empty_record=F.sum("n_empty"))
+        .union(_failures(ids, repeated_id=F.sum(copies - 1)))
         .union(faulty_entries)
     )

@@ -151,7 +151,11 @@ class StreamJob:
 
     def run_into(self, store: ViolationStore, violations: DataFrame, echo_rows: int = 0) -> None:
         """Add a stream of violations to a store, and fold them into its records at the end."""
-        self.run(store=store_sink(violations, store, echo_rows))
+        try:
+            self.run(store=store_sink(violations, store, echo_rows))
+        except KeyboardInterrupt:
+            store.fold()
+            raise
         store.fold()
 
     def _sent_passages(self) -> DataFrame:

@@ -315,7 +315,7 @@ def test_a_job_at_an_interval_takes_new_messages_until_it_is_interrupted(road, m
         signal.signal(signal.SIGUSR1, handler)
 
     assert not road.spark.streams.active
-    stored = Dataset(road.spark, road.options["output"]).documents
+    stored = road.spark.read.parquet(f"{road.options['output']}/violation_docs.parquet")
     assert values(stored, "car_plate") == ["FIRST", "SECOND"]
 
 
