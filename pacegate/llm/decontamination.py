@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from pacegate.llm.expressions import TERM, ascii_lower, let, map_windows, words_of
 from pacegate.llm.rows import texts
-from pacegate.operators.joins import broadcast_if_small, is_small, narrow_lookup
+from pacegate.operators.joins import narrow_lookup
 from pacegate.storage.files import temporary_folder
 from pacegate.storage.tables import stored
 
@@ -18,6 +18,9 @@ from pacegate.storage.tables import stored
 # frequent term nor a long, repetitive document makes a large group.
 STRETCH = 32
 
+# The 64-bit words of the bitmap that keeps unwanted postings out of the shuffles.
+FILTER_WORDS = 1 << 18
+
 
 def _terms(text: Column) -> Column:
     return words_of(ascii_lower(text), TERM)
@@ -26,13 +29,14 @@ def _terms(text: Column) -> Column:
 def postings(docs: DataFrame) -> DataFrame:
     """The index: (term, doc_id, position) of every word, and one null term per wordless document.
 
-    It is partitioned like the documents, so it needs no shuffle, and sorted by term within each
-    part. Write it once, and search it for any number of benchmarks.
+    It is partitioned like the documents, so it needs no shuffle. Within each part the postings of
+    a term lie together; ordering them by its hash lets Spark use a radix sort. Write the index
+    once, and search it for any number of benchmarks.
     """
     words = texts(docs).select(
         "doc_id", F.posexplode_outer(_terms(F.col("text"))).alias("position", "term")
     )
-    return words.select("term", "doc_id", "position").sortWithinPartitions("term")
+    return words.select("term", "doc_id", "position").sortWithinPartitions(F.hash("term"))
 
 
 def item_phrases(benchmark: DataFrame, window: int) -> DataFrame:
@@ -47,52 +51,60 @@ def item_phrases(benchmark: DataFrame, window: int) -> DataFrame:
     return benchmark.select("item_id", F.explode(let(words, phrases)).alias("phrase")).distinct()
 
 
-def _lists(index: DataFrame, terms: DataFrame) -> DataFrame:
-    """The postings of some terms. If those are too many to broadcast, the next join picks them."""
-    wanted = terms.select("term").distinct()
-    return index.join(F.broadcast(wanted), "term", "left_semi") if is_small(wanted) else index
+def _narrowed(index: DataFrame, wanted: DataFrame, name: str = "term") -> DataFrame:
+    """The postings whose value in a column is wanted, and some others for the next join to drop.
+
+    The wanted values are hashed into a bitmap of fixed size, so any number can be broadcast.
+    """
+    hashed = F.xxhash64(name)
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS)), F.pmod(hashed, F.lit(64))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(mask) != 0)
+    return index.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
-def _terms_by_rarity(index: DataFrame, phrases: DataFrame) -> DataFrame:
+def _terms_by_rarity(index: DataFrame, phrases: DataFrame, folder: str) -> DataFrame:
     """Each phrase's terms with their ``place`` in it, ``frequency`` and ``rarity`` rank from 1."""
     words = F.split("phrase", " ")
     terms = phrases.select(
         "phrase_id", F.size(words).alias("n_terms"), F.posexplode(words).alias("place", "term")
     )
-    counts = _lists(index, terms).groupBy("term").agg(F.count("*").alias("frequency"))
+    counts = _narrowed(index, terms).groupBy("term").agg(F.count("*").alias("frequency"))
     by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("frequency"), "place")
-    return terms.join(counts, "term", "left").withColumn("rarity", F.row_number().over(by_rarity))
+    counted = narrow_lookup(terms, stored(counts, folder), ["term"])
+    return counted.withColumn("rarity", F.row_number().over(by_rarity))
 
 
 def _proposals(index: DataFrame, rarest: DataFrame) -> DataFrame:
     """(phrase_id, doc_id, start) wherever a phrase's rarest term stands."""
-    found = narrow_lookup(
-        index.where(F.col("term").isNotNull()),
-        rarest.groupBy("term", "frequency").agg(
-            F.collect_list(F.struct("phrase_id", "place")).alias("uses")
-        ),
-        ["term"],
-        "inner",
-        fact_count="frequency",
+    uses = rarest.groupBy("term", "frequency").agg(
+        F.collect_list(F.struct("phrase_id", "place")).alias("uses")
     )
+    found = narrow_lookup(_narrowed(index, rarest), uses, ["term"], "inner", fact_count="frequency")
     return found.select("doc_id", "position", F.inline("uses")).select(
         "phrase_id", "doc_id", (F.col("position") - F.col("place")).alias("start")
     )
 
 
-def _intersected(index: DataFrame, proposals: DataFrame, terms: DataFrame, slop: int) -> DataFrame:
+def _intersected(lists: DataFrame, proposals: DataFrame, terms: DataFrame, slop: int) -> DataFrame:
     """For each proposal, the postings of its ``terms`` within ``slop`` of their expected place."""
     expected = F.col("start") + F.col("place")
-    stretches = F.sequence(F.floor((expected - slop) / STRETCH), F.floor((expected + slop) / STRETCH))
-    own = F.collect_list(F.struct("term", "place")).alias("terms")
+    first, last = F.floor((expected - slop) / STRETCH), F.floor((expected + slop) / STRETCH)
+    per_phrase = terms.groupBy("phrase_id", "n_terms").agg(
+        F.collect_list(F.struct("term", "place")).alias("terms")
+    )
     wanted = (
-        narrow_lookup(proposals, terms.groupBy("phrase_id", "n_terms").agg(own), ["phrase_id"], "inner")
+        narrow_lookup(proposals, per_phrase, ["phrase_id"], "inner")
         .select("phrase_id", "n_terms", "doc_id", "start", F.inline("terms"))
-        .withColumn("stretch", F.explode(stretches))
+        .withColumn("stretch", F.explode(F.sequence(first, last)))
+    )
+    offered = lists.withColumn("stretch", F.floor(F.col("position") / STRETCH))
+    return (
+        wanted.join(offered, ["doc_id", "term", "stretch"])
+        .withColumn("shift", F.abs(F.col("position") - expected))
+        .where(F.col("shift") <= slop)
     )
-    offered = _lists(index, terms).withColumn("stretch", F.floor(F.col("position") / STRETCH))
-    found = wanted.join(offered, ["doc_id", "term", "stretch"])
-    return found.withColumn("shift", F.abs(F.col("position") - expected)).where(F.col("shift") <= slop)
 
 
 def phrase_matches(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
@@ -105,16 +117,17 @@ def phrase_matches(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataF
     with temporary_folder(index.sparkSession) as folder:
         distinct = phrases.select("phrase").distinct()
         numbered = stored(distinct.withColumn("phrase_id", F.monotonically_increasing_id()), folder)
-        terms = stored(_terms_by_rarity(index, numbered), folder)
+        terms = stored(_terms_by_rarity(index, numbered, folder), folder)
         proposal, rarity = ["phrase_id", "doc_id", "start"], F.col("rarity")
 
+        proposals = _proposals(index, terms.where(rarity == 1))
         second_rarest = terms.where(rarity == F.least(F.lit(2), "n_terms"))
-        agreed = _intersected(index, _proposals(index, terms.where(rarity == 1)), second_rarest, slop)
+        agreed = _intersected(_narrowed(index, second_rarest), proposals, second_rarest, slop)
         likely = stored(agreed.select(*proposal).distinct(), folder)
 
         # The long lists of common terms are needed only for the documents that are left.
-        suspects = broadcast_if_small(likely.select("doc_id").distinct())
-        found = _intersected(index.join(suspects, "doc_id", "left_semi"), likely, terms, slop)
+        lists = _narrowed(_narrowed(index, likely, "doc_id"), terms)
+        found = _intersected(lists, likely, terms, slop)
         nearest = found.groupBy(*proposal, "n_terms", "place").agg(
             F.min(F.struct("shift", "position")).alias("at")
         )

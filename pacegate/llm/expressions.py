@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 WORD = r"[^\x20\x09-\x0D]+"
-# A word without the ASCII punctuation around and inside it; the text must be in lower case.
-TERM = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A run of digits, small letters and anything beyond ASCII; the text must be in lower case.
+TERM = r"[0-9a-z\x{80}-\x{10FFFF}]+"
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
