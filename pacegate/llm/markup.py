@@ -22,6 +22,7 @@ NOT_TEXT = frozenset(
     " video".split()
 )
 FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+NEVER_FURNITURE = HEADINGS | frozenset("body html main th thead tr".split())
 
 # The open elements that a start tag ends, beside an open paragraph.
 ENDED_BY = {
@@ -138,10 +139,12 @@ class _Reader(HTMLParser):
         while len(self._open) > 1:
             self._close()
 
-    @staticmethod
-    def _names(tag: str, values: dict[str, str]) -> frozenset[str]:
-        """What an element calls itself: the words of its class and id, and its role."""
-        if not values or tag in ("html", "body", "main") or tag in HEADINGS:
+    def _names(self, tag: str, values: dict[str, str]) -> frozenset[str]:
+        """What an element calls itself: the words of its class and id, and its role.
+
+        Within code, classes such as "comment" only choose a colour.
+        """
+        if not values or tag in NEVER_FURNITURE or self._n_open["pre"]:
             return frozenset()
         labels = _DESCRIBES_LAYOUT.sub("", f"{values.get('class', '')} {values.get('id', '')}")
         words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", labels)}

@@ -127,6 +127,5 @@ def test_the_prior_recovers_the_distribution_that_made_the_hosts(spark):
     [([], (1, 1)), ([(10, 1)], (0.2, 1.8)), ([(10, 0)] * 3, (0, 2)), ([(100, 10)] * 5, (100, 900))],
 )
 def test_the_prior_is_defined_without_any_spread(spark, hosts, prior):
-    assert quality.beta_prior(
-        table(spark, "n_docs INT, n_failed INT", hosts), 1000
-    ) == pytest.approx(prior)
+    counts = table(spark, "n_docs INT, n_failed INT", hosts)
+    assert quality.beta_prior(counts, 1000) == pytest.approx(prior)

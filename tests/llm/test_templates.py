@@ -41,6 +41,7 @@ def article(markup):
             ["Some prose."],
         ),
         ("<article><ul><li>a<li>b</ul><table><tr><td>c<td>d<tr><td>e</table>", list("abcde")),
+        ("<pre>a <span class=comment># b</span></pre><tr class=header><th>c", ["a # b", "c"]),
         ("<article><p>a</p><p>a</p><p><a href=/x>link</a></p></article>", ["a", "a", "link"]),
     ],
 )

@@ -61,9 +61,8 @@ def test_random_reply_trees_are_recovered_from_their_quotations(spark, as_if_lar
             ]
             position += 1
     random.shuffle(rows)
-    assert threaded(
-        spark, rows, "conv_id", "position", "written", "reply_to", "depth", "text"
-    ) == expected
+    shown = ["conv_id", "position", "written", "reply_to", "depth", "text"]
+    assert threaded(spark, rows, *shown) == expected
 
 
 def test_nulls_ties_and_repeated_rows_have_a_place(spark):
@@ -93,6 +92,5 @@ def test_the_report_keeps_unquoted_conversations_as_written(spark, sample):
     expected = defaultdict(str)
     for turn in pq.read_table(f"{sample}/conversations.parquet").sort_by("turn").to_pylist():
         expected[turn["conv_id"]] += f"<|{turn['role']}|>\n{turn['text'].strip()}\n"
-    assert {
-        row.conv_id: row.text for row in conversation_report(spark, sample).collect()
-    } == expected
+    found = conversation_report(spark, sample).collect()
+    assert {row.conv_id: row.text for row in found} == expected
