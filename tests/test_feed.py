@@ -104,9 +104,7 @@ def test_a_batch_writes_the_counts_of_its_own_plates_only(spark, tmp_path, outpu
     before = data_files(output, "offender_counts")
     priorities = stream_repeat_offenders(spark, folder, output=output, batches=1)
 
-    assert rows(
-        priorities, "car_plate", "n_violations", "flagged_msg_id"
-    ) == [("P", 7, 0), ("Q", 6, 1)]
+    assert rows(priorities.drop("flagged_at")) == [("P", 7, 0), ("Q", 6, 1)]
     assert before < data_files(output, "offender_counts")
     assert rows(spark.read.parquet(f"{output}/offender_counts.parquet/batch=1")) == [("P", 7)]
 
