@@ -76,6 +76,26 @@ def fused(seeds: Iterable[Sequence[int]]) -> list[Anchor]:
     return sorted(Anchor(start, start + diagonal, end - start) for diagonal, start, end in runs)
 
 
+def thinned(anchors: list[Anchor], min_length: int) -> list[Anchor]:
+    """Leave out the anchors whose words the fewest anchors of ``min_length`` or more cover anyway.
+
+    Text that repeats itself matches its source anew with every period, on another diagonal.
+    """
+    cover: list[Anchor] = []
+    for anchor in anchors:
+        if anchor.length >= min_length and (not cover or anchor.end > cover[-1].end):
+            while cover and anchor.start <= max(cover[-1].start, *(a.end for a in cover[-2:-1]), 0):
+                cover.pop()
+            cover.append(anchor)
+    starts = [anchor.start for anchor in cover]
+
+    def is_covered(position: int) -> bool:
+        return (i := bisect_right(starts, position)) > 0 and position < cover[i - 1].end
+
+    short = (anchor for anchor in anchors if anchor.length < min_length)
+    return sorted([*cover, *(a for a in short if not all(map(is_covered, range(a.start, a.end))))])
+
+
 def chains(anchors: list[Anchor], gap_cost: float) -> Iterator[list[Anchor]]:
     """Split anchors, sorted by start, into chains that advance in both texts, the best first.
 

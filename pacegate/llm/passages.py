@@ -136,7 +136,7 @@ def _chains(rules: PassageRules, batches: Batches) -> Batches:
         pairs = zip(batch["doc_id"].to_pylist(), batch["source_id"].to_pylist(), batch["seeds"])
         for doc_id, source_id, flat in pairs:
             anchors = chaining.fused(sorted(flat.values.to_numpy().reshape(-1, 3).tolist()))
-            for chain in chaining.chains(anchors, rules.gap_cost):
+            for chain in chaining.chains(chaining.thinned(anchors, rules.min_words), rules.gap_cost):
                 if sum(anchor.length for anchor in chain) > rules.seed_words:
                     first, last = chain[0], chain[-1]
                     extent = first.start, last.end, first.source_start, last.source_end

@@ -12,6 +12,8 @@ from pacegate.llm.queries import repeated_passage_report
 from pacegate.llm.rows import read_table
 from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower, numbered, prose, stored_texts, text_of, words
 
+ANCHORS = st.builds(chaining.Anchor, st.integers(0, 60), st.integers(0, 60), st.integers(1, 9))
+
 
 def levenshtein(a, b):
     row = list(range(len(b) + 1))
@@ -63,7 +65,19 @@ def test_wavefronts_give_the_edit_distance(a, b, limit):
 
 
 @settings(deadline=None, database=None)
-@given(st.sets(st.builds(chaining.Anchor, st.integers(0, 60), st.integers(0, 60), st.integers(1, 9)), min_size=1, max_size=9))
+@given(st.sets(ANCHORS, max_size=40))
+def test_thinning_covers_the_same_words_with_no_spare_long_anchor(anchors):
+    def covered(some):
+        return {k for anchor in some if anchor.length >= 5 for k in range(anchor.start, anchor.end)}
+
+    kept = set(chaining.thinned(sorted(anchors), 5))
+    assert kept <= anchors and covered(kept) == covered(anchors)
+    assert all(covered(kept).issuperset(range(a.start, a.end)) for a in anchors - kept)
+    assert all(covered(kept - {anchor}) < covered(kept) for anchor in kept if anchor.length >= 5)
+
+
+@settings(deadline=None, database=None)
+@given(st.sets(ANCHORS, min_size=1, max_size=9))
 def test_the_first_chain_is_the_best_of_all_collinear_choices(anchors):
     def score(chain):
         gaps = [(b.start - a.end, b.source_start - a.source_end) for a, b in pairwise(chain)]
