@@ -6,8 +6,10 @@ from itertools import islice, pairwise
 from math import inf
 from typing import NamedTuple
 
-# An alignment is extended until this many edits in a row have not paid off.
+# An alignment is extended until this many edits in a row have not paid off, or by this many words.
+# Any similar stretch beyond that has seeds of its own.
 PATIENCE = 5
+MAX_EXTENSION = 256
 
 
 class Anchor(NamedTuple):
@@ -66,7 +68,7 @@ class PrefixMaximum:
 
 
 def fused(seeds: Iterable[Sequence[int]]) -> list[Anchor]:
-    """Anchors from sorted (diagonal, start, length), where seeds that touch on a diagonal are one."""
+    """Anchors from sorted (diagonal, start, length), fusing seeds that touch on a diagonal."""
     runs: list[list[int]] = []
     for diagonal, start, length in seeds:
         if runs and runs[-1][0] == diagonal and start <= runs[-1][2]:
@@ -146,7 +148,7 @@ def _wavefronts(words: Sequence, source: Sequence) -> Iterator[dict[int, int]]:
 
 
 def edit_distance(words: Sequence, source: Sequence, limit: int) -> float:
-    """The fewest insertions, deletions and replacements between two lists; infinite over the limit."""
+    """The fewest insertions, deletions and replacements of words; infinite over the limit."""
     for edits, front in enumerate(islice(_wavefronts(words, source), limit + 1)):
         if front.get(len(source) - len(words)) == len(words):
             return edits
@@ -192,8 +194,14 @@ def align(
 
 
 def _extended(core: Alignment, words: list, source: list, min_similarity: float) -> Alignment:
-    left = _extension(words[: core.start][::-1], source[: core.source_start][::-1], min_similarity)
-    right = _extension(words[core.end :], source[core.source_end :], min_similarity)
+    def before(text: list, start: int) -> list:
+        return text[max(start - MAX_EXTENSION, 0) : start][::-1]
+
+    def after(text: list, end: int) -> list:
+        return text[end : end + MAX_EXTENSION]
+
+    left = _extension(before(words, core.start), before(source, core.source_start), min_similarity)
+    right = _extension(after(words, core.end), after(source, core.source_end), min_similarity)
     return Alignment(
         core.start - left[0],
         core.end + right[0],

@@ -6,7 +6,6 @@ seed is matched with the seed's first occurrence, the one that stays in the corp
 a million documents makes a million matches rather than all their pairs.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -15,17 +14,18 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
 from pacegate.llm import chaining
 from pacegate.llm.batches import RollingHash, changes, flat_bytes, minimizers, ranges, sliced
 from pacegate.llm.expressions import WHITE_SPACE, let, words_of
 from pacegate.llm.rows import texts
+from pacegate.llm.tasks import Batches, map_batches
 from pacegate.operators.joins import narrow_lookup
 from pacegate.storage.files import temporary_folder
 from pacegate.storage.tables import stored
 
 BATCH_BYTES = 1 << 19
+WORDS_PER_STEP = 1 << 15
 
 # An alignment sees at least this many words on either side of its chain. Excerpts begin and end
 # at multiples of it, so that chains over the same passage share one.
@@ -39,8 +39,6 @@ _EXTENT = [(name, pa.int32()) for name in ("start", "end", "source_start", "sour
 _CHAINS = pa.schema([*_PAIR, *_EXTENT, ("anchors", pa.list_(pa.list_(pa.int32())))])
 _PASSAGES = pa.schema([*_PAIR, *_EXTENT, ("similarity", pa.float64())])
 
-Batches = Iterator[pa.RecordBatch]
-
 
 @dataclass(frozen=True)
 class PassageRules:
@@ -61,7 +59,9 @@ class PassageRules:
     max_gap_edits: int = 15
 
 
-def _word_extents(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _word_extents(
+    data: np.ndarray, bounds: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where the words of some texts start and end, and the bounds between the texts in words."""
     in_word, at_bound = np.pad(~_IS_SPACE[data], 1), np.zeros(len(data) + 1, bool)
     at_bound[bounds] = True
@@ -70,12 +70,22 @@ def _word_extents(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.
     return starts, ends, np.searchsorted(starts, bounds)
 
 
+def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash words a limited number at a time, since hashing takes many bytes for each one read."""
+    hashes = np.empty(len(starts), np.uint64)
+    for first in range(0, len(starts), WORDS_PER_STEP):
+        some, origin = slice(first, first + WORDS_PER_STEP), starts[first]
+        letters = RollingHash(_LOWER[data[origin : ends[some][-1]]])
+        hashes[some] = letters.between(starts[some] - origin, ends[some] - origin)
+    return hashes
+
+
 def _seeds(rules: PassageRules, batches: Batches) -> Batches:
     """Each seed's hash, place and ``context``: a hash of the long run that it begins, if any."""
     for batch in sliced(batches, "text", BATCH_BYTES):
         data, bounds = flat_bytes(batch["text"])
         starts, ends, bounds = _word_extents(data, bounds)
-        runs = RollingHash(RollingHash(_LOWER[data]).between(starts, ends))
+        runs = RollingHash(_word_hashes(data, starts, ends))
         hashes = runs.sliding(rules.seed_words)
 
         n_windows = np.maximum(np.diff(bounds) - rules.seed_words - rules.seed_window + 2, 0)
@@ -96,11 +106,12 @@ def _seeds(rules: PassageRules, batches: Batches) -> Batches:
 
 def _matched_seeds(corpus: DataFrame, rules: PassageRules, folder: str) -> DataFrame:
     """(doc_id, source_id, seeds) for each document and earlier one that holds seeds of it first."""
-    seeds = corpus.mapInArrow(
-        partial(_seeds, rules), "seed BIGINT, context INT, doc_id BIGINT, start INT"
+    seeds = map_batches(
+        corpus, partial(_seeds, rules), "seed BIGINT, context INT, doc_id BIGINT, start INT"
     )
     repeated = stored(seeds.groupBy("seed").count().where(F.col("count") > 1), folder)
-    shared = stored(narrow_lookup(seeds, repeated, ["seed"], "inner", "count").drop("count"), folder)
+    found = narrow_lookup(seeds, repeated, ["seed"], "inner", fact_count="count")
+    shared = stored(found.drop("count"), folder)
 
     def sized(key: Column, length: int) -> Column:
         return F.struct(key.alias("key"), F.lit(length).alias("length"))
@@ -113,7 +124,8 @@ def _matched_seeds(corpus: DataFrame, rules: PassageRules, folder: str) -> DataF
         F.max("doc_id").alias("last_id"),
         F.count("*").alias("count"),
     )
-    firsts = stored(holders.where(F.col("source.doc_id") < F.col("last_id")).drop("last_id"), folder)
+    in_several = holders.where(F.col("source.doc_id") < F.col("last_id"))
+    firsts = stored(in_several.drop("last_id"), folder)
 
     seed = F.array(F.col("source.start") - F.col("start"), "start", "length")
     return (
@@ -135,8 +147,9 @@ def _chains(rules: PassageRules, batches: Batches) -> Batches:
         found = []
         pairs = zip(batch["doc_id"].to_pylist(), batch["source_id"].to_pylist(), batch["seeds"])
         for doc_id, source_id, flat in pairs:
-            anchors = chaining.fused(sorted(flat.values.to_numpy().reshape(-1, 3).tolist()))
-            for chain in chaining.chains(chaining.thinned(anchors, rules.min_words), rules.gap_cost):
+            seeds = sorted(flat.values.to_numpy().reshape(-1, 3).tolist())
+            anchors = chaining.thinned(chaining.fused(seeds), rules.min_words)
+            for chain in chaining.chains(anchors, rules.gap_cost):
                 if sum(anchor.length for anchor in chain) > rules.seed_words:
                     first, last = chain[0], chain[-1]
                     extent = first.start, last.end, first.source_start, last.source_end
@@ -170,13 +183,16 @@ def _with_excerpts(chains: DataFrame, corpus: DataFrame, folder: str) -> DataFra
 
         return F.transform("wanted", one)
 
-    excerpts = corpus.join(wanted, "doc_id").select(F.inline(let(words_of(F.col("text")), cut)))
+    excerpts = corpus.join(wanted.hint("merge"), "doc_id").select(
+        F.inline(let(words_of(F.col("text")), cut))
+    )
     excerpts = stored(excerpts, folder)
-    with_own = narrow_lookup(wanting, excerpts, ["own"], "inner")
-    return narrow_lookup(stored(with_own, folder), excerpts.toDF("source", "source_words"), ["source"])
+    with_own = stored(narrow_lookup(wanting, excerpts, ["own"], "inner"), folder)
+    return narrow_lookup(with_own, excerpts.toDF("source", "source_words"), ["source"])
 
 
 def _aligned(rules: PassageRules, batches: Batches) -> Batches:
+    limits = rules.min_similarity, rules.max_gap_edits
     for batch in sliced(batches, "words", BATCH_BYTES):
         found = []
         for row in batch.to_pylist():
@@ -184,7 +200,7 @@ def _aligned(rules: PassageRules, batches: Batches) -> Batches:
             shift, source_shift = row["own"]["first"], row["source"]["first"]
             chain = [chaining.Anchor(a - shift, b - source_shift, n) for a, b, n in row["anchors"]]
             words, source = row["words"].lower().split(), row["source_words"].lower().split()
-            for hit in chaining.align(chain, words, source, rules.min_similarity, rules.max_gap_edits):
+            for hit in chaining.align(chain, words, source, *limits):
                 if hit.length - hit.edits >= rules.min_words:
                     own = hit.start + shift, hit.end + shift
                     other = hit.source_start + source_shift, hit.source_end + source_shift
@@ -195,16 +211,16 @@ def _aligned(rules: PassageRules, batches: Batches) -> Batches:
 def _passages(corpus: DataFrame, rules: PassageRules) -> DataFrame:
     with temporary_folder(corpus.sparkSession) as folder:
         matched = _matched_seeds(corpus, rules, folder)
-        chains = matched.mapInArrow(partial(_chains, rules), from_arrow_schema(_CHAINS))
+        chains = map_batches(matched, partial(_chains, rules), _CHAINS)
         ready = _with_excerpts(stored(chains, folder), corpus, folder)
-        aligned = ready.mapInArrow(partial(_aligned, rules), from_arrow_schema(_PASSAGES))
+        aligned = map_batches(ready, partial(_aligned, rules), _PASSAGES)
         return stored(aligned.distinct())
 
 
 def _without_words(text: pa.Array, passages: pa.Array) -> pa.Array:
     """Cut the passages out of each text, every word with the white space that follows it."""
-    results = []
-    for batch in sliced([pa.record_batch({"text": text, "passages": passages})], "text", BATCH_BYTES):
+    rows, results = pa.record_batch({"text": text, "passages": passages}), []
+    for batch in sliced([rows], "text", BATCH_BYTES):
         data, bounds = flat_bytes(batch["text"])
         starts, _, word_bounds = _word_extents(data, bounds)
         extents = zip(pairwise(bounds), pairwise(word_bounds), batch["passages"].to_pylist())
@@ -233,11 +249,12 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     """
     corpus = texts(docs)
     passage = F.struct("start", "end", "source_id", "source_start", "source_end", "similarity")
-    found = _passages(corpus, rules).groupBy("doc_id").agg(F.collect_list(passage).alias("passages"))
+    per_doc = _passages(corpus, rules).groupBy("doc_id")
+    found = per_doc.agg(F.collect_list(passage).alias("passages"))
     passages = F.sort_array(F.coalesce("passages", F.array()))
     cut = F.arrow_udf(_without_words, "n_words BIGINT, n_removed BIGINT, text BINARY")
     return (
-        corpus.join(found, "doc_id", "left")
+        corpus.join(found.hint("merge"), "doc_id", "left")
         .select("doc_id", passages.alias("passages"), cut("text", passages).alias("cut"))
         .select(
             "doc_id",

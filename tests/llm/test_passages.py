@@ -10,7 +10,17 @@ from pacegate.llm import chaining
 from pacegate.llm.passages import remove_repeated_passages
 from pacegate.llm.queries import repeated_passage_report
 from pacegate.llm.rows import read_table
-from tests.llm.corpus import ODD_TEXTS, by_id, documents, lower, numbered, prose, stored_texts, text_of, words
+from tests.llm.corpus import (
+    ODD_TEXTS,
+    by_id,
+    documents,
+    lower,
+    numbered,
+    prose,
+    stored_texts,
+    text_of,
+    words,
+)
 
 ANCHORS = st.builds(chaining.Anchor, st.integers(0, 60), st.integers(0, 60), st.integers(1, 9))
 
@@ -53,7 +63,11 @@ def assert_exact_repeats_are_found(found, texts):
         own = words(lower(texts[i]))
         removed = {k for passage in found[i].passages for k in range(passage.start, passage.end)}
         runs = [hash(tuple(own[k : k + 50])) for k in range(len(own) - 49)]
-        assert all(len(removed.intersection(range(k, k + 50))) >= 40 for k, run in enumerate(runs) if run in seen)
+        assert all(
+            len(removed.intersection(range(k, k + 50))) >= 40
+            for k, run in enumerate(runs)
+            if run in seen
+        )
         seen.update(runs)
 
 
@@ -94,7 +108,10 @@ def test_the_first_chain_is_the_best_of_all_collinear_choices(anchors):
 
 def test_only_the_passage_is_cut_and_the_layout_stays(spark):
     passage = text_of(Random(1), 60)
-    texts = {1: f"First. {passage} end", 2: f" Own\tstart\n{passage.replace('ka', 'KA')}\n\nown  end\n"}
+    texts = {
+        1: f"First. {passage} end",
+        2: f" Own\tstart\n{passage.replace('ka', 'KA')}\n\nown  end\n",
+    }
     found = by_id(remove_repeated_passages(documents(spark, texts)))
     assert found[1].text == texts[1] and found[2].text == " Own\tstart\nown  end\n"
     assert found[2].passages == [(2, 62, 1, 1, 61, 1.0)]
@@ -105,7 +122,9 @@ def test_edited_passages_are_found_and_fresh_text_is_left(spark, n_edits, recall
     random = Random(n_edits)
     passages = [prose(random, 100) for _ in range(100)]
     parts = [*passages, *(edited(random, passage, n_edits) for passage in passages)]
-    texts = dict(enumerate(" ".join(prose(random, 70) + part + prose(random, 70)) for part in parts))
+    texts = dict(
+        enumerate(" ".join(prose(random, 70) + part + prose(random, 70)) for part in parts)
+    )
     found = by_id(remove_repeated_passages(documents(spark, texts)))
     assert_passages_are_real(found, texts)
     assert sum(found[i].n_removed >= 40 for i in range(100, 200)) >= 100 * recall
@@ -115,7 +134,9 @@ def test_edited_passages_are_found_and_fresh_text_is_left(spark, n_edits, recall
 def test_exact_repeats_are_found_whoever_holds_their_seeds_first(spark, as_if_large):
     random = Random(4)
     passage, moved, hot = prose(random, 50), prose(random, 120), text_of(random, 55)
-    scraps = [" ".join(prose(random, 15) + passage[k : k + 20] + prose(random, 15)) for k in range(31)]
+    scraps = [
+        " ".join(prose(random, 15) + passage[k : k + 20] + prose(random, 15)) for k in range(31)
+    ]
     long_text = text_of(random, 60_000)
     texts = numbered(
         [
