@@ -29,10 +29,9 @@ from pacegate.storage.tables import stored
 # Documents are read in overlapping blocks of this many windows, whatever their length.
 BLOCK_WINDOWS = 1 << 17
 
-# The lengths of minimizers as shares of the window. A key with more text than one merge should
-# hold is dealt anew by the next longer one. The last is the window itself, which ends the matter.
+# The lengths of minimizers as shares of the window. A key with more text than a bin is dealt
+# anew by the next longer one. The last is the window itself, which leaves no key with many texts.
 MINIMIZER_SHARES = (0.32, 0.8, 1.0)
-MAX_KEY_BYTES = 4 << 20
 
 # Text with a short period has one key throughout. It is cut into segments of about this length.
 SEGMENT_WINDOWS = 256
@@ -117,7 +116,7 @@ def _first_occurrences(blocks: DataFrame, suspects: DataFrame, length: int) -> D
 
         return F.transform("segments", one)
 
-    segments = blocks.join(suspects, ["doc_id", "block"]).select(
+    segments = blocks.join(suspects.hint("merge"), ["doc_id", "block"]).select(
         "doc_id", F.inline(let(F.col("text"), with_texts))
     )
     firsts = segments.groupBy("key", "text").agg(F.min(F.struct(*_RUN, "periodic")).alias("first"))
@@ -191,7 +190,7 @@ def _flipped_runs(blocks: DataFrame, length: int, folder: str) -> Iterator[DataF
         )
         keys = stored(per_key.where(F.col("count") > 1), folder)
         contested = narrow_lookup(firsts, keys, ["key"], "inner", "count")
-        fits = (F.col("key_bytes") <= MAX_KEY_BYTES) | F.lit(share == MINIMIZER_SHARES[-1])
+        fits = (F.col("key_bytes") <= BIN_BYTES) | F.lit(share == MINIMIZER_SHARES[-1])
         fitting_bytes = F.sum(F.when(fits, F.col("key_bytes")))
         n_bytes, n_too_large = keys.agg(fitting_bytes, F.count_if(~fits)).first()
         if n_bytes:
@@ -244,7 +243,7 @@ def remove_repeated_substrings(docs: DataFrame, length: int = 100) -> DataFrame:
             lambda first, end: F.substring(text, first + 1, end - first).cast("string"),
         )
 
-    return corpus.join(_repeated_spans(corpus, length), "doc_id", "left").select(
+    return corpus.join(_repeated_spans(corpus, length).hint("merge"), "doc_id", "left").select(
         "doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         spans.alias("spans"),

@@ -64,9 +64,9 @@ def test_merging_gives_the_repeated_windows_in_sorted_intervals(shards, length):
     assert len(set(found)) == len(found)
 
 
-@pytest.mark.parametrize("max_key_bytes", [1 << 20, 300])
-def test_repeats_match_a_scan_of_all_windows(spark, monkeypatch, max_key_bytes):
-    monkeypatch.setattr(substrings, "MAX_KEY_BYTES", max_key_bytes)
+@pytest.mark.parametrize("bin_bytes", [1 << 20, 300])
+def test_repeats_match_a_scan_of_all_windows(spark, monkeypatch, bin_bytes):
+    monkeypatch.setattr(substrings, "BIN_BYTES", bin_bytes)
     random = Random(1)
     base, hot, long_text = text_of(random, 200), text_of(random, 20), text_of(random, 50_000)
     digits = "".join(random.choices("0123456789", k=100))
