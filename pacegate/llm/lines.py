@@ -59,7 +59,8 @@ def drop_common_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5) -
     def remaining(every: Column) -> Column:
         return F.transform(F.array_except(indexes(F.size(every)), dropped), lambda i: every[i])
 
-    cleaned = rows.join(positions, "doc_id", "left").select(
+    # Positions compress so well that Spark would take far too many of them for a small table.
+    cleaned = rows.join(positions.hint("merge"), "doc_id", "left").select(
         "doc_id",
         F.size(lines).cast("long").alias("n_lines"),
         dropped.alias("dropped"),
