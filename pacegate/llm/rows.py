@@ -22,12 +22,15 @@ def one_per_id(rows: DataFrame, key: str = "doc_id", content: str = "text") -> D
 
     A row without an id cannot be referred to and is left out. Of rows that share an id, the one
     with the greatest ``content`` counts. Only the ids are read to find out whether there are
-    any, so a table with a proper key is not shuffled.
+    any, so a table with a proper key is not shuffled, unless it would leave most cores idle.
     """
     named = rows.where(F.col(key).isNotNull())
-    n_rows, n_ids = named.agg(F.count("*"), F.count_distinct(key)).first()
+    ids = named.select(F.col(key).alias("id"), F.spark_partition_id().alias("part"))
+    parts = F.max("part") - F.min("part") + 1
+    n_rows, n_ids, n_parts = ids.agg(F.count("*"), F.count_distinct("id"), parts).first()
     if n_rows == n_ids:
-        return named
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return named.repartition(cores, key) if n_rows and 2 * n_parts < cores else named
     whole = F.struct(*map(column, rows.columns))
     chosen = F.max_by(whole, F.struct(content, whole.cast("string")))
     return named.groupBy(F.col(key).alias("id")).agg(chosen.alias("row")).select("row.*")
