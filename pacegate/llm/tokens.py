@@ -19,8 +19,8 @@ from pacegate.llm.tasks import Batches, map_batches
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 PIECE_SCHEMA = "doc_id BIGINT, piece INT, start BIGINT, length BIGINT, ids BINARY"
 
-BATCH_BYTES = 4 << 20
-MAX_KNOWN_WORDS = 1_000_000
+BATCH_BYTES = 3 << 20
+MAX_KNOWN_WORDS = 450_000
 WORDS_PER_CALL = 200
 
 
@@ -161,6 +161,7 @@ def token_pieces(
         for batch in sliced(batches, "text", BATCH_BYTES):
             ids, bounds = _encoder(definition.value).encode(batch["text"])
             yield _pieces(batch["doc_id"].to_numpy(), ids, bounds, max_length, end_id)
+            pa.default_memory_pool().release_unused()
 
     valid = texts(docs).withColumn("text", F.make_valid_utf8("text"))
     return map_batches(valid, encode, PIECE_SCHEMA)
