@@ -17,7 +17,7 @@ from pacegate.operators.joins import MAX_SALTS
 from pacegate.storage.tables import stored
 
 # The pieces of one length are ranked in groups of about this many.
-PIECES_PER_SALT = 500
+PIECES_PER_SALT = 100
 
 PLAN_SCHEMA = (
     "length BIGINT, first_rank BIGINT, first_sequence BIGINT, n_sequences BIGINT,"
