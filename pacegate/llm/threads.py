@@ -223,6 +223,5 @@ def transcripts(
         F.filter("messages", lambda message: message["text"] != ""),
         lambda m: F.format_string(template, F.coalesce(m["role"], F.lit("unknown")), m["text"]),
     )
-    return threaded.groupBy("conv_id", part).agg(messages).withColumn(
-        "text", F.concat_ws("", printed)
-    )
+    parts = threaded.groupBy("conv_id", part).agg(messages)
+    return parts.withColumn("text", F.concat_ws("", printed))
