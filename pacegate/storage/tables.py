@@ -53,7 +53,7 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows once into a new table, under ``folder`` or in a scratch folder.
 
     Like a checkpoint it outlives any executor. Unlike one, it is compressed and read by column,
-    tells the optimizer its true size, and frees the shuffle files that led to it at once.
+    starts the optimizer's size estimates anew, and frees the shuffle files that led to it at once.
     """
     spark = rows.sparkSession
     path = f"{folder or files.scratch_folder(spark)}/{uuid.uuid4().hex}"
