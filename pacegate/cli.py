@@ -80,7 +80,7 @@ def main(arguments: Sequence[str] | None = None, catalog: Mapping[str, Job] | No
         # A scheduler's request to terminate stops running streams as cleanly as Ctrl-C does.
         for stop_signal in (signal.SIGINT, signal.SIGTERM):
             signal.signal(stop_signal, signal.default_int_handler)
-        result = catalog[name](spark, **options)
+        result = catalog[name](spark, options.pop("data_dir"), **options)
         if target:
             result.write.parquet(target)
         else:
