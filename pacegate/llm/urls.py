@@ -3,10 +3,16 @@
 FP-growth finds the token combinations that are frequent among unwanted addresses. They are
 counted on all labelled addresses, pruned by support, confidence and redundancy (Li, Han and Pei,
 ICDM 2001), and matched through an index from each rule's rarest token to the rule.
+
+FP-growth cannot stop at a rule's length, so one repeated address of n tokens would give it 2^n
+combinations. Those of long addresses are grown a token at a time instead. The required support is
+shared out between short and long addresses, so that a frequent combination reaches its share in at
+least one of the two (Savasere, Omiecinski and Navathe, VLDB 1995) and no rule is lost.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from functools import partial, reduce
 from math import ceil
 from typing import Literal, NamedTuple
 
@@ -37,15 +43,15 @@ class Mining:
 
     A rule has at most ``max_rule_tokens`` tokens, fits ``min_support`` of the unwanted addresses
     and at least ``min_count`` of them, and has ``min_confidence`` after Laplace's correction. An
-    address with n tokens has 2^n combinations, so it proposes only those of its
-    ``max_mined_tokens`` most telling tokens. Support and confidence are counted on all of them.
+    address with more than ``short_tokens`` frequent tokens is long; that changes the cost of
+    mining, never the rules.
     """
 
     min_support: float = 0.002
     min_count: int = 5
     min_confidence: float = 0.85
     max_rule_tokens: int = 3
-    max_mined_tokens: int = 10
+    short_tokens: int = 10
 
 
 def url_tokens(url: Column) -> Column:
@@ -65,62 +71,117 @@ def _fitting_rules(rows: DataFrame, rules: DataFrame) -> DataFrame:
     rule = F.struct(*[name for name in rules.columns if name != "token"])
     index = stored(rules.groupBy("token").agg(F.collect_list(rule).alias("rules")))
     postings = rows.withColumn("token", F.explode("tokens"))
-    fitting = F.filter("rules", lambda one: F.size(F.array_except(one["tokens"], "tokens")) == 0)
+    fitting = F.filter(
+        "rules", lambda one: F.forall(one["tokens"], lambda own: F.array_contains("tokens", own))
+    )
     return narrow_lookup(postings, index, ["token"], "inner").select(
         *rows.columns, "token", F.explode(fitting).alias("rule")
     )
 
 
-def _frequent_combinations(
-    examples: DataFrame, min_count: int, mining: Mining, folder: str
+def _unless_outdone(rules: DataFrame, parts: DataFrame, is_as_good: Column) -> DataFrame:
+    """The rules that hold no shorter ``rule`` of ``parts`` which ``is_as_good``."""
+    is_shorter = F.size("rule.tokens") < F.size("tokens")
+    outdone = _fitting_rules(rules.drop("token"), parts).where(is_shorter & is_as_good)
+    return rules.join(outdone.select("tokens"), "tokens", "left_anti")
+
+
+def _tallies() -> list[Column]:
+    return [F.sum(name).alias(name) for name in ("support", "n_wanted")]
+
+
+def _counted(
+    token_sets: DataFrame, frequent: DataFrame, min_count: int, folder: str, proposed: DataFrame
 ) -> DataFrame:
-    """Candidate rules: their sorted ``tokens``, and as ``token`` the rarest of them."""
-    postings = examples.select("example", "unwanted", F.explode("tokens").alias("token"))
-    counts = postings.groupBy("token").agg(
-        F.count("*").alias("n"), F.count_if("unwanted").alias("hits")
-    )
-    frequent = stored(counts.where(F.col("hits") >= min_count), folder)
+    """The proposed ``tokens`` that are frequent, with their tallies and their rarest ``token``."""
+    members = stored(proposed.select("tokens", F.explode("tokens").alias("token")), folder)
+    rarest = F.min(F.struct(F.col("support") + F.col("n_wanted"), "token"))["token"]
+    known = narrow_lookup(members, frequent, ["token"], "inner")
+    candidates = known.groupBy("tokens").agg(rarest.alias("token"))
+    fitting = _fitting_rules(token_sets, candidates).groupBy("rule.tokens", "token")
+    return stored(fitting.agg(*_tallies()).where(F.col("support") >= min_count), folder)
+
+
+def _by_fp_growth(baskets: DataFrame, min_share: float, max_tokens: int) -> DataFrame:
+    """The sorted ``tokens`` of the combinations that ``min_share`` of the baskets hold."""
+    itemsets = FPGrowth(itemsCol="tokens", minSupport=min_share).fit(baskets).freqItemsets
+    short = itemsets.where(F.size("items") <= max_tokens)
+    return short.select(F.sort_array("items").alias("tokens"))
 
-    item = F.struct((-F.col("hits") / F.col("n")).alias("order"), "n", "token")
-    telling = F.slice(F.sort_array(F.collect_list(item)), 1, mining.max_mined_tokens)
-    found = narrow_lookup(postings.where("unwanted"), frequent, ["token"], "inner", "hits")
-    baskets = stored(found.groupBy("example").agg(telling["token"].alias("items")), folder)
-    if not (n_baskets := baskets.count()):
-        return no_rows(examples.sparkSession, "tokens ARRAY<STRING>, token STRING")
 
-    itemsets = FPGrowth(minSupport=(min_count - 0.5) / n_baskets).fit(baskets).freqItemsets
-    short = itemsets.where(F.size("items") <= mining.max_rule_tokens)
-    members = short.select(F.sort_array("items").alias("tokens"), F.explode("items").alias("token"))
-    counted = narrow_lookup(stored(members, folder), frequent, ["token"], "inner")
-    return counted.groupBy("tokens").agg(F.min(F.struct("n", "token"))["token"].alias("token"))
+def _by_levels(
+    baskets: DataFrame, min_count: int, max_tokens: int, count: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """For each length, the counted combinations that ``min_count`` of the baskets hold.
+
+    A token that rules out no wanted address cannot raise the confidence of any rule (Li, TKDE
+    2006). So a combination is not grown if it fits none, or as many as one of its parts.
+    """
+    distinct = baskets.groupBy("tokens").count()
+
+    def grown(holders: DataFrame, stem: Column, additions: Column) -> DataFrame:
+        held = holders.select(stem.alias("stem"), F.explode(additions).alias("added"), "count")
+        tokens = F.concat("stem", F.array("added")).alias("tokens")
+        sizes = held.groupBy(tokens).agg(F.sum("count").alias("count"))
+        return count(sizes.where(F.col("count") >= min_count))
+
+    level = shorter = grown(distinct, F.array(), F.col("tokens"))
+    yield level
+    later = F.filter("tokens", lambda token: token > F.array_max("rule.tokens"))
+    for _ in range(1, max_tokens):
+        unsure = level.where(F.col("n_wanted") > 0)
+        stems = _unless_outdone(unsure, shorter, F.col("rule.n_wanted") == F.col("n_wanted"))
+        shorter, level = level, grown(_fitting_rules(distinct, stems), F.col("rule.tokens"), later)
+        yield level
+
+
+def _frequent_combinations(examples: DataFrame, mining: Mining, folder: str) -> Iterator[DataFrame]:
+    """Tables of counted combinations which, between them, hold every rule."""
+    token_sets = stored(examples.groupBy("tokens").agg(*_tallies()), folder)
+    (n_unwanted,) = token_sets.agg(F.zeroifnull(F.sum("support"))).first()
+    min_count = max(mining.min_count, ceil(mining.min_support * n_unwanted))
+    tokens = token_sets.withColumn("token", F.explode("tokens")).groupBy("token").agg(*_tallies())
+    frequent = stored(tokens.where(F.col("support") >= min_count), folder)
+    count = partial(_counted, token_sets, frequent, min_count, folder)
+
+    unwanted = examples.where(F.col("support") > 0)
+    postings = unwanted.select("example", F.explode("tokens").alias("token"))
+    found = narrow_lookup(postings, frequent, ["token"], "inner", "support").groupBy("example")
+    baskets = stored(found.agg(F.sort_array(F.collect_list("token")).alias("tokens")), folder)
+    is_long = F.size("tokens") > mining.short_tokens
+    n_short, n_long = baskets.agg(F.count_if(~is_long), F.count_if(is_long)).first()
+
+    in_long = ceil(min_count * n_long / (n_short + n_long)) if n_long else 1
+    in_short = min_count + 1 - in_long
+    if n_short >= in_short:
+        min_share = (in_short - 0.5) / n_short
+        yield count(_by_fp_growth(baskets.where(~is_long), min_share, mining.max_rule_tokens))
+    if n_long >= in_long:
+        yield from _by_levels(baskets.where(is_long), in_long, mining.max_rule_tokens, count)
 
 
 def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:
     """Learn rules of (tokens, token, support, confidence) from rows of (url, unwanted).
 
     A rule is dropped if a part of it is a rule with at least its confidence. Rows without a label
-    are ignored, a null address has no tokens, and repeated rows count each. Too few unwanted
-    addresses give no rules.
+    are ignored, a null address has no tokens, long ones count with all their tokens, and repeated
+    rows count each. Too few unwanted addresses give no rules.
     """
-    spark = labelled.sparkSession
+    spark, unwanted, support = labelled.sparkSession, F.col("unwanted"), F.col("support")
+    examples = labelled.where(unwanted.isNotNull()).select(
+        F.monotonically_increasing_id().alias("example"),
+        F.sort_array(url_tokens(F.col("url"))).alias("tokens"),
+        unwanted.cast("int").alias("support"),
+        (~unwanted).cast("int").alias("n_wanted"),
+    )
+    confidence = ((support + 1) / (support + F.col("n_wanted") + 2)).alias("confidence")
     with temporary_folder(spark) as folder:
-        known = labelled.where(F.col("unwanted").isNotNull())
-        example = F.monotonically_increasing_id().alias("example")
-        tokens = url_tokens(F.col("url")).alias("tokens")
-        examples = stored(known.select(example, tokens, "unwanted"), folder)
-        n_unwanted = examples.where("unwanted").count()
-        min_count = max(mining.min_count, ceil(mining.min_support * n_unwanted))
-        candidates = _frequent_combinations(examples, min_count, mining, folder)
-
-        support = F.count_if("unwanted")
-        counted = _fitting_rules(examples, candidates).groupBy("rule.tokens", "token").agg(
-            support.alias("support"), ((support + 1) / (F.count("*") + 2)).alias("confidence")
-        )
-        rules = stored(counted.where(F.col("confidence") >= mining.min_confidence), folder)
-        is_part = F.size("rule.tokens") < F.size("tokens")
+        if not (found := list(_frequent_combinations(stored(examples, folder), mining, folder))):
+            return no_rows(spark, RULE_SCHEMA)
+        rated = reduce(DataFrame.union, found).select("tokens", "token", "support", confidence)
+        rules = stored(rated.where(F.col("confidence") >= mining.min_confidence).distinct(), folder)
         is_as_sure = F.col("rule.confidence") >= F.col("confidence")
-        redundant = _fitting_rules(rules.drop("token"), rules).where(is_part & is_as_sure)
-        return stored(rules.join(redundant.select("tokens"), "tokens", "left_anti"))
+        return stored(_unless_outdone(rules, rules, is_as_sure))
 
 
 def _longest_listed(host: Column, path: Column, listed: Iterable[ListedRule]) -> Column:

@@ -4,9 +4,12 @@ import re
 from collections import Counter
 from itertools import combinations
 from random import Random
+from string import ascii_lowercase
+
+import pytest
 
 from pacegate.llm.queries import LISTED_URL_RULES, UNWANTED_HOST_WORDS, url_verdict_report
-from pacegate.llm.urls import RULE_SCHEMA, judge_urls, mine_block_rules
+from pacegate.llm.urls import RULE_SCHEMA, Mining, judge_urls, mine_block_rules
 from tests.llm.corpus import by_id, table
 
 LABELLED = "url STRING, unwanted BOOLEAN"
@@ -23,27 +26,41 @@ def addresses(random, count):
         yield url, unwanted, tokens
 
 
-def test_rules_match_a_count_of_all_combinations_and_judge_unseen_addresses(spark):
-    random = Random(1)
-    training = [
-        (url, bad != (random.random() < 0.03), tokens)
-        for url, bad, tokens in addresses(random, 3000)
-    ]
+def rules_by_brute_force(labelled, max_tokens=3):
     seen, hits = Counter(), Counter()
-    for _, unwanted, tokens in training:
-        parts = [part for size in (1, 2, 3) for part in combinations(sorted(tokens), size)]
+    for _, unwanted, tokens in labelled:
+        parts = [part for n in range(max_tokens) for part in combinations(sorted(tokens), n + 1)]
         seen.update(parts)
         hits.update(parts * unwanted)
     confidence = {part: (n + 1) / (seen[part] + 2) for part, n in hits.items() if n >= 5}
     strong = {part: value for part, value in confidence.items() if value >= 0.85}
-    expected = {
+    return {
         part: (hits[part], value)
         for part, value in strong.items()
         if not any(set(other) < set(part) and strong[other] >= value for other in strong)
     }
 
+
+def as_dict(rules):
+    rows = rules.collect()
+    assert len({tuple(row.tokens) for row in rows}) == len(rows)
+    return {tuple(row.tokens): (row.support, row.confidence) for row in rows}
+
+
+def with_path(words, unwanted):
+    tokens = ["host:example", *(f"path:{word}" for word in words)]
+    return "http://example/" + "/".join(words), unwanted, tokens
+
+
+def test_rules_match_a_count_of_all_combinations_and_judge_unseen_addresses(spark):
+    random = Random(1)
+    training = [
+        (url, bad != (random.random() < 0.03), tokens)
+        for url, bad, tokens in addresses(random, 3000)
+    ]
+    expected = rules_by_brute_force(training)
     rules = mine_block_rules(table(spark, LABELLED, [row[:2] for row in training]))
-    assert {tuple(row.tokens): (row.support, row.confidence) for row in rules.collect()} == expected
+    assert as_dict(rules) == expected
     assert {("host:dice",), ("host:free", "path:win")} <= expected.keys()
 
     held_out = list(addresses(random, 500))
@@ -74,14 +91,44 @@ def test_the_longest_listed_rule_wins_over_mined_ones(spark):
     assert [found[i][1:5] for i in range(len(cases))] == [case[1:] for case in cases]
 
 
-def test_long_repeated_addresses_do_not_explode_into_combinations(spark, as_if_large):
-    long_url = "http://a.example/" + "/".join(a + b for a in "abcdefgh" for b in "abcdefgh")
-    rows = [(long_url, True)] * 30 + [("http://b.example/", False)] * 30 + [
+@pytest.mark.parametrize(("lengths", "max_tokens"), [((2, 16), 3), ((12, 16), 4)])
+def test_addresses_of_any_length_lose_no_rule(spark, lengths, max_tokens):
+    random, labelled = Random(2), []
+    for _ in range(400):
+        words = random.sample(ascii_lowercase[:20], random.randint(*lengths))
+        unwanted = {"a", "k", "t"} <= set(words) or {"b", "c"} <= set(words)
+        labelled.append(with_path(words, unwanted != (random.random() < 0.05)))
+    rows = table(spark, LABELLED, [row[:2] for row in labelled])
+    expected = rules_by_brute_force(labelled, max_tokens)
+    assert ("path:a", "path:k", "path:t") in expected
+    assert as_dict(mine_block_rules(rows, Mining(max_rule_tokens=max_tokens))) == expected
+
+
+def test_a_rule_may_need_the_support_of_both_short_and_long_addresses(spark):
+    filler = list(ascii_lowercase[:15])
+    labelled = [
+        *[with_path(["free", "win"], True)] * 3,
+        *[with_path(["free", "win", *filler], True)] * 2,
+        *[with_path(words, False) for words in (["free"], ["win"])] * 50,
+        with_path(filler, False),
+    ]
+    rules = mine_block_rules(table(spark, LABELLED, [row[:2] for row in labelled]))
+    assert as_dict(rules) == {("path:free", "path:win"): (5, 6 / 7)}
+
+
+@pytest.mark.parametrize("n_wanted", [0, 1])
+def test_long_repeated_addresses_do_not_explode_into_combinations(spark, as_if_large, n_wanted):
+    words = [a + b for a in "abcdefgh" for b in "abcdefgh"]
+    long_url = "http://a.example/" + "/".join(words)
+    rows = [
+        *[(long_url, True), ("http://b.example/", False)] * 30,
+        *[(long_url, False)] * n_wanted,
         (None, True),
         ("x", None),
     ]
-    rules = mine_block_rules(table(spark, LABELLED, rows)).collect()
-    assert len(rules) == 10 and all(len(rule.tokens) == 1 and rule.support == 30 for rule in rules)
+    tokens = ["host:a", *(f"path:{word}" for word in words)]
+    expected = {(token,): (30, 31 / (32 + n_wanted)) for token in tokens}
+    assert as_dict(mine_block_rules(table(spark, LABELLED, rows))) == expected
 
 
 def test_no_labels_give_no_rules(spark):
