@@ -2,14 +2,15 @@
 
 In mail and forums a reply quotes what it answers, behind ``>`` marks. Left in, those quotations
 teach a model to repeat itself. They also tell which message is answered, which need not be the
-one before. Only DataFrame functions are used, and no step holds a whole conversation.
+one before. Only DataFrame functions are used, and no step holds a whole conversation. Links and
+order are worked out on keys and hashes, and the texts join them only at the end.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacegate.llm.expressions import WHITE_SPACE, let
-from pacegate.operators.joins import narrow_lookup
+from pacegate.operators.joins import is_small, narrow_lookup
 from pacegate.operators.ordered import Running, with_row_numbers, with_running
 from pacegate.storage.files import temporary_folder
 from pacegate.storage.tables import stored
@@ -59,6 +60,45 @@ def _own_text(lines: Column) -> Column:
     return F.btrim(F.concat_ws("\n", F.filter(lines, is_own)["text"]), F.lit(WHITE_SPACE))
 
 
+def _parsed(messages: DataFrame) -> DataFrame:
+    """Each message's own ``text`` and, as ``quoted``, all its parsed lines if it quotes."""
+    text = F.col("text")
+
+    def parts(own: Column, quoted: Column) -> Column:
+        return F.array(F.struct(own.alias("text"), quoted.alias("quoted")))
+
+    def split(lines: Column) -> Column:
+        return parts(_own_text(lines), F.when(F.array_max(lines["level"]) > 0, lines))
+
+    unmarked = parts(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(None))
+    found = F.when(text.contains(">"), let(_parsed_lines(text), split)).otherwise(unmarked)
+    return messages.select("key", "role", F.inline(found))
+
+
+def _conversation() -> Column:
+    """What messages of one conversation share. A struct equals itself even if its field is null."""
+    return F.struct("key.conv_id").alias("conversation")
+
+
+def _keyed(turns: DataFrame) -> DataFrame:
+    """The distinct messages as (key, role, text), whose keys sort them in the order of writing.
+
+    Only the texts of rows that share their conversation and turn have to be compared.
+    """
+    place = F.struct("conv_id", F.col("turn").isNull().alias("unplaced"), "turn")
+    rows = turns.select(place.alias("key"), "role", F.coalesce("text", F.lit("")).alias("text"))
+    shared = stored(rows.groupBy("key").count().where(F.col("count") > 1))
+    if shared.isEmpty():
+        return rows
+
+    marked = narrow_lookup(rows, shared, ["key"], fact_count="count")
+    is_tied = F.col("count").isNotNull()
+    tied = with_row_numbers(marked.where(is_tied).distinct(), rows.columns, "tie")
+    ranked = tied.unionByName(marked.where(~is_tied), allowMissingColumns=True)
+    key = F.col("key").withField("tie", F.col("tie"))
+    return stored(ranked.select(key.alias("key"), "role", "text"))
+
+
 def _passages(texts: DataFrame) -> DataFrame:
     """One row with ``hash`` and ``weight`` for each distinct line and sentence of a ``text``.
 
@@ -76,7 +116,7 @@ def _passages(texts: DataFrame) -> DataFrame:
 
 
 def quotation_links(messages: DataFrame) -> DataFrame:
-    """(id, level, original, weight): how much of an earlier message is quoted at each level.
+    """(key, level, original, weight): how much of an earlier message is quoted at each level.
 
     A passage's original is the first message of the conversation that has it in its own text.
     """
@@ -84,17 +124,21 @@ def quotation_links(messages: DataFrame) -> DataFrame:
     at_level = F.transform(
         "quoted", lambda line: F.when(line["level"] == F.col("level"), line["text"]).otherwise("")
     )
-    quoted = messages.withColumn("level", F.explode(levels))
+    marked = _parsed(messages.where(F.col("text").contains(">")))
+    quoted = marked.withColumn("level", F.explode(levels))
     text = F.concat_ws("\n", at_level).alias("text")
-    quotes = stored(_passages(quoted.select("id", "root", "level", text)))
-
-    quoting = stored(quotes.select("root").distinct())
-    written = narrow_lookup(messages.select("id", "root", "text"), quoting, ["root"], "inner")
-    originals = _passages(written).groupBy("root", "hash").agg(F.min("id").alias("original"))
+    quotes = stored(_passages(quoted.select("key", _conversation(), "level", text)))
+
+    # Where few conversations quote, the others need not be hashed.
+    if is_small(quoting := stored(quotes.select("conversation").distinct())):
+        is_quoting = _conversation() == F.col("conversation")
+        messages = messages.join(F.broadcast(quoting), is_quoting, "left_semi")
+    written = _passages(_parsed(messages).select("key", _conversation(), "text"))
+    originals = written.groupBy("conversation", "hash").agg(F.min("key").alias("original"))
     return (
-        narrow_lookup(quotes, stored(originals), ["root", "hash"], "inner")
-        .where(F.col("original") < F.col("id"))
-        .groupBy("id", "level", "original")
+        narrow_lookup(quotes, stored(originals), ["conversation", "hash"], "inner")
+        .where(F.col("original") < F.col("key"))
+        .groupBy("key", "level", "original")
         .agg(F.sum("weight").alias("weight"))
     )
 
@@ -139,25 +183,24 @@ def preorder(tree: DataFrame) -> DataFrame:
         return stored(entries.select(F.shiftright("step", 1).alias("id"), *counted))
 
 
-def _parsed_messages(turns: DataFrame) -> DataFrame:
-    """Distinct messages with an ``id`` that rises in the order of writing, and their ``root``.
-
-    ``text`` is the author's own, and ``quoted`` all parsed lines of a message that quotes.
-    """
-    distinct = turns.select("conv_id", "turn", "role", F.coalesce("text", F.lit("")).alias("text"))
-    distinct = distinct.distinct().withColumn("unplaced", F.col("turn").isNull())
-    numbered = with_row_numbers(distinct, ["conv_id", "unplaced", "turn", "role", "text"], "id")
-    # A struct equals itself even if its field is null.
-    keyed = numbered.withColumn("conversation", F.struct("conv_id"))
-    roots = keyed.groupBy("conversation").agg(F.min("id").alias("root"), F.count("*").alias("n"))
-    rooted = narrow_lookup(keyed, stored(roots), ["conversation"], "inner", fact_count="n")
-
-    def split(lines: Column) -> Column:
-        quoted = F.when(F.array_max(lines["level"]) > 0, lines)
-        return F.array(F.struct(_own_text(lines).alias("text"), quoted.alias("quoted")))
+def _reply_trees(messages: DataFrame) -> DataFrame:
+    """(key, id, root, parent, linked), with ids that rise in the order of writing."""
+    ids = with_row_numbers(messages.select("key"), ["key"], "id")
+    best = F.max(F.struct(-F.col("level"), "weight", "original"))["original"]
+    answers = stored(quotation_links(messages).groupBy("key").agg(best.alias("original")))
+    answered = narrow_lookup(answers, ids.toDF("original", "answered"), ["original"], "inner")
 
-    parts = F.inline(let(_parsed_lines(F.col("text")), split))
-    return rooted.select("id", "root", "conv_id", "turn", "role", parts)
+    members = ids.select("key", "id", _conversation())
+    roots = members.groupBy("conversation").agg(F.min("id").alias("root"), F.count("*").alias("n"))
+    rooted = narrow_lookup(members, stored(roots), ["conversation"], "inner", fact_count="n")
+    previous = F.when(F.col("id") > F.col("root"), F.col("id") - 1)
+    return narrow_lookup(rooted, stored(answered.select("key", "answered")), ["key"]).select(
+        "key",
+        "id",
+        "root",
+        F.coalesce("answered", previous).alias("parent"),
+        F.col("answered").isNotNull().alias("linked"),
+    )
 
 
 def thread_messages(turns: DataFrame) -> DataFrame:
@@ -174,37 +217,27 @@ def thread_messages(turns: DataFrame) -> DataFrame:
     Rows without a turn come last, ties are ordered by role and text, and equal rows count once.
     Long texts are read whole, other columns are ignored, and no rows give no rows.
     """
-    messages = stored(_parsed_messages(turns))
-    best = F.min(F.struct("level", -F.col("weight"), (-F.col("original")).alias("negated")))
-    answers = quotation_links(messages).groupBy("id").agg((-best["negated"]).alias("answered"))
-    previous = F.when(F.col("id") > F.col("root"), F.col("id") - 1)
-    tree = stored(
-        narrow_lookup(messages.select("id", "root"), stored(answers), ["id"]).select(
-            "id", "root", F.coalesce("answered", previous).alias("parent"), F.col(
-                "answered"
-            ).isNotNull().alias("linked")
-        )
-    )
+    messages = _keyed(turns)
+    tree = stored(_reply_trees(messages))
 
     # Where every message answers the one before it, reply order is the order of writing.
     forked = stored(tree.where(F.col("parent") != F.col("id") - 1).select("root").distinct())
     places = preorder(stored(narrow_lookup(tree, forked, ["root"], "inner").select("id", "parent")))
 
+    deepest = F.zeroifnull(F.array_max("quoted.level")).alias("quote_level")
+    own = _parsed(messages).select("key", "role", "text", deepest)
     written = F.col("id") - F.col("root")
-    return (
-        messages.join(tree.drop("root").join(places, "id", "left"), "id")
-        .select(
-            "conv_id",
-            F.coalesce("position", written).alias("position"),
-            "turn",
-            "role",
-            "text",
-            written.alias("written"),
-            (F.col("parent") - F.col("root")).alias("reply_to"),
-            F.coalesce("depth", written).alias("depth"),
-            F.zeroifnull(F.array_max("quoted.level")).alias("quote_level"),
-            "linked",
-        )
+    return own.join(tree.join(places, "id", "left").hint("merge"), "key").select(
+        "key.conv_id",
+        F.coalesce("position", written).alias("position"),
+        "key.turn",
+        "role",
+        "text",
+        written.alias("written"),
+        (F.col("parent") - F.col("root")).alias("reply_to"),
+        F.coalesce("depth", written).alias("depth"),
+        "quote_level",
+        "linked",
     )
 
 

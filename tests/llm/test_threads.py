@@ -1,14 +1,17 @@
 """All chat turns here are made up for the tests."""
 
+import re
 import textwrap
 from collections import defaultdict
 from random import Random
 
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrameWriter
 
 from pacegate.llm.queries import conversation_report
 from pacegate.llm.threads import thread_messages, transcripts
 from tests.llm.corpus import table, text_of
+from tests.results import plan
 
 TURNS = "conv_id BIGINT, turn BIGINT, role STRING, text STRING"
 
@@ -84,6 +87,23 @@ def test_nulls_ties_and_repeated_rows_have_a_place(spark):
     ]
 
 
+def test_quotations_link_between_tied_turns_and_without_ids(spark, as_if_large):
+    rows = [
+        *[(None, 1, "user", "Apples.")] * 20,
+        (None, 1, "user", "Pears."),
+        (None, 2, "user", "Plums."),
+        (None, None, "user", "> Apples.\nYes."),
+        (7, 0, "user", "> Pears.\n1 > 0"),
+    ]
+    assert threaded(spark, rows, "conv_id", "written", "reply_to", "linked", "text") == [
+        (None, 0, None, False, "Apples."),
+        (None, 1, 0, False, "Pears."),
+        (None, 2, 1, False, "Plums."),
+        (None, 3, 0, True, "Yes."),
+        (7, 0, None, False, "1 > 0"),
+    ]
+
+
 def test_no_turns_give_no_conversations(spark):
     assert transcripts(thread_messages(table(spark, TURNS, []))).collect() == []
 
@@ -94,3 +114,16 @@ def test_the_report_keeps_unquoted_conversations_as_written(spark, sample):
         expected[turn["conv_id"]] += f"<|{turn['role']}|>\n{turn['text'].strip()}\n"
     found = conversation_report(spark, sample).collect()
     assert {row.conv_id: row.text for row in found} == expected
+
+
+def test_texts_are_never_stored_and_shuffled_only_to_be_placed(spark, sample, monkeypatch):
+    stored_columns, write = set(), DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        stored_columns.update(writer._df.columns)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    result = thread_messages(spark.read.parquet(f"{sample}/conversations.parquet"))
+    shuffled = re.findall(r"\) Exchange\nInput .*", plan(result))
+    assert "text" not in stored_columns and sum("text#" in step for step in shuffled) == 1
