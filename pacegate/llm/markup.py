@@ -4,7 +4,7 @@ import re
 from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
-from itertools import compress
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 import xxhash
@@ -89,7 +89,7 @@ class _Reader(HTMLParser):
         super().__init__()
         self.blocks: list[str] = []
         self.mostly_links: list[bool] = []
-        self.is_furniture: list[bool] = []
+        self.furniture: list[_Element] = []
         self.closed: list[_Element] = []
         self._open = [_Element("", 0)]
         self._n_open: Counter[str] = Counter()
@@ -158,7 +158,6 @@ class _Reader(HTMLParser):
             holder.own_prose += max(len(text) - self._link_chars, 0)
             self.blocks.append(text)
             self.mostly_links.append(2 * self._link_chars > len(text))
-            self.is_furniture.append(False)
         self._text, self._link_chars = [], 0
 
     def _close(self) -> _Element:
@@ -172,7 +171,7 @@ class _Reader(HTMLParser):
                 _is(element, "article") and element.has_title
             )
             if self._is_furniture(element):
-                self.is_furniture[element.first :] = [True] * (element.end - element.first)
+                self.furniture.append(element)
             parent.digest.update(element.digest.digest())
             parent.n_chars += element.n_chars
             parent.child_prose += element.own_prose
@@ -194,15 +193,22 @@ def _is(element: _Element, kind: str) -> bool:
     return element.tag == kind or kind in element.names
 
 
-def _article_blocks(reader: _Reader) -> tuple[list[bool], bool]:
+def _covered(elements: list[_Element], n_blocks: int) -> list[bool]:
+    """Whether each block lies in one of the elements, in linear time however deeply they nest."""
+    steps = [0] * (n_blocks + 1)
+    for element in elements:
+        steps[element.first] += 1
+        steps[element.end] -= 1
+    return [depth > 0 for depth in accumulate(steps[:-1])]
+
+
+def _article_blocks(reader: _Reader, is_furniture: list[bool]) -> tuple[list[bool], bool]:
     """Whether each block lies in the article, and whether the page's markup says so itself."""
-    usable = [e for e in reader.closed if not all(reader.is_furniture[e.first : e.end])]
+    n_usable = list(accumulate((not other for other in is_furniture), initial=0))
+    usable = [e for e in reader.closed if n_usable[e.first] < n_usable[e.end]]
     marked = [e for e in usable if _is(e, "article")] or [e for e in usable if _is(e, "main")]
     densest = sorted(usable, key=lambda element: -element.own_prose - element.child_prose)[:1]
-    inside = [False] * len(reader.blocks)
-    for element in marked or densest:
-        inside[element.first : element.end] = [True] * (element.end - element.first)
-    return inside, bool(marked)
+    return _covered(marked or densest, len(reader.blocks)), bool(marked)
 
 
 def read_page(html: str, min_subtree_chars: int) -> Page:
@@ -215,18 +221,18 @@ def read_page(html: str, min_subtree_chars: int) -> Page:
     """
     reader = _Reader()
     reader.read(html)
-    inside, is_marked = _article_blocks(reader)
+    is_furniture = _covered(reader.furniture, len(reader.blocks))
+    inside, is_marked = _article_blocks(reader, is_furniture)
+    n_inside = list(accumulate(inside, initial=0))
     stray = [is_marked or links for links in reader.mostly_links]
-    ruled_out = [
-        i for i, own in enumerate(inside) if reader.is_furniture[i] or (stray[i] and not own)
-    ]
+    ruled_out = [i for i, own in enumerate(inside) if is_furniture[i] or (stray[i] and not own)]
     # Of elements that hold the same blocks, the innermost recurs whenever another does.
     large = [element for element in reader.closed if element.n_chars >= min_subtree_chars]
     innermost = {(element.first, element.end): element for element in reversed(large)}
     subtrees = [
-        Subtree(_signed(element.digest.digest()), any(inside[first:end]), first, end)
+        Subtree(_signed(element.digest.digest()), n_inside[first] < n_inside[end], first, end)
         for (first, end), element in innermost.items()
     ]
-    is_prose = [own and not other for own, other in zip(inside, reader.is_furniture)]
+    is_prose = [own and not other for own, other in zip(inside, is_furniture)]
     article = "\n".join(compress(reader.blocks, is_prose)).encode(errors="replace")
     return Page(reader.blocks, ruled_out, subtrees, _signed(xxhash.xxh64_digest(article)))

@@ -56,8 +56,9 @@ def test_any_markup_can_be_read(scraps):
     assert all(0 <= subtree.first < subtree.end <= len(page.blocks) for subtree in page.subtrees)
 
 
-def test_deep_nesting_is_read_whole():
-    assert len(article("<div>word" * 5000)) == 5000
+@pytest.mark.parametrize(("tag", "n_kept"), [("div", 50_000), ("article", 50_000), ("nav", 0)])
+def test_deep_nesting_is_read_whole(tag, n_kept):
+    assert len(article(f"<{tag}>word" * 50_000)) == n_kept
 
 
 def test_unmarked_templates_go_by_their_count_on_each_host(spark, as_if_large):
