@@ -16,7 +16,7 @@ from pacegate.storage.files import temporary_folder
 from pacegate.storage.tables import stored
 
 _QUOTE_MARKS = r"^[ \t]*>[ \t>]*"
-_FENCE = r"^[ \t]*```"
+_BEFORE_FENCE = r"\n(?=[ \t]*```)"
 # The line with which mail programs introduce a quotation, in English, German, French and Spanish.
 _ATTRIBUTION = r"(?iu)(?:wrote|writes|schrieb[^:]{0,80}|a écrit|escribió)\s?:\s*$"
 _SENTENCE_END = r"(?<=[.!?])\s+|\n[ \t\r]*\n"
@@ -26,24 +26,17 @@ _SUMS = ("position", "depth")
 
 
 def _parsed_lines(text: Column) -> Column:
-    """Each line as (level, text). Marks inside a fenced block of code are no quotation."""
+    """Each line as (level, text), after an empty one. Marks in fenced code are no quotation."""
 
-    def parse(lines: Column, fences: Column) -> Column:
-        def one(line: Column, i: Column) -> Column:
-            in_code = F.size(F.filter(fences, lambda fence: fence < i)) % 2 == 1
-            marks = F.regexp_extract(line, _QUOTE_MARKS, 0)
+    def parse(stretch: Column, n_fences: Column) -> Column:
+        def one(line: Column) -> Column:
+            marks = F.when(n_fences % 2 == 0, F.regexp_extract(line, _QUOTE_MARKS, 0)).otherwise("")
             level, rest = F.regexp_count(marks, F.lit(">")), F.substr(line, F.length(marks) + 1)
-            quoted = F.struct(level.alias("level"), rest.alias("text"))
-            own = F.struct(F.lit(0).alias("level"), line.alias("text"))
-            return F.when(line.rlike(_QUOTE_MARKS) & ~in_code, quoted).otherwise(own)
+            return F.struct(level.alias("level"), rest.alias("text"))
 
-        return F.transform(lines, one)
+        return F.transform(F.split(stretch, "\n"), one)
 
-    def with_fences(lines: Column) -> Column:
-        fences = F.array_compact(F.transform(lines, lambda line, i: F.when(line.rlike(_FENCE), i)))
-        return let(fences, lambda bound: parse(lines, bound))
-
-    return let(F.split(text, "\n"), with_fences)
+    return F.flatten(F.transform(F.split(F.concat(F.lit("\n"), text), _BEFORE_FENCE), parse))
 
 
 def _own_text(lines: Column) -> Column:

@@ -104,6 +104,12 @@ def test_quotations_link_between_tied_turns_and_without_ids(spark, as_if_large):
     ]
 
 
+def test_a_long_message_may_alternate_between_code_and_quotations(spark):
+    code = "```\n> prompt\n  ```"
+    rows = [(1, 0, "user", "Why?"), (1, 1, "user", f"{code}\n> Why?\n" * 50_000)]
+    assert threaded(spark, rows, "linked", "text")[1] == (True, "\n".join([code] * 50_000))
+
+
 def test_no_turns_give_no_conversations(spark):
     assert transcripts(thread_messages(table(spark, TURNS, []))).collect() == []
 
