@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pacegate.detection.segments import measured
 from pacegate.functions.speeds import finite
 from pacegate.functions.times import period_number, shifted
-from pacegate.operators.joins import broadcast_if_small
+from pacegate.operators.joins import broadcast_if_small, narrow_lookup
 from pacegate.operators.ordered import Running, dimension_with_running
 from pacegate.storage.files import checkpoint
 
@@ -33,21 +33,22 @@ def with_nearest_station(cameras: DataFrame, readings: DataFrame) -> DataFrame:
 
 
 def _spells(readings: DataFrame) -> DataFrame:
-    """The span that each reading covers, once for each period that the span can reach into.
+    """Each reading, once for each period that it can reach into, and when it is the one to ask.
 
-    Spans of one station and period do not overlap, so a passage matches at most one.
+    The spells of one station and period leave no gap, and the outer ones are open (null), so a
+    passage falls into exactly one.
     """
     corrected = readings.groupBy("station_km", "observed_at").agg(
         F.max_by("rain_mm", "reading_id").alias("rain_mm")
     )
     period = period_number("observed_at", READING_LIFE)
     in_time = Window.partitionBy("station_km", "period").orderBy("observed_at")
-    until = F.least(F.lead("observed_at").over(in_time), shifted("observed_at", READING_LIFE))
     return corrected.withColumn("period", F.explode(F.array(period, period + 1))).select(
-        F.col("station_km").alias("observed_km"),
+        "station_km",
         "period",
         "observed_at",
-        until.alias("until"),
+        F.when(F.row_number().over(in_time) > 1, F.col("observed_at")).alias("since"),
+        F.lead("observed_at").over(in_time).alias("until"),
         F.when(F.col("rain_mm") > 0, "rain").otherwise("dry").alias("weather"),
     )
 
@@ -57,18 +58,18 @@ def weather_effect(passages: DataFrame, cameras: DataFrame, readings: DataFrame)
     usable = readings.withColumns({name: finite(name) for name in ("station_km", "rain_mm")})
     usable = usable.dropna()
     sites = broadcast_if_small(with_nearest_station(cameras, usable), sized_like=cameras)
-    during_spell = [
-        F.col("station_km") == F.col("observed_km"),
-        period_number("passed_at", READING_LIFE) == F.col("period"),
-        F.col("passed_at") >= F.col("observed_at"),
-        F.col("passed_at") < F.col("until"),
-    ]
+    located = measured(passages.dropna(subset="passed_at")).join(sites, "camera_id")
+    in_periods = located.withColumn("period", period_number("passed_at", READING_LIFE))
+
+    time = F.col("passed_at")
+    during_spell = F.coalesce((time >= F.col("since")) & (time < F.col("until")), F.lit(True))
+    is_current = (time >= F.col("observed_at")) & (time < shifted("observed_at", READING_LIFE))
+    weather = F.when(is_current, F.col("weather")).otherwise("unknown")
     n_speeding = F.count_if(F.col("speed_reading") > F.col("speed_limit"))
     return (
-        measured(passages.dropna(subset="passed_at"))
-        .join(sites, "camera_id")
-        .join(broadcast_if_small(checkpoint(_spells(usable))), during_spell, "left")
-        .groupBy("camera_id", F.coalesce("weather", F.lit("unknown")).alias("weather"))
+        narrow_lookup(in_periods, checkpoint(_spells(usable)), ["station_km", "period"])
+        .where(during_spell)
+        .groupBy("camera_id", weather.alias("weather"))
         .agg(
             F.count("*").alias("n_passages"),
             n_speeding.alias("n_speeding"),

@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacegate.functions.times import clock_text, utc_hour
-from pacegate.records.entries import AVERAGE, responsible
+from pacegate.records.entries import AVERAGE, CAMERA_FIELDS, responsible
 from pacegate.road.cameras import with_both_cameras, with_camera
+from pacegate.storage.tables import stored
 
 # The number of violations at which the colour scale reaches red.
 FULL_SCALE = 200
@@ -35,6 +36,12 @@ def _coloured(counts: DataFrame) -> DataFrame:
     return counts.withColumns({"intensity": intensity, "colour": colour})
 
 
+def _counted(entries: DataFrame, *keys: Column | str) -> DataFrame:
+    """``n_violations`` per key. A row stands for one entry, or for ``n_entries`` if it has that."""
+    total = F.sum("n_entries") if "n_entries" in entries.columns else F.count("*")
+    return entries.groupBy(*keys).agg(total.alias("n_violations"))
+
+
 def markers(entries: DataFrame, cameras: DataFrame) -> DataFrame:
     """A located and labelled marker for each entry recorded by a known camera."""
     located = with_camera(
@@ -64,11 +71,7 @@ def markers(entries: DataFrame, cameras: DataFrame) -> DataFrame:
 def segment_lines(entries: DataFrame, cameras: DataFrame, *views: str) -> DataFrame:
     """A line for each pair of known cameras that has average-speed violations."""
     ends = ["camera_id_start", "camera_id_end"]
-    counts = (
-        entries.where(F.col("violation_type") == AVERAGE)
-        .groupBy(*views, *ends)
-        .agg(F.count("*").alias("n_violations"))
-    )
+    counts = _counted(entries.where(F.col("violation_type") == AVERAGE), *views, *ends)
     located = with_both_cameras(counts, cameras, *LOCATION).select(
         *views,
         *ends,
@@ -81,9 +84,7 @@ def segment_lines(entries: DataFrame, cameras: DataFrame, *views: str) -> DataFr
 
 def camera_circles(entries: DataFrame, cameras: DataFrame, *views: str) -> DataFrame:
     """A circle for each known camera, whose area grows with the violations it recorded."""
-    counts = entries.groupBy(*views, responsible("camera_id").alias("camera_id")).agg(
-        F.count("*").alias("n_violations")
-    )
+    counts = _counted(entries, *views, responsible("camera_id").alias("camera_id"))
     located = with_camera(counts, cameras, *LOCATION).select(
         *views,
         "camera_id",
@@ -126,9 +127,11 @@ def all_layers(entries: DataFrame, cameras: DataFrame, *views: str) -> dict[str,
         "start_longitude": "longitude",
         "camera_id_end": "end_camera_id",
     }
+    by_cameras = entries.groupBy(*views, *CAMERA_FIELDS)
+    tallies = stored(by_cameras.agg(F.count("*").alias("n_entries")))
     return {
-        "centre": centres(entries, cameras, *views).where(F.col("n_cameras") > 0),
+        "centre": centres(tallies, cameras, *views).where(F.col("n_cameras") > 0),
         "marker": markers(entries, cameras),
-        "segment": segment_lines(entries, cameras, *views).withColumnsRenamed(line_start),
-        "hotspot": camera_circles(entries, cameras, *views),
+        "segment": segment_lines(tallies, cameras, *views).withColumnsRenamed(line_start),
+        "hotspot": camera_circles(tallies, cameras, *views),
     }

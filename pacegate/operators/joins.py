@@ -55,9 +55,9 @@ def salted_lookup(
     how: str = "left",
     fact_count: str | None = None,
 ) -> DataFrame:
-    """Join facts to a dimension that has one row per key and may be too large to broadcast.
+    """Join facts to a dimension that has few rows per key and may be too large to broadcast.
 
-    The facts of a hot key are spread over several tasks and its dimension row is repeated for
+    The facts of a hot key are spread over several tasks and its dimension rows are repeated for
     each. The salt is the input partition, which also separates identical rows and is the same
     when a task is retried. ``fact_count`` names a dimension column that already holds each key's
     number of facts, and saves counting them. ``how`` is "left" or "inner".

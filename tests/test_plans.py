@@ -70,3 +70,11 @@ def test_unused_columns_and_nested_fields_are_not_read(planned, name, unused):
 
 def test_the_fastest_of_a_day_are_chosen_before_the_shuffle(planned):
     assert steps(planned("top_speeds_per_day"), "WindowGroupLimit") == 2
+
+
+def test_only_the_markers_of_a_map_go_back_to_the_store(planned):
+    assert len(re.findall("Location: .*violation_docs", planned("map_features_as_geojson"))) == 1
+
+
+def test_passages_are_salted_when_the_weather_is_too_large_to_broadcast(planned, as_if_large):
+    assert re.search(r"hashpartitioning\(.*station_km.*period.*_salt", planned("weather_effect"))
