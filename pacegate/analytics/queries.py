@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pacegate.analytics import (
     counts,
+    coverage,
     drives,
     hotspots,
     panels,
@@ -219,6 +220,34 @@ def camera_silences(spark: SparkSession, data_dir: str, *, minutes: float = 60)
     return traffic.silences(data.passages, data.cameras, timedelta(minutes=minutes))
 
 
+def camera_miss_rates(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    min_speed: float = drives.MIN_DRIVING_SPEED,
+    max_speed: float = vehicles.MAX_POSSIBLE_SPEED,
+) -> DataFrame:
+    """Measure the share of passing vehicles whose plate each camera fails to read.
+
+    A vehicle has passed a camera if it was seen before and after it, and drove between
+    ``min_speed`` and ``max_speed`` on the way. Cameras at one position share their figures, and
+    those at the ends of the road have no rate.
+    """
+    data, plausible = Dataset(spark, data_dir), drives.PlausibleSpeeds(min_speed, max_speed)
+    return coverage.miss_rates(data.passages, data.cameras, plausible)
+
+
+def notices_by_tolerance(
+    spark: SparkSession, data_dir: str, *, max_tolerance: int = coverage.MAX_TOLERANCE
+) -> DataFrame:
+    """Count the notices and vehicles that are left if some km/h over the limit are tolerated.
+
+    A notice is a distinct reading with a plate and a time, strictly above limit plus tolerance.
+    """
+    data = Dataset(spark, data_dir)
+    return coverage.notices_by_tolerance(data.passages, data.cameras, max_tolerance)
+
+
 def weather_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare speeds and the share of speeding in dry and rainy weather at each camera.
 
