@@ -14,50 +14,42 @@ from pacegate.storage.tables import stored
 MAX_TOLERANCE = 20
 
 
-def _drives_by_site(passages: DataFrame, cameras: DataFrame, speeds: PlausibleSpeeds) -> DataFrame:
-    """Per position, the sightings that end a plausible drive, that begin one, and that do both."""
-    order = ["passed_at", "position_km"]
-    here = F.struct(*order)
-    placed = with_camera(identified(passages), cameras, "position_km").select("car_plate", *order)
+def _with_site(cameras: DataFrame) -> DataFrame:
+    """Add ``site``, the number of distinct camera positions upstream."""
+    positions = cameras.select("position_km").distinct()
+    upstream = Running(F.sum, F.lit(1), "earlier")
+    sites = dimension_with_running(positions, ["position_km"], site=upstream)
+    return stored(cameras.join(sites.fillna({"site": 0}), "position_km"))
+
+
+def miss_rates(passages: DataFrame, cameras: DataFrame, speeds: PlausibleSpeeds) -> DataFrame:
+    """Every camera with the drives between its two neighbours that it saw, and that it missed.
+
+    A plate that skips several sites has more likely left the road, and is evidence for none.
+    """
+    sited, order = _with_site(cameras), ["passed_at", "position_km", "site"]
+    placed = with_camera(identified(passages), sited, "position_km", "site")
+    before, here, after = F.col("before"), F.struct(*order), F.col("after")
     around = with_running(
-        placed.distinct(),
+        placed.select("car_plate", *order).distinct(),
         ["car_plate"],
         order,
         before=Running(F.max, here, "earlier"),
         after=Running(F.min, here, "later"),
     )
 
-    def is_drive(start: Column, end: Column) -> Column:
+    def is_drive(start: Column, end: Column, n_sites: int) -> Column:
         length = end["position_km"] - start["position_km"]
         speed = distance_speed(length, seconds_between(start["passed_at"], end["passed_at"]))
-        return (length > 0) & speed.between(speeds.least, speeds.most)
+        return (end["site"] - start["site"] == n_sites) & speed.between(speeds.least, speeds.most)
 
-    arrives, leaves = is_drive(F.col("before"), here), is_drive(here, F.col("after"))
-    return around.groupBy("position_km").agg(
-        F.count_if(arrives).alias("n_arrived"),
-        F.count_if(leaves).alias("n_left"),
-        F.count_if(arrives & leaves).alias("n_seen"),
-    )
-
-
-def miss_rates(passages: DataFrame, cameras: DataFrame, speeds: PlausibleSpeeds) -> DataFrame:
-    """Every camera with the through traffic that was seen at its position, and that was missed.
-
-    The drives under way at a position are those that have left an earlier one and not arrived yet,
-    so a running sum along the road counts them however many cameras a drive skips.
-    """
-    positions = cameras.select("position_km").distinct()
-    sites = positions.join(_drives_by_site(passages, cameras, speeds), "position_km", "left")
-    under_way = Running(F.sum, F.col("n_left") - F.col("n_arrived"), "earlier")
-    road = dimension_with_running(stored(sites.fillna(0)), ["position_km"], under_way=under_way)
-    n_missed = F.zeroifnull("under_way") - F.col("n_arrived")
-    return cameras.join(road, "position_km").select(
-        "camera_id",
-        "position_km",
-        "n_seen",
-        n_missed.alias("n_missed"),
-        F.try_divide(n_missed, n_missed + F.col("n_seen")).alias("miss_rate"),
+    seen, skipped = is_drive(before, here, 1) & is_drive(here, after, 1), is_drive(before, here, 2)
+    counts = around.groupBy((before["site"] + 1).alias("site")).agg(
+        F.count_if(seen).alias("n_seen"), F.count_if(skipped).alias("n_missed")
     )
+    every = sited.join(counts, "site", "left").fillna(0, ["n_seen", "n_missed"])
+    rate = F.try_divide("n_missed", F.col("n_missed") + F.col("n_seen"))
+    return every.select("camera_id", "position_km", "n_seen", "n_missed", rate.alias("miss_rate"))
 
 
 def notices_by_tolerance(

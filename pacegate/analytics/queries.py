@@ -229,7 +229,7 @@ def camera_miss_rates(
 ) -> DataFrame:
     """Measure the share of passing vehicles whose plate each camera fails to read.
 
-    A vehicle has passed a camera if it was seen before and after it, and drove between
+    A vehicle has passed a camera if it was seen at both its neighbours, and drove between
     ``min_speed`` and ``max_speed`` on the way. Cameras at one position share their figures, and
     those at the ends of the road have no rate.
     """

@@ -1,12 +1,17 @@
-WITH placed AS (
-    SELECT DISTINCT car_plate, passed_at, position_km
-    FROM passages JOIN cameras USING (camera_id)
+WITH sited AS (
+    SELECT *, dense_rank() OVER (ORDER BY position_km) AS site FROM cameras
+),
+placed AS (
+    SELECT DISTINCT car_plate, passed_at, position_km, site
+    FROM passages JOIN sited USING (camera_id)
     WHERE car_plate IS NOT NULL AND passed_at IS NOT NULL
 ),
 steps AS (
     SELECT
         *,
         lag(position_km) OVER route AS from_km,
+        lag(site) OVER route AS from_site,
+        lead(site) OVER route AS to_site,
         (epoch_us(passed_at) - lag(epoch_us(passed_at)) OVER route) / 1e6 AS seconds
     FROM placed
     WINDOW route AS (PARTITION BY car_plate ORDER BY passed_at, position_km)
@@ -21,10 +26,9 @@ drives AS (
 SELECT
     c.camera_id,
     c.position_km,
-    count(*) FILTER (d.position_km = c.position_km AND leaves) AS n_seen,
-    count(*) FILTER (d.position_km > c.position_km) AS n_missed,
+    count(*) FILTER (d.site = c.site AND to_site = c.site + 1 AND leaves) AS n_seen,
+    count(*) FILTER (d.site = c.site + 1) AS n_missed,
     n_missed / nullif(n_missed + n_seen, 0) AS miss_rate
-FROM cameras c
-LEFT JOIN (SELECT * FROM drives WHERE arrives) d
-    ON d.from_km < c.position_km AND c.position_km <= d.position_km
+FROM sited c
+LEFT JOIN (SELECT * FROM drives WHERE arrives) d ON d.from_site = c.site - 1
 GROUP BY c.camera_id, c.position_km

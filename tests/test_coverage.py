@@ -16,14 +16,17 @@ def test_a_camera_misses_the_vehicles_that_drove_past_it_unseen(spark, tmp_path)
         *unseen_on_b("cloned", "08:00", "08:00:01"),
         *unseen_on_b("reversed", "08:02", "08:00"),
         *run("turned off", at("08:00"), 80.0, 80.0),
+        passage("detour", "A", at("08:00"), 80.0),
+        passage("detour", "C", at("09:00"), 80.0, camera_id=5),
     ]
-    silent = (4, 11.5, 23.0, 51.5, 90)
-    folder = write_tables(tmp_path, cameras=[*CAMERAS, silent], passages=passages)
+    twin, distant = (4, 11.0, 22.0, 51.0, 110), (5, 13.0, 26.0, 120.0, 90)
+    folder = write_tables(tmp_path, cameras=[*CAMERAS, twin, distant], passages=passages)
     assert rows(camera_miss_rates(spark, folder)) == [
         (1, 50.0, 0, 0, None),
         (2, 51.0, 3, 1, 0.25),
         (3, 52.0, 0, 0, None),
-        (4, 51.5, 0, 4, 1.0),
+        (4, 51.0, 3, 1, 0.25),
+        (5, 120.0, 0, 0, None),
     ]
 
 
