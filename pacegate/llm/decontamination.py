@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pacegate.llm.expressions import TERM, ascii_lower, let, map_windows, words_of
-from pacegate.llm.rows import texts
+from pacegate.llm.rows import sifted, texts
 from pacegate.operators.joins import narrow_lookup
 from pacegate.storage.files import temporary_folder
 from pacegate.storage.tables import stored
@@ -18,9 +18,6 @@ from pacegate.storage.tables import stored
 # frequent term nor a long, repetitive document makes a large group.
 STRETCH = 32
 
-# The 64-bit words of the bitmap that keeps unwanted postings out of the shuffles.
-FILTER_WORDS = 1 << 18
-
 
 def _terms(text: Column) -> Column:
     return words_of(ascii_lower(text), TERM)
@@ -51,26 +48,13 @@ def item_phrases(benchmark: DataFrame, window: int) -> DataFrame:
     return benchmark.select("item_id", F.explode(let(words, phrases)).alias("phrase")).distinct()
 
 
-def _narrowed(index: DataFrame, wanted: DataFrame, name: str = "term") -> DataFrame:
-    """The postings whose value in a column is wanted, and some others for the next join to drop.
-
-    The wanted values are hashed into a bitmap of fixed size, so any number can be broadcast.
-    """
-    hashed = F.xxhash64(name)
-    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS)), F.pmod(hashed, F.lit(64))
-    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
-    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
-    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(mask) != 0)
-    return index.join(F.broadcast(bitmap), is_set, "left_semi")
-
-
 def _terms_by_rarity(index: DataFrame, phrases: DataFrame, folder: str) -> DataFrame:
     """Each phrase's terms with their ``place`` in it, ``frequency`` and ``rarity`` rank from 1."""
     words = F.split("phrase", " ")
     terms = phrases.select(
         "phrase_id", F.size(words).alias("n_terms"), F.posexplode(words).alias("place", "term")
     )
-    counts = _narrowed(index, terms).groupBy("term").agg(F.count("*").alias("frequency"))
+    counts = sifted(index, terms, "term").groupBy("term").agg(F.count("*").alias("frequency"))
     by_rarity = Window.partitionBy("phrase_id").orderBy(F.asc_nulls_first("frequency"), "place")
     counted = narrow_lookup(terms, stored(counts, folder), ["term"])
     return counted.withColumn("rarity", F.row_number().over(by_rarity))
@@ -81,7 +65,7 @@ def _proposals(index: DataFrame, rarest: DataFrame) -> DataFrame:
     uses = rarest.groupBy("term", "frequency").agg(
         F.collect_list(F.struct("phrase_id", "place")).alias("uses")
     )
-    found = narrow_lookup(_narrowed(index, rarest), uses, ["term"], "inner", fact_count="frequency")
+    found = narrow_lookup(sifted(index, rarest, "term"), uses, ["term"], "inner", "frequency")
     return found.select("doc_id", "position", F.inline("uses")).select(
         "phrase_id", "doc_id", (F.col("position") - F.col("place")).alias("start")
     )
@@ -122,11 +106,11 @@ def phrase_matches(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataF
 
         proposals = _proposals(index, terms.where(rarity == 1))
         second_rarest = terms.where(rarity == F.least(F.lit(2), "n_terms"))
-        agreed = _intersected(_narrowed(index, second_rarest), proposals, second_rarest, slop)
+        agreed = _intersected(sifted(index, second_rarest, "term"), proposals, second_rarest, slop)
         likely = stored(agreed.select(*proposal).distinct(), folder)
 
         # The long lists of common terms are needed only for the documents that are left.
-        lists = _narrowed(_narrowed(index, likely, "doc_id"), terms)
+        lists = sifted(sifted(index, likely, "doc_id"), terms, "term")
         found = _intersected(lists, likely, terms, slop)
         nearest = found.groupBy(*proposal, "n_terms", "place").agg(
             F.min(F.struct("shift", "position")).alias("at")

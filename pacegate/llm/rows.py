@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 from pacegate.operators.joins import broadcast_if_small
 from pacegate.storage.tables import stored
 
+# The 64-bit words of the bitmap that keeps unwanted rows out of a shuffle.
+FILTER_WORDS = 1 << 18
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``name`` of a corpus folder."""
@@ -44,6 +47,19 @@ def texts(docs: DataFrame) -> DataFrame:
     )
 
 
+def sifted(rows: DataFrame, wanted: DataFrame, name: str, how: str = "left_semi") -> DataFrame:
+    """The rows whose value in a column is wanted, and some others; with "left_anti", the rest.
+
+    The wanted values are hashed into a bitmap of fixed size, so any number can be broadcast.
+    """
+    hashed = F.xxhash64(name)
+    word, bit = F.pmod(F.shiftright(hashed, 6), F.lit(FILTER_WORDS)), F.pmod(hashed, F.lit(64))
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit.cast("int"))
+    bitmap = wanted.groupBy(word.alias("word")).agg(F.bit_or(mask).alias("bits"))
+    is_set = (word == F.col("word")) & (F.col("bits").bitwiseAND(mask) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, how)
+
+
 def without_ids(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The documents, with all their columns and each id once, that ``unwanted`` does not list."""
     ids = broadcast_if_small(stored(unwanted.select("doc_id")))

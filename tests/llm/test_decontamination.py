@@ -47,7 +47,7 @@ def scanned(texts, items):
 @pytest.mark.parametrize("shuffled", [False, True])
 def test_hits_match_a_scan_of_every_document(spark, request, monkeypatch, shuffled):
     if shuffled:
-        monkeypatch.setattr("pacegate.llm.decontamination.FILTER_WORDS", 1)
+        monkeypatch.setattr("pacegate.llm.rows.FILTER_WORDS", 1)
         request.getfixturevalue("as_if_large")
     random = Random(1)
     question, other = prose(random, 30), prose(random, 12)
