@@ -119,8 +119,7 @@ def main_text_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def conversation_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Format every conversation in the order of its replies, without quotations."""
-    turns = read_table(spark, data_dir, "conversations")
-    return threads.transcripts(threads.thread_messages(turns))
+    return threads.transcripts(read_table(spark, data_dir, "conversations"))
 
 
 def common_line_report(

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacegate.llm.expressions import WHITE_SPACE, let
+from pacegate.llm.rows import sifted
 from pacegate.operators.joins import is_small, narrow_lookup
 from pacegate.operators.ordered import Running, with_row_numbers, with_running
 from pacegate.storage.files import temporary_folder
@@ -21,6 +22,10 @@ _BEFORE_FENCE = r"\n(?=[ \t]*```)"
 _ATTRIBUTION = r"(?iu)(?:wrote|writes|schrieb[^:]{0,80}|a écrit|escribió)\s?:\s*$"
 _SENTENCE_END = r"(?<=[.!?])\s+|\n[ \t\r]*\n"
 
+# The fields of a threaded message, and those of them that come with its text.
+_FIELDS = "position turn role text written reply_to depth quote_level linked".split()
+_OWN = ("role", "text", "quote_level")
+
 # What a walk around a tree adds up.
 _SUMS = ("position", "depth")
 
@@ -65,7 +70,7 @@ def _parsed(messages: DataFrame) -> DataFrame:
 
     unmarked = parts(F.btrim(text, F.lit(WHITE_SPACE)), F.lit(None))
     found = F.when(text.contains(">"), let(_parsed_lines(text), split)).otherwise(unmarked)
-    return messages.select("key", "role", F.inline(found))
+    return messages.select(*messages.drop("text").columns, F.inline(found))
 
 
 def _conversation() -> Column:
@@ -196,6 +201,32 @@ def _reply_trees(messages: DataFrame) -> DataFrame:
     )
 
 
+def _places(messages: DataFrame) -> DataFrame:
+    """By key, where each message stands in its conversation and what it answers."""
+    tree = stored(_reply_trees(messages))
+
+    # Where every message answers the one before it, reply order is the order of writing.
+    forked = stored(tree.where(F.col("parent") != F.col("id") - 1).select("root").distinct())
+    walked = preorder(stored(narrow_lookup(tree, forked, ["root"], "inner").select("id", "parent")))
+
+    written = F.col("id") - F.col("root")
+    return tree.join(walked, "id", "left").select(
+        "key",
+        F.coalesce("position", written).alias("position"),
+        "key.turn",
+        written.alias("written"),
+        (F.col("parent") - F.col("root")).alias("reply_to"),
+        F.coalesce("depth", written).alias("depth"),
+        "linked",
+    )
+
+
+def _unquoted(messages: DataFrame) -> DataFrame:
+    """The messages with their own ``text`` and their deepest ``quote_level``."""
+    deepest = F.zeroifnull(F.array_max("quoted.level"))
+    return _parsed(messages).withColumn("quote_level", deepest).drop("quoted")
+
+
 def thread_messages(turns: DataFrame) -> DataFrame:
     """Put rows of (conv_id, turn, role, text) in reply order and remove their quotations.
 
@@ -211,43 +242,54 @@ def thread_messages(turns: DataFrame) -> DataFrame:
     Long texts are read whole, other columns are ignored, and no rows give no rows.
     """
     messages = _keyed(turns)
-    tree = stored(_reply_trees(messages))
+    placed = _unquoted(messages).join(_places(messages).hint("merge"), "key")
+    return placed.select("key.conv_id", *_FIELDS)
 
-    # Where every message answers the one before it, reply order is the order of writing.
-    forked = stored(tree.where(F.col("parent") != F.col("id") - 1).select("root").distinct())
-    places = preorder(stored(narrow_lookup(tree, forked, ["root"], "inner").select("id", "parent")))
 
-    deepest = F.zeroifnull(F.array_max("quoted.level")).alias("quote_level")
-    own = _parsed(messages).select("key", "role", "text", deepest)
-    written = F.col("id") - F.col("root")
-    return own.join(tree.join(places, "id", "left").hint("merge"), "key").select(
-        "key.conv_id",
-        F.coalesce("position", written).alias("position"),
-        "key.turn",
-        "role",
-        "text",
-        written.alias("written"),
-        (F.col("parent") - F.col("root")).alias("reply_to"),
-        F.coalesce("depth", written).alias("depth"),
-        "quote_level",
-        "linked",
+def _with_parts(messages: DataFrame, places: DataFrame) -> DataFrame:
+    """Add conv_id and ``part``. Only texts of long conversations are shuffled to learn theirs."""
+    named = messages.withColumn("conv_id", F.col("key.conv_id"))
+    later = places.where(F.col("part") > 0)
+    in_long = sifted(named, later, "conv_id").join(
+        later.select("key", "part").hint("merge"), "key", "left"
     )
+    in_short = sifted(named, later, "conv_id", "left_anti")
+    return in_long.unionByName(in_short, allowMissingColumns=True).fillna({"part": 0})
 
 
 def transcripts(
-    threaded: DataFrame, max_messages: int = 200, template: str = "<|%s|>\n%s\n"
+    turns: DataFrame, max_messages: int = 200, template: str = "<|%s|>\n%s\n"
 ) -> DataFrame:
     """Rows of conv_id, ``part``, ``messages`` and their ``text`` formatted by role and content.
 
+    The messages are those of ``thread_messages``, in its order and with its treatment of odd rows.
     A conversation of more than ``max_messages`` goes on in further parts. Messages without text of
     their own are listed but not printed, and a null role is printed as ``unknown``.
     """
-    fields = [name for name in threaded.columns if name not in ("conv_id", "position")]
+    messages = _keyed(turns)
     part = F.floor(F.col("position") / max_messages).alias("part")
-    messages = F.sort_array(F.collect_list(F.struct("position", *fields))).alias("messages")
+    places = stored(_places(messages).select("*", "key.conv_id", part))
+    texts = _unquoted(_with_parts(messages, places))
+
+    def in_key_order(is_meant: Column, *fields: str) -> Column:
+        return F.sort_array(F.collect_list(F.when(is_meant, F.struct("key", *fields))))
+
+    def message(own: Column, place: Column) -> Column:
+        return F.struct(*[(own if name in _OWN else place)[name].alias(name) for name in _FIELDS])
+
+    # Texts meet their places within the part, so that one shuffle both joins and groups them.
+    paired = F.zip_with(
+        in_key_order(F.col("position").isNull(), *_OWN),
+        in_key_order(F.col("position").isNotNull(), *_FIELDS),
+        message,
+    )
     printed = F.transform(
-        F.filter("messages", lambda message: message["text"] != ""),
+        F.filter("messages", lambda m: m["text"] != ""),
         lambda m: F.format_string(template, F.coalesce(m["role"], F.lit("unknown")), m["text"]),
     )
-    parts = threaded.groupBy("conv_id", part).agg(messages)
-    return parts.withColumn("text", F.concat_ws("", printed))
+    return (
+        texts.unionByName(places, allowMissingColumns=True)
+        .groupBy("conv_id", "part")
+        .agg(F.sort_array(paired).alias("messages"))
+        .withColumn("text", F.concat_ws("", printed))
+    )

@@ -79,7 +79,7 @@ def test_nulls_ties_and_repeated_rows_have_a_place(spark):
         (None, None, None, "d"),
     ]
     turns = table(spark, TURNS, rows).selectExpr("*", "1 AS id", "2 AS root", "3 AS position")
-    found = transcripts(thread_messages(turns), max_messages=3).orderBy("conv_id", "part").collect()
+    found = transcripts(turns, max_messages=3).orderBy("conv_id", "part").collect()
     assert [(row.conv_id, row.part, len(row.messages), row.text) for row in found] == [
         (None, 0, 2, "<|unknown|>\nd\n"),
         (1, 0, 3, "<|user|>\na\n<|user|>\nb\n<|unknown|>\nc\n"),
@@ -87,6 +87,21 @@ def test_nulls_ties_and_repeated_rows_have_a_place(spark):
     ]
 
 
+def test_a_late_reply_is_printed_in_the_part_of_what_it_answers(spark, monkeypatch):
+    monkeypatch.setattr("pacegate.llm.rows.FILTER_WORDS", 1)
+    texts = ["Tea?", "Yes.", "> Tea?\nNo.", "Why not?", "> Yes.\nGood."]
+    rows = [(conv_id, turn, "a", text) for conv_id in (None, 0) for turn, text in enumerate(texts)]
+    rows += [(conv_id, 0, "b", "Hello.") for conv_id in range(1, 300)]
+    found = transcripts(table(spark, TURNS, rows), 3, "%s: %s ").orderBy("conv_id", "part")
+    assert found.select("conv_id", "part", "messages.reply_to", "text").collect() == [
+        (None, 0, [None, 0, 1], "a: Tea? a: Yes. a: Good. "),
+        (None, 1, [0, 2], "a: No. a: Why not? "),
+        (0, 0, [None, 0, 1], "a: Tea? a: Yes. a: Good. "),
+        (0, 1, [0, 2], "a: No. a: Why not? "),
+        *[(conv_id, 0, [None], "b: Hello. ") for conv_id in range(1, 300)],
+    ]
+
+
 def test_quotations_link_between_tied_turns_and_without_ids(spark, as_if_large):
     rows = [
         *[(None, 1, "user", "Apples.")] * 20,
@@ -111,7 +126,7 @@ def test_a_long_message_may_alternate_between_code_and_quotations(spark):
 
 
 def test_no_turns_give_no_conversations(spark):
-    assert transcripts(thread_messages(table(spark, TURNS, []))).collect() == []
+    assert transcripts(table(spark, TURNS, [])).collect() == []
 
 
 def test_the_report_keeps_unquoted_conversations_as_written(spark, sample):
