@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacegate.functions.parsing import file_time, parsed_once
+from pacegate.operators.joins import narrow_lookup
 from pacegate.operators.ordered import Running, with_running
 from pacegate.sources.dataset import Dataset
 from pacegate.storage.files import checkpoint
@@ -74,21 +75,32 @@ def periods(registrations: DataFrame) -> DataFrame:
 
 
 def load_report(registrations: DataFrame) -> DataFrame:
-    """One row that counts what each row would do if the file were applied in order."""
-    date, latest = F.col("date"), F.col("latest")
+    """One row that counts what each row would do if the file were applied in order.
+
+    Only plates with several accepted rows can change their owner, so only those are sorted.
+    """
     valid_date = F.when(F.col("car_plate").isNotNull(), file_time(F.col("registration_date")))
+    dated = registrations.select("row_no", "car_plate", valid_date.alias("date"))
+    counts = F.count("*").alias("n_rows"), F.count("date").alias("n_accepted")
+    plates = checkpoint(dated.groupBy("car_plate").agg(*counts))
+
+    repeated = plates.where(F.col("n_accepted") > 1)
+    contested = narrow_lookup(dated, repeated, ["car_plate"], "inner", fact_count="n_rows")
     in_file_order = with_running(
-        registrations.select("row_no", "car_plate", valid_date.alias("date")),
+        contested.select(*dated.columns),
         ["car_plate"],
         ["row_no"],
-        latest=Running(F.max, date, "earlier"),
+        latest=Running(F.max, "date", "earlier"),
     )
-    return in_file_order.agg(
-        F.count("*").alias("n_rows"),
-        F.count_if(date.isNull()).alias("n_rejected"),
-        F.count_if(date.isNotNull() & latest.isNull()).alias("n_inserted"),
-        F.count_if(date > latest).alias("n_updated"),
-        F.count_if(date <= latest).alias("n_ignored"),
+    n_updated = F.lit(in_file_order.where(F.col("date") > F.col("latest")).count()).cast("long")
+    n_rows, n_accepted = (F.zeroifnull(F.sum(name)) for name in ("n_rows", "n_accepted"))
+    n_inserted = F.count_if(F.col("n_accepted") > 0)
+    return plates.agg(
+        n_rows.alias("n_rows"),
+        (n_rows - n_accepted).alias("n_rejected"),
+        n_inserted.alias("n_inserted"),
+        n_updated.alias("n_updated"),
+        (n_accepted - n_inserted - n_updated).alias("n_ignored"),
     )
 
 
