@@ -69,6 +69,7 @@ def salted_lookup(
     n_salts = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
     hot_keys = F.broadcast(
         sizes.where(F.col("count") > ROWS_PER_SALT)
+        .distinct()
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
         .select(*keys, n_salts.cast("int").alias("_salts"))

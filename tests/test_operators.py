@@ -146,6 +146,16 @@ def test_a_salted_lookup_equals_a_plain_join_but_splits_the_hot_key(spark, how):
     assert largest_share(salted) < 0.3 < 0.6 <= largest_share(plain)
 
 
+def test_known_counts_may_stand_in_several_rows_of_a_hot_key(spark):
+    key = F.when(F.col("id") < 60, "hot").otherwise("unknown")
+    facts = spark.range(70, numPartitions=7).select(key.alias("key"), "id")
+    dimension = frame(spark, "key STRING, label INT, n BIGINT", [("hot", 1, 60), ("hot", 2, 60)])
+    salted = joins.salted_lookup(facts, dimension, ["key"], "inner", fact_count="n")
+    expected = [(i, label) for i in range(60) for label in (1, 2)]
+    assert sorted(salted.select("id", "label").collect()) == expected
+    assert largest_share(salted) < 1
+
+
 def test_rows_are_broadcast_only_up_to_the_bound(spark, monkeypatch):
     monkeypatch.setattr(joins, "MAX_SMALL_ROWS", 10)
 
