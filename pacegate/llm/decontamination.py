@@ -62,13 +62,9 @@ def _terms_by_rarity(index: DataFrame, phrases: DataFrame, folder: str) -> DataF
 
 def _proposals(index: DataFrame, rarest: DataFrame) -> DataFrame:
     """(phrase_id, doc_id, start) wherever a phrase's rarest term stands."""
-    uses = rarest.groupBy("term", "frequency").agg(
-        F.collect_list(F.struct("phrase_id", "place")).alias("uses")
-    )
+    uses = rarest.select("term", "frequency", "phrase_id", "place")
     found = narrow_lookup(sifted(index, rarest, "term"), uses, ["term"], "inner", "frequency")
-    return found.select("doc_id", "position", F.inline("uses")).select(
-        "phrase_id", "doc_id", (F.col("position") - F.col("place")).alias("start")
-    )
+    return found.select("phrase_id", "doc_id", (F.col("position") - F.col("place")).alias("start"))
 
 
 def _intersected(lists: DataFrame, proposals: DataFrame, terms: DataFrame, slop: int) -> DataFrame:
@@ -152,10 +148,8 @@ def contamination(
         F.count_if(~F.col("exact")).alias("n_near"),
     )
     held = matches.where("exact").select("doc_id", "phrase").distinct()
-    owners = items.groupBy("phrase").agg(F.collect_list("item_id").alias("item_ids"))
     listed = (
-        narrow_lookup(held, owners, ["phrase"], "inner")
-        .select("doc_id", F.explode("item_ids").alias("item_id"))
+        narrow_lookup(held, items, ["phrase"], "inner")
         .groupBy("doc_id")
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
