@@ -16,13 +16,17 @@ from pyspark.sql import functions as F
 from pacegate.llm.batches import sliced
 from pacegate.llm.expressions import indexes, let, url_host
 from pacegate.llm.markup import read_page
-from pacegate.llm.rows import one_per_id
+from pacegate.llm.rows import one_per_id, sifted
 from pacegate.llm.tasks import Batches, map_batches
 from pacegate.operators.joins import narrow_lookup
 from pacegate.storage.tables import stored
 
 BATCH_BYTES = 4 << 20
 
+# A template of up to this many subtrees goes to its pages as one list. A larger one is joined to
+# them subtree by subtree, which finds the same ones.
+MAX_LISTED_SUBTREES = 1000
+
 _SUBTREE = [
     ("hash", pa.int64()),
     ("in_article", pa.bool_()),
@@ -74,11 +78,7 @@ def _key(subtree: Column) -> Column:
 
 
 def site_templates(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
-    """(host, template) with the keys of the subtrees that recur on a host.
-
-    A template is bounded however large its host: every subtree in it is on ``min_share`` of the
-    pages, so it has at most ``1 / min_share`` times the subtrees of an average article's pages.
-    """
+    """(host, key) for every subtree that recurs on a host."""
     hosted = parsed.where(F.col("host") != "")
     articles = F.count_distinct("article_hash")
     hosts = stored(hosted.groupBy("host").agg(articles.alias("n_pages")))
@@ -92,11 +92,26 @@ def site_templates(parsed: DataFrame, rules: TemplateRules) -> DataFrame:
     return (
         narrow_lookup(stored(counts), hosts, ["host"], "inner")
         .where(F.col("n_holders") >= share * F.col("n_pages"))
-        .groupBy("host")
-        .agg(F.collect_list("key").alias("template"))
+        .select("host", "key")
     )
 
 
+def _with_templates(parsed: DataFrame, templates: DataFrame) -> DataFrame:
+    """Add ``template``: keys of the host's template, among them all that the page holds."""
+    keys = F.collect_list("key").alias("template")
+    sizes = templates.groupBy("host").count()
+    large = stored(sizes.where(F.col("count") > MAX_LISTED_SUBTREES).select("host"))
+    lists = stored(sifted(templates, large, "host", "left_anti").groupBy("host").agg(keys))
+    listed = narrow_lookup(sifted(parsed, large, "host", "left_anti"), lists, ["host"])
+    if large.isEmpty():
+        return listed
+
+    others = sifted(parsed, large, "host")
+    held = others.select("page_id", "host", F.explode(F.transform("subtrees", _key)).alias("key"))
+    found = narrow_lookup(held, templates, ["host", "key"], "inner").groupBy("page_id").agg(keys)
+    return listed.unionByName(others.join(found.hint("merge"), "page_id", "left"))
+
+
 def _deleted_blocks(subtrees: Column, template: Column) -> Column:
     """The positions of the blocks that lie in a subtree of the template."""
 
@@ -129,7 +144,7 @@ def extract_main_text(pages: DataFrame, rules: TemplateRules = TemplateRules())
 
     template = F.coalesce("template", F.array())
     around_article = F.filter("subtrees", lambda subtree: ~subtree["in_article"])
-    marked = narrow_lookup(parsed, templates, ["host"]).withColumns(
+    marked = _with_templates(parsed, templates).withColumns(
         {
             "deleted": _deleted_blocks(F.col("subtrees"), template),
             "deleted_around": _deleted_blocks(around_article, template),

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 
 from pacegate.llm.markup import read_page
 from pacegate.llm.queries import main_text_report
-from pacegate.llm.templates import extract_main_text
+from pacegate.llm.templates import MAX_LISTED_SUBTREES, extract_main_text
 from tests.llm.corpus import by_id, table, text_of
 
 PAGES = "page_id BIGINT, url STRING, html STRING"
@@ -91,6 +91,21 @@ def test_unmarked_templates_go_by_their_count_on_each_host(spark, as_if_large):
     assert found[-3].text == ""
 
 
+def test_a_template_too_large_for_one_list_is_removed_all_the_same(spark):
+    random = Random(3)
+    articles = [text_of(random, 40) for _ in range(12)]
+
+    def page(i, host, n_notices):
+        notices = (f"<div>Notice number {n} of this site</div>" for n in range(n_notices))
+        return i, f"http://{host}.example/", f"{''.join(notices)}<div><p>{articles[i]}</div>"
+
+    rows = [page(i, "large", MAX_LISTED_SUBTREES + 1) for i in range(6)]
+    rows += [page(i, "small", 2) for i in range(6, 12)]
+    found = by_id(extract_main_text(table(spark, PAGES, rows)), "page_id")
+    assert [found[i].text for i in range(12)] == articles
+    assert (found[0].n_template_blocks, found[6].n_template_blocks) == (MAX_LISTED_SUBTREES + 1, 2)
+
+
 def test_versions_of_one_article_are_not_a_template(spark):
     shared = text_of(Random(2), 200)
     rows = [
