@@ -2,7 +2,7 @@
 
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator, Sequence
-from itertools import islice, pairwise
+from itertools import islice, pairwise, product
 from math import inf
 from typing import NamedTuple
 
@@ -41,9 +41,13 @@ class Alignment(NamedTuple):
     def length(self) -> int:
         return max(self.end - self.start, self.source_end - self.source_start)
 
+    @property
+    def matches(self) -> int:
+        return self.length - self.edits
+
     @property
     def similarity(self) -> float:
-        return (self.length - self.edits) / self.length
+        return self.matches / self.length
 
 
 class PrefixMaximum:
@@ -167,14 +171,41 @@ def _extension(words: Sequence, source: Sequence, min_similarity: float) -> tupl
             return best
 
 
+def _reaches(words: Sequence, source: Sequence, max_edits: int) -> list[tuple[int, int, int]]:
+    """The words, source words and edits of the aligned prefixes whose last edit gains a match."""
+    return [
+        (at, at + diagonal, edits)
+        for edits, (earlier, front) in enumerate(
+            pairwise([{}, *islice(_wavefronts(words, source), max_edits + 1)])
+        )
+        for diagonal, at in front.items()
+        if at > earlier.get(diagonal, -1)
+        if not edits or (min(at, at + diagonal) and words[at - 1] == source[at + diagonal - 1])
+    ]
+
+
+def _may_share(words: list, source: list, min_words: int, min_similarity: float) -> bool:
+    """Whether two texts share as many word pairs as a passage must; each edit breaks one."""
+    n_shared = sum(map(set(pairwise(source)).__contains__, pairwise(words)))
+    return n_shared >= int(min_words * (2 - 1 / min_similarity)) - 1 if min_similarity else True
+
+
 def align(
-    chain: list[Anchor], words: list, source: list, min_similarity: float, max_gap_edits: int
+    chain: list[Anchor],
+    words: list,
+    source: list,
+    min_words: int,
+    min_similarity: float,
+    max_gap_edits: int,
 ) -> Iterator[Alignment]:
-    """The stretches along a chain that are at least ``min_similarity`` alike.
+    """The stretches along a chain that match in ``min_words`` and are ``min_similarity`` alike.
 
     Anchors are checked against the words, gaps are aligned, and both ends are extended. A chain
     that is not similar enough as a whole, or has too wide a gap, is split at its worst gap.
     """
+    if not _may_share(words, source, min_words, min_similarity):
+        return
+    limits = min_words, min_similarity, max_gap_edits
     chain = [a for a in chain if words[a.start : a.end] == source[a.source_start : a.source_end]]
     gaps = [
         edit_distance(words[a.end : b.start], source[a.source_end : b.source_start], max_gap_edits)
@@ -185,23 +216,49 @@ def align(
         low, high = pending.pop()
         first, last, inner = chain[low], chain[high], gaps[low:high]
         core = Alignment(first.start, last.end, first.source_start, last.source_end, sum(inner))
-        whole = _extended(core, words, source, min_similarity) if core.edits < inf else core
-        if whole.similarity >= min_similarity:
+        if core.edits < inf and (whole := _extended(core, words, source, *limits)):
             yield whole
         elif inner:
             worst = low + inner.index(max(inner))
             pending += [(low, worst), (worst + 1, high)]
 
 
-def _extended(core: Alignment, words: list, source: list, min_similarity: float) -> Alignment:
+def _extended(
+    core: Alignment,
+    words: list,
+    source: list,
+    min_words: int,
+    min_similarity: float,
+    max_edits: int,
+) -> Alignment | None:
+    """The passage around a core, if there is one.
+
+    Ends that are similar enough by themselves come first. If they make no passage, worse ones
+    are tried, since the core may make up for them.
+    """
+
+    def is_passage(found: Alignment) -> bool:
+        return found.matches >= min_words and found.similarity >= min_similarity
+
     def before(text: list, start: int) -> list:
         return text[max(start - MAX_EXTENSION, 0) : start][::-1]
 
     def after(text: list, end: int) -> list:
         return text[end : end + MAX_EXTENSION]
 
-    left = _extension(before(words, core.start), before(source, core.source_start), min_similarity)
-    right = _extension(after(words, core.end), after(source, core.source_end), min_similarity)
+    sides = (
+        (before(words, core.start), before(source, core.source_start)),
+        (after(words, core.end), after(source, core.source_end)),
+    )
+    whole = _with_ends(core, *(_extension(*side, min_similarity) for side in sides))
+    if is_passage(whole):
+        return whole
+    choices = product(*(_reaches(*side, max_edits) for side in sides))
+    passages = filter(is_passage, (_with_ends(core, *ends) for ends in choices))
+    return max(passages, key=lambda found: (found.similarity, found.matches), default=None)
+
+
+def _with_ends(core: Alignment, left: Sequence[int], right: Sequence[int]) -> Alignment:
     return Alignment(
         core.start - left[0],
         core.end + right[0],

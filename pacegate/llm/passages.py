@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pacegate.llm import chaining
 from pacegate.llm.batches import RollingHash, changes, flat_bytes, minimizers, ranges, sliced
 from pacegate.llm.expressions import WHITE_SPACE, let, words_of
-from pacegate.llm.rows import texts
+from pacegate.llm.rows import sifted, texts
 from pacegate.llm.tasks import Batches, map_batches
 from pacegate.operators.joins import narrow_lookup
 from pacegate.storage.files import temporary_folder
@@ -45,10 +45,10 @@ class PassageRules:
     """What counts as a repeated passage, and how it is looked for.
 
     A passage has ``min_words`` matching words and a similarity, one minus edits per word, of
-    ``min_similarity``. Of every ``seed_window`` consecutive runs of ``seed_words`` words, the one
-    with the least hash is a seed. Each seed is joined twice: by itself, which finds edited text,
-    and with the ``min_words`` words that it begins, which a common phrase cannot lead astray. So
-    an exact repeat of ``min_words + seed_window - 1`` words, 50 by default, is always found.
+    ``min_similarity``. Every run of ``seed_words`` words is a seed. Where all holders of a seed
+    agree on the words beside it, its neighbours find the same pairs, and one such seed in every
+    ``seed_window`` is enough to link them. Each seed is joined by itself, which finds edited text,
+    and with the ``min_words`` words that it begins, which a common phrase cannot lead astray.
     """
 
     min_words: int = 40
@@ -80,38 +80,59 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     return hashes
 
 
+def _seeds_of(rules: PassageRules, batch: pa.RecordBatch) -> pa.RecordBatch:
+    """Each seed's hash and place, and hashes of the words around it.
+
+    ``context`` is the long run that the seed begins, if any. ``sides`` takes in one more word on
+    either side; it is null at the ends of a text and for the seeds that link their neighbours.
+    """
+    data, bounds = flat_bytes(batch["text"])
+    starts, ends, bounds = _word_extents(data, bounds)
+    runs = RollingHash(_word_hashes(data, starts, ends))
+    hashes = runs.sliding(rules.seed_words)
+
+    n_seeds = np.maximum(np.diff(bounds) - rules.seed_words + 1, 0)
+    at = ranges(bounds[:-1], n_seeds)
+    begin, end = np.repeat(bounds[:-1], n_seeds), np.repeat(bounds[1:], n_seeds)
+    windows = ranges(bounds[:-1], np.maximum(n_seeds - rules.seed_window + 1, 0))
+    is_link = np.zeros(len(hashes), bool)
+    is_link[minimizers(hashes, rules.seed_window)[windows]] = True
+    is_needed = is_link[at] | (at == begin) | (at + rules.seed_words == end)
+
+    def hashed(before: int, length: int, is_null: np.ndarray | None = None) -> pa.Array:
+        wide = runs.between(np.maximum(at - before, begin), np.minimum(at + length, end))
+        return pa.array((wide >> np.uint64(32)).astype(np.int32), mask=is_null)
+
+    return pa.record_batch(
+        {
+            "seed": hashes[at].view(np.int64),
+            "doc_id": np.repeat(batch["doc_id"].to_numpy(), n_seeds),
+            "start": (at - begin).astype(np.int32),
+            "sides": hashed(1, rules.seed_words + 1, is_needed),
+            "context": hashed(0, rules.min_words, at + rules.min_words > end),
+        }
+    )
+
+
 def _seeds(rules: PassageRules, batches: Batches) -> Batches:
-    """Each seed's hash, place and ``context``: a hash of the long run that it begins, if any."""
-    for batch in sliced(batches, "text", BATCH_BYTES):
-        data, bounds = flat_bytes(batch["text"])
-        starts, ends, bounds = _word_extents(data, bounds)
-        runs = RollingHash(_word_hashes(data, starts, ends))
-        hashes = runs.sliding(rules.seed_words)
-
-        n_windows = np.maximum(np.diff(bounds) - rules.seed_words - rules.seed_window + 2, 0)
-        chosen = minimizers(hashes, rules.seed_window)[ranges(bounds[:-1], n_windows)]
-        chosen = chosen[changes(chosen)]
-        owner = np.searchsorted(bounds, chosen, side="right") - 1
-        end = np.minimum(chosen + rules.min_words, bounds[owner + 1])
-        context = (runs.between(chosen, end) >> np.uint64(32)).astype(np.int32)
-        yield pa.record_batch(
-            {
-                "seed": hashes[chosen].view(np.int64),
-                "context": pa.array(context, mask=end < chosen + rules.min_words),
-                "doc_id": batch["doc_id"].to_numpy()[owner],
-                "start": (chosen - bounds[owner]).astype(np.int32),
-            }
-        )
+    return (_seeds_of(rules, batch) for batch in sliced(batches, "text", BATCH_BYTES))
+
+
+def _shared_seeds(corpus: DataFrame, rules: PassageRules, folder: str) -> DataFrame:
+    """The first, last and linking seeds of every run of words that two places share."""
+    schema = "seed BIGINT, doc_id BIGINT, start INT, sides INT, context INT"
+    seeds = map_batches(corpus, partial(_seeds, rules), schema)
+    is_implied = F.min(F.ifnull("sides", F.lit(0))) == F.max(F.ifnull("sides", F.lit(1)))
+    counted = seeds.groupBy("seed").agg(F.count("*").alias("count"), is_implied.alias("implied"))
+    needed = counted.where((F.col("count") > 1) & ~F.col("implied"))
+    repeated = stored(needed.drop("implied"), folder)
+    likely = sifted(seeds.drop("sides"), repeated, "seed")
+    return stored(narrow_lookup(likely, repeated, ["seed"], "inner", fact_count="count"), folder)
 
 
 def _matched_seeds(corpus: DataFrame, rules: PassageRules, folder: str) -> DataFrame:
     """(doc_id, source_id, seeds) for each document and earlier one that holds seeds of it first."""
-    seeds = map_batches(
-        corpus, partial(_seeds, rules), "seed BIGINT, context INT, doc_id BIGINT, start INT"
-    )
-    repeated = stored(seeds.groupBy("seed").count().where(F.col("count") > 1), folder)
-    found = narrow_lookup(seeds, repeated, ["seed"], "inner", fact_count="count")
-    shared = stored(found.drop("count"), folder)
+    shared = _shared_seeds(corpus, rules, folder)
 
     def sized(key: Column, length: int) -> Column:
         return F.struct(key.alias("key"), F.lit(length).alias("length"))
@@ -192,7 +213,7 @@ def _with_excerpts(chains: DataFrame, corpus: DataFrame, folder: str) -> DataFra
 
 
 def _aligned(rules: PassageRules, batches: Batches) -> Batches:
-    limits = rules.min_similarity, rules.max_gap_edits
+    limits = rules.min_words, rules.min_similarity, rules.max_gap_edits
     for batch in sliced(batches, "words", BATCH_BYTES):
         found = []
         for row in batch.to_pylist():
@@ -201,10 +222,9 @@ def _aligned(rules: PassageRules, batches: Batches) -> Batches:
             chain = [chaining.Anchor(a - shift, b - source_shift, n) for a, b, n in row["anchors"]]
             words, source = row["words"].lower().split(), row["source_words"].lower().split()
             for hit in chaining.align(chain, words, source, *limits):
-                if hit.length - hit.edits >= rules.min_words:
-                    own = hit.start + shift, hit.end + shift
-                    other = hit.source_start + source_shift, hit.source_end + source_shift
-                    found.append((*pair, *own, *other, hit.similarity))
+                own = hit.start + shift, hit.end + shift
+                other = hit.source_start + source_shift, hit.source_end + source_shift
+                found.append((*pair, *own, *other, hit.similarity))
         yield _batch_of(found, _PASSAGES)
 
 
@@ -242,7 +262,7 @@ def remove_repeated_passages(docs: DataFrame, rules: PassageRules = PassageRules
     Words lie between ASCII white space and are compared with A to Z in lower case. Returns doc_id,
     ``n_words``, ``n_removed``, the remaining ``text`` and the ``passages``: their start and end in
     words, their source with its start and end, and their similarity. Repeats within one document
-    stay. Edited passages are found if two of their seeds are intact, which is likely, not certain.
+    stay. An edited passage needs two intact seeds, which by default any of similarity 0.82 has.
 
     A null or empty text has no words. Of equal texts the least id keeps its own. Long texts are
     read whole, ids follow ``one_per_id``, other columns are ignored, and no documents give no rows.

@@ -42,6 +42,21 @@ def edited(random, passage, n_edits):
     return changed
 
 
+def replaced(passage, places):
+    return ["new" if k in places else word for k, word in enumerate(passage)]
+
+
+def among_fresh_words(random, parts):
+    return dict(enumerate(" ".join(prose(random, 30) + part + prose(random, 30)) for part in parts))
+
+
+def holds_a_passage(a, b):
+    """Whether any stretch of two texts that differ only by replacements meets the rule."""
+    same = [x == y for x, y in zip(a, b)]
+    stretches = (same[start:end] for start, end in combinations(range(len(same) + 1), 2))
+    return any(sum(part) >= 40 and sum(part) / len(part) >= 0.8 for part in stretches)
+
+
 def assert_passages_are_real(found, texts):
     for i, row in found.items():
         own, removed = words(texts[i]), set()
@@ -157,6 +172,22 @@ def test_exact_repeats_are_found_whoever_holds_their_seeds_first(spark, as_if_la
     assert found[max(texts)].text == ""
 
 
+def test_short_edited_passages_are_found_wherever_brute_force_finds_one(spark):
+    random, parts = Random(5), []
+    cases = [(60, range(step - 1, 60, step)) for step in (6, 7, 8, 10)] * 25
+    for n_words, n_edits in [(50, 5), (50, 8), (50, 10), (50, 12), (55, 11), (60, 12)] * 25:
+        cases.append((n_words, random.sample(range(n_words), n_edits)))
+    for n_words, places in cases:
+        passage = prose(random, n_words)
+        parts += [passage, replaced(passage, places)]
+    texts = among_fresh_words(random, parts)
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert_passages_are_real(found, texts)
+    assert {i for i, row in found.items() if row.n_removed} == {
+        i for i in texts if i % 2 and holds_a_passage(words(texts[i - 1]), words(texts[i]))
+    }
+
+
 def test_the_sample_loses_its_repeats_and_nothing_else(spark, sample):
     texts = stored_texts(sample)
     found = by_id(remove_repeated_passages(read_table(spark, sample, "documents")))
