@@ -184,10 +184,9 @@ def _reaches(words: Sequence, source: Sequence, max_edits: int) -> list[tuple[in
     ]
 
 
-def _may_share(words: list, source: list, min_words: int, min_similarity: float) -> bool:
-    """Whether two texts share as many word pairs as a passage must; each edit breaks one."""
-    n_shared = sum(map(set(pairwise(source)).__contains__, pairwise(words)))
-    return n_shared >= int(min_words * (2 - 1 / min_similarity)) - 1 if min_similarity else True
+def min_shared_pairs(min_words: int, min_similarity: float) -> int:
+    """The fewest pairs of adjacent words that a passage shares with its source."""
+    return int(min_words * (2 - 1 / min_similarity)) - 1 if min_similarity else 0
 
 
 def align(
@@ -203,7 +202,8 @@ def align(
     Anchors are checked against the words, gaps are aligned, and both ends are extended. A chain
     that is not similar enough as a whole, or has too wide a gap, is split at its worst gap.
     """
-    if not _may_share(words, source, min_words, min_similarity):
+    n_shared = sum(map(set(pairwise(source)).__contains__, pairwise(words)))
+    if n_shared < min_shared_pairs(min_words, min_similarity):
         return
     limits = min_words, min_similarity, max_gap_edits
     chain = [a for a in chain if words[a.start : a.end] == source[a.source_start : a.source_end]]

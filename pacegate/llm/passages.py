@@ -1,9 +1,12 @@
 """Removing passages that an earlier document holds word for word or nearly so.
 
 Documents are joined on short seeds. The seeds of two documents are chained, and each chain is
-aligned word by word, as read mappers do with DNA (Li, Bioinformatics 2018). Every occurrence of a
-seed is matched with the seed's first occurrence, the one that stays in the corpus, so a passage in
-a million documents makes a million matches rather than all their pairs.
+aligned word by word, as read mappers do with DNA (Li, Bioinformatics 2018). Holders of a seed with
+equal surroundings are folded into the first, and every occurrence is matched with each earlier one
+that is left, so a text with a million copies makes a million matches rather than all their pairs.
+
+A seed in very many surroundings is tried with its first holder, which settles most copies. Where
+that leaves it in the text, all its earlier holders are searched for a passage around it.
 """
 
 from dataclasses import dataclass
@@ -14,8 +17,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from pacegate.llm import chaining
+from pacegate.llm import chaining, crowds
 from pacegate.llm.batches import RollingHash, changes, flat_bytes, minimizers, ranges, sliced
 from pacegate.llm.expressions import WHITE_SPACE, let, words_of
 from pacegate.llm.rows import sifted, texts
@@ -29,7 +33,10 @@ WORDS_PER_STEP = 1 << 15
 
 # An alignment sees at least this many words on either side of its chain. Excerpts begin and end
 # at multiples of it, so that chains over the same passage share one.
-MARGIN = 64
+MARGIN = crowds.SIDE
+
+# The holders of a crowded seed are dealt into blocks of about this size; a task holds two at most.
+HOLDERS_PER_BLOCK = 30_000
 
 _IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
 _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
@@ -37,6 +44,10 @@ _LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _PAIR = [("doc_id", pa.int64()), ("source_id", pa.int64())]
 _EXTENT = [(name, pa.int32()) for name in ("start", "end", "source_start", "source_end")]
 _CHAINS = pa.schema([*_PAIR, *_EXTENT, ("anchors", pa.list_(pa.list_(pa.int32())))])
+_SURROUNDED = (
+    "seed BIGINT, n_blocks INT, doc_id BIGINT, start INT, is_open BOOLEAN, follows_open BOOLEAN, "
+    "words BINARY"
+)
 _PASSAGES = pa.schema([*_PAIR, *_EXTENT, ("similarity", pa.float64())])
 
 
@@ -49,6 +60,7 @@ class PassageRules:
     agree on the words beside it, its neighbours find the same pairs, and one such seed in every
     ``seed_window`` is enough to link them. Each seed is joined by itself, which finds edited text,
     and with the ``min_words`` words that it begins, which a common phrase cannot lead astray.
+    A seed in over ``crowd`` surroundings is crowded: its holders are searched instead of paired.
     """
 
     min_words: int = 40
@@ -57,6 +69,7 @@ class PassageRules:
     seed_window: int = 11
     gap_cost: float = 0.05
     max_gap_edits: int = 15
+    crowd: int = 8
 
 
 def _word_extents(
@@ -83,8 +96,9 @@ def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
 def _seeds_of(rules: PassageRules, batch: pa.RecordBatch) -> pa.RecordBatch:
     """Each seed's hash and place, and hashes of the words around it.
 
-    ``context`` is the long run that the seed begins, if any. ``sides`` takes in one more word on
-    either side; it is null at the ends of a text and for the seeds that link their neighbours.
+    ``context`` is the long run that the seed begins, if any, and ``around`` takes in ``MARGIN``
+    more words on either side. ``sides`` takes in one; it is null at the ends of a text and for the
+    seeds that link their neighbours.
     """
     data, bounds = flat_bytes(batch["text"])
     starts, ends, bounds = _word_extents(data, bounds)
@@ -109,6 +123,7 @@ def _seeds_of(rules: PassageRules, batch: pa.RecordBatch) -> pa.RecordBatch:
             "doc_id": np.repeat(batch["doc_id"].to_numpy(), n_seeds),
             "start": (at - begin).astype(np.int32),
             "sides": hashed(1, rules.seed_words + 1, is_needed),
+            "around": hashed(MARGIN, rules.seed_words + MARGIN),
             "context": hashed(0, rules.min_words, at + rules.min_words > end),
         }
     )
@@ -120,42 +135,61 @@ def _seeds(rules: PassageRules, batches: Batches) -> Batches:
 
 def _shared_seeds(corpus: DataFrame, rules: PassageRules, folder: str) -> DataFrame:
     """The first, last and linking seeds of every run of words that two places share."""
-    schema = "seed BIGINT, doc_id BIGINT, start INT, sides INT, context INT"
+    schema = "seed BIGINT, doc_id BIGINT, start INT, sides INT, around INT, context INT"
     seeds = map_batches(corpus, partial(_seeds, rules), schema)
     is_implied = F.min(F.ifnull("sides", F.lit(0))) == F.max(F.ifnull("sides", F.lit(1)))
     counted = seeds.groupBy("seed").agg(F.count("*").alias("count"), is_implied.alias("implied"))
     needed = counted.where((F.col("count") > 1) & ~F.col("implied"))
     repeated = stored(needed.drop("implied"), folder)
     likely = sifted(seeds.drop("sides"), repeated, "seed")
-    return stored(narrow_lookup(likely, repeated, ["seed"], "inner", fact_count="count"), folder)
+    found = narrow_lookup(likely, repeated, ["seed"], "inner", fact_count="count")
+    return stored(found.drop("count"), folder)
 
 
-def _matched_seeds(corpus: DataFrame, rules: PassageRules, folder: str) -> DataFrame:
-    """(doc_id, source_id, seeds) for each document and earlier one that holds seeds of it first."""
-    shared = _shared_seeds(corpus, rules, folder)
+def _matched_seeds(
+    shared: DataFrame, rules: PassageRules, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """(doc_id, source_id, seeds) for each document and earlier one that represents seeds of it.
+
+    Also returns the (seed, count) of the crowded seeds, which have met only their first holder.
+    """
 
     def sized(key: Column, length: int) -> Column:
         return F.struct(key.alias("key"), F.lit(length).alias("length"))
 
     in_context = F.when(F.col("context").isNotNull(), F.xxhash64("seed", "context"))
     both = F.array(sized(F.col("seed"), rules.seed_words), sized(in_context, rules.min_words))
-    keyed = shared.select("doc_id", "start", F.inline(both)).where(F.col("key").isNotNull())
-    holders = keyed.groupBy("key").agg(
+    keyed = shared.select("doc_id", "start", "around", F.inline(both)).dropna(subset="key")
+    folded = keyed.groupBy("key", "around").agg(
         F.min(F.struct("doc_id", "start")).alias("source"),
         F.max("doc_id").alias("last_id"),
         F.count("*").alias("count"),
     )
-    in_several = holders.where(F.col("source.doc_id") < F.col("last_id"))
-    firsts = stored(in_several.drop("last_id"), folder)
+    folded = stored(folded, folder)
+    keys = folded.groupBy("key").agg(
+        F.min("source").alias("first"),
+        F.max("last_id").alias("last_id"),
+        F.sum("count").alias("count"),
+        F.count("*").alias("n_sources"),
+    )
+    in_several = stored(keys.where(F.col("first.doc_id") < F.col("last_id")), folder)
+    is_crowded = F.col("n_sources") > rules.crowd
+    sources = (
+        narrow_lookup(folded.select("key", "source"), in_several, ["key"], "inner", "n_sources")
+        .where(F.col("source.doc_id") < F.col("last_id"))
+        .where(~is_crowded | (F.col("source") == F.col("first")))
+        .select("key", "source", "count")
+    )
 
     seed = F.array(F.col("source.start") - F.col("start"), "start", "length")
-    return (
-        narrow_lookup(keyed, firsts, ["key"], "inner", "count")
+    matched = (
+        narrow_lookup(keyed, stored(sources, folder), ["key"], "inner", "count")
         .where(F.col("source.doc_id") < F.col("doc_id"))
         .groupBy("doc_id", F.col("source.doc_id").alias("source_id"))
         .agg(F.flatten(F.collect_list(seed)).alias("seeds"), F.count("*").alias("n_seeds"))
         .where(F.col("n_seeds") > 1)
     )
+    return matched, in_several.where(is_crowded).select(F.col("key").alias("seed"), "count")
 
 
 def _batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
@@ -228,13 +262,95 @@ def _aligned(rules: PassageRules, batches: Batches) -> Batches:
         yield _batch_of(found, _PASSAGES)
 
 
+def _crowded_places(
+    shared: DataFrame, crowded: DataFrame, found: DataFrame, rules: PassageRules
+) -> DataFrame:
+    """(doc_id, places) of the crowded seeds. Those in no passage are open; the rest are folded."""
+    cuts = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
+
+    def is_open(start: Column) -> Column:
+        end = start + rules.seed_words
+        is_cut = F.exists("cuts", lambda cut: (cut["start"] <= start) & (end <= cut["end"]))
+        return ~F.ifnull(is_cut, F.lit(False))
+
+    here, before = is_open(F.col("start")), is_open(F.col("start") - 1)
+    n_blocks = F.ceil(F.col("count") / HOLDERS_PER_BLOCK).cast("int").alias("n_blocks")
+    place = F.struct(
+        "seed", n_blocks, "doc_id", "start", here.alias("is_open"), before.alias("follows_open")
+    )
+    return (
+        narrow_lookup(shared, crowded, ["seed"], "inner", "count")
+        .join(cuts.hint("merge"), "doc_id", "left")
+        .select("around", place.alias("place"))
+        .groupBy("place.seed", "around", F.when(F.col("place.is_open"), F.col("place")))
+        .agg(F.min("place").alias("place"))
+        .groupBy("place.doc_id")
+        .agg(F.collect_list("place").alias("places"))
+    )
+
+
+def _surrounded(rules: PassageRules, batches: Batches) -> Batches:
+    """Each place with the hashes of the ``words`` around it. Beyond a text's ends, its id fills."""
+    offsets = np.arange(-MARGIN, rules.seed_words + MARGIN)
+    step = BATCH_BYTES // len(offsets)
+    for batch in sliced(batches, "text", BATCH_BYTES):
+        data, bounds = flat_bytes(batch["text"])
+        starts, ends, bounds = _word_extents(data, bounds)
+        hashes = (_word_hashes(data, starts, ends) >> np.uint64(32)).astype(np.uint32)
+        fillers = batch["doc_id"].to_numpy().astype(np.uint32)
+        owners = batch["places"].value_parent_indices().to_numpy()
+        places = pa.RecordBatch.from_struct_array(batch["places"].flatten())
+        for first in range(0, len(places), step):
+            some, owner = places.slice(first, step), owners[first : first + step, None]
+            at = bounds[owner] + some["start"].to_numpy()[:, None] + offsets
+            is_inside = (bounds[owner] <= at) & (at < bounds[owner + 1])
+            rows = np.where(is_inside, hashes.take(at, mode="clip"), fillers[owner])
+            yield some.append_column("words", pa.array([row.tobytes() for row in rows]))
+
+
+def _searched(rules: PassageRules, holders: pa.Table) -> pa.Table:
+    """A chain of one seed for each passage found among holders of that seed."""
+    holders = holders.sort_by([("doc_id", "ascending"), ("start", "ascending")])
+    ids, starts, is_open, follows_open = (
+        holders[name].to_numpy() for name in ("doc_id", "start", "is_open", "follows_open")
+    )
+    rows = np.frombuffer(b"".join(holders["words"].to_pylist()), np.uint32).reshape(len(ids), -1)
+    limits = rules.min_words, rules.min_similarity, rules.max_gap_edits
+    found = []
+    for own, source in crowds.passage_pairs(rows, ids, is_open, follows_open, limits):
+        seed = chaining.Anchor(int(starts[own]), int(starts[source]), rules.seed_words)
+        extent = seed.start, seed.end, seed.source_start, seed.source_end
+        found.append((int(ids[own]), int(ids[source]), *extent, [seed]))
+    return pa.Table.from_batches([_batch_of(found, _CHAINS)])
+
+
+def _crowded_chains(places: DataFrame, corpus: DataFrame, rules: PassageRules) -> DataFrame:
+    """Search each crowded seed's holders, two blocks at a time so that any two holders meet."""
+    placed = corpus.join(places.hint("merge"), "doc_id")
+    holders = map_batches(placed, partial(_surrounded, rules), _SURROUNDED)
+    n_blocks = F.greatest("n_blocks", F.lit(2))
+    block = F.pmod(F.hash("doc_id", "start"), n_blocks)
+    others = F.array_remove(F.sequence(F.lit(0), n_blocks - 1), block)
+    blocks = F.transform(others, lambda other: F.sort_array(F.array(block, other)))
+    grouped = holders.withColumn("blocks", F.explode(blocks)).groupBy("seed", "blocks")
+    return grouped.applyInArrow(lambda some: _searched(rules, some), from_arrow_schema(_CHAINS))
+
+
 def _passages(corpus: DataFrame, rules: PassageRules) -> DataFrame:
     with temporary_folder(corpus.sparkSession) as folder:
-        matched = _matched_seeds(corpus, rules, folder)
-        chains = map_batches(matched, partial(_chains, rules), _CHAINS)
-        ready = _with_excerpts(stored(chains, folder), corpus, folder)
-        aligned = map_batches(ready, partial(_aligned, rules), _PASSAGES)
-        return stored(aligned.distinct())
+
+        def aligned(chains: DataFrame) -> DataFrame:
+            ready = _with_excerpts(stored(chains, folder), corpus, folder)
+            return map_batches(ready, partial(_aligned, rules), _PASSAGES)
+
+        shared = _shared_seeds(corpus, rules, folder)
+        matched, crowded = _matched_seeds(shared, rules, folder)
+        found = aligned(map_batches(matched, partial(_chains, rules), _CHAINS))
+        if not crowded.isEmpty():
+            found = stored(found, folder)
+            places = stored(_crowded_places(shared, crowded, found, rules), folder)
+            found = found.union(aligned(_crowded_chains(places, corpus, rules)))
+        return stored(found.distinct())
 
 
 def _without_words(text: pa.Array, passages: pa.Array) -> pa.Array:

@@ -2,11 +2,12 @@ from itertools import combinations, pairwise
 from math import inf
 from random import Random
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from pacegate.llm import chaining
+from pacegate.llm import chaining, crowds
 from pacegate.llm.passages import remove_repeated_passages
 from pacegate.llm.queries import repeated_passage_report
 from pacegate.llm.rows import read_table
@@ -188,6 +189,42 @@ def test_short_edited_passages_are_found_wherever_brute_force_finds_one(spark):
     }
 
 
+@pytest.mark.parametrize(("n_passages", "n_quotations"), [(50, 1), (5, 40)])
+def test_an_edited_copy_is_found_though_others_hold_its_parts_earlier(
+    spark, monkeypatch, n_passages, n_quotations
+):
+    monkeypatch.setattr("pacegate.llm.passages.HOLDERS_PER_BLOCK", 12)
+    random, parts, copies = Random(6), [], []
+    for _ in range(n_passages):
+        passage = prose(random, 60)
+        parts += [*[passage[:38], passage[-38:]] * n_quotations, passage, replaced(passage, [30])]
+        copies.append(len(parts) - 1)
+    texts = among_fresh_words(random, parts)
+    found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert_passages_are_real(found, texts)
+    for i in copies:
+        assert any(p.source_id == i - 1 and p.start <= 30 < 90 <= p.end for p in found[i].passages)
+
+
+@pytest.mark.parametrize("n_stock", [5, 20, 34])
+def test_searching_a_crowd_finds_what_aligning_all_its_pairs_does(n_stock):
+    random, limits, seed = np.random.default_rng(8), (40, 0.8, 15), chaining.Anchor(64, 64, 5)
+    rows = random.integers(300, size=(60, 133), dtype=np.uint32)
+    for i in range(30, 60):
+        kept = rows[random.integers(i), 40:64][random.random(24) < 0.85]
+        rows[i, 64 - len(kept) : 64] = kept
+        rows[i, 69:95] = np.where(random.random(26) < 0.9, rows[0, 69:95], rows[i, 69:95])
+    rows[:, 64 : 64 + n_stock] = rows[0, 64 : 64 + n_stock]
+    expected = {
+        (i, k)
+        for k, i in combinations(range(60), 2)
+        if any(chaining.align([seed], rows[i].tolist(), rows[k].tolist(), *limits))
+    }
+    every = np.ones(60, bool)
+    found = set(crowds.passage_pairs(rows, np.arange(60), every, ~every, limits))
+    assert expected and found <= expected and dict(found).keys() == dict(expected).keys()
+
+
 def test_the_sample_loses_its_repeats_and_nothing_else(spark, sample):
     texts = stored_texts(sample)
     found = by_id(remove_repeated_passages(read_table(spark, sample, "documents")))
