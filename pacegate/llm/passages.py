@@ -186,8 +186,8 @@ def _matched_seeds(
         narrow_lookup(keyed, stored(sources, folder), ["key"], "inner", "count")
         .where(F.col("source.doc_id") < F.col("doc_id"))
         .groupBy("doc_id", F.col("source.doc_id").alias("source_id"))
-        .agg(F.flatten(F.collect_list(seed)).alias("seeds"), F.count("*").alias("n_seeds"))
-        .where(F.col("n_seeds") > 1)
+        .agg(F.flatten(F.collect_list(seed)).alias("seeds"), F.sum("length").alias("n_words"))
+        .where(F.col("n_words") > rules.seed_words)
     )
     return matched, in_several.where(is_crowded).select(F.col("key").alias("seed"), "count")
 

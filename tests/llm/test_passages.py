@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from pacegate.llm import chaining, crowds
-from pacegate.llm.passages import remove_repeated_passages
+from pacegate.llm.passages import PassageRules, remove_repeated_passages
 from pacegate.llm.queries import repeated_passage_report
 from pacegate.llm.rows import read_table
 from tests.llm.corpus import (
@@ -225,6 +225,18 @@ def test_searching_a_crowd_finds_what_aligning_all_its_pairs_does(n_stock):
     assert expected and found <= expected and dict(found).keys() == dict(expected).keys()
 
 
+@pytest.mark.parametrize("crowd", [1, PassageRules.crowd])
+def test_a_single_exact_repeat_is_found_though_others_hold_its_parts_earlier(spark, crowd):
+    random, parts = Random(7), []
+    for n_words in [40, 45, 50, 51, 55] * 30:
+        passage = prose(random, n_words)
+        parts += [passage[:38], passage[-38:], passage, passage]
+    texts = among_fresh_words(random, parts)
+    found = by_id(remove_repeated_passages(documents(spark, texts), PassageRules(crowd=crowd)))
+    assert_passages_are_real(found, texts)
+    assert [i for i in range(3, len(parts), 4) if found[i].n_removed < len(parts[i])] == []
+
+
 def test_the_sample_loses_its_repeats_and_nothing_else(spark, sample):
     texts = stored_texts(sample)
     found = by_id(remove_repeated_passages(read_table(spark, sample, "documents")))
