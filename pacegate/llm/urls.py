@@ -13,7 +13,7 @@ least one of the two (Savasere, Omiecinski and Navathe, VLDB 1995) and no rule i
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
-from math import ceil
+from math import ceil, inf
 from typing import Literal, NamedTuple
 
 from pyspark.ml.fpm import FPGrowth
@@ -41,16 +41,16 @@ class ListedRule(NamedTuple):
 class Mining:
     """Which token combinations become rules.
 
-    A rule has at most ``max_rule_tokens`` tokens, fits ``min_support`` of the unwanted addresses
-    and at least ``min_count`` of them, and has ``min_confidence`` after Laplace's correction. An
-    address with more than ``short_tokens`` frequent tokens is long; that changes the cost of
-    mining, never the rules.
+    A rule fits ``min_support`` of the unwanted addresses and at least ``min_count`` of them, and
+    has ``min_confidence`` after Laplace's correction. It may have any number of tokens, unless
+    ``max_rule_tokens`` is given. An address with more than ``short_tokens`` frequent tokens is
+    long; that changes the cost of mining, never the rules.
     """
 
     min_support: float = 0.002
     min_count: int = 5
     min_confidence: float = 0.85
-    max_rule_tokens: int = 3
+    max_rule_tokens: int | None = None
     short_tokens: int = 10
 
 
@@ -102,7 +102,7 @@ def _counted(
     return stored(fitting.agg(*_tallies()).where(F.col("support") >= min_count), folder)
 
 
-def _by_fp_growth(baskets: DataFrame, min_share: float, max_tokens: int) -> DataFrame:
+def _by_fp_growth(baskets: DataFrame, min_share: float, max_tokens: float) -> DataFrame:
     """The sorted ``tokens`` of the combinations that ``min_share`` of the baskets hold."""
     itemsets = FPGrowth(itemsCol="tokens", minSupport=min_share).fit(baskets).freqItemsets
     short = itemsets.where(F.size("items") <= max_tokens)
@@ -110,12 +110,13 @@ def _by_fp_growth(baskets: DataFrame, min_share: float, max_tokens: int) -> Data
 
 
 def _by_levels(
-    baskets: DataFrame, min_count: int, max_tokens: int, count: Callable[[DataFrame], DataFrame]
+    baskets: DataFrame, min_count: int, max_tokens: float, count: Callable[[DataFrame], DataFrame]
 ) -> Iterator[DataFrame]:
     """For each length, the counted combinations that ``min_count`` of the baskets hold.
 
     A token that rules out no wanted address cannot raise the confidence of any rule (Li, TKDE
-    2006). So a combination is not grown if it fits none, or as many as one of its parts.
+    2006). So a combination is not grown if it fits none, or as many as one of its parts. The
+    levels end when nothing is left to grow.
     """
     distinct = baskets.groupBy("tokens").count()
 
@@ -128,9 +129,12 @@ def _by_levels(
     level = shorter = grown(distinct, F.array(), F.col("tokens"))
     yield level
     later = F.filter("tokens", lambda token: token > F.array_max("rule.tokens"))
-    for _ in range(1, max_tokens):
+    (longest,) = distinct.agg(F.max(F.size("tokens"))).first()
+    for _ in range(1, min(longest, max_tokens)):
         unsure = level.where(F.col("n_wanted") > 0)
         stems = _unless_outdone(unsure, shorter, F.col("rule.n_wanted") == F.col("n_wanted"))
+        if stems.isEmpty():
+            return
         shorter, level = level, grown(_fitting_rules(distinct, stems), F.col("rule.tokens"), later)
         yield level
 
@@ -153,11 +157,12 @@ def _frequent_combinations(examples: DataFrame, mining: Mining, folder: str) ->
 
     in_long = ceil(min_count * n_long / (n_short + n_long)) if n_long else 1
     in_short = min_count + 1 - in_long
+    max_tokens = inf if mining.max_rule_tokens is None else mining.max_rule_tokens
     if n_short >= in_short:
         min_share = (in_short - 0.5) / n_short
-        yield count(_by_fp_growth(baskets.where(~is_long), min_share, mining.max_rule_tokens))
+        yield count(_by_fp_growth(baskets.where(~is_long), min_share, max_tokens))
     if n_long >= in_long:
-        yield from _by_levels(baskets.where(is_long), in_long, mining.max_rule_tokens, count)
+        yield from _by_levels(baskets.where(is_long), in_long, max_tokens, count)
 
 
 def mine_block_rules(labelled: DataFrame, mining: Mining = Mining()) -> DataFrame:

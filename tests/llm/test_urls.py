@@ -26,10 +26,11 @@ def addresses(random, count):
         yield url, unwanted, tokens
 
 
-def rules_by_brute_force(labelled, max_tokens=3):
+def rules_by_brute_force(labelled, max_tokens=None):
     seen, hits = Counter(), Counter()
     for _, unwanted, tokens in labelled:
-        parts = [part for n in range(max_tokens) for part in combinations(sorted(tokens), n + 1)]
+        sizes = range(max_tokens or len(tokens))
+        parts = [part for n in sizes for part in combinations(sorted(tokens), n + 1)]
         seen.update(parts)
         hits.update(parts * unwanted)
     confidence = {part: (n + 1) / (seen[part] + 2) for part, n in hits.items() if n >= 5}
@@ -104,6 +105,18 @@ def test_addresses_of_any_length_lose_no_rule(spark, lengths, max_tokens):
     assert as_dict(mine_block_rules(rows, Mining(max_rule_tokens=max_tokens))) == expected
 
 
+@pytest.mark.parametrize("n_fillers", [0, 7])
+def test_a_rule_may_need_many_tokens_of_a_short_or_long_address(spark, n_fillers):
+    needed, filler = ["free", "win", "now", "big", "prize"], ascii_lowercase[:n_fillers]
+    labelled = [
+        *[with_path([*needed, *filler], True)] * 10,
+        *[with_path([*some, *filler], False) for some in combinations(needed, 4)] * 3,
+    ]
+    rules = mine_block_rules(table(spark, LABELLED, [row[:2] for row in labelled]))
+    expected = {tuple(sorted(f"path:{word}" for word in needed)): (10, 11 / 12)}
+    assert as_dict(rules) == rules_by_brute_force(labelled) == expected
+
+
 def test_a_rule_may_need_the_support_of_both_short_and_long_addresses(spark):
     filler = list(ascii_lowercase[:15])
     labelled = [
