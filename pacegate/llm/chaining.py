@@ -1,7 +1,7 @@
 """Chaining the seeds that two texts share, and aligning a chain word by word."""
 
 from bisect import bisect_right
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import islice, pairwise, product
 from math import inf
 from typing import NamedTuple
@@ -71,17 +71,6 @@ class PrefixMaximum:
         return found
 
 
-def fused(seeds: Iterable[Sequence[int]]) -> list[Anchor]:
-    """Anchors from sorted (diagonal, start, length), fusing seeds that touch on a diagonal."""
-    runs: list[list[int]] = []
-    for diagonal, start, length in seeds:
-        if runs and runs[-1][0] == diagonal and start <= runs[-1][2]:
-            runs[-1][2] = max(runs[-1][2], start + length)
-        else:
-            runs.append([diagonal, start, start + length])
-    return sorted(Anchor(start, start + diagonal, end - start) for diagonal, start, end in runs)
-
-
 def thinned(anchors: list[Anchor], min_length: int) -> list[Anchor]:
     """Leave out the anchors whose words the fewest anchors of ``min_length`` or more cover anyway.
 

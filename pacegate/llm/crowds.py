@@ -4,10 +4,12 @@ Each holder is a row of word hashes with the seed in its middle. Two bounds, on
 and on common subsequences, rule out only pairs that cannot make a passage. The rest are aligned.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 
 from pacegate.llm import chaining
 from pacegate.llm.batches import changes, ranges
@@ -16,7 +18,11 @@ from pacegate.llm.batches import changes, ranges
 SIDE = 64
 
 POSTINGS_PER_STEP = 1 << 20
-PAIRS_PER_STEP = 1 << 9
+PAIRS_PER_STEP = 1 << 12
+PROBES_PER_STEP = 1 << 7
+
+_BITS = np.uint64(1) << np.arange(SIDE, dtype=np.uint64)
+_OUTWARD = slice(SIDE - 1, None, -1), slice(-SIDE, None)
 
 
 def _word_pairs(rows: np.ndarray) -> np.ndarray:
@@ -52,28 +58,59 @@ def _sharing(
                 yield some[found >> 32], found & 0xFFFFFFFF
 
 
-def _common_lengths(words: np.ndarray, source: np.ndarray) -> np.ndarray:
-    """Per row, the longest common subsequence of the first 0 to ``SIDE`` words (Hyyrö 2004)."""
-    equal = np.packbits(source.T[:, :, None] == words, axis=2, bitorder="little")
-    unused = np.full((SIDE + 1, len(words)), ~np.uint64(0))
-    for k, mask in enumerate(np.ascontiguousarray(equal).view("<u8")[:, :, 0]):
-        taken = unused[k] & mask
-        unused[k + 1] = (unused[k] + taken) | (unused[k] - taken)
-    used = ~unused & np.array([[(1 << k) - 1] for k in range(SIDE + 1)], np.uint64)
-    return np.unpackbits(used[:, :, None].view(np.uint8), axis=2).sum(axis=2, dtype=np.uint8).T
+def _numbered(rows: np.ndarray) -> np.ndarray:
+    """The rows with their distinct words numbered from 0, so that a table can hold them."""
+    return pa.array(rows.ravel()).dictionary_encode().indices.to_numpy().reshape(rows.shape)
+
+
+def _equal_words(side: np.ndarray, own: np.ndarray, other: np.ndarray) -> Iterator[np.ndarray]:
+    """For each numbered word of the other rows, a bit for each place where the own row has it.
+
+    The bits are looked up in a table for each own row, which all its pairs share.
+    """
+    is_first = changes(own)
+    probes, words = side[own[is_first]], side[other].T
+    known = np.unique(probes)
+    column = np.zeros(max(known[-1], words.max()) + 1, np.uint16)
+    column[known] = np.arange(len(known)) + 1
+    origins = np.arange(len(probes)) * (len(known) + 1)
+    tables = np.zeros(len(probes) * (len(known) + 1), np.uint64)
+    np.add.at(tables, (origins[:, None] + column[probes]).ravel(), np.tile(_BITS, len(probes)))
+    origins = origins[np.cumsum(is_first) - 1]
+    return (tables.take(origins + column.take(word)) for word in words)
+
+
+def _common_lengths(masks: Iterable[np.ndarray], n_pairs: int) -> np.ndarray:
+    """The longest common subsequence of each pair's first 0 to ``SIDE`` words (Hyyrö 2004)."""
+    unused, lengths = np.full(n_pairs, ~np.uint64(0)), np.zeros((SIDE + 1, n_pairs), np.uint8)
+    for k, mask in enumerate(masks, 1):
+        taken = unused & mask
+        unused = (unused + taken) | (unused - taken)
+        np.bitwise_count(unused << np.uint64(SIDE - k), out=lengths[k])
+    return np.arange(SIDE + 1, dtype=np.uint8)[:, None] - lengths
 
 
 def _most_matches(
-    own: np.ndarray, source: np.ndarray, min_words: int, min_similarity: float
+    rows: np.ndarray, own: np.ndarray, other: np.ndarray, limits: tuple
 ) -> np.ndarray:
     """Per pair of rows, a bound on the matches of a passage through the seed; 0 if none can be."""
-    n_seed = own.shape[1] - 2 * SIDE
-    outward = (np.vstack([rows[:, SIDE - 1 :: -1], rows[:, -SIDE:]]) for rows in (own, source))
-    left, right = np.split(_common_lengths(*outward), 2)
-    lengths = np.add.outer(np.arange(SIDE + 1), np.arange(SIDE + 1)) + n_seed
-    required = np.maximum(np.ceil(lengths * min_similarity - 1e-9), min_words).astype(np.int16)
-    matches = (left.astype(np.int16) + n_seed)[:, :, None] + right[:, None, :]
-    return (matches * (matches >= required)).max(axis=(1, 2))
+    (min_words, min_similarity, _), n_seed = limits, rows.shape[1] - 2 * SIDE
+    lengths = np.arange(2 * SIDE + 1)[:, None] + n_seed
+    required = np.maximum(np.ceil(lengths * min_similarity - 1e-9), min_words) - n_seed
+    required, bounds = required.clip(0, 255).astype(np.uint8), np.zeros(len(own), np.int64)
+    is_cut = changes(np.cumsum(changes(own)) // PROBES_PER_STEP)
+    is_cut[::PAIRS_PER_STEP] = True
+    for low, high in pairwise([*np.flatnonzero(is_cut), len(own)]):
+        left, right = (
+            _common_lengths(_equal_words(rows[:, side], own[low:high], other[low:high]), high - low)
+            for side in _OUTWARD
+        )
+        most = np.zeros((len(lengths), high - low), np.uint8)
+        for k in range(SIDE + 1):
+            np.maximum(most[k : k + SIDE + 1], left[k] + right, out=most[k : k + SIDE + 1])
+        suffices = most >= required
+        bounds[low:high] = (most * suffices).max(axis=0) + n_seed * suffices.any(axis=0)
+    return bounds
 
 
 def _confirmed(rows: np.ndarray, probe: int, sources: np.ndarray, limits: tuple) -> Iterator[int]:
@@ -103,16 +140,13 @@ def passage_pairs(
     earlier, n_pairs = np.searchsorted(doc_ids, doc_ids), chaining.min_shared_pairs(*limits[:2])
     before, counts = np.unique(rows[:, SIDE - 1], return_counts=True)
     is_usual = rows[:, SIDE - 1] == before[counts.argmax()]
-    continues = is_usual & follows_open
+    continues, numbered = is_usual & follows_open, cache(lambda: _numbered(rows))
     for probes, holders in (
         (np.flatnonzero(is_open & continues), np.flatnonzero(~is_usual)),
         (np.flatnonzero(is_open & ~continues), np.arange(len(rows))),
     ):
         for own, other in _sharing(rows, probes, holders, earlier, max(n_pairs, 1)):
-            steps = (slice(k, k + PAIRS_PER_STEP) for k in range(0, len(own), PAIRS_PER_STEP))
-            bounds = np.concatenate(
-                [_most_matches(rows[own[step]], rows[other[step]], *limits[:2]) for step in steps]
-            )
+            bounds = _most_matches(numbered(), own, other, limits)
             order = np.lexsort((-bounds, own))
             order = order[bounds[order] > 0]
             for some in np.split(order, np.flatnonzero(changes(own[order])))[1:]:

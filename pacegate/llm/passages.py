@@ -9,27 +9,32 @@ A seed in very many surroundings is tried with its first holder, which settles m
 that leaves it in the text, all its earlier holders are searched for a passage around it.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import pairwise
+from functools import partial, reduce
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from pacegate.llm import chaining, crowds
-from pacegate.llm.batches import RollingHash, changes, flat_bytes, minimizers, ranges, sliced
-from pacegate.llm.expressions import WHITE_SPACE, let, words_of
+from pacegate.llm import chaining, crowds, seeds
+from pacegate.llm.batches import changes, flat_bytes, ranges, sliced
 from pacegate.llm.rows import sifted, texts
-from pacegate.llm.tasks import Batches, map_batches
-from pacegate.operators.joins import narrow_lookup
+from pacegate.llm.seeds import BATCH_BYTES, Seeding, word_extents, word_hashes
+from pacegate.llm.tasks import Batches, map_batches, map_group_pairs
+from pacegate.session import overridden
 from pacegate.storage.files import temporary_folder
 from pacegate.storage.tables import stored
 
-BATCH_BYTES = 1 << 19
-WORDS_PER_STEP = 1 << 15
+# Documents are dealt into parts of about this much text; a task holds one part at a time.
+PART_BYTES = 1 << 22
+
+# Arrow's buffers lie outside the heap and are given back late, so a part travels in small pieces.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": BATCH_BYTES}
 
 # An alignment sees at least this many words on either side of its chain. Excerpts begin and end
 # at multiples of it, so that chains over the same passage share one.
@@ -38,15 +43,16 @@ MARGIN = crowds.SIDE
 # The holders of a crowded seed are dealt into blocks of about this size; a task holds two at most.
 HOLDERS_PER_BLOCK = 30_000
 
-_IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
-_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
+# Blocks are searched in turns, each of which shuffles twice the text's size in holders, or this.
+MIN_TURN_BYTES = 1 << 28
 
 _PAIR = [("doc_id", pa.int64()), ("source_id", pa.int64())]
 _EXTENT = [(name, pa.int32()) for name in ("start", "end", "source_start", "source_end")]
 _CHAINS = pa.schema([*_PAIR, *_EXTENT, ("anchors", pa.list_(pa.list_(pa.int32())))])
+_EXCERPTS = "part INT, source_id BIGINT, source_first INT, source_last INT, words BINARY"
+_HOLDER = ["doc_id", "start", "is_open", "follows_open"]
 _SURROUNDED = (
-    "seed BIGINT, n_blocks INT, doc_id BIGINT, start INT, is_open BOOLEAN, follows_open BOOLEAN, "
-    "words BINARY"
+    "meeting BIGINT, doc_id BIGINT, start INT, is_open BOOLEAN, follows_open BOOLEAN, words BINARY"
 )
 _PASSAGES = pa.schema([*_PAIR, *_EXTENT, ("similarity", pa.float64())])
 
@@ -72,139 +78,44 @@ class PassageRules:
     crowd: int = 8
 
 
-def _word_extents(
-    data: np.ndarray, bounds: np.ndarray
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Where the words of some texts start and end, and the bounds between the texts in words."""
-    in_word, at_bound = np.pad(~_IS_SPACE[data], 1), np.zeros(len(data) + 1, bool)
-    at_bound[bounds] = True
-    starts = np.flatnonzero(in_word[1:] & (at_bound | ~in_word[:-1]))
-    ends = np.flatnonzero(in_word[:-1] & (at_bound | ~in_word[1:]))
-    return starts, ends, np.searchsorted(starts, bounds)
-
-
-def _word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash words a limited number at a time, since hashing takes many bytes for each one read."""
-    hashes = np.empty(len(starts), np.uint64)
-    for first in range(0, len(starts), WORDS_PER_STEP):
-        some, origin = slice(first, first + WORDS_PER_STEP), starts[first]
-        letters = RollingHash(_LOWER[data[origin : ends[some][-1]]])
-        hashes[some] = letters.between(starts[some] - origin, ends[some] - origin)
-    return hashes
-
-
-def _seeds_of(rules: PassageRules, batch: pa.RecordBatch) -> pa.RecordBatch:
-    """Each seed's hash and place, and hashes of the words around it.
-
-    ``context`` is the long run that the seed begins, if any, and ``around`` takes in ``MARGIN``
-    more words on either side. ``sides`` takes in one; it is null at the ends of a text and for the
-    seeds that link their neighbours.
-    """
-    data, bounds = flat_bytes(batch["text"])
-    starts, ends, bounds = _word_extents(data, bounds)
-    runs = RollingHash(_word_hashes(data, starts, ends))
-    hashes = runs.sliding(rules.seed_words)
-
-    n_seeds = np.maximum(np.diff(bounds) - rules.seed_words + 1, 0)
-    at = ranges(bounds[:-1], n_seeds)
-    begin, end = np.repeat(bounds[:-1], n_seeds), np.repeat(bounds[1:], n_seeds)
-    windows = ranges(bounds[:-1], np.maximum(n_seeds - rules.seed_window + 1, 0))
-    is_link = np.zeros(len(hashes), bool)
-    is_link[minimizers(hashes, rules.seed_window)[windows]] = True
-    is_needed = is_link[at] | (at == begin) | (at + rules.seed_words == end)
-
-    def hashed(before: int, length: int, is_null: np.ndarray | None = None) -> pa.Array:
-        wide = runs.between(np.maximum(at - before, begin), np.minimum(at + length, end))
-        return pa.array((wide >> np.uint64(32)).astype(np.int32), mask=is_null)
-
-    return pa.record_batch(
-        {
-            "seed": hashes[at].view(np.int64),
-            "doc_id": np.repeat(batch["doc_id"].to_numpy(), n_seeds),
-            "start": (at - begin).astype(np.int32),
-            "sides": hashed(1, rules.seed_words + 1, is_needed),
-            "around": hashed(MARGIN, rules.seed_words + MARGIN),
-            "context": hashed(0, rules.min_words, at + rules.min_words > end),
-        }
-    )
-
-
-def _seeds(rules: PassageRules, batches: Batches) -> Batches:
-    return (_seeds_of(rules, batch) for batch in sliced(batches, "text", BATCH_BYTES))
-
-
-def _shared_seeds(corpus: DataFrame, rules: PassageRules, folder: str) -> DataFrame:
-    """The first, last and linking seeds of every run of words that two places share."""
-    schema = "seed BIGINT, doc_id BIGINT, start INT, sides INT, around INT, context INT"
-    seeds = map_batches(corpus, partial(_seeds, rules), schema)
-    is_implied = F.min(F.ifnull("sides", F.lit(0))) == F.max(F.ifnull("sides", F.lit(1)))
-    counted = seeds.groupBy("seed").agg(F.count("*").alias("count"), is_implied.alias("implied"))
-    needed = counted.where((F.col("count") > 1) & ~F.col("implied"))
-    repeated = stored(needed.drop("implied"), folder)
-    likely = sifted(seeds.drop("sides"), repeated, "seed")
-    found = narrow_lookup(likely, repeated, ["seed"], "inner", fact_count="count")
-    return stored(found.drop("count"), folder)
-
-
-def _matched_seeds(
-    shared: DataFrame, rules: PassageRules, folder: str
-) -> tuple[DataFrame, DataFrame]:
-    """(doc_id, source_id, seeds) for each document and earlier one that represents seeds of it.
-
-    Also returns the (seed, count) of the crowded seeds, which have met only their first holder.
-    """
-
-    def sized(key: Column, length: int) -> Column:
-        return F.struct(key.alias("key"), F.lit(length).alias("length"))
-
-    in_context = F.when(F.col("context").isNotNull(), F.xxhash64("seed", "context"))
-    both = F.array(sized(F.col("seed"), rules.seed_words), sized(in_context, rules.min_words))
-    keyed = shared.select("doc_id", "start", "around", F.inline(both)).dropna(subset="key")
-    folded = keyed.groupBy("key", "around").agg(
-        F.min(F.struct("doc_id", "start")).alias("source"),
-        F.max("doc_id").alias("last_id"),
-        F.count("*").alias("count"),
-    )
-    folded = stored(folded, folder)
-    keys = folded.groupBy("key").agg(
-        F.min("source").alias("first"),
-        F.max("last_id").alias("last_id"),
-        F.sum("count").alias("count"),
-        F.count("*").alias("n_sources"),
-    )
-    in_several = stored(keys.where(F.col("first.doc_id") < F.col("last_id")), folder)
-    is_crowded = F.col("n_sources") > rules.crowd
-    sources = (
-        narrow_lookup(folded.select("key", "source"), in_several, ["key"], "inner", "n_sources")
-        .where(F.col("source.doc_id") < F.col("last_id"))
-        .where(~is_crowded | (F.col("source") == F.col("first")))
-        .select("key", "source", "count")
-    )
-
-    seed = F.array(F.col("source.start") - F.col("start"), "start", "length")
-    matched = (
-        narrow_lookup(keyed, stored(sources, folder), ["key"], "inner", "count")
-        .where(F.col("source.doc_id") < F.col("doc_id"))
-        .groupBy("doc_id", F.col("source.doc_id").alias("source_id"))
-        .agg(F.flatten(F.collect_list(seed)).alias("seeds"), F.sum("length").alias("n_words"))
-        .where(F.col("n_words") > rules.seed_words)
-    )
-    return matched, in_several.where(is_crowded).select(F.col("key").alias("seed"), "count")
+def _part_of(doc_id: str, seeding: Seeding) -> Column:
+    return F.pmod(F.xxhash64(doc_id), F.lit(seeding.n_parts)).cast("int")
 
 
 def _batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
-def _chains(rules: PassageRules, batches: Batches) -> Batches:
-    """The chains of each pair that hold more than one seed."""
-    for batch in batches:
+def _anchors(
+    own: np.ndarray, source: np.ndarray, seed_words: int
+) -> Iterator[tuple[int, int, list[chaining.Anchor]]]:
+    """The pairs of documents that share more than a seed, with touching seeds fused to anchors."""
+    diagonal = source["start"] - own["start"]
+    order = np.lexsort((own["start"], diagonal, source["doc_id"], own["doc_id"]))
+    own, source = own.take(order), source.take(order)
+    is_new_pair = changes(own["doc_id"]) | changes(source["doc_id"])
+    # Diagonals are laid end to end, far apart, so that one running maximum serves them all.
+    starts = (np.cumsum(is_new_pair | changes(diagonal[order])) << 32) + own["start"]
+    ends = np.maximum.accumulate(starts + own["length"])
+    firsts = np.flatnonzero(starts > np.append(0, ends[:-1]))
+    lengths = np.maximum.reduceat(ends, firsts) - starts[firsts]
+    anchors = np.column_stack([own["start"][firsts], source["start"][firsts], lengths])
+    bounds = np.append(np.flatnonzero(is_new_pair[firsts]), len(firsts))
+    kept = np.flatnonzero(np.add.reduceat(lengths, bounds[:-1]) > seed_words)
+    ids = (side["doc_id"][firsts[bounds[kept]]].tolist() for side in (own, source))
+    for doc_id, source_id, low, high in zip(*ids, bounds[kept], bounds[kept + 1]):
+        yield doc_id, source_id, sorted(map(chaining.Anchor._make, anchors[low:high].tolist()))
+
+
+def _chains(rules: PassageRules, seeding: Seeding, places: pa.Table, sources: pa.Table) -> Batches:
+    """The chains of a part's documents that hold more than one seed."""
+    for own, source in seeds.matches(seeding, places, sources):
         found = []
-        pairs = zip(batch["doc_id"].to_pylist(), batch["source_id"].to_pylist(), batch["seeds"])
-        for doc_id, source_id, flat in pairs:
-            seeds = sorted(flat.values.to_numpy().reshape(-1, 3).tolist())
-            anchors = chaining.thinned(chaining.fused(seeds), rules.min_words)
-            for chain in chaining.chains(anchors, rules.gap_cost):
+        for doc_id, source_id, anchors in _anchors(own, source, rules.seed_words):
+            chains = [anchors]
+            if len(anchors) > 1:
+                chains = chaining.chains(chaining.thinned(anchors, rules.min_words), rules.gap_cost)
+            for chain in chains:
                 if sum(anchor.length for anchor in chain) > rules.seed_words:
                     first, last = chain[0], chain[-1]
                     extent = first.start, last.end, first.source_start, last.source_end
@@ -212,60 +123,68 @@ def _chains(rules: PassageRules, batches: Batches) -> Batches:
         yield _batch_of(found, _CHAINS)
 
 
-def _with_excerpts(chains: DataFrame, corpus: DataFrame, folder: str) -> DataFrame:
-    """Add to each chain the words around it in both documents, and where those begin."""
-
-    def excerpt(doc_id: str, start: str, end: str) -> Column:
-        first = F.greatest(F.col(start) - F.col(start) % MARGIN - MARGIN, F.lit(0))
-        count = F.col(end) - F.col(end) % MARGIN + 2 * MARGIN - first
-        return F.struct(F.col(doc_id).alias("doc_id"), first.alias("first"), count.alias("count"))
+def _with_words(rows: pa.Table, doc_id: str, docs: pa.Table) -> Iterator[tuple[dict, list[bytes]]]:
+    """Each row with the lower-cased words of the document that it names."""
+    text_of = dict(zip(docs["doc_id"].to_pylist(), docs["text"].cast(pa.large_binary())))
+    batches = rows.sort_by(doc_id).to_batches(max_chunksize=1 << 12)
+    ordered = (row for batch in batches for row in batch.to_pylist())
+    for named, some in groupby(ordered, lambda row: row[doc_id]):
+        words = text_of[named].as_py().lower().split()
+        yield from ((row, words) for row in some)
 
-    wanting = chains.select(
-        "anchors",
-        excerpt("doc_id", "start", "end").alias("own"),
-        excerpt("source_id", "source_start", "source_end").alias("source"),
-    )
-    wanted = (
-        wanting.select(F.explode(F.array("own", "source")).alias("excerpt"))
-        .groupBy("excerpt.doc_id")
-        .agg(F.collect_set("excerpt").alias("wanted"))
-    )
 
-    def cut(words: Column) -> Column:
-        def one(part: Column) -> Column:
-            text = F.concat_ws(" ", F.slice(words, part["first"] + 1, part["count"]))
-            return F.struct(part.alias("own"), text.cast("binary").alias("words"))
+def _excerpts(docs: pa.Table, wanted: pa.Table) -> Batches:
+    wanted = wanted.sort_by("source_id")
+    words = [
+        b" ".join(words[row["source_first"] : row["source_last"]])
+        for row, words in _with_words(wanted, "source_id", docs)
+    ]
+    named = wanted.drop_columns("part").rename_columns({"wanted_by": "part"})
+    yield from named.append_column("words", pa.array(words, pa.binary())).to_batches()
 
-        return F.transform("wanted", one)
 
-    excerpts = corpus.join(wanted.hint("merge"), "doc_id").select(
-        F.inline(let(words_of(F.col("text")), cut))
-    )
-    excerpts = stored(excerpts, folder)
-    with_own = stored(narrow_lookup(wanting, excerpts, ["own"], "inner"), folder)
-    return narrow_lookup(with_own, excerpts.toDF("source", "source_words"), ["source"])
-
-
-def _aligned(rules: PassageRules, batches: Batches) -> Batches:
+def _aligned(rules: PassageRules, docs: pa.Table, work: pa.Table) -> Batches:
+    """The passages of a part. Its ``work`` is its chains and the excerpts of their sources."""
     limits = rules.min_words, rules.min_similarity, rules.max_gap_edits
-    for batch in sliced(batches, "words", BATCH_BYTES):
-        found = []
-        for row in batch.to_pylist():
-            pair = row["own"]["doc_id"], row["source"]["doc_id"]
-            shift, source_shift = row["own"]["first"], row["source"]["first"]
-            chain = [chaining.Anchor(a - shift, b - source_shift, n) for a, b, n in row["anchors"]]
-            words, source = row["words"].lower().split(), row["source_words"].lower().split()
-            for hit in chaining.align(chain, words, source, *limits):
-                own = hit.start + shift, hit.end + shift
-                other = hit.source_start + source_shift, hit.source_end + source_shift
-                found.append((*pair, *own, *other, hit.similarity))
-        yield _batch_of(found, _PASSAGES)
-
-
-def _crowded_places(
-    shared: DataFrame, crowded: DataFrame, found: DataFrame, rules: PassageRules
+    names = "source_id", "source_first", "source_last"
+    is_chain = work["words"].is_null()
+    keys = zip(*(work[name].to_numpy().tolist() for name in names))
+    excerpts = {key: words for key, words in zip(keys, work["words"]) if words.is_valid}
+    found = []
+    for row, words in _with_words(work.drop_columns("words").filter(is_chain), "doc_id", docs):
+        shift, source_shift = row["first"], row["source_first"]
+        chain = [chaining.Anchor(a - shift, b - source_shift, n) for a, b, n in row["anchors"]]
+        source = excerpts[tuple(row[name] for name in names)].as_py().split()
+        for hit in chaining.align(chain, words[shift : row["last"]], source, *limits):
+            own = hit.start + shift, hit.end + shift
+            other = hit.source_start + source_shift, hit.source_end + source_shift
+            found.append((row["doc_id"], row["source_id"], *own, *other, hit.similarity))
+    yield _batch_of(found, _PASSAGES)
+
+
+def _along(
+    chains: DataFrame, corpus: DataFrame, rules: PassageRules, seeding: Seeding, folder: str
 ) -> DataFrame:
-    """(doc_id, places) of the crowded seeds. Those in no passage are open; the rest are folded."""
+    """The passages along chains. Each part is sent the words around them in its sources, once."""
+
+    def around(side: str) -> list[Column]:
+        start, end = F.col(f"{side}start"), F.col(f"{side}end")
+        first = F.greatest(start - start % MARGIN - MARGIN, F.lit(0))
+        return [first.alias(f"{side}first"), (end - end % MARGIN + 2 * MARGIN).alias(f"{side}last")]
+
+    part, source = _part_of("doc_id", seeding), ["source_id", *around("source_")]
+    wanted = chains.select(part.alias("wanted_by"), *source).distinct()
+    wanted = wanted.withColumn("part", _part_of("source_id", seeding))
+    with temporary_folder(corpus.sparkSession) as scratch:
+        excerpts = stored(map_group_pairs(corpus, wanted, "part", _excerpts, _EXCERPTS), scratch)
+        work = chains.select(part.alias("part"), "doc_id", *around(""), *source, "anchors")
+        work = work.unionByName(excerpts, allowMissingColumns=True)
+        found = map_group_pairs(corpus, work, "part", partial(_aligned, rules), _PASSAGES)
+        return stored(found, folder)
+
+
+def _crowded_places(crowded: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
+    """The places of the crowded seeds. Those in no passage are open; the rest are folded."""
     cuts = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
 
     def is_open(start: Column) -> Column:
@@ -273,83 +192,121 @@ def _crowded_places(
         is_cut = F.exists("cuts", lambda cut: (cut["start"] <= start) & (end <= cut["end"]))
         return ~F.ifnull(is_cut, F.lit(False))
 
-    here, before = is_open(F.col("start")), is_open(F.col("start") - 1)
-    n_blocks = F.ceil(F.col("count") / HOLDERS_PER_BLOCK).cast("int").alias("n_blocks")
-    place = F.struct(
-        "seed", n_blocks, "doc_id", "start", here.alias("is_open"), before.alias("follows_open")
+    start = F.col("start")
+    judged = crowded.join(cuts.hint("merge"), "doc_id", "left").select(
+        "seed",
+        "around",
+        F.greatest(F.ceil(F.col("count") / HOLDERS_PER_BLOCK), F.lit(2)).alias("n_blocks"),
+        "doc_id",
+        "start",
+        is_open(start).alias("is_open"),
+        is_open(start - 1).alias("follows_open"),
     )
+    apart = [F.when(F.col("is_open"), F.col(name)) for name in ("doc_id", "start")]
     return (
-        narrow_lookup(shared, crowded, ["seed"], "inner", "count")
-        .join(cuts.hint("merge"), "doc_id", "left")
-        .select("around", place.alias("place"))
-        .groupBy("place.seed", "around", F.when(F.col("place.is_open"), F.col("place")))
-        .agg(F.min("place").alias("place"))
-        .groupBy("place.doc_id")
-        .agg(F.collect_list("place").alias("places"))
+        judged.groupBy("seed", "around", "n_blocks", *apart)
+        .agg(F.min(F.struct(*_HOLDER)).alias("place"))
+        .select("seed", "n_blocks", "place.*")
     )
 
 
-def _surrounded(rules: PassageRules, batches: Batches) -> Batches:
+def _surrounded(rules: PassageRules, docs: pa.Table, places: pa.Table) -> Batches:
     """Each place with the hashes of the ``words`` around it. Beyond a text's ends, its id fills."""
-    offsets = np.arange(-MARGIN, rules.seed_words + MARGIN)
-    step = BATCH_BYTES // len(offsets)
-    for batch in sliced(batches, "text", BATCH_BYTES):
-        data, bounds = flat_bytes(batch["text"])
-        starts, ends, bounds = _word_extents(data, bounds)
-        hashes = (_word_hashes(data, starts, ends) >> np.uint64(32)).astype(np.uint32)
-        fillers = batch["doc_id"].to_numpy().astype(np.uint32)
-        owners = batch["places"].value_parent_indices().to_numpy()
-        places = pa.RecordBatch.from_struct_array(batch["places"].flatten())
-        for first in range(0, len(places), step):
-            some, owner = places.slice(first, step), owners[first : first + step, None]
-            at = bounds[owner] + some["start"].to_numpy()[:, None] + offsets
-            is_inside = (bounds[owner] <= at) & (at < bounds[owner + 1])
-            rows = np.where(is_inside, hashes.take(at, mode="clip"), fillers[owner])
-            yield some.append_column("words", pa.array([row.tobytes() for row in rows]))
-
-
-def _searched(rules: PassageRules, holders: pa.Table) -> pa.Table:
+    places, width = places.drop_columns("part").sort_by("doc_id"), rules.seed_words + 2 * MARGIN
+    owners = places["doc_id"].to_numpy()
+    docs = docs.filter(np.isin(docs["doc_id"].to_numpy(), owners)).sort_by("doc_id")
+    for batch in sliced(docs.to_batches(), "text", BATCH_BYTES):
+        (hashes, bounds), ids = word_hashes(batch["text"]), batch["doc_id"].to_numpy()
+        counts, origins = np.diff(bounds), bounds[:-1] + 2 * MARGIN * np.arange(len(ids))
+        padded = np.repeat(ids.astype(np.uint32), counts + 2 * MARGIN)
+        padded[ranges(origins + MARGIN, counts)] = hashes >> np.uint64(32)
+        low, high = np.searchsorted(owners, ids[0]), np.searchsorted(owners, ids[-1], "right")
+        for some in places[low:high].to_batches(max_chunksize=BATCH_BYTES // width):
+            at = origins[np.searchsorted(ids, some["doc_id"].to_numpy())] + some["start"].to_numpy()
+            rows = sliding_window_view(padded, width)[at].view(f"S{4 * width}").ravel()
+            yield some.append_column("words", pa.array(rows, pa.binary(4 * width)))
+
+
+def _meetings(batches: Batches) -> Iterator[list[np.ndarray]]:
+    """The columns and the rows of words of each meeting, from holders that are sorted by it."""
+
+    def pieces(batch: pa.RecordBatch) -> Iterator[tuple[int, list[np.ndarray]]]:
+        meeting = batch["meeting"].to_numpy()
+        columns = [batch[name].to_numpy(zero_copy_only=False) for name in _HOLDER]
+        columns.append(flat_bytes(batch["words"])[0].view(np.uint32).reshape(len(batch), -1))
+        for low, high in pairwise([*np.flatnonzero(changes(meeting)), len(batch)]):
+            yield meeting[low], [column[low:high] for column in columns]
+
+    every_piece = (piece for batch in batches if batch.num_rows for piece in pieces(batch))
+    for _, some in groupby(every_piece, lambda piece: piece[0]):
+        yield [np.concatenate(column) for column in zip(*(columns for _, columns in some))]
+
+
+def _searched(rules: PassageRules, batches: Batches) -> Batches:
     """A chain of one seed for each passage found among holders of that seed."""
-    holders = holders.sort_by([("doc_id", "ascending"), ("start", "ascending")])
-    ids, starts, is_open, follows_open = (
-        holders[name].to_numpy() for name in ("doc_id", "start", "is_open", "follows_open")
-    )
-    rows = np.frombuffer(b"".join(holders["words"].to_pylist()), np.uint32).reshape(len(ids), -1)
     limits = rules.min_words, rules.min_similarity, rules.max_gap_edits
-    found = []
-    for own, source in crowds.passage_pairs(rows, ids, is_open, follows_open, limits):
-        seed = chaining.Anchor(int(starts[own]), int(starts[source]), rules.seed_words)
-        extent = seed.start, seed.end, seed.source_start, seed.source_end
-        found.append((int(ids[own]), int(ids[source]), *extent, [seed]))
-    return pa.Table.from_batches([_batch_of(found, _CHAINS)])
+    for ids, starts, is_open, follows_open, rows in _meetings(batches):
+        found = []
+        for own, source in crowds.passage_pairs(rows, ids, is_open, follows_open, limits):
+            seed = chaining.Anchor(int(starts[own]), int(starts[source]), rules.seed_words)
+            extent = seed.start, seed.end, seed.source_start, seed.source_end
+            found.append((int(ids[own]), int(ids[source]), *extent, [seed]))
+        if found:
+            yield _batch_of(found, _CHAINS)
 
 
-def _crowded_chains(places: DataFrame, corpus: DataFrame, rules: PassageRules) -> DataFrame:
+def _crowded_chains(
+    places: DataFrame, corpus: DataFrame, rules: PassageRules, seeding: Seeding, folder: str
+) -> DataFrame:
     """Search each crowded seed's holders, two blocks at a time so that any two holders meet."""
-    placed = corpus.join(places.hint("merge"), "doc_id")
-    holders = map_batches(placed, partial(_surrounded, rules), _SURROUNDED)
-    n_blocks = F.greatest("n_blocks", F.lit(2))
-    block = F.pmod(F.hash("doc_id", "start"), n_blocks)
-    others = F.array_remove(F.sequence(F.lit(0), n_blocks - 1), block)
-    blocks = F.transform(others, lambda other: F.sort_array(F.array(block, other)))
-    grouped = holders.withColumn("blocks", F.explode(blocks)).groupBy("seed", "blocks")
-    return grouped.applyInArrow(lambda some: _searched(rules, some), from_arrow_schema(_CHAINS))
+    block, other = F.pmod(F.hash("doc_id", "start"), F.col("n_blocks")), F.col("other")
+    meeting = F.xxhash64("seed", F.least(block, other), F.greatest(block, other))
+    invited = (
+        sifted(places, places.where("is_open"), "seed")
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
+        .where(block != other)
+        .select(_part_of("doc_id", seeding).alias("part"), meeting.alias("meeting"), *_HOLDER)
+    )
+    n_bytes = invited.count() * 4 * (rules.seed_words + 2 * MARGIN)
+    n_turns = n_bytes // max(2 * seeding.n_parts * PART_BYTES, MIN_TURN_BYTES) + 1
 
+    def searched(turn: int) -> DataFrame:
+        due = invited.where(F.pmod("meeting", F.lit(n_turns)) == turn)
+        holders = map_group_pairs(corpus, due, "part", partial(_surrounded, rules), _SURROUNDED)
+        met = holders.repartition(seeding.n_parts, "meeting")
+        ordered = met.sortWithinPartitions("meeting", "doc_id", "start")
+        return stored(map_batches(ordered, partial(_searched, rules), _CHAINS), folder)
+
+    return reduce(DataFrame.union, map(searched, range(n_turns)))
 
-def _passages(corpus: DataFrame, rules: PassageRules) -> DataFrame:
-    with temporary_folder(corpus.sparkSession) as folder:
 
-        def aligned(chains: DataFrame) -> DataFrame:
-            ready = _with_excerpts(stored(chains, folder), corpus, folder)
-            return map_batches(ready, partial(_aligned, rules), _PASSAGES)
+def _seeded(
+    corpus: DataFrame, rules: PassageRules, seeding: Seeding, folder: str
+) -> tuple[DataFrame, DataFrame]:
+    """The chains of shared seeds, and the crowded seeds, which have met only their first holder."""
+    spark = corpus.sparkSession
+    with temporary_folder(spark) as scratch:
+        with temporary_folder(spark) as counted:
+            needed = stored(seeds.needed_seeds(corpus, seeding), counted)
+            places = stored(seeds.places_of(needed, corpus, seeding), scratch)
+        sources = stored(seeds.sources_of(places, seeding), scratch)
+        chains = map_group_pairs(places, sources, "part", partial(_chains, rules, seeding), _CHAINS)
+        return stored(chains, folder), stored(seeds.crowded_seeds(places, sources), folder)
 
-        shared = _shared_seeds(corpus, rules, folder)
-        matched, crowded = _matched_seeds(shared, rules, folder)
-        found = aligned(map_batches(matched, partial(_chains, rules), _CHAINS))
+
+def _passages(corpus: DataFrame, rules: PassageRules) -> DataFrame:
+    spark = corpus.sparkSession
+    n_bytes = corpus.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_parts = max(math.ceil(n_bytes / PART_BYTES), spark.sparkContext.defaultParallelism)
+    seeding = Seeding(rules.seed_words, rules.min_words, rules.seed_window, rules.crowd, n_parts)
+    dealt = corpus.withColumn("part", _part_of("doc_id", seeding))
+    with temporary_folder(spark) as folder, overridden(spark, _SMALL_BATCHES):
+        chains, crowded = _seeded(dealt, rules, seeding, folder)
+        found = _along(chains, dealt, rules, seeding, folder)
         if not crowded.isEmpty():
-            found = stored(found, folder)
-            places = stored(_crowded_places(shared, crowded, found, rules), folder)
-            found = found.union(aligned(_crowded_chains(places, corpus, rules)))
+            places = stored(_crowded_places(crowded, found, rules), folder)
+            chains = _crowded_chains(places, dealt, rules, seeding, folder)
+            found = found.union(_along(chains, dealt, rules, seeding, folder))
         return stored(found.distinct())
 
 
@@ -358,7 +315,7 @@ def _without_words(text: pa.Array, passages: pa.Array) -> pa.Array:
     rows, results = pa.record_batch({"text": text, "passages": passages}), []
     for batch in sliced([rows], "text", BATCH_BYTES):
         data, bounds = flat_bytes(batch["text"])
-        starts, _, word_bounds = _word_extents(data, bounds)
+        starts, _, word_bounds = word_extents(data, bounds)
         extents = zip(pairwise(bounds), pairwise(word_bounds), batch["passages"].to_pylist())
         for (begin, end), (first_word, end_word), found in extents:
             kept, removed = data[begin:end], np.zeros(end_word - first_word, bool)

@@ -10,7 +10,8 @@ from importlib.resources.abc import Traversable
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.types import StructType
 
 from pacegate.storage import files
 
@@ -38,6 +39,10 @@ def _ship_package(spark: SparkSession) -> None:
     spark.sparkContext.addPyFile(path)
 
 
+def _struct(schema: str | pa.Schema) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else from_arrow_schema(schema)
+
+
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: str | pa.Schema
 ) -> DataFrame:
@@ -46,3 +51,39 @@ def map_batches(
     return rows.mapInArrow(
         function, schema if isinstance(schema, str) else from_arrow_schema(schema)
     )
+
+
+def map_groups(
+    rows: DataFrame,
+    keys: list[str],
+    function: Callable[[Batches], Batches],
+    schema: str | pa.Schema,
+) -> DataFrame:
+    """``applyInArrow`` for a function of this package that takes a group batch by batch."""
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from function(batches)
+
+    _ship_package(rows.sparkSession)
+    return rows.groupBy(*keys).applyInArrow(apply, _struct(schema))
+
+
+def map_group_pairs(
+    left: DataFrame,
+    right: DataFrame,
+    key: str,
+    function: Callable[[pa.Table, pa.Table], Batches],
+    schema: str | pa.Schema,
+) -> DataFrame:
+    """Apply a function of this package to the rows of each key that both tables have."""
+    struct = _struct(schema)
+    result = to_arrow_schema(struct)
+
+    def apply(some: pa.Table, others: pa.Table) -> pa.Table:
+        batches = function(some, others) if some.num_rows and others.num_rows else ()
+        return pa.Table.from_batches([batch.cast(result) for batch in batches], result)
+
+    _ship_package(left.sparkSession)
+    # New names for the same columns keep two tables of one origin apart.
+    others = right.select(*(right[name].alias(name) for name in right.columns))
+    return left.groupBy(key).cogroup(others.groupBy(key)).applyInArrow(apply, struct)

@@ -1,13 +1,15 @@
 from itertools import combinations, pairwise
 from math import inf
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 
-from pacegate.llm import chaining, crowds
+from pacegate.llm import blocks, chaining, crowds, seeds
 from pacegate.llm.passages import PassageRules, remove_repeated_passages
 from pacegate.llm.queries import repeated_passage_report
 from pacegate.llm.rows import read_table
@@ -237,6 +239,60 @@ def test_a_single_exact_repeat_is_found_though_others_hold_its_parts_earlier(spa
     assert [i for i in range(3, len(parts), 4) if found[i].n_removed < len(parts[i])] == []
 
 
+def test_seeds_are_shuffled_in_a_few_bytes_each(spark):
+    def shuffled_bytes():
+        context = spark.sparkContext._jsc.sc()
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    random, n_texts, n_words = Random(9), 200, 1000
+    docs = documents(spark, numbered([text_of(random, n_words) for _ in range(n_texts)]))
+    docs = docs.repartition(spark.sparkContext.defaultParallelism).localCheckpoint()
+    before, steps, write = shuffled_bytes(), [], DataFrameWriter.parquet
+
+    def write_and_note(*arguments, **options):
+        write(*arguments, **options)
+        steps.append(shuffled_bytes())
+
+    with patch.object(DataFrameWriter, "parquet", write_and_note):
+        assert remove_repeated_passages(docs).where("n_removed = 0").count() == n_texts
+    assert 0 < np.diff([before, *steps]).max() < 16 * n_texts * n_words
+
+
+def test_searching_crowds_in_turns_and_small_parts_changes_nothing(spark, monkeypatch):
+    random = Random(10)
+    passage = prose(random, 60)
+    parts = [*[passage[:38], passage[-38:]] * 12, passage, replaced(passage, [30])]
+    docs = documents(spark, among_fresh_words(random, parts))
+    at_once = by_id(remove_repeated_passages(docs))
+
+    monkeypatch.setattr("pacegate.llm.passages.PART_BYTES", 1000)
+    monkeypatch.setattr("pacegate.llm.passages.MIN_TURN_BYTES", 50_000)
+    assert by_id(remove_repeated_passages(docs)) == at_once
+    assert at_once[len(parts) - 1].n_removed >= 60
+
+
+def test_a_frequent_seed_is_judged_alike_in_one_step_and_in_many(monkeypatch):
+    random = np.random.default_rng(11)
+    hashes = np.append(random.integers(300, size=600), np.zeros(400, int))
+    sides = np.where(random.random(1000) < 0.1, random.integers(3, size=1000), 1)
+    every = blocks.records(seeds._SEED, hashes, sides, random.integers(4, size=1000))
+    expected = [
+        (part, seed)
+        for part, seed in sorted(set(every[["part", "seed"]].tolist()))
+        if len(own := sides[hashes == seed]) > 1 and (own.min() == 0 or own.min() < own.max())
+    ]
+    for step in (1000, 50):
+        monkeypatch.setattr(seeds, "SEEDS_PER_STEP", step)
+        sent = (blocks.packed(some, np.zeros(50, int)) for some in np.split(every, 20))
+        (answer,) = seeds._needed_seeds(sent)
+        assert expected == [
+            (part, seed)
+            for k, part in enumerate(answer["part"].to_pylist())
+            for seed in blocks.unpacked(answer.slice(k, 1), np.dtype("u8")).tolist()
+        ]
+
+
 def test_the_sample_loses_its_repeats_and_nothing_else(spark, sample):
     texts = stored_texts(sample)
     found = by_id(remove_repeated_passages(read_table(spark, sample, "documents")))
