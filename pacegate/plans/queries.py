@@ -6,7 +6,6 @@ from typing import Unpack
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pacegate.detection import traces
 from pacegate.ingest.history import import_history
 from pacegate.records.entries import AVERAGE, INSTANTANEOUS, type_count
 from pacegate.records.store import ViolationStore
@@ -53,7 +52,7 @@ def run_enforcement_end_to_end(
     cameras = store_cameras(job.data.cameras, job.output)
     registry = store_registry(job.data.registrations, job.output)
     store = import_history(job.data.historic_violations, job.output, keep_stored=True)
-    job.run_into(store, traces.violations(job.camera_feeds(), cameras))
+    job.run_into(store, job.trace_violations(job.camera_feeds(), cameras))
     return _daily_overview(store.documents(), registry)
 
 
@@ -87,5 +86,5 @@ def publish_then_detect(
     unsent = folder.save("unsent_passages", camera_messages.unsendable(passages))
     log.info("%d passages lack a plate, a time or a known feed and were not sent", unsent.count())
 
-    job.run_into(store, traces.violations(job.camera_feeds(arrival="sent_at"), job.cameras))
+    job.run_into(store, job.trace_violations(job.camera_feeds(arrival="sent_at"), job.cameras))
     return store.violations()

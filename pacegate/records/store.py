@@ -15,7 +15,7 @@ from pacegate.records.entries import (
 )
 from pacegate.sources.schemas import documents_with
 from pacegate.storage.files import make_folder
-from pacegate.storage.tables import Output, cached
+from pacegate.storage.tables import Output, cached, freeing_shuffles
 
 log = logging.getLogger(__name__)
 
@@ -45,7 +45,8 @@ class ViolationStore(StoredDocuments):
     def start_from(self, documents: DataFrame) -> None:
         """Fill a new store. One that has been written before is left as it is."""
         if not self.table.exists():
-            self.table.create(documents)
+            with freeing_shuffles(self.spark):
+                self.table.create(documents)
 
     def start_empty(self) -> None:
         """Make sure that there is a store, which readers can open before its first violation."""
@@ -73,7 +74,8 @@ class ViolationStore(StoredDocuments):
     def fold(self) -> None:
         """Move the added violations into their stored records."""
         if self.pending.dates():
-            n_new = self.merge(self.pending_violations())
+            with freeing_shuffles(self.spark):
+                n_new = self.merge(self.pending_violations())
             self.pending.clear()
             log.info("Folded %d new violations into their records", n_new)
 

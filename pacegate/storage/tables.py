@@ -7,7 +7,7 @@ a time.
 import uuid
 from collections.abc import Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from datetime import date
 
@@ -49,6 +49,11 @@ def read_parquet(spark: SparkSession, schema: str, *paths: str, **options: str)
         return spark.read.schema(schema).options(**options).parquet(*paths)
 
 
+def freeing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which each action frees its shuffle files as soon as it ends."""
+    return overridden(spark, {_FREE_SHUFFLES: True})
+
+
 def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute rows once into a new table, under ``folder`` or in a scratch folder.
 
@@ -57,7 +62,7 @@ def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{folder or files.scratch_folder(spark)}/{uuid.uuid4().hex}"
-    with overridden(spark, {_FREE_SHUFFLES: True}):
+    with freeing_shuffles(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 

@@ -1,5 +1,6 @@
 """A streaming job's surroundings: its input, its output folder and its saved progress."""
 
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 from functools import cached_property, reduce
 from typing import Annotated, TypedDict
@@ -7,7 +8,8 @@ from typing import Annotated, TypedDict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from pacegate.detection.readings import Feeds
+from pacegate.detection import traces
+from pacegate.detection.readings import MATCH_WINDOW, AverageMethod, Feeds
 from pacegate.functions.parsing import time_parameter
 from pacegate.records.store import ViolationStore
 from pacegate.sources import camera_messages, feed_messages
@@ -15,10 +17,11 @@ from pacegate.sources.dataset import Dataset
 from pacegate.sources.topics import BATCH_MB, open_topics
 from pacegate.storage.files import checkpoint
 from pacegate.storage.tables import Output
-from pacegate.streaming.lateness import ALLOWANCE, punctual
+from pacegate.streaming.lateness import ALLOWANCE, punctual, watermark_delay
+from pacegate.streaming.matching import Matching
 from pacegate.streaming.replay import Replay
 from pacegate.streaming.runner import run_streams
-from pacegate.streaming.sinks import Carryover, store_sink
+from pacegate.streaming.sinks import Carryover, store_writer
 
 REPLAY_BATCHES = 2
 
@@ -138,6 +141,27 @@ class StreamJob:
         """A place in the saved progress for rows that one batch leaves to the next."""
         return Carryover(Output(self.spark, self.progress).table("carryover", schema))
 
+    def matching(
+        self, lanes: Sequence[DataFrame], rule: Callable[..., DataFrame], reach: timedelta
+    ) -> Matching:
+        """A rule over this job's punctual passages, which wait in its saved progress."""
+        delay = watermark_delay(self.allowance)
+        return Matching(lanes, rule, reach, delay, f"{self.progress}/held")
+
+    def trace_violations(
+        self,
+        feeds: Feeds,
+        cameras: DataFrame,
+        window: timedelta = MATCH_WINDOW,
+        method: AverageMethod = "mean_speed",
+    ) -> Matching:
+        """The three-camera rule over this job's feeds. A trace lasts two windows at most."""
+
+        def rule(*passages: DataFrame) -> DataFrame:
+            return traces.violations(Feeds(*passages), cameras, window, method)
+
+        return self.matching(feeds, rule, 2 * window)
+
     def run(self, waits_for_watermark: bool = False, **sinks: DataStreamWriter) -> None:
         """Run named sinks over the input that was taken from this job."""
         run_streams(
@@ -149,10 +173,10 @@ class StreamJob:
             waits_for_watermark=waits_for_watermark,
         )
 
-    def run_into(self, store: ViolationStore, violations: DataFrame, echo_rows: int = 0) -> None:
+    def run_into(self, store: ViolationStore, violations: Matching, echo_rows: int = 0) -> None:
         """Add a stream of violations to a store, and fold them into its records at the end."""
         try:
-            self.run(store=store_sink(violations, store, echo_rows))
+            self.run(store=violations.sink(store_writer(store, echo_rows)))
         except KeyboardInterrupt:
             store.fold()
             raise

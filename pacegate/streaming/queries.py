@@ -41,7 +41,7 @@ def stream_detect_violations(
     """
     job = StreamJob(spark, data_dir, "detection", **options)
     store, window = ViolationStore(job.output), timedelta(minutes=window_minutes)
-    violations = traces.violations(job.camera_feeds(), job.cameras, window, method)
+    violations = job.trace_violations(job.camera_feeds(), job.cameras, window, method)
     job.run_into(store, violations, echo_rows if echo else 0)
     return store.violations()
 
@@ -75,7 +75,7 @@ def stream_upsert_daily_records(
     store.start_from(daily_records(initial))
     # They are counted now, since the data folder's store may be the one that is about to change.
     sizes = checkpoint(initial.groupBy(*RECORD_KEY).agg(F.count("*").alias("n_initial")))
-    job.run_into(store, traces.violations(job.passage_feeds(), job.cameras))
+    job.run_into(store, job.trace_violations(job.passage_feeds(), job.cameras))
     return (
         store.record_sizes("n_violations")
         .join(sizes, RECORD_KEY, "left")
@@ -101,7 +101,7 @@ def stream_resume_after_stop(
 
     def detect(until: str | None) -> None:
         job = StreamJob(spark, data_dir, "restart", output=folder.path, until=until, batches=1)
-        job.run_into(store, traces.violations(job.passage_feeds(), job.cameras))
+        job.run_into(store, job.trace_violations(job.passage_feeds(), job.cameras))
 
     at_stop = folder.table("at_stop", "car_plate STRING, violation_date DATE, n_at_stop BIGINT")
     if not at_stop.exists():

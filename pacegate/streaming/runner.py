@@ -19,6 +19,9 @@ STATE_SETTINGS = {
     "spark.sql.streaming.join.stateFormatVersion": "3",
 }
 
+# Every change of state is logged with the saved progress, and kept there for many batches.
+CHANGELOG_SETTINGS = {"spark.sql.streaming.stateStore.compression.codec": "zstd"}
+
 # Spark's usual way to write checkpoints guards against rival executors. A single process has
 # none, and on a local disk that way starts several child processes for every file.
 ONE_PROCESS_SETTINGS = {
@@ -42,7 +45,7 @@ def _unless_set(spark: SparkSession, group: Mapping[str, str]) -> dict[str, obje
 
 
 def _settings(spark: SparkSession, waits_for_watermark: bool) -> dict[str, object]:
-    settings = _unless_set(spark, STATE_SETTINGS)
+    settings = _unless_set(spark, STATE_SETTINGS) | _unless_set(spark, CHANGELOG_SETTINGS)
     if is_one_process(spark):
         settings |= _unless_set(spark, ONE_PROCESS_SETTINGS)
     settings[_BATCHES_WITHOUT_DATA] = waits_for_watermark

@@ -65,9 +65,7 @@ def upsert_sink(rows: DataFrame, table: Table, keys: list[str]) -> DataStreamWri
     return batch_sink(rows, lambda batch, _: table.upsert(batch, keys), "update")
 
 
-def store_sink(
-    violations: DataFrame, store: ViolationStore, echo_rows: int = 0
-) -> DataStreamWriter:
+def store_writer(store: ViolationStore, echo_rows: int = 0) -> BatchWriter:
     """Add each batch's violations to the store, and print up to ``echo_rows`` of them."""
 
     def add(batch: DataFrame, batch_id: int) -> None:
@@ -79,7 +77,7 @@ def store_sink(
             store.fold()
 
     store.start_empty()
-    return batch_sink(violations, add)
+    return add
 
 
 def write_batch_part(table: Table, rows: DataFrame, batch_id: int) -> DataFrame:
