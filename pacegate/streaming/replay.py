@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from pacegate.sources.topics import folder_stream
 from pacegate.storage import files
+from pacegate.storage.tables import freeing_shuffles
 from pacegate.streaming.runner import Delivery
 
-# The watermark moves, and state is cleared, between one delivery and the next.
+# The watermark moves, and state is cleared, between one delivery and the next. Until then the state
+# holds the whole delivery, and each row costs more the more rows a core's share of it has.
 ROWS_PER_DELIVERY = 200_000_000
+ROWS_PER_CORE = 1_000_000
 
 # Each task may meet every span. With more spans than this, rows are gathered by span first.
 MAX_SPANS_PER_TASK = 8
@@ -93,7 +96,8 @@ class Replay:
         n_rows = rows.count()
         if not n_rows:
             return []
-        n_spans = max(at_least, math.ceil(n_rows / ROWS_PER_DELIVERY))
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        n_spans = max(at_least, math.ceil(n_rows / min(ROWS_PER_DELIVERY, ROWS_PER_CORE * cores)))
         shares = [span / n_spans for span in range(1, n_spans + 1)]
         quantiles = F.percentile_approx(arrival, shares, _SAMPLES_PER_SPAN * n_spans)
         ends, last = rows.agg(quantiles, F.max(arrival)).first()
@@ -105,5 +109,6 @@ class Replay:
             placed = placed.hint("rebalance", _SPAN)
         rows_per_file = max(n_rows // (n_spans * MIN_FILES_PER_SPAN), MIN_ROWS_PER_FILE)
         writer = placed.write.option("maxRecordsPerFile", rows_per_file).partitionBy(*folders)
-        writer.mode("overwrite").parquet(self._staged)
+        with freeing_shuffles(rows.sparkSession):
+            writer.mode("overwrite").parquet(self._staged)
         return self._spans(self._staged)

@@ -4,6 +4,7 @@ from datetime import timedelta
 from random import Random
 
 import pytest
+from pyspark import SparkContext
 
 from pacegate.streaming import replay
 from pacegate.streaming.replay import Replay
@@ -36,6 +37,13 @@ def test_a_large_archive_is_cut_into_more_batches_than_asked_for(archive, monkey
     assert len(batches) == 10 and sum(batches, []) == MINUTES
 
 
+def test_a_batch_brings_each_core_a_bounded_number_of_rows(archive, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4)
+    monkeypatch.setattr(replay, "ROWS_PER_CORE", 5)
+    batches = batches_of(archive, archive.deliveries(at_least=1))
+    assert [len(batch) for batch in batches] == [20] * 3 and sum(batches, []) == MINUTES
+
+
 def test_an_arrival_far_in_the_future_does_not_crowd_the_others_into_one_batch(spark, tmp_path):
     arrivals = [(minute, at("08:00", 27_000 if minute == 59 else minute)) for minute in MINUTES]
     archive = Replay(
