@@ -123,9 +123,13 @@ class StreamJob:
 
     def passages(self) -> DataFrame:
         """All punctual passages. Topics are watermarked first, so one that lags loses nothing."""
+        return reduce(DataFrame.union, self.passage_lanes())
+
+    def passage_lanes(self) -> Sequence[DataFrame]:
+        """All punctual passages, in a stream for each watermark: every topic, or the archive."""
         if self.topics:
-            return reduce(DataFrame.union, self.camera_feeds())
-        return self.punctual(self._sent_passages(), "archive", "sent_at")
+            return self.camera_feeds()
+        return [self.punctual(self._sent_passages(), "archive", "sent_at")]
 
     def punctual(self, passages: DataFrame, name: str, arrival: str | None = None) -> DataFrame:
         """The passages that arrive within the job's allowance. The others are counted by name."""

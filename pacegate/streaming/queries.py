@@ -21,7 +21,7 @@ from pacegate.storage.files import checkpoint
 from pacegate.storage.tables import Output
 from pacegate.streaming import feed, passages
 from pacegate.streaming.job import StreamJob, StreamOptions
-from pacegate.streaming.sinks import ECHOED_ROWS, append_sink, upsert_sink
+from pacegate.streaming.sinks import ECHOED_ROWS, append_sink, upsert_sink, write_batch_part
 
 
 def stream_detect_violations(
@@ -125,9 +125,15 @@ def stream_any_rule_violations(
     """
     job = StreamJob(spark, data_dir, "road_rule", **options)
     window = timedelta(minutes=window_minutes)
-    violations = segments.violations(job.passages(), job.cameras, window, "distance_speed")
-    table = job.output.table_for("live_road_violations", violations, "violation_date")
-    job.run(violations=append_sink(violations, table))
+
+    def violations(*lanes: DataFrame) -> DataFrame:
+        whole_road = reduce(DataFrame.union, lanes)
+        return segments.violations(whole_road, job.cameras, window, "distance_speed")
+
+    lanes = job.passage_lanes()
+    table = job.output.table_for("live_road_violations", violations(*lanes), "violation_date")
+    matching = job.matching(lanes, violations, window)
+    job.run(violations=matching.sink(partial(write_batch_part, table)))
     return table.read()
 
 

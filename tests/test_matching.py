@@ -6,8 +6,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from pacegate.records.store import ViolationStore
-from pacegate.streaming import matching, sinks
-from tests.builders import at, run
+from pacegate.streaming import matching, queries, sinks
+from tests.builders import at, passage, run
 from tests.results import rows, values
 from tests.test_live import FAST_AT_A, LEGAL, Road
 
@@ -48,3 +48,16 @@ def test_a_failure_after_merging_the_held_passages_loses_none(road, monkeypatch)
         outage.setattr(ViolationStore, "add", refuse)
         road.run()
     assert values(road.run(), "car_plate") == ["FAST"]
+
+
+def test_the_road_rule_keeps_one_state_and_writes_each_violation_once(road):
+    def found():
+        return values(road.run(queries.stream_any_rule_violations), "violation_type")
+
+    entry = passage("FAST", "A", at("08:00"), 120.0)
+    road.send(entry, passage("FAST", "B", at("08:00:20"), 80.0))
+    assert found() == ["average", "instantaneous"]
+
+    road.send(entry, {**entry, "producer_id": "C"}, passage("FAST", "B", at("08:00:20"), 130.0))
+    assert found() == ["average", "instantaneous", "instantaneous"]
+    assert stateful_steps(road, "road_rule/violations") == [("dedupe",)]
