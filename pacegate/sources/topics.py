@@ -14,7 +14,7 @@ from pyspark.sql.types import StructType
 
 from pacegate.sources import schemas
 from pacegate.storage import files
-from pacegate.storage.tables import read_parquet
+from pacegate.storage.tables import freeing_shuffles, read_parquet
 
 KAFKA_SCHEME = "kafka://"
 
@@ -23,6 +23,9 @@ KAFKA_SCHEME = "kafka://"
 BATCH_MB = 1024
 MESSAGE_BYTES = 200
 
+# Unless a size is given, a small cluster takes less, since its state has to hold the whole batch.
+BATCH_MB_PER_CORE = 24
+
 MESSAGES_PER_FILE = 1_000_000
 
 _SERVERS = "kafka.bootstrap.servers"
@@ -77,7 +80,8 @@ class FolderTopics:
         stamped = messages.withColumns({"received_at": F.now(), "name": F.col("topic")})
         writer = stamped.orderBy("name", "msg_id", "msg_key", "payload").write.partitionBy("name")
         with files.temporary_folder(self.spark, f"{self.path}/_unseen") as unseen:
-            writer.option("maxRecordsPerFile", MESSAGES_PER_FILE).mode("append").parquet(unseen)
+            with freeing_shuffles(self.spark):
+                writer.option("maxRecordsPerFile", MESSAGES_PER_FILE).mode("append").parquet(unseen)
             for topic in files.names_in(self.spark, unseen, "name=*"):
                 self._let_in(f"{unseen}/{topic}", f"{self.path}/{topic}")
 
@@ -116,6 +120,11 @@ class KafkaTopics:
 Topics = FolderTopics | KafkaTopics
 
 
+def fitting_batch_mb(spark: SparkSession) -> float:
+    """How much of a topic a job on this session's cores should take in one batch."""
+    return min(BATCH_MB, BATCH_MB_PER_CORE * spark.sparkContext.defaultParallelism)
+
+
 def open_topics(spark: SparkSession, broker: str, batch_mb: float = BATCH_MB) -> Topics:
     """The topics at ``kafka://host:port``, or in the folder that any other text names."""
     batch_bytes = math.ceil(batch_mb * 2**20)

@@ -14,7 +14,7 @@ from pacegate.functions.parsing import time_parameter
 from pacegate.records.store import ViolationStore
 from pacegate.sources import camera_messages, feed_messages
 from pacegate.sources.dataset import Dataset
-from pacegate.sources.topics import BATCH_MB, open_topics
+from pacegate.sources.topics import fitting_batch_mb, open_topics
 from pacegate.storage.files import checkpoint
 from pacegate.storage.tables import Output
 from pacegate.streaming.lateness import ALLOWANCE, punctual, watermark_delay
@@ -76,7 +76,8 @@ class StreamJob:
         self.data = Dataset(spark, data_dir)
         self.output = Output(spark, output)
         self.progress = (progress or f"{self.output.path}/progress") + f"/{name}"
-        self.topics = open_topics(spark, broker, batch_mb or BATCH_MB) if broker else None
+        batch_mb = batch_mb or fitting_batch_mb(spark)
+        self.topics = open_topics(spark, broker, batch_mb) if broker else None
         self.every = every
         self.arrival = "passed_at" if resent else "received_at"
         self.allowance = ALLOWANCE if allowance_hours is None else timedelta(hours=allowance_hours)

@@ -198,6 +198,18 @@ def test_a_published_backlog_is_detected_in_bounded_batches_and_only_once(
     assert road.spark.read.parquet(road.options["broker"]).count() == 27
 
 
+def test_a_backlog_is_cut_to_the_cores_unless_a_batch_size_is_given(road, monkeypatch, caplog):
+    caplog.set_level("INFO", "pacegate")
+    monkeypatch.setattr(topics, "MESSAGES_PER_FILE", 1)
+    monkeypatch.setattr(topics, "BATCH_MB_PER_CORE", 1e-6)
+    passages = [row for day in range(2) for row in run("FAST", at("08:00", day), *FAST_AT_A)]
+    write_tables(Path(road.data), passages=passages)
+
+    assert road.run(publish_then_detect).count() == 2
+    assert "Batch 0 has 3 rows" in caplog.messages and "Batch 1 has 3 rows" in caplog.messages
+    assert topics.open_topics(road.spark, road.options["broker"], 5).batch_bytes == 5 << 20
+
+
 def test_a_running_job_folds_its_violations_from_time_to_time(road, monkeypatch):
     monkeypatch.setattr(sinks, "BATCHES_PER_FOLD", 2)
     monkeypatch.setattr(ViolationStore, "fold", folds := MagicMock())
