@@ -46,6 +46,36 @@ def changes(values: np.ndarray) -> np.ndarray:
     return differs
 
 
+def first_of_each(values: np.ndarray) -> np.ndarray:
+    """Where each distinct value first occurs, in rising order."""
+    order = np.argsort(values)
+    return np.sort(np.minimum.reduceat(order, np.flatnonzero(changes(values[order]))))
+
+
+def _ranks(values: np.ndarray) -> np.ndarray:
+    order, ranks = np.argsort(values), np.empty(len(values), np.int64)
+    ranks[order] = np.cumsum(changes(values[order])) - 1
+    return ranks
+
+
+def order_by(*columns: np.ndarray) -> np.ndarray:
+    """An order by integer columns, the first foremost. Equal rows come in any order.
+
+    The columns are packed into one number, which sorts several times faster than they do.
+    """
+    keys, n_keys = np.zeros(len(columns[0]), np.int64), 1
+    if not len(keys):
+        return keys
+    for column in map(np.ascontiguousarray, columns):
+        least = column.min()
+        if (span := int(column.max()) - int(least) + 1) >> 31:
+            column, least, span = _ranks(column), 0, len(keys)
+        if n_keys * span >> 63:
+            keys, n_keys = _ranks(keys), len(keys)
+        keys, n_keys = keys * span + (column - least).astype(np.int64), n_keys * span
+    return np.argsort(keys)
+
+
 @lru_cache(maxsize=4)
 def _powers(base: int, bits: int) -> np.ndarray:
     return np.cumprod(np.full(1 << bits, base, np.uint64))
@@ -58,7 +88,8 @@ class RollingHash:
         bits = max(len(values).bit_length(), 20)
         self._inverses = _powers(pow(_BASE, -1, 1 << 64), bits)
         self._sums = np.zeros(len(values) + 1, np.uint64)
-        np.cumsum(values * _powers(_BASE, bits)[: len(values)], out=self._sums[1:])
+        np.multiply(values, _powers(_BASE, bits)[: len(values)], out=self._sums[1:])
+        np.cumsum(self._sums, out=self._sums)
 
     def between(self, starts: np.ndarray | slice, ends: np.ndarray | slice) -> np.ndarray:
         """The hash of each stretch from a start up to its end."""

@@ -23,7 +23,7 @@ def packed(items: np.ndarray, parts: np.ndarray) -> pa.RecordBatch:
     order = np.argsort(parts.astype(np.min_scalar_type(parts.max(initial=0))), kind="stable")
     parts, table = parts[order], items.take(order).view(np.uint8).reshape(-1, items.itemsize)
     firsts = np.flatnonzero(changes(parts))
-    blocks = [table[low:high].T.tobytes() for low, high in pairwise([*firsts, len(parts)])]
+    blocks = [table[low:high].T.copy().tobytes() for low, high in pairwise([*firsts, len(parts)])]
     return pa.record_batch(
         {"part": parts[firsts].astype(np.int32), "block": pa.array(blocks, pa.binary())}
     )

@@ -3,7 +3,7 @@
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from itertools import islice, pairwise, product
-from math import inf
+from math import ceil, inf
 from typing import NamedTuple
 
 # An alignment is extended until this many edits in a row have not paid off, or by this many words.
@@ -58,8 +58,8 @@ class PrefixMaximum:
 
     def offer(self, place: int, entry: tuple[float, int]) -> None:
         """Enter a score at a place, counted from 1."""
-        while place < len(self._nodes):
-            self._nodes[place] = max(self._nodes[place], entry)
+        while place < len(self._nodes) and self._nodes[place] < entry:
+            self._nodes[place] = entry
             place += place & -place
 
     def best(self, places: int) -> tuple[float, int]:
@@ -77,18 +77,23 @@ def thinned(anchors: list[Anchor], min_length: int) -> list[Anchor]:
     Text that repeats itself matches its source anew with every period, on another diagonal.
     """
     cover: list[Anchor] = []
+    ends = [0, 0]
     for anchor in anchors:
-        if anchor.length >= min_length and (not cover or anchor.end > cover[-1].end):
-            while cover and anchor.start <= max(cover[-1].start, *(a.end for a in cover[-2:-1]), 0):
-                cover.pop()
+        start, _, length = anchor
+        if length >= min_length and start + length > ends[-1]:
+            while cover and (start <= ends[-2] or start <= cover[-1].start):
+                del cover[-1], ends[-1]
             cover.append(anchor)
+            ends.append(start + length)
     starts = [anchor.start for anchor in cover]
 
-    def is_covered(position: int) -> bool:
-        return (i := bisect_right(starts, position)) > 0 and position < cover[i - 1].end
+    def is_covered(start: int, end: int) -> bool:
+        while start < end and (reach := ends[bisect_right(starts, start) + 1]) > start:
+            start = reach
+        return start >= end
 
     short = (anchor for anchor in anchors if anchor.length < min_length)
-    return sorted([*cover, *(a for a in short if not all(map(is_covered, range(a.start, a.end))))])
+    return sorted([*cover, *(a for a in short if not is_covered(a.start, a.end))])
 
 
 def chains(anchors: list[Anchor], gap_cost: float) -> Iterator[list[Anchor]]:
@@ -99,6 +104,9 @@ def chains(anchors: list[Anchor], gap_cost: float) -> Iterator[list[Anchor]]:
     later, so the best predecessor is a prefix maximum over source positions, in logarithmic time
     (Abouelhoda and Ohlebusch, J. Discrete Algorithms 2005).
     """
+    if len(anchors) == 1:
+        yield anchors
+        return
     source_ends = sorted({anchor.source_end for anchor in anchors})
     unfinished = sorted(range(len(anchors)), key=lambda i: -anchors[i].end)
     tree, scores, previous = PrefixMaximum(len(source_ends)), [], []
@@ -134,22 +142,45 @@ def _wavefronts(words: Sequence, source: Sequence) -> Iterator[dict[int, int]]:
         yield front
         following = dict(front)
         for diagonal, at in front.items():
-            for moved, reach in ((diagonal, at + 1), (diagonal - 1, at + 1), (diagonal + 1, at)):
-                if following.get(moved, -1) < reach <= n_words and reach + moved <= n_source:
-                    following[moved] = reach
+            has_source = at + diagonal < n_source
+            if at < n_words:
+                if has_source and following[diagonal] <= at:
+                    following[diagonal] = at + 1
+                if following.get(diagonal - 1, -1) <= at:
+                    following[diagonal - 1] = at + 1
+            if has_source and following.get(diagonal + 1, -1) < at:
+                following[diagonal + 1] = at
         front = following
 
 
 def edit_distance(words: Sequence, source: Sequence, limit: int) -> float:
     """The fewest insertions, deletions and replacements of words; infinite over the limit."""
+    n_shared = sum(map(set(source).__contains__, words))
+    if (least := max(len(words), len(source)) - n_shared) > limit:
+        return inf
+    if not n_shared:
+        return least
     for edits, front in enumerate(islice(_wavefronts(words, source), limit + 1)):
         if front.get(len(source) - len(words)) == len(words):
             return edits
     return inf
 
 
+def _may_pay_off(words: Sequence, source: Sequence, at: int, min_similarity: float) -> bool:
+    """Whether edits from the first difference on may be made up for by a run of equal words."""
+    run = ceil(min_similarity / max(1 - min_similarity, 0.125) - 1e-9)
+
+    def runs(text: Sequence) -> Iterator[tuple]:
+        return zip(*(text[at + k : at + (PATIENCE + 1) * run] for k in range(run)))
+
+    return run < 1 or not set(runs(words)).isdisjoint(runs(source))
+
+
 def _extension(words: Sequence, source: Sequence, min_similarity: float) -> tuple[int, int, int]:
     """The words, source words and edits of the best aligned prefixes that are similar enough."""
+    n_equal = next(_wavefronts(words, source))[0]
+    if not _may_pay_off(words, source, n_equal, min_similarity):
+        return n_equal, n_equal, 0
     best, best_score = (0, 0, 0), 0.0
     for edits, front in enumerate(_wavefronts(words, source)):
         paired, _, at, diagonal = max((min(at, at + d), -abs(d), at, d) for d, at in front.items())
@@ -191,11 +222,14 @@ def align(
     Anchors are checked against the words, gaps are aligned, and both ends are extended. A chain
     that is not similar enough as a whole, or has too wide a gap, is split at its worst gap.
     """
-    n_shared = sum(map(set(pairwise(source)).__contains__, pairwise(words)))
-    if n_shared < min_shared_pairs(min_words, min_similarity):
-        return
     limits = min_words, min_similarity, max_gap_edits
     chain = [a for a in chain if words[a.start : a.end] == source[a.source_start : a.source_end]]
+    n_pairs = min_shared_pairs(min_words, min_similarity)
+    if (
+        sum(anchor.length - 1 for anchor in chain) < n_pairs
+        and sum(map(set(pairwise(source)).__contains__, pairwise(words))) < n_pairs
+    ):
+        return
     gaps = [
         edit_distance(words[a.end : b.start], source[a.source_end : b.source_start], max_gap_edits)
         for a, b in pairwise(chain)

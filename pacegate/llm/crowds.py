@@ -4,30 +4,44 @@ Each holder is a row of word hashes with the seed in its middle. Two bounds, on
 and on common subsequences, rule out only pairs that cannot make a passage. The rest are aligned.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from functools import cache
-from itertools import pairwise
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 
 from pacegate.llm import chaining
-from pacegate.llm.batches import changes, ranges
+from pacegate.llm.batches import changes, order_by, ranges
 
 # The words of a row on either side of its seed: one for each bit of a machine word.
 SIDE = 64
 
 POSTINGS_PER_STEP = 1 << 20
-PAIRS_PER_STEP = 1 << 12
+PAIRS_PER_STEP = 1 << 13
 PROBES_PER_STEP = 1 << 7
+PROBES_PER_GRID = 1 << 5
+MAX_TABLE_BITS = 22
 
 _BITS = np.uint64(1) << np.arange(SIDE, dtype=np.uint64)
 _OUTWARD = slice(SIDE - 1, None, -1), slice(-SIDE, None)
 
 
 def _word_pairs(rows: np.ndarray) -> np.ndarray:
-    """A hash of each two adjacent words, in the upper half of 64 bits."""
-    return (rows[:, :-1] * np.uint32(0x9E3779B1) + rows[:, 1:]).astype(np.int64) << 32
+    """A hash of each two adjacent words."""
+    return (rows[:, :-1] * np.uint32(0x9E3779B1) + rows[:, 1:]) * np.uint32(0x85EBCA6B)
+
+
+def _may_occur(
+    pairs: np.ndarray, limits: np.ndarray, known: np.ndarray, ranks: np.ndarray
+) -> np.ndarray:
+    """Whether a known row that ranks below a row's limit may hold each word pair of that row."""
+    bits = min(known.size.bit_length() + 3, MAX_TABLE_BITS)
+    least, shift = np.full(1 << bits, limits.max(), np.int32), np.uint32(32 - bits)
+    ranks = np.repeat(ranks.astype(np.int32), known.shape[1])
+    np.minimum.at(least, (known.ravel() >> shift).astype(np.intp), ranks)
+    return least.take(pairs >> shift) < limits.astype(np.int32)[:, None]
 
 
 def _sharing(
@@ -35,25 +49,46 @@ def _sharing(
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The probes and the holders below their limits that may share ``n_pairs`` word pairs.
 
-    A probe's commonest pairs, fewer than ``n_pairs``, are taken as shared rather than looked up.
+    Rows that share too few with all the others together are left out of the index. A probe's
+    commonest pairs, fewer than ``n_pairs``, are taken as shared rather than looked up, and a
+    pair that it repeats is looked up once.
     """
     if not len(probes) or not len(holders):
         return
-    index = np.sort(_word_pairs(rows[holders]) | holders[:, None], axis=None)
+    asked, held = _word_pairs(rows[probes]), _word_pairs(rows[holders])
+    is_held = _may_occur(asked, limits[probes], held, holders)
+    if not (is_kept := is_held.sum(axis=1) >= n_pairs).any():
+        return
+    probes, asked, is_held = probes[is_kept], asked[is_kept], is_held[is_kept]
+    is_asked = _may_occur(held, -holders, asked, -limits[probes])
+    is_asked[is_asked.sum(axis=1) < n_pairs] = False
+    at = np.flatnonzero(is_asked)
+    index = np.sort(held.take(at).astype(np.int64) << 32 | holders[at // held.shape[1]])
     index = index[changes(index)]
-    for some in np.array_split(probes, len(probes) * rows.shape[1] // POSTINGS_PER_STEP + 1):
-        pairs = _word_pairs(rows[some])
-        firsts = np.searchsorted(index, pairs)
-        sizes = np.searchsorted(index, pairs | limits[some, None]) - firsts
+    for first in range(0, len(probes), step := POSTINGS_PER_STEP // rows.shape[1]):
+        some, pairs = probes[first : first + step], asked[first : first + step]
+        at = np.flatnonzero(is_held[first : first + step])
+        wanted = np.sort(pairs.take(at).astype(np.int64) << 32 | at)
+        wanted -= (at := wanted & 0xFFFFFFFF)
+        row = at // pairs.shape[1]
+        firsts, sizes, repeats = np.zeros((3, *pairs.shape), np.int64)
+        firsts.put(at, np.searchsorted(index, wanted))
+        sizes.put(at, np.searchsorted(index, wanted | limits[some][row]))
+        sizes -= firsts
+        distinct = np.flatnonzero(changes(wanted | row))
+        repeats.put(at[distinct], np.diff(distinct, append=len(at)))
         nth = np.sort(sizes)[:, -min(n_pairs, sizes.shape[1])]
         is_common = sizes > np.maximum(nth, sizes.max(axis=1) // 32)[:, None]
-        sizes[is_common] = 0
+        sizes[is_common | (repeats == 0)] = 0
         missing, totals = n_pairs - is_common.sum(axis=1), sizes.sum(axis=1)
         cuts = np.flatnonzero(changes(np.cumsum(totals) // POSTINGS_PER_STEP))
         for low, high in pairwise([*cuts, len(some)]):
-            found = index[ranges(firsts[low:high].ravel(), sizes[low:high].ravel())] & 0xFFFFFFFF
-            found |= np.repeat(np.arange(low, high) << 32, totals[low:high])
-            found, counts = np.unique(found, return_counts=True)
+            n_found = sizes[low:high].ravel()
+            found = (index[ranges(firsts[low:high].ravel(), n_found)] & 0xFFFFFFFF) << 16
+            found |= np.repeat(np.arange(low, high)[:, None] << 48 | repeats[low:high], n_found)
+            found.sort()
+            distinct = np.flatnonzero(changes(found >> 16))
+            found, counts = found[distinct] >> 16, np.add.reduceat(found & 0xFFFF, distinct)
             if len(found := found[counts >= missing[found >> 32]]):
                 yield some[found >> 32], found & 0xFFFFFFFF
 
@@ -63,56 +98,149 @@ def _numbered(rows: np.ndarray) -> np.ndarray:
     return pa.array(rows.ravel()).dictionary_encode().indices.to_numpy().reshape(rows.shape)
 
 
-def _equal_words(side: np.ndarray, own: np.ndarray, other: np.ndarray) -> Iterator[np.ndarray]:
-    """For each numbered word of the other rows, a bit for each place where the own row has it.
+def _tables(probes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The line of each numbered word, and by line and probe a bit for each place that has it.
 
-    The bits are looked up in a table for each own row, which all its pairs share.
+    Other words have line 0, without bits; the last entry stands for all greater numbers.
     """
+    known, lines = np.unique(probes, return_inverse=True)
+    line_of = np.zeros(known[-1] + 2, np.uint16)
+    line_of[known] = np.arange(len(known)) + 1
+    tables = np.zeros((len(known) + 1, len(probes)), np.uint64)
+    cells = (lines.reshape(probes.shape) + 1) * len(probes) + np.arange(len(probes))[:, None]
+    np.add.at(tables.ravel(), cells.ravel(), np.tile(_BITS, len(probes)))
+    return line_of, tables
+
+
+def _equal_words(side: np.ndarray, own: np.ndarray, other: np.ndarray) -> Iterator[np.ndarray]:
+    """For each numbered word of the other rows, a bit for each place where the own row has it."""
     is_first = changes(own)
-    probes, words = side[own[is_first]], side[other].T
-    known = np.unique(probes)
-    column = np.zeros(max(known[-1], words.max()) + 1, np.uint16)
-    column[known] = np.arange(len(known)) + 1
-    origins = np.arange(len(probes)) * (len(known) + 1)
-    tables = np.zeros(len(probes) * (len(known) + 1), np.uint64)
-    np.add.at(tables, (origins[:, None] + column[probes]).ravel(), np.tile(_BITS, len(probes)))
-    origins = origins[np.cumsum(is_first) - 1]
-    return (tables.take(origins + column.take(word)) for word in words)
+    (line_of, tables), probe = _tables(side[own[is_first]]), np.cumsum(is_first) - 1
+    lines, width = line_of.take(side[other], mode="clip").T, np.intp(tables.shape[1])
+    return (tables.take(line * width + probe) for line in lines)
 
 
 def _common_lengths(masks: Iterable[np.ndarray], n_pairs: int) -> np.ndarray:
     """The longest common subsequence of each pair's first 0 to ``SIDE`` words (Hyyrö 2004)."""
     unused, lengths = np.full(n_pairs, ~np.uint64(0)), np.zeros((SIDE + 1, n_pairs), np.uint8)
-    for k, mask in enumerate(masks, 1):
-        taken = unused & mask
-        unused = (unused + taken) | (unused - taken)
-        np.bitwise_count(unused << np.uint64(SIDE - k), out=lengths[k])
+    spare = np.empty_like(unused)
+    for k, taken in enumerate(masks, 1):
+        taken &= unused
+        np.add(unused, taken, out=spare)
+        unused -= taken
+        unused |= spare
+        np.bitwise_count(np.left_shift(unused, np.uint64(SIDE - k), out=spare), out=lengths[k])
     return np.arange(SIDE + 1, dtype=np.uint8)[:, None] - lengths
 
 
+def _may_suffice(
+    left: np.ndarray, right: np.ndarray, n_core: np.ndarray | int, limits: tuple
+) -> np.ndarray:
+    """Whether enough words match if each side goes as far as the other's best can make up for."""
+    (min_words, min_similarity, _), unit = limits, np.int16(128)
+    costs = (np.arange(SIDE + 1)[:, None] * min_similarity * unit).astype(np.int16)
+    gains = [side * unit - costs for side in (left, right)]
+    credit = np.ceil(n_core * (1 - min_similarity) * unit + 1).clip(0, SIDE * unit).astype(np.int16)
+    reaches = (
+        (side * (gain >= -(other.max(axis=0) + credit))).max(axis=0)
+        for side, gain, other in zip((left, right), gains, gains[::-1])
+    )
+    return sum(reaches).astype(np.int64) + n_core >= min_words
+
+
+def _bounds(
+    left: np.ndarray, right: np.ndarray, n_core: np.ndarray | int, limits: tuple
+) -> np.ndarray:
+    """The most matches of a passage around a core with these common lengths at its sides, or 0."""
+    (min_words, min_similarity, _), bounds = limits, np.zeros(left.shape[1], np.int64)
+    if not len(some := np.flatnonzero(_may_suffice(left, right, n_core, limits))):
+        return bounds
+    left, right = left.take(some, axis=1), right.take(some, axis=1)
+    n_core = n_core[some] if np.ndim(n_core) else n_core
+    lengths = np.arange(2 * SIDE + 1)[:, None] + n_core
+    required = np.maximum(np.ceil(lengths * min_similarity - 1e-9), min_words) - n_core
+    most = np.zeros((len(lengths), len(some)), np.uint8)
+    for k in range(SIDE + 1):
+        np.maximum(most[k : k + SIDE + 1], left[k] + right, out=most[k : k + SIDE + 1])
+    suffices = most >= required.clip(0, 255).astype(np.uint8)
+    bounds[some] = (most * suffices).max(axis=0) + n_core * suffices.any(axis=0)
+    return bounds
+
+
+def _grid_bounds(
+    rows: np.ndarray, probes: np.ndarray, holders: np.ndarray, limits: tuple
+) -> np.ndarray:
+    """The bounds of every holder with every probe. One lookup of a word serves all the probes."""
+    sides = [(rows[:, side], *_tables(rows[probes, side])) for side in _OUTWARD]
+
+    def common(side: np.ndarray, line_of: np.ndarray, tables: np.ndarray) -> np.ndarray:
+        masks = (tables.take(line, axis=0).ravel() for line in line_of.take(side, mode="clip").T)
+        return _common_lengths(masks, len(side) * len(probes))
+
+    bounds = []
+    for some in np.array_split(holders, len(holders) * len(probes) // PAIRS_PER_STEP + 1):
+        left, right = (common(side[some], *tables) for side, *tables in sides)
+        bounds.append(_bounds(left, right, rows.shape[1] - 2 * SIDE, limits))
+    return np.concatenate(bounds).reshape(len(holders), len(probes))
+
+
 def _most_matches(
     rows: np.ndarray, own: np.ndarray, other: np.ndarray, limits: tuple
 ) -> np.ndarray:
-    """Per pair of rows, a bound on the matches of a passage through the seed; 0 if none can be."""
-    (min_words, min_similarity, _), n_seed = limits, rows.shape[1] - 2 * SIDE
-    lengths = np.arange(2 * SIDE + 1)[:, None] + n_seed
-    required = np.maximum(np.ceil(lengths * min_similarity - 1e-9), min_words) - n_seed
-    required, bounds = required.clip(0, 255).astype(np.uint8), np.zeros(len(own), np.int64)
-    is_cut = changes(np.cumsum(changes(own)) // PROBES_PER_STEP)
+    """Per pair of rows, a bound on the matches of a passage through the seed; 0 if none can be.
+
+    Probes that have many holders, and largely the same, are bounded as a grid.
+    """
+    bounds, probe = np.full(len(own), -1), np.cumsum(changes(own)) - 1
+    busy = np.flatnonzero((np.bincount(probe) * PROBES_PER_GRID >= PAIRS_PER_STEP)[probe])
+    grid, column = np.divmod(np.cumsum(changes(own[busy])) - 1, PROBES_PER_GRID)
+    for low, high in pairwise([*np.flatnonzero(changes(grid)), len(busy)]):
+        some, columns = busy[low:high], column[low:high]
+        probes, is_holder = own[some[changes(columns)]], np.bincount(other[some]) > 0
+        if len(probes) * is_holder.sum() <= 3 * len(some):
+            found = _grid_bounds(rows, probes, np.flatnonzero(is_holder), limits)
+            bounds[some] = found[np.cumsum(is_holder)[other[some]] - 1, columns]
+
+    rest = np.flatnonzero(bounds < 0)
+    is_cut = changes(np.cumsum(changes(own[rest])) // PROBES_PER_STEP)
     is_cut[::PAIRS_PER_STEP] = True
-    for low, high in pairwise([*np.flatnonzero(is_cut), len(own)]):
+    for some in np.split(rest, np.flatnonzero(is_cut))[1:]:
         left, right = (
-            _common_lengths(_equal_words(rows[:, side], own[low:high], other[low:high]), high - low)
+            _common_lengths(_equal_words(rows[:, side], own[some], other[some]), len(some))
             for side in _OUTWARD
         )
-        most = np.zeros((len(lengths), high - low), np.uint8)
-        for k in range(SIDE + 1):
-            np.maximum(most[k : k + SIDE + 1], left[k] + right, out=most[k : k + SIDE + 1])
-        suffices = most >= required
-        bounds[low:high] = (most * suffices).max(axis=0) + n_seed * suffices.any(axis=0)
+        bounds[some] = _bounds(left, right, rows.shape[1] - 2 * SIDE, limits)
     return bounds
 
 
+def may_extend(
+    words: np.ndarray, source: np.ndarray, cores: np.ndarray, limits: tuple[int, float, int]
+) -> np.ndarray:
+    """Whether each core may grow into a passage. False only where ``chaining.align`` finds none.
+
+    A core is a row of its start and end among hashed ``words``, and those in their ``source``.
+    A side that may align beyond ``SIDE`` words is not judged.
+    """
+    _, min_similarity, max_edits = limits
+    most_edits = max(max_edits, SIDE * (1 - min_similarity) + chaining.PATIENCE)
+    result, outward = np.zeros(len(cores), bool), np.arange(SIDE)
+
+    def common(at: np.ndarray, source_at: np.ndarray, steps: np.ndarray) -> np.ndarray:
+        own = words.take(at[:, None] + steps, mode="clip")
+        other = source.take(source_at + steps[:, None], mode="clip")
+        masks = (np.packbits(own == word[:, None], bitorder="little").view("<u8") for word in other)
+        return _common_lengths(masks, len(at))
+
+    for low in range(0, len(cores), PAIRS_PER_STEP):
+        start, end, source_start, source_end = cores[low : low + PAIRS_PER_STEP].T
+        left = common(start, source_start, -1 - outward)
+        right = common(end, source_end, outward)
+        bounds = _bounds(left, right, np.maximum(end - start, source_end - source_start), limits)
+        goes_on = np.maximum(left[-1], right[-1]) >= SIDE - most_edits
+        result[low : low + PAIRS_PER_STEP] = (bounds > 0) | goes_on
+    return result
+
+
 def _confirmed(rows: np.ndarray, probe: int, sources: np.ndarray, limits: tuple) -> Iterator[int]:
     """The first source that makes a passage, and later ones whose exact run goes on beyond it."""
     words, seed = rows[probe].tolist(), chaining.Anchor(SIDE, SIDE, rows.shape[1] - 2 * SIDE)
@@ -131,24 +259,33 @@ def passage_pairs(
     is_open: np.ndarray,
     follows_open: np.ndarray,
     limits: tuple[int, float, int],
+    usual: int = -1,
 ) -> Iterator[tuple[int, int]]:
     """Open rows, each with rows of earlier documents that make a passage through their seed.
 
     Rows are sorted by document, and ``limits`` are those of ``chaining.align``. A row that follows
-    an open seed may leave to that seed the holders with the same word before.
+    an open seed may leave to that seed the holders with the same word before. That is done for
+    the ``usual`` word; if it is negative, for the commonest in these rows. Equal rows of one
+    document are searched once.
     """
     earlier, n_pairs = np.searchsorted(doc_ids, doc_ids), chaining.min_shared_pairs(*limits[:2])
-    before, counts = np.unique(rows[:, SIDE - 1], return_counts=True)
-    is_usual = rows[:, SIDE - 1] == before[counts.argmax()]
+    if usual < 0:
+        before, counts = np.unique(rows[:, SIDE - 1], return_counts=True)
+        usual = before[counts.argmax()]
+    is_usual = rows[:, SIDE - 1] == usual
     continues, numbered = is_usual & follows_open, cache(lambda: _numbered(rows))
     for probes, holders in (
         (np.flatnonzero(is_open & continues), np.flatnonzero(~is_usual)),
         (np.flatnonzero(is_open & ~continues), np.arange(len(rows))),
     ):
-        for own, other in _sharing(rows, probes, holders, earlier, max(n_pairs, 1)):
+        equal = defaultdict(list)
+        for probe, limit in zip(probes.tolist(), earlier[probes].tolist()):
+            equal[limit, rows[probe].tobytes()].append(probe)
+        twins = {some[0]: some for some in equal.values()}
+        for own, other in _sharing(rows, np.array([*twins]), holders, earlier, max(n_pairs, 1)):
             bounds = _most_matches(numbered(), own, other, limits)
-            order = np.lexsort((-bounds, own))
-            order = order[bounds[order] > 0]
+            order = np.flatnonzero(bounds)
+            order = order[order_by(own[order], -bounds[order], order)]
             for some in np.split(order, np.flatnonzero(changes(own[order])))[1:]:
                 probe = own[some[0]]
-                yield from ((probe, row) for row in _confirmed(rows, probe, other[some], limits))
+                yield from product(twins[probe], _confirmed(rows, probe, other[some], limits))

@@ -17,12 +17,14 @@ from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pacegate.llm import chaining, crowds, seeds
-from pacegate.llm.batches import changes, flat_bytes, ranges, sliced
+from pacegate.llm.batches import changes, flat_bytes, order_by, ranges, sliced
+from pacegate.llm.holders import places_to_search
 from pacegate.llm.rows import sifted, texts
 from pacegate.llm.seeds import BATCH_BYTES, Seeding, word_extents, word_hashes
 from pacegate.llm.tasks import Batches, map_batches, map_group_pairs
@@ -46,13 +48,17 @@ HOLDERS_PER_BLOCK = 30_000
 # Blocks are searched in turns, each of which shuffles twice the text's size in holders, or this.
 MIN_TURN_BYTES = 1 << 28
 
+# A task of a turn reads about this much in holders, one meeting at a time.
+SEARCH_TASK_BYTES = 1 << 25
+
 _PAIR = [("doc_id", pa.int64()), ("source_id", pa.int64())]
 _EXTENT = [(name, pa.int32()) for name in ("start", "end", "source_start", "source_end")]
 _CHAINS = pa.schema([*_PAIR, *_EXTENT, ("anchors", pa.list_(pa.list_(pa.int32())))])
 _EXCERPTS = "part INT, source_id BIGINT, source_first INT, source_last INT, words BINARY"
-_HOLDER = ["doc_id", "start", "is_open", "follows_open"]
+_HOLDER = ["doc_id", "start", "is_open", "follows_open", "usual"]
 _SURROUNDED = (
-    "meeting BIGINT, doc_id BIGINT, start INT, is_open BOOLEAN, follows_open BOOLEAN, words BINARY"
+    "meeting BIGINT, doc_id BIGINT, start INT, is_open BOOLEAN, follows_open BOOLEAN, "
+    "usual BIGINT, words BINARY"
 )
 _PASSAGES = pa.schema([*_PAIR, *_EXTENT, ("similarity", pa.float64())])
 
@@ -77,6 +83,11 @@ class PassageRules:
     max_gap_edits: int = 15
     crowd: int = 8
 
+    @property
+    def limits(self) -> tuple[int, float, int]:
+        """What ``chaining.align`` holds a passage to."""
+        return self.min_words, self.min_similarity, self.max_gap_edits
+
 
 def _part_of(doc_id: str, seeding: Seeding) -> Column:
     return F.pmod(F.xxhash64(doc_id), F.lit(seeding.n_parts)).cast("int")
@@ -86,12 +97,10 @@ def _batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))
 
 
-def _anchors(
-    own: np.ndarray, source: np.ndarray, seed_words: int
-) -> Iterator[tuple[int, int, list[chaining.Anchor]]]:
-    """The pairs of documents that share more than a seed, with touching seeds fused to anchors."""
+def _anchors(own: np.ndarray, source: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Pairs of documents, their touching seeds fused to anchors, and the bounds between pairs."""
     diagonal = source["start"] - own["start"]
-    order = np.lexsort((own["start"], diagonal, source["doc_id"], own["doc_id"]))
+    order = order_by(own["doc_id"], source["doc_id"], diagonal, own["start"])
     own, source = own.take(order), source.take(order)
     is_new_pair = changes(own["doc_id"]) | changes(source["doc_id"])
     # Diagonals are laid end to end, far apart, so that one running maximum serves them all.
@@ -100,62 +109,131 @@ def _anchors(
     firsts = np.flatnonzero(starts > np.append(0, ends[:-1]))
     lengths = np.maximum.reduceat(ends, firsts) - starts[firsts]
     anchors = np.column_stack([own["start"][firsts], source["start"][firsts], lengths])
-    bounds = np.append(np.flatnonzero(is_new_pair[firsts]), len(firsts))
-    kept = np.flatnonzero(np.add.reduceat(lengths, bounds[:-1]) > seed_words)
-    ids = (side["doc_id"][firsts[bounds[kept]]].tolist() for side in (own, source))
-    for doc_id, source_id, low, high in zip(*ids, bounds[kept], bounds[kept + 1]):
-        yield doc_id, source_id, sorted(map(chaining.Anchor._make, anchors[low:high].tolist()))
+    anchors = anchors[order_by(np.cumsum(is_new_pair[firsts]), *anchors.T[:2])]
+    pairs = np.column_stack([side["doc_id"][is_new_pair] for side in (own, source)])
+    return pairs, anchors, np.append(np.flatnonzero(is_new_pair[firsts]), len(firsts))
+
+
+def _chain_batch(pairs: np.ndarray, anchors: np.ndarray, bounds: np.ndarray) -> pa.RecordBatch:
+    """A chain for each pair of documents, of the anchors between its bounds."""
+    anchors = anchors.astype(np.int32).reshape(-1, 3)
+    first, last = anchors[bounds[:-1]].T, anchors[bounds[1:] - 1].T
+    extent = first[0], last[0] + last[2], first[1], last[1] + last[2]
+    triples = pa.ListArray.from_arrays(np.arange(len(anchors) + 1) * 3, anchors.ravel())
+    return pa.record_batch([*pairs.T, *extent, pa.ListArray.from_arrays(bounds, triples)], _CHAINS)
 
 
 def _chains(rules: PassageRules, seeding: Seeding, places: pa.Table, sources: pa.Table) -> Batches:
     """The chains of a part's documents that hold more than one seed."""
     for own, source in seeds.matches(seeding, places, sources):
-        found = []
-        for doc_id, source_id, anchors in _anchors(own, source, rules.seed_words):
-            chains = [anchors]
-            if len(anchors) > 1:
-                chains = chaining.chains(chaining.thinned(anchors, rules.min_words), rules.gap_cost)
-            for chain in chains:
+        pairs, anchors, bounds = _anchors(own, source)
+        suffices = np.add.reduceat(anchors[:, 2], bounds[:-1]) > rules.seed_words
+        single = np.flatnonzero(suffices & (np.diff(bounds) == 1))
+        yield _chain_batch(pairs[single], anchors[bounds[single]], np.arange(len(single) + 1))
+        owners, chained, ends = [], [], [0]
+        for pair in np.flatnonzero(suffices & (np.diff(bounds) > 1)).tolist():
+            some = map(chaining.Anchor._make, anchors[bounds[pair] : bounds[pair + 1]].tolist())
+            some = chaining.thinned(list(some), rules.min_words)
+            for chain in chaining.chains(some, rules.gap_cost):
                 if sum(anchor.length for anchor in chain) > rules.seed_words:
-                    first, last = chain[0], chain[-1]
-                    extent = first.start, last.end, first.source_start, last.source_end
-                    found.append((doc_id, source_id, *extent, chain))
-        yield _batch_of(found, _CHAINS)
+                    owners.append(pair)
+                    chained += map(tuple, chain)
+                    ends.append(len(chained))
+        yield _chain_batch(pairs[owners], np.array(chained), np.array(ends))
 
 
-def _with_words(rows: pa.Table, doc_id: str, docs: pa.Table) -> Iterator[tuple[dict, list[bytes]]]:
-    """Each row with the lower-cased words of the document that it names."""
+def _with_words(rows: pa.Table, docs: pa.Table) -> Iterator[tuple[dict, list[bytes]]]:
+    """Each row with the lower-cased words of its document."""
     text_of = dict(zip(docs["doc_id"].to_pylist(), docs["text"].cast(pa.large_binary())))
-    batches = rows.sort_by(doc_id).to_batches(max_chunksize=1 << 12)
+    batches = rows.sort_by("doc_id").to_batches(max_chunksize=1 << 12)
     ordered = (row for batch in batches for row in batch.to_pylist())
-    for named, some in groupby(ordered, lambda row: row[doc_id]):
+    for named, some in groupby(ordered, lambda row: row["doc_id"]):
         words = text_of[named].as_py().lower().split()
         yield from ((row, words) for row in some)
 
 
+def _with_texts(
+    rows: pa.Table, doc_id: str, docs: pa.Table
+) -> Iterator[tuple[pa.Table, pa.RecordBatch]]:
+    """Some rows at a time with the documents that they name, both sorted by id."""
+    rows = rows.sort_by(doc_id)
+    owners = rows[doc_id].to_numpy()
+    docs = docs.filter(np.isin(docs["doc_id"].to_numpy(), owners)).sort_by("doc_id")
+    for batch in sliced(docs.to_batches(), "text", BATCH_BYTES):
+        ids = batch["doc_id"].to_numpy()
+        low, high = np.searchsorted(owners, ids[0]), np.searchsorted(owners, ids[-1], "right")
+        yield rows[low:high], batch
+
+
 def _excerpts(docs: pa.Table, wanted: pa.Table) -> Batches:
-    wanted = wanted.sort_by("source_id")
-    words = [
-        b" ".join(words[row["source_first"] : row["source_last"]])
-        for row, words in _with_words(wanted, "source_id", docs)
-    ]
-    named = wanted.drop_columns("part").rename_columns({"wanted_by": "part"})
-    yield from named.append_column("words", pa.array(words, pa.binary())).to_batches()
+    wanted = wanted.drop_columns("part").rename_columns({"wanted_by": "part"})
+    for some, batch in _with_texts(wanted, "source_id", docs):
+        data, bounds = flat_bytes(batch["text"])
+        starts, ends, bounds = word_extents(data, bounds)
+        row = np.searchsorted(batch["doc_id"].to_numpy(), some["source_id"].to_numpy())
+        first = bounds[row] + some["source_first"].to_numpy()
+        last = np.minimum(bounds[row] + some["source_last"].to_numpy(), bounds[row + 1]) - 1
+        text, extents = data.tobytes(), zip(starts[first].tolist(), ends[last].tolist())
+        words = pa.array([text[start:end] for start, end in extents], pa.binary())
+        yield from some.append_column("words", words).to_batches()
+
+
+def _short_hashes(texts: pa.ChunkedArray, named: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """16 bits for each word of the texts at these indexes, and where each of those texts begins."""
+    distinct, row = np.unique(named, return_inverse=True)
+    words, counts = [np.empty(0, np.uint16)], [[0]]
+    for batch in sliced(pa.table({"text": texts.take(distinct)}).to_batches(), "text", BATCH_BYTES):
+        hashes, bounds = word_hashes(batch["text"])
+        words.append((hashes >> np.uint64(48)).astype(np.uint16))
+        counts.append(np.diff(bounds))
+    return np.concatenate(words), np.cumsum(np.concatenate(counts))[row]
+
+
+def _promising(
+    rules: PassageRules, chains: pa.Table, docs: pa.Table, excerpts: pa.ChunkedArray
+) -> np.ndarray:
+    """Whether each chain is worth aligning. Most are a phrase or two that are shared by chance.
+
+    A passage along such a chain grows from one of its anchors, or from the two together.
+    """
+    lists = chains["anchors"].combine_chunks()
+    start, source_start, length = lists.flatten().flatten().to_numpy().reshape(-1, 3).T
+    owners, n_anchors = lists.value_parent_indices().to_numpy(), lists.value_lengths().to_numpy()
+    is_promising = (n_anchors > 2) | (np.bincount(owners, length) >= rules.min_words)
+    alone = np.column_stack([start, start + length, source_start, source_start + length])
+    twofold = np.flatnonzero(n_anchors == 2)
+    second = np.cumsum(n_anchors)[twofold] - 1
+    together = np.where([True, False, True, False], alone[second - 1], alone[second])
+    owners, cores = np.append(owners, twofold), np.vstack([alone, together])
+    owners, cores = owners[~is_promising[owners]], cores[~is_promising[owners]]
+
+    row = pc.index_in(chains["doc_id"], docs["doc_id"]).to_numpy()
+    words, origins = _short_hashes(docs["text"], row[owners])
+    source, source_origins = _short_hashes(excerpts, chains["excerpt"].to_numpy()[owners])
+    source_origins -= chains["source_first"].to_numpy()[owners]
+    cores = cores + np.column_stack([origins, origins, source_origins, source_origins])
+    is_promising[owners[crowds.may_extend(words, source, cores, rules.limits)]] = True
+    return is_promising
 
 
 def _aligned(rules: PassageRules, docs: pa.Table, work: pa.Table) -> Batches:
     """The passages of a part. Its ``work`` is its chains and the excerpts of their sources."""
-    limits = rules.min_words, rules.min_similarity, rules.max_gap_edits
-    names = "source_id", "source_first", "source_last"
-    is_chain = work["words"].is_null()
-    keys = zip(*(work[name].to_numpy().tolist() for name in names))
-    excerpts = {key: words for key, words in zip(keys, work["words"]) if words.is_valid}
+
+    def keys(rows: pa.Table) -> Iterator[tuple[int, int, int]]:
+        names = "source_id", "source_first", "source_last"
+        return zip(*(rows[name].to_numpy().tolist() for name in names))
+
+    excerpts, work = work["words"], work.drop_columns("words")
+    is_chain = excerpts.is_null().to_numpy()
+    row_of = dict(zip(keys(work.filter(~is_chain)), np.flatnonzero(~is_chain).tolist()))
+    chains = work.filter(is_chain)
+    chains = chains.append_column("excerpt", pa.array([row_of[key] for key in keys(chains)]))
     found = []
-    for row, words in _with_words(work.drop_columns("words").filter(is_chain), "doc_id", docs):
+    for row, words in _with_words(chains.filter(_promising(rules, chains, docs, excerpts)), docs):
         shift, source_shift = row["first"], row["source_first"]
         chain = [chaining.Anchor(a - shift, b - source_shift, n) for a, b, n in row["anchors"]]
-        source = excerpts[tuple(row[name] for name in names)].as_py().split()
-        for hit in chaining.align(chain, words[shift : row["last"]], source, *limits):
+        source = excerpts[row["excerpt"]].as_py().lower().split()
+        for hit in chaining.align(chain, words[shift : row["last"]], source, *rules.limits):
             own = hit.start + shift, hit.end + shift
             other = hit.source_start + source_shift, hit.source_end + source_shift
             found.append((row["doc_id"], row["source_id"], *own, *other, hit.similarity))
@@ -175,53 +253,25 @@ def _along(
     part, source = _part_of("doc_id", seeding), ["source_id", *around("source_")]
     wanted = chains.select(part.alias("wanted_by"), *source).distinct()
     wanted = wanted.withColumn("part", _part_of("source_id", seeding))
+    sources = sifted(corpus, chains.select(F.col("source_id").alias("doc_id")), "doc_id")
+    docs = sifted(corpus, chains, "doc_id")
     with temporary_folder(corpus.sparkSession) as scratch:
-        excerpts = stored(map_group_pairs(corpus, wanted, "part", _excerpts, _EXCERPTS), scratch)
+        excerpts = stored(map_group_pairs(sources, wanted, "part", _excerpts, _EXCERPTS), scratch)
         work = chains.select(part.alias("part"), "doc_id", *around(""), *source, "anchors")
         work = work.unionByName(excerpts, allowMissingColumns=True)
-        found = map_group_pairs(corpus, work, "part", partial(_aligned, rules), _PASSAGES)
+        found = map_group_pairs(docs, work, "part", partial(_aligned, rules), _PASSAGES)
         return stored(found, folder)
 
 
-def _crowded_places(crowded: DataFrame, found: DataFrame, rules: PassageRules) -> DataFrame:
-    """The places of the crowded seeds. Those in no passage are open; the rest are folded."""
-    cuts = found.groupBy("doc_id").agg(F.collect_set(F.struct("start", "end")).alias("cuts"))
-
-    def is_open(start: Column) -> Column:
-        end = start + rules.seed_words
-        is_cut = F.exists("cuts", lambda cut: (cut["start"] <= start) & (end <= cut["end"]))
-        return ~F.ifnull(is_cut, F.lit(False))
-
-    start = F.col("start")
-    judged = crowded.join(cuts.hint("merge"), "doc_id", "left").select(
-        "seed",
-        "around",
-        F.greatest(F.ceil(F.col("count") / HOLDERS_PER_BLOCK), F.lit(2)).alias("n_blocks"),
-        "doc_id",
-        "start",
-        is_open(start).alias("is_open"),
-        is_open(start - 1).alias("follows_open"),
-    )
-    apart = [F.when(F.col("is_open"), F.col(name)) for name in ("doc_id", "start")]
-    return (
-        judged.groupBy("seed", "around", "n_blocks", *apart)
-        .agg(F.min(F.struct(*_HOLDER)).alias("place"))
-        .select("seed", "n_blocks", "place.*")
-    )
-
-
 def _surrounded(rules: PassageRules, docs: pa.Table, places: pa.Table) -> Batches:
     """Each place with the hashes of the ``words`` around it. Beyond a text's ends, its id fills."""
-    places, width = places.drop_columns("part").sort_by("doc_id"), rules.seed_words + 2 * MARGIN
-    owners = places["doc_id"].to_numpy()
-    docs = docs.filter(np.isin(docs["doc_id"].to_numpy(), owners)).sort_by("doc_id")
-    for batch in sliced(docs.to_batches(), "text", BATCH_BYTES):
+    width = rules.seed_words + 2 * MARGIN
+    for held, batch in _with_texts(places.drop_columns("part"), "doc_id", docs):
         (hashes, bounds), ids = word_hashes(batch["text"]), batch["doc_id"].to_numpy()
         counts, origins = np.diff(bounds), bounds[:-1] + 2 * MARGIN * np.arange(len(ids))
         padded = np.repeat(ids.astype(np.uint32), counts + 2 * MARGIN)
         padded[ranges(origins + MARGIN, counts)] = hashes >> np.uint64(32)
-        low, high = np.searchsorted(owners, ids[0]), np.searchsorted(owners, ids[-1], "right")
-        for some in places[low:high].to_batches(max_chunksize=BATCH_BYTES // width):
+        for some in held.to_batches(max_chunksize=BATCH_BYTES // width):
             at = origins[np.searchsorted(ids, some["doc_id"].to_numpy())] + some["start"].to_numpy()
             rows = sliding_window_view(padded, width)[at].view(f"S{4 * width}").ravel()
             yield some.append_column("words", pa.array(rows, pa.binary(4 * width)))
@@ -244,10 +294,10 @@ def _meetings(batches: Batches) -> Iterator[list[np.ndarray]]:
 
 def _searched(rules: PassageRules, batches: Batches) -> Batches:
     """A chain of one seed for each passage found among holders of that seed."""
-    limits = rules.min_words, rules.min_similarity, rules.max_gap_edits
-    for ids, starts, is_open, follows_open, rows in _meetings(batches):
+    for ids, starts, is_open, follows_open, usual, rows in _meetings(batches):
         found = []
-        for own, source in crowds.passage_pairs(rows, ids, is_open, follows_open, limits):
+        pairs = crowds.passage_pairs(rows, ids, is_open, follows_open, rules.limits, usual[0])
+        for own, source in pairs:
             seed = chaining.Anchor(int(starts[own]), int(starts[source]), rules.seed_words)
             extent = seed.start, seed.end, seed.source_start, seed.source_end
             found.append((int(ids[own]), int(ids[source]), *extent, [seed]))
@@ -259,21 +309,25 @@ def _crowded_chains(
     places: DataFrame, corpus: DataFrame, rules: PassageRules, seeding: Seeding, folder: str
 ) -> DataFrame:
     """Search each crowded seed's holders, two blocks at a time so that any two holders meet."""
-    block, other = F.pmod(F.hash("doc_id", "start"), F.col("n_blocks")), F.col("other")
+    block = F.pmod(F.hash("doc_id", "start"), F.col("n_blocks"))
+    other = (block + F.col("step")) % F.col("n_blocks")
     meeting = F.xxhash64("seed", F.least(block, other), F.greatest(block, other))
-    invited = (
+    invited = stored(
         sifted(places, places.where("is_open"), "seed")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-        .where(block != other)
-        .select(_part_of("doc_id", seeding).alias("part"), meeting.alias("meeting"), *_HOLDER)
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.col("n_blocks") - 1)))
+        .select(_part_of("doc_id", seeding).alias("part"), meeting.alias("meeting"), *_HOLDER),
+        folder,
     )
     n_bytes = invited.count() * 4 * (rules.seed_words + 2 * MARGIN)
     n_turns = n_bytes // max(2 * seeding.n_parts * PART_BYTES, MIN_TURN_BYTES) + 1
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(n_bytes // n_turns // SEARCH_TASK_BYTES, 2 * cores)
 
     def searched(turn: int) -> DataFrame:
         due = invited.where(F.pmod("meeting", F.lit(n_turns)) == turn)
-        holders = map_group_pairs(corpus, due, "part", partial(_surrounded, rules), _SURROUNDED)
-        met = holders.repartition(seeding.n_parts, "meeting")
+        docs = sifted(corpus, due, "doc_id")
+        holders = map_group_pairs(docs, due, "part", partial(_surrounded, rules), _SURROUNDED)
+        met = holders.repartition(n_tasks, "meeting")
         ordered = met.sortWithinPartitions("meeting", "doc_id", "start")
         return stored(map_batches(ordered, partial(_searched, rules), _CHAINS), folder)
 
@@ -304,7 +358,8 @@ def _passages(corpus: DataFrame, rules: PassageRules) -> DataFrame:
         chains, crowded = _seeded(dealt, rules, seeding, folder)
         found = _along(chains, dealt, rules, seeding, folder)
         if not crowded.isEmpty():
-            places = stored(_crowded_places(crowded, found, rules), folder)
+            cuts = found.select(_part_of("doc_id", seeding).alias("part"), "doc_id", "start", "end")
+            places = stored(places_to_search(crowded, cuts, seeding, HOLDERS_PER_BLOCK), folder)
             chains = _crowded_chains(places, dealt, rules, seeding, folder)
             found = found.union(_along(chains, dealt, rules, seeding, folder))
         return stored(found.distinct())

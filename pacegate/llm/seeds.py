@@ -11,29 +11,38 @@ from functools import partial
 from itertools import pairwise
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pacegate.llm.batches import RollingHash, changes, flat_bytes, minimizers, ranges, sliced
+from pacegate.llm.batches import (
+    RollingHash,
+    changes,
+    first_of_each,
+    flat_bytes,
+    minimizers,
+    order_by,
+    ranges,
+    sliced,
+)
 from pacegate.llm.blocks import BLOCKS, packed, records, unpacked
 from pacegate.llm.crowds import SIDE
-from pacegate.llm.expressions import WHITE_SPACE
 from pacegate.llm.tasks import Batches, map_batches, map_group_pairs, map_groups
 
 BATCH_BYTES = 1 << 19
-WORDS_PER_STEP = 1 << 15
+WORDS_PER_STEP = 1 << 13
+PLACES_PER_STEP = 1 << 15
 SEEDS_PER_STEP = 1 << 20
 SEEDS_PER_PACKING = 1 << 18
 
-_IS_SPACE = np.isin(np.arange(256), list(WHITE_SPACE.encode()))
-_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 _SPREAD = np.uint64(0x94D049BB133111EB)
 
 _AT = [("doc_id", "i8"), ("start", "i4")]
 _HASH = np.dtype("u8")
 _SEED = np.dtype([("seed", "u8"), ("sides", "u4"), ("part", "u4")])
-_PLACE = np.dtype([("seed", "u8"), *_AT, ("around", "u4"), ("context", "u4"), ("has_context", "?")])
+_SURROUNDED = [("seed", "u8"), *_AT, ("around", "u4"), ("before", "u4")]
+_PLACE = np.dtype([*_SURROUNDED, ("context", "u4"), ("has_context", "?")])
+CROWDED = np.dtype([*_SURROUNDED, ("count", "i8")])
 _KEYED = np.dtype([("key", "u8"), *_AT, ("around", "u4"), ("length", "i4")])
 _HOLDER = np.dtype(
     [("key", "u8"), *_AT, ("around", "u4"), ("last_id", "i8"), ("count", "i8"), ("part", "u4")]
@@ -61,10 +70,11 @@ class Seeding:
 
 def word_extents(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where the words of some texts start and end, and the bounds between the texts in words."""
-    in_word, at_bound = np.pad(~_IS_SPACE[data], 1), np.zeros(len(data) + 1, bool)
-    at_bound[bounds] = True
-    starts = np.flatnonzero(in_word[1:] & (at_bound | ~in_word[:-1]))
-    ends = np.flatnonzero(in_word[:-1] & (at_bound | ~in_word[1:]))
+    in_word = np.zeros(len(data) + 2, bool)
+    np.logical_and(data != ord(" "), (data < ord("\t")) | (data > ord("\r")), out=in_word[1:-1])
+    edges, cuts = np.flatnonzero(in_word[1:] != in_word[:-1]), bounds[changes(bounds)]
+    cuts = np.repeat(cuts[in_word[cuts] & in_word[cuts + 1]], 2)
+    starts, ends = np.insert(edges, np.searchsorted(edges, cuts), cuts).reshape(-1, 2).T.copy()
     return starts, ends, np.searchsorted(starts, bounds)
 
 
@@ -78,7 +88,9 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     hashes = np.empty(len(starts), np.uint64)
     for first in range(0, len(starts), WORDS_PER_STEP):
         some, origin = slice(first, first + WORDS_PER_STEP), starts[first]
-        letters = RollingHash(_LOWER[data[origin : ends[some][-1]]])
+        cased = data[origin : ends[some][-1]]
+        is_upper = (cased >= ord("A")) & (cased <= ord("Z"))
+        letters = RollingHash(cased + is_upper.view(np.uint8) * (ord("a") - ord("A")))
         hashes[some] = letters.between(starts[some] - origin, ends[some] - origin)
     return hashes, bounds
 
@@ -87,18 +99,18 @@ class _Seeds:
     """The seeds of a batch of texts: the ``row`` of each, and the word ``at`` which it starts."""
 
     def __init__(self, texts: pa.Array, length: int) -> None:
-        words, self.bounds = word_hashes(texts)
-        self._runs = RollingHash(words)
-        self.hashes = self._runs.sliding(length)
+        self.words, self.bounds = word_hashes(texts)
+        self.runs = RollingHash(self.words)
+        self.hashes = self.runs.sliding(length)
         self.counts = np.maximum(np.diff(self.bounds) - length + 1, 0)
         self.at = ranges(self.bounds[:-1], self.counts)
         self.row = np.repeat(np.arange(len(texts)), self.counts)
 
-    def widened(self, before: int, length: int, some: np.ndarray | slice) -> np.ndarray:
+    def widened(self, before: int, length: int, some: np.ndarray) -> np.ndarray:
         """A hash of the words from ``before`` some seeds' starts to ``length`` after them."""
         at, row = self.at[some], self.row[some]
         begin, end = self.bounds[row], self.bounds[row + 1]
-        wide = self._runs.between(np.maximum(at - before, begin), np.minimum(at + length, end))
+        wide = self.runs.between(np.maximum(at - before, begin), np.minimum(at + length, end))
         return (wide >> np.uint64(32)).astype(np.uint32)
 
 
@@ -110,11 +122,12 @@ def _with_sides(seeding: Seeding, batch: pa.RecordBatch) -> np.ndarray:
     seeds = _Seeds(batch["text"], seeding.seed_words)
     firsts, counts = seeds.bounds[:-1][seeds.counts > 0], seeds.counts[seeds.counts > 0]
     windows = ranges(firsts, np.maximum(counts - seeding.window + 1, 0))
-    is_needed = np.zeros(len(seeds.hashes), bool)
-    is_needed[minimizers(seeds.hashes, seeding.window)[windows]] = True
-    is_needed[firsts] = is_needed[firsts + counts - 1] = True
-    sides = seeds.widened(1, seeding.seed_words + 1, slice(None)) * ~is_needed[seeds.at]
-    return records(_SEED, seeds.hashes[seeds.at], sides, batch["part"].to_numpy()[seeds.row])
+    sides = np.zeros(len(seeds.hashes), np.uint32)
+    sides[1:-1] = seeds.runs.sliding(seeding.seed_words + 2) >> np.uint64(32)
+    sides[minimizers(seeds.hashes, seeding.window)[windows]] = 0
+    sides[firsts] = sides[firsts + counts - 1] = 0
+    parts = np.repeat(batch["part"].to_numpy(), seeds.counts)
+    return records(_SEED, seeds.hashes[seeds.at], sides[seeds.at], parts)
 
 
 def _drained(pieces: list[np.ndarray]) -> np.ndarray:
@@ -176,17 +189,27 @@ def needed_seeds(corpus: DataFrame, seeding: Seeding) -> DataFrame:
 
 
 def _places(seeding: Seeding, docs: pa.Table, needed: pa.Table) -> Batches:
-    wanted = pa.array(unpacked(needed, _HASH))
-    for batch in sliced(docs.sort_by("doc_id").to_batches(), "text", 2 * BATCH_BYTES):
+    wanted = unpacked(needed, _HASH)
+    # Most seeds are not wanted, and a small table of their first bits tells so sooner.
+    bits = len(wanted).bit_length() + 3
+    may_be_wanted, shift = np.zeros(1 << bits, bool), np.uint64(64 - bits)
+    may_be_wanted[wanted >> shift] = True
+    wanted = pd.Index(wanted)
+    for batch in sliced(docs.sort_by("doc_id").to_batches(), "text", BATCH_BYTES):
         seeds = _Seeds(batch["text"], seeding.seed_words)
-        some = np.flatnonzero(pc.is_in(seeds.hashes[seeds.at], wanted))
+        hashes = seeds.hashes[seeds.at]
+        some = np.flatnonzero(may_be_wanted.take((hashes >> shift).view(np.int64)))
+        some = some[wanted.get_indexer(hashes[some]) >= 0]
         at, row = seeds.at[some], seeds.row[some]
+        ids, starts = batch["doc_id"].to_numpy()[row], at - seeds.bounds[row]
+        before = (seeds.words[at - 1] >> np.uint64(32)).astype(np.uint32)
         places = records(
             _PLACE,
             seeds.hashes[at],
-            batch["doc_id"].to_numpy()[row],
-            at - seeds.bounds[row],
+            ids,
+            starts,
             seeds.widened(SIDE, seeding.seed_words + SIDE, some),
+            np.where(starts > 0, before, ids.astype(np.uint32)),
             seeds.widened(0, seeding.context_words, some),
             at + seeding.context_words <= seeds.bounds[row + 1],
         )
@@ -197,13 +220,13 @@ def places_of(needed: DataFrame, corpus: DataFrame, seeding: Seeding) -> DataFra
     """Blocks of the places of the needed seeds, with hashes of the words around them.
 
     ``context`` is the long run that the seed begins, if any, and ``around`` takes in ``SIDE``
-    more words on either side.
+    more words on either side. ``before`` is the word before it, or at a text's start its id.
     """
     return map_group_pairs(corpus, needed, "part", partial(_places, seeding), BLOCKS)
 
 
 def _by_key(items: np.ndarray) -> np.ndarray:
-    return items.take(np.lexsort((items["start"], items["doc_id"], items["key"])))
+    return items.take(order_by(items["key"], items["doc_id"], items["start"]))
 
 
 def _keyed(seeding: Seeding, places: np.ndarray) -> np.ndarray:
@@ -221,7 +244,7 @@ def _keyed(seeding: Seeding, places: np.ndarray) -> np.ndarray:
 def _surroundings(holders: np.ndarray, limit: int) -> tuple[np.ndarray, np.ndarray]:
     """The key numbers of sorted holders, and each key's first few with distinct surroundings."""
     key_no = np.cumsum(changes(holders["key"])) - 1
-    firsts = np.sort(np.unique(key_no << 32 | holders["around"], return_index=True)[1])
+    firsts = first_of_each(key_no << 32 | holders["around"])
     counts = np.bincount(key_no[firsts])
     return key_no, firsts[ranges(np.cumsum(counts) - counts, np.minimum(counts, limit))]
 
@@ -270,46 +293,41 @@ def sources_of(places: DataFrame, seeding: Seeding) -> DataFrame:
     return map_groups(holders, ["part"], partial(_sources, seeding), BLOCKS)
 
 
-def _looked_up(keys: np.ndarray, sources: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The index of a key, and one of the sorted sources that have it, for all such pairs."""
-    known, order = np.ascontiguousarray(sources["key"]), np.argsort(keys)
-    low, high = (np.searchsorted(known, keys[order], side) for side in ("left", "right"))
-    return np.repeat(order, high - low), sources.take(ranges(low, high - low))
+class _Sources:
+    """Sources that can be looked up by key."""
 
+    def __init__(self, sources: np.ndarray) -> None:
+        self._sources = sources.take(np.argsort(sources["key"]))
+        self._keys = np.ascontiguousarray(self._sources["key"])
 
-def _sorted_sources(blocks: pa.Table) -> np.ndarray:
-    sources = unpacked(blocks, _SOURCE)
-    return sources.take(np.argsort(sources["key"]))
+    def of(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The index of a key, and one of the sources that have it, for all such pairs."""
+        order = np.argsort(keys)
+        low, high = (np.searchsorted(self._keys, keys[order], side) for side in ("left", "right"))
+        return np.repeat(order, high - low), self._sources.take(ranges(low, high - low))
 
 
 def matches(
     seeding: Seeding, place_blocks: pa.Table, source_blocks: pa.Table
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """A part's (doc_id, start, length) beside earlier (doc_id, start), some documents at a time."""
-    places, sources = unpacked(place_blocks, _PLACE), _sorted_sources(source_blocks)
+    places, sources = unpacked(place_blocks, _PLACE), _Sources(unpacked(source_blocks, _SOURCE))
     firsts = np.flatnonzero(changes(places["doc_id"]))
-    for low, high in pairwise([*firsts[changes(firsts // WORDS_PER_STEP)], len(places)]):
+    for low, high in pairwise([*firsts[changes(firsts // PLACES_PER_STEP)], len(places)]):
         keyed = _keyed(seeding, places[low:high])
-        own, found = _looked_up(keyed["key"], sources)
+        own, found = sources.of(keyed["key"])
         is_earlier = found["doc_id"] < keyed["doc_id"][own]
         yield keyed.take(own[is_earlier]), found.compress(is_earlier)
 
 
 def _crowded(place_blocks: pa.Table, source_blocks: pa.Table) -> Batches:
-    places, sources = unpacked(place_blocks, _PLACE), _sorted_sources(source_blocks)
-    own, found = _looked_up(places["seed"], sources.compress(sources["n_crowded"] > 0))
-    yield pa.record_batch(
-        {
-            "seed": places["seed"][own].view(np.int64),
-            "doc_id": places["doc_id"][own],
-            "start": places["start"][own],
-            "around": places["around"][own].view(np.int32),
-            "count": found["n_crowded"].copy(),
-        }
-    )
+    places, sources = unpacked(place_blocks, _PLACE), unpacked(source_blocks, _SOURCE)
+    own, found = _Sources(sources.compress(sources["n_crowded"] > 0)).of(places["seed"])
+    places = places.take(own)
+    crowded = records(CROWDED, *(places[name] for name, _ in _SURROUNDED), found["n_crowded"])
+    yield packed(crowded, np.full(len(crowded), place_blocks["part"][0].as_py()))
 
 
 def crowded_seeds(places: DataFrame, sources: DataFrame) -> DataFrame:
-    """A row for each place of a crowded seed, with the ``count`` of that seed's places."""
-    schema = "seed BIGINT, doc_id BIGINT, start INT, around INT, count BIGINT"
-    return map_group_pairs(places, sources, "part", _crowded, schema)
+    """Blocks of each part's places of crowded seeds, with the ``count`` of the seed's places."""
+    return map_group_pairs(places, sources, "part", _crowded, BLOCKS)

@@ -4,13 +4,14 @@ from random import Random
 from unittest.mock import patch
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import DataFrameWriter
 
-from pacegate.llm import blocks, chaining, crowds, seeds
-from pacegate.llm.passages import PassageRules, remove_repeated_passages
+from pacegate.llm import batches, blocks, chaining, crowds, seeds
+from pacegate.llm.passages import PassageRules, _aligned, _crowded_chains, remove_repeated_passages
 from pacegate.llm.queries import repeated_passage_report
 from pacegate.llm.rows import read_table
 from tests.llm.corpus import (
@@ -293,6 +294,88 @@ def test_a_frequent_seed_is_judged_alike_in_one_step_and_in_many(monkeypatch):
         ]
 
 
+def test_phrases_shared_by_chance_are_ruled_out_without_being_aligned():
+    random, docs, work = Random(12), [], []
+    for i, n_shared in enumerate([6] * 49 + [60]):
+        shared = prose(random, n_shared)
+        own, source = among_fresh_words(random, [replaced(shared, [6, 20, 40]), shared]).values()
+        docs.append({"doc_id": 100 + i, "text": own})
+        excerpt = {"source_id": i, "source_first": 0, "source_last": 128}
+        chain = {"doc_id": 100 + i, "first": 0, "last": 128, "anchors": [[30, 30, 6]]}
+        work.append(excerpt | chain | {"words": None})
+        work.append(excerpt | {"words": source.encode()})
+    with patch.object(chaining, "align", wraps=chaining.align) as align:
+        (found,) = _aligned(PassageRules(), pa.Table.from_pylist(docs), pa.Table.from_pylist(work))
+    assert [tuple(row.values()) for row in found.to_pylist()] == [(149, 49, 30, 90, 30, 90, 0.95)]
+    assert align.call_count == 1
+
+
+@pytest.mark.parametrize("limits", [(40, 0.8, 15), (20, 0.6, 3), (150, 0.9, 15), (12, 1.0, 0)])
+def test_no_core_that_aligns_to_a_passage_is_ruled_out(limits):
+    random, verdicts = Random(13), set()
+    for _ in range(200):
+        left, core, right = prose(random, 120), prose(random, 6), prose(random, 120)
+        before, after = (
+            edited(random, side, random.choice([3, 15, 30, 60, 200])) for side in (left, right)
+        )
+        own, source = before + core + after, left + core + right
+        number = {word: k for k, word in enumerate(own + source)}
+        hashed = (np.array([number[word] for word in text]) for text in (own, source))
+        cores = np.array([[len(before), len(before) + 6, 120, 126]])
+        aligns = any(chaining.align([chaining.Anchor(len(before), 120, 6)], own, source, *limits))
+        verdicts.add((aligns, crowds.may_extend(*hashed, cores, limits).item()))
+    assert verdicts - {(False, True)} == {(True, True), (False, False)}
+
+
+@settings(deadline=None, database=None)
+@given(st.randoms(), st.integers(0, 25), st.sampled_from([0, 0.5, 0.75, 0.8, 0.9, 1]))
+def test_an_end_is_given_up_early_only_where_no_edit_would_pay_off(random, n_edits, similarity):
+    source = prose(Random(n_edits), 50)
+    own = edited(random, source, n_edits)
+    with patch.object(chaining, "_may_pay_off", return_value=True):
+        expected = chaining._extension(own, source, similarity)
+    assert chaining._extension(own, source, similarity) == expected
+
+
+def test_a_crowd_is_not_searched_when_only_its_first_holder_keeps_the_seed(spark):
+    random, n_places = Random(14), []
+    texts = among_fresh_words(random, [["first", *prose(random, 58), "last"]] * 30)
+
+    def count_and_search(places, *arguments):
+        n_places.append(places.where("start BETWEEN 30 AND 85").count())
+        return _crowded_chains(places, *arguments)
+
+    with patch("pacegate.llm.passages._crowded_chains", count_and_search):
+        found = by_id(remove_repeated_passages(documents(spark, texts)))
+    assert [i for i in texts if found[i].n_removed < 60] == [0]
+    assert n_places == [0]
+
+
+def test_equal_rows_of_a_document_are_searched_once_and_all_get_their_source():
+    rows, ids, every = np.ones((41, 133), np.uint32), np.array([0] + [1] * 40), np.ones(41, bool)
+    with patch.object(chaining, "align", wraps=chaining.align) as align:
+        found = sorted(crowds.passage_pairs(rows, ids, every, ~every, (40, 0.8, 15)))
+    assert found == [(i, 0) for i in range(1, 41)] and align.call_count == 1
+
+
+def test_a_grid_gives_the_bounds_of_its_single_pairs():
+    random, limits = np.random.default_rng(15), (40, 0.8, 15)
+    rows = random.integers(1, 50, size=(80, 133))
+    for row, (before, after) in zip(rows, random.integers(40, size=(80, 2))):
+        row[64 - before : 69 + after] = 0
+    probes, holders = np.arange(60, 80), np.arange(60)
+    single = crowds._most_matches(rows, np.repeat(probes, 60), np.tile(holders, 20), limits)
+    assert 0 < np.count_nonzero(single) < len(single)
+    assert crowds._grid_bounds(rows, probes, holders, limits).T.ravel().tolist() == single.tolist()
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.tuples(*[st.sampled_from([0, 1, 2**30, -(2**63), 2**63 - 1])] * 4)))
+def test_packed_columns_sort_as_their_rows_do(rows):
+    order = batches.order_by(*np.array(rows, np.int64).reshape(-1, 4).T)
+    assert [rows[i] for i in order] == sorted(rows)
+
+
 def test_the_sample_loses_its_repeats_and_nothing_else(spark, sample):
     texts = stored_texts(sample)
     found = by_id(remove_repeated_passages(read_table(spark, sample, "documents")))
